@@ -1,0 +1,251 @@
+"""A transformer encoder (Devlin et al., 2019) as it runs on one batch inside a task.
+
+Each step of a pass returns its output together with a function that takes the output's gradient,
+adds the step's share to the weights' gradient, and returns the gradient of the step's input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+
+from tonemill.functions.tokens import IGNORED_LABEL
+from tonemill.models.arrays import to_padded
+from tonemill.models.head import HeadObjective
+from tonemill.models.objective import RowResults, dropout_scale, softmax_loss
+from tonemill.models.pooling import EMBEDDING
+from tonemill.models.weights import Weights, linear, linear_backward
+
+Step = tuple[np.ndarray, Callable]
+
+NORM_EPSILON = 1e-5
+HIDDEN_DROPOUT = 0.1
+# The coefficients of the tanh form of GELU (Hendrycks and Gimpel, 2016).
+GELU_SCALE, GELU_CUBIC = 0.7978845608028654, 0.044715
+# Bounds the memory of one pass.
+TOKENS_PER_PASS = 1024
+
+
+@dataclass
+class _Pass:
+    weights: Weights
+    heads: int
+    gradient: Weights | None = None
+    noise: np.random.Generator | None = None
+
+    def chain(self, x: np.ndarray, *steps: Callable[[np.ndarray], Step]) -> Step:
+        backs = []
+        for step in steps:
+            x, back = step(x)
+            if self.gradient is not None:
+                backs.append(back)
+
+        def back_through(d: np.ndarray) -> np.ndarray:
+            for back in reversed(backs):
+                d = back(d)
+            return d
+
+        return x, back_through
+
+    def dense(self, name: str, x: np.ndarray) -> Step:
+        layer = self.weights[name]
+        return linear(layer, x), lambda d: linear_backward(layer, self.gradient[name], x, d)
+
+    def drop(self, x: np.ndarray) -> Step:
+        scale = dropout_scale(x, HIDDEN_DROPOUT, self.noise)
+        return x * scale, lambda d: d * scale
+
+    def gelu(self, x: np.ndarray) -> Step:
+        gate = 0.5 + 0.5 * np.tanh(GELU_SCALE * x * (1 + GELU_CUBIC * x * x))
+
+        def back(d: np.ndarray) -> np.ndarray:
+            return d * gate * (1 + 2 * GELU_SCALE * x * (1 - gate) * (1 + 3 * GELU_CUBIC * x * x))
+
+        return x * gate, back
+
+    def norm(self, name: str, x: np.ndarray) -> Step:
+        scale, shift = np.ascontiguousarray(self.weights[name].T)
+        unit = x - x.mean(-1, keepdims=True)
+        spread = np.sqrt((unit * unit).mean(-1, keepdims=True) + NORM_EPSILON)
+        unit /= spread
+
+        def back(d: np.ndarray) -> np.ndarray:
+            rows = tuple(range(d.ndim - 1))
+            self.gradient[name][:] += np.column_stack([(d * unit).sum(rows), d.sum(rows)])
+            d = d * scale
+            along = unit * (d * unit).mean(-1, keepdims=True)
+            return (d - d.mean(-1, keepdims=True) - along) / spread
+
+        return unit * scale + shift, back
+
+    def embed(self, ids: np.ndarray) -> Step:
+        length = ids.shape[1]
+        if length > len(self.weights["position"]):
+            raise ValueError(f"the transformer has no positions for sequences of {length} tokens")
+
+        def back(d: np.ndarray) -> None:
+            np.add.at(self.gradient[EMBEDDING][:, :-1], ids, d)
+            self.gradient["position"][:length, :-1] += d.sum(0)
+
+        return self.weights[EMBEDDING][ids, :-1] + self.weights["position"][:length, :-1], back
+
+    def attend(self, block: str, present: np.ndarray, kept: slice, x: np.ndarray) -> Step:
+        """Let the ``kept`` positions attend to all that are ``present``."""
+
+        def apart(a: np.ndarray) -> np.ndarray:
+            return a.reshape(*a.shape[:2], self.heads, -1).swapaxes(1, 2)
+
+        def together(a: np.ndarray) -> np.ndarray:
+            return a.swapaxes(1, 2).reshape(len(a), -1, x.shape[-1])
+
+        query, query_back = self.dense(f"{block}.query", x[:, kept])
+        key, key_back = self.dense(f"{block}.key", x)
+        value, value_back = self.dense(f"{block}.value", x)
+        scale = (x.shape[-1] // self.heads) ** -0.5
+        query, key, value = apart(query) * scale, apart(key), apart(value)
+        shares = query @ key.mT
+        shares += np.where(present, 0, -np.inf).astype(x.dtype)[:, None, None]
+        shares -= shares.max(-1, keepdims=True)
+        np.exp(shares, out=shares)
+        shares /= shares.sum(-1, keepdims=True)
+        mixed = shares @ value
+
+        def back(d: np.ndarray) -> np.ndarray:
+            d = apart(d)
+            d_scores = d @ value.mT
+            d_scores -= (d * mixed).sum(-1, keepdims=True)
+            d_scores *= shares
+            d_x = key_back(together(d_scores.mT @ query)) + value_back(together(shares.mT @ d))
+            d_x[:, kept] += query_back(together(d_scores @ key) * scale)
+            return d_x
+
+        return together(mixed), back
+
+    def residual(self, steps: list, kept: slice, x: np.ndarray) -> Step:
+        change, change_back = self.chain(x, *steps, self.drop)
+
+        def back(d: np.ndarray) -> np.ndarray:
+            d_x = change_back(d)
+            d_x[:, kept] += d
+            return d_x
+
+        return x[:, kept] + change, back
+
+    def block(self, name: str, present: np.ndarray, kept: slice, x: np.ndarray) -> Step:
+        mix, expand, reduce = (partial(self.dense, f"{name}.{part}") for part in ("mix", "expand", "reduce"))
+        return self.chain(
+            x,
+            partial(self.residual, [partial(self.attend, name, present, kept), mix], kept),
+            partial(self.norm, f"{name}.mix_norm"),
+            partial(self.residual, [expand, self.gelu, reduce], slice(None)),
+            partial(self.norm, f"{name}.reduce_norm"),
+        )
+
+    def states(self, input_ids: pa.ListArray, first_only: bool) -> Step:
+        """The final states. With ``first_only``, the last block skips the other positions."""
+        ids, present = to_padded(input_ids, 0)
+        depth = sum(name.endswith(".query") for name in self.weights)
+        steps = [self.embed, partial(self.norm, "embedding_norm"), self.drop]
+        for number in range(depth):
+            kept = slice(1 if first_only and number == depth - 1 else None)
+            steps.append(partial(self.block, f"block{number}", present, kept))
+        return self.chain(ids, *steps)
+
+
+def _by_length(input_ids: pa.ListArray) -> Iterator[np.ndarray]:
+    """Row numbers in groups of similar length, so that a long text does not pad all others."""
+    lengths = input_ids.value_lengths().to_numpy()
+    longest_first = np.argsort(-lengths, kind="stable")
+    while len(longest_first):
+        size = max(TOKENS_PER_PASS // lengths[longest_first[0]], 1)
+        yield longest_first[:size]
+        longest_first = longest_first[size:]
+
+
+class TransformerEncoder:
+    """Gives each text the final hidden state at its start token."""
+
+    kind = "transformer"
+    dtype = np.float32
+
+    def __init__(self, weights: Weights, heads: int):
+        self.weights = weights
+        self.heads = heads
+        self.width = weights[EMBEDDING].shape[1] - 1
+
+    def settings(self) -> dict:
+        return {"heads": self.heads}
+
+    def encode(self, input_ids: pa.ListArray) -> np.ndarray:
+        net = _Pass(self.weights, self.heads)
+        vectors = np.empty((len(input_ids), self.width), self.weights.flat.dtype)
+        for rows in _by_length(input_ids):
+            vectors[rows] = net.states(input_ids.take(rows), first_only=True)[0][:, 0]
+        return vectors
+
+
+@dataclass(frozen=True)
+class _TransformerObjective:
+    heads: int
+
+    def run(
+        self,
+        weights: Weights,
+        rows: pa.RecordBatch,
+        gradient: Weights | None = None,
+        noise: np.random.Generator | None = None,
+    ) -> RowResults:
+        net = _Pass(weights, self.heads, gradient, noise)
+        results = np.zeros((3, rows.num_rows))
+        for group in _by_length(rows["input_ids"]):
+            results[:, group] = self._score(net, rows.take(group))
+        return RowResults(results[0], *results[1:].astype(np.int64))
+
+    def _score(self, net: _Pass, rows: pa.RecordBatch) -> RowResults:
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class MaskedTokenObjective(_TransformerObjective):
+    """Cross-entropy at the selected positions. The embeddings double as the output layer."""
+
+    columns = ("input_ids", "labels")
+
+    def _score(self, net: _Pass, rows: pa.RecordBatch) -> RowResults:
+        states, states_back = net.states(rows["input_ids"], first_only=False)
+        labels, _ = to_padded(rows["labels"], IGNORED_LABEL)
+        selected = np.nonzero(labels != IGNORED_LABEL)
+        logits, logits_back = net.chain(
+            states[selected],
+            partial(net.dense, "predictor"),
+            net.gelu,
+            partial(net.norm, "predictor_norm"),
+            partial(net.dense, EMBEDDING),
+        )
+        loss, right, d_logits = softmax_loss(logits, labels[selected])
+        if net.gradient is not None:
+            d_states = np.zeros_like(states)
+            d_states[selected] = logits_back(d_logits)
+            states_back(d_states)
+        return RowResults(*(np.bincount(selected[0], x, rows.num_rows) for x in (loss, right, None)))
+
+
+@dataclass(frozen=True)
+class SentimentObjective(_TransformerObjective):
+    """Cross-entropy of the sentiment head, with gradients reaching every encoder layer."""
+
+    dropout: float
+    columns = ("input_ids", "label")
+
+    def _score(self, net: _Pass, rows: pa.RecordBatch) -> RowResults:
+        states, states_back = net.states(rows["input_ids"], first_only=True)
+        results, d_features = HeadObjective(self.dropout).on_features(
+            net.weights, states[:, 0], rows["label"].to_numpy(), net.gradient, net.noise
+        )
+        if net.gradient is not None:
+            states_back(d_features[:, None])
+        return results

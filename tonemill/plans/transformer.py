@@ -1,0 +1,66 @@
+"""Fine-tuning all layers of a stored transformer across the cluster."""
+
+from pyspark.sql import DataFrame
+
+from tonemill.config import SPLITS, GradientConfig, SentimentConfig
+from tonemill.models.classifier import TextEncoder
+from tonemill.models.head import new_head
+from tonemill.models.transformer import MaskedTokenObjective, SentimentObjective, TransformerEncoder
+from tonemill.models.weights import Weights
+from tonemill.operators.batching import batch_size_sql, into_passes, number_at_random
+from tonemill.operators.descent import Trainer
+from tonemill.operators.splits import draw_split
+from tonemill.operators.tokenizing import tokenize
+from tonemill.plans import training
+from tonemill.plans.datasets import KEY, text_and_label
+from tonemill.sources.model_store import Run, StoredModel, model_contents
+from tonemill.sources.scratch import stage
+
+
+def _transformer_of(base: StoredModel) -> TransformerEncoder:
+    if base.kind != TransformerEncoder.kind:
+        raise ValueError(f"{base.path} holds a {base.kind} model, not a transformer")
+    return base.encoder()
+
+
+def finetune_on_masked_blocks(
+    masked: DataFrame,
+    base: StoredModel,
+    run: Run,
+    config: GradientConfig = GradientConfig(),
+    key: str = "block_id",
+) -> DataFrame:
+    """Stage one for a transformer: train on a masked dataset and publish the lowest-loss epoch.
+
+    ``masked`` has ``input_ids`` and ``labels`` per ``split``, ``epoch`` and ``key``.
+    """
+    encoder = _transformer_of(base)
+    blocks = masked.select("split", "epoch", key, "input_ids", "labels")
+    numbered = number_at_random(blocks, key, config.seed, by=["split", "epoch"])
+    batched = numbered.selectExpr("*", f"pos DIV {batch_size_sql(config)} AS batch_no")
+    passes = stage(batched, "blocks", partition_by=["split", "epoch"])
+    largest = [f"coalesce(max(group_size) FILTER (WHERE split = '{name}'), 0) AS {name}" for name in SPLITS]
+    sizes = passes.selectExpr(*largest).first().asDict()
+
+    trainer = Trainer(MaskedTokenObjective(encoder.heads), passes, sizes["train"], config)
+    weights, outcome = training.fit(run, trainer, encoder.weights, training.LOWEST_LOSS)
+    model = model_contents(base.text_encoder(), weights)
+    return training.finish(run, "mlm", config, sizes, outcome, model, base.path)
+
+
+def finetune_on_sentiment(
+    posts: DataFrame, base: StoredModel, run: Run, config: SentimentConfig = SentimentConfig()
+) -> DataFrame:
+    """Stage two for a transformer: train it with a new head and publish the most accurate epoch."""
+    encoder = _transformer_of(base)
+    split = draw_split(posts, KEY, config)
+    numbered = split.number(text_and_label(posts)).where("label IS NOT NULL")
+    examples = tokenize(numbered, base.tokenizer, max_len=config.max_len).drop("text")
+    passes = into_passes(stage(examples, "examples", ["split"]), "split_pos", "split_size", config)
+
+    head = new_head(encoder.width, encoder.width, config.seed)
+    start = Weights.of({**encoder.weights, **head}, encoder.dtype)
+    trainer = Trainer(SentimentObjective(encoder.heads, config.dropout), passes, split.sizes["train"], config)
+    weights, outcome = training.fit(run, trainer, start, training.HIGHEST_ACCURACY)
+    model = model_contents(TextEncoder(base.tokenizer, encoder, config.max_len), weights)
+    return training.finish(run, "clf", config, split.sizes, outcome, model, base.path)
