@@ -62,7 +62,7 @@ class GradientConfig(RunConfig):
     optimizer_name: str = "AdamW"
     learning_rate: float = 5e-5
     # The fewest batches that are worth training a separate copy of the model on.
-    min_shard_batches: int = 32
+    min_shard_batches: int = 4
 
     def __post_init__(self) -> None:
         super().__post_init__()

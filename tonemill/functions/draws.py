@@ -9,29 +9,8 @@ from pyspark.sql import functions as F
 
 DRAW_BITS = 64
 LOWEST_DRAW = -(1 << 63)
-FEISTEL_STEPS = 8
 
 
 def draw(purpose: str, seed: int, *keys: Column | str) -> Column:
     """A uniform 64-bit integer. Distinct values of one integer key never share a draw."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
-
-
-def permuted_sql(index: str, size: str, key: str) -> str:
-    """SQL for the place of ``index`` in a random permutation of ``0 .. size - 1``.
-
-    Each ``key`` picks another permutation. It is a Feistel network (Black and Rogaway, 2002), so
-    it reorders any number of rows without sorting or moving them. A step lays the numbers out on
-    a near-square grid, rotates each column by a keyed amount and transposes the grid. The few
-    numbers beyond the grid sit the step out, and mirroring the order brings them in for the next.
-    """
-    width = f"floor(sqrt({size}))"
-    grid = (
-        f"struct(bigint({index}) AS start, {size} AS n, {width} AS width, "
-        f"({size}) DIV {width} AS height, xxhash64({key}) AS key)"
-    )
-    turn = "shiftrightunsigned(xxhash64(_g.key, _step, _x % _g.width), 2)"
-    moved = f"_x % _g.width * _g.height + (_x DIV _g.width + {turn}) % _g.height"
-    return f"""transform(array({grid}), _g -> aggregate(
-        sequence(1, {FEISTEL_STEPS}), _g.start,
-        (_x, _step) -> _g.n - 1 - IF(_x < _g.width * _g.height, {moved}, _x)))[0]"""

@@ -10,9 +10,15 @@ def ragged(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.cumsum(lengths) - lengths, lengths
 
 
-def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    """Lists that all hold ``width`` numbers, as the rows of a matrix."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+def to_matrix(rows: pa.ListArray | pa.BinaryArray, width: int) -> np.ndarray:
+    """A matrix from lists, or rows from ``to_packed``, that all hold ``width`` numbers."""
+    if pa.types.is_list(rows.type):
+        return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
+    if pa.types.is_large_binary(rows.type):
+        rows = rows.cast(pa.binary())
+    _, offsets, content = rows.buffers()
+    first, second = np.frombuffer(offsets, np.int32, 2, 4 * rows.offset).tolist()
+    return np.frombuffer(content, f"f{(second - first) // width}", len(rows) * width, first).reshape(-1, width)
 
 
 def to_padded(lists: pa.ListArray, fill: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,3 +34,10 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each row of a floating-point matrix."""
+    content = pa.py_buffer(np.ascontiguousarray(matrix))
+    rows = pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), [None, content])
+    return rows.cast(pa.binary())

@@ -34,7 +34,7 @@ class TextEncoder:
     max_len: int = 256
 
     def vectors(self, texts: pa.Array) -> np.ndarray:
-        return self.encoder.encode(self.tokenizer.encode_all(texts, self.max_len))
+        return self.encoder.encode(self.tokenizer.encode(texts, self.max_len))
 
 
 @dataclass(frozen=True)

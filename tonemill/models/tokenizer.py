@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-import re
+import secrets
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers.models import BPE
 
@@ -18,9 +20,9 @@ SPECIAL_TOKENS = ("<s>", "<pad>", "</s>", "<unk>", "<mask>")
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 
 # A run of white space leaves its last character to the piece that follows. Cutting the text there
-# first spares PIECE a look-ahead, which is slow and overflows on very long runs. U+001C to U+001F
-# are white space to Python but not to Unicode.
-LAST_OF_RUN = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+# first spares PIECE a look-ahead, which is slow and overflows on very long runs.
+WHITE_SPACE = r"\t-\r\x{85}\p{Z}"
+END_OF_RUN = rf"([{WHITE_SPACE}])([{WHITE_SPACE}][^{WHITE_SPACE}])"
 
 # These bytes are spelled as in Latin-1; the others, in order, from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -46,13 +48,14 @@ class TokenIds:
 class Tokenizer:
     """Encodes text with a vocabulary of ``token_code``, ``token``, ``merge_left``, ``merge_right``.
 
-    A lower code merges first. Markers such as ``<mask>`` inside a text are ordinary text.
+    A lower code merges first, unless a column ``merge_rank`` gives another order. Null counts as
+    empty, and markers such as ``<mask>`` inside a text are ordinary text.
     """
 
     def __init__(self, vocabulary: pa.Table, lowercase: bool = False):
         self.vocabulary = vocabulary.sort_by("token_code")
         self.lowercase = lowercase
-        codes = self._codes()
+        codes = _codes(vocabulary)
         if missing := [token for token in SPECIAL_TOKENS if token not in codes]:
             raise ValueError(f"the vocabulary lacks the special tokens {missing}")
         self.ids = TokenIds(*(codes[token] for token in SPECIAL_TOKENS), max(codes.values()) + 1)
@@ -77,48 +80,55 @@ class Tokenizer:
         }
         return cls(pa.table(columns), lowercase)
 
-    def encode(self, text: str | None, max_len: int | None = None) -> list[int]:
-        """The text's ids between the start and end id, its content cut to fit ``max_len``."""
-        text = text or ""
-        encoding, codes = self._engine
-        content = []
-        for part in LAST_OF_RUN.split(text.lower() if self.lowercase else text):
-            content += encoding.encode_ordinary(part)
-        if max_len is not None:
-            del content[max_len - 2 :]
-        if codes is not None:
-            content = [codes[rank] for rank in content]
-        return [self.ids.start, *content, self.ids.end]
-
-    def encode_all(self, texts: pa.Array, max_len: int | None = None) -> pa.ListArray:
-        encoded = [self.encode(text, max_len) for text in texts.to_pylist()]
-        return pa.array(encoded, pa.list_(pa.int32()))
+    def encode(self, texts: pa.Array, max_len: int | None = None) -> pa.ListArray:
+        """Each text's ids between the start and end id, its content cut to fit ``max_len``."""
+        texts = texts.fill_null("")
+        if self.lowercase:
+            # Arrow's own lowercasing lacks Unicode's special cases, such as the final sigma.
+            texts = pa.array([text.lower() for text in texts.to_pylist()], pa.string())
+        ids = self._engine.encode(texts)
+        starts = np.flatnonzero(ids == self.ids.start)
+        lengths = np.diff(starts, append=len(ids))
+        if max_len is not None and (lengths > max_len).any():
+            places = np.arange(len(ids)) - np.repeat(starts, lengths)
+            ids, lengths = ids[(places < max_len - 1) | (ids == self.ids.end)], np.minimum(lengths, max_len)
+        return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), ids)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_engine"}
 
-    def _codes(self) -> dict[str, int]:
-        return dict(zip(*self.vocabulary.select(["token", "token_code"]).to_pydict().values()))
-
     @cached_property
-    def _engine(self) -> tuple[tiktoken.Encoding, dict[int, int] | None]:
-        """The encoder, and the code of each rank that it returns, if the two differ.
-
-        They differ in a vocabulary that orders its merges by a ``merge_rank`` column instead.
-        """
-        table = self.vocabulary
-        if "merge_rank" in table.column_names:
-            table = table.sort_by("merge_rank")
-        rows = table.to_pydict()
-        pairs = [pair for pair in zip(rows["merge_left"], rows["merge_right"]) if pair[0]]
-        by_pairs = BPE(self._codes(), pairs)
+    def _engine(self) -> _Engine:
+        return _Engine(self.vocabulary, self.ids)
+
+
+class _Engine:
+    """Encodes a whole batch in one native call, with random markers between the texts."""
+
+    def __init__(self, vocabulary: pa.Table, ids: TokenIds):
+        if "merge_rank" in vocabulary.column_names:
+            vocabulary = vocabulary.sort_by("merge_rank")
+        codes = _codes(vocabulary)
+        pairs = zip(vocabulary["merge_left"].to_numpy(), vocabulary["merge_right"].to_numpy())
+        by_pairs = BPE(codes, [pair for pair in pairs if pair[0]])
         # tiktoken merges any neighbours that together spell a token. That equals merging the
         # listed pairs once the tokens that those pairs can never produce are left out.
-        usable = {
-            token.translate(SPELLING_TO_LATIN1).encode("latin-1"): code
-            for token, code in zip(rows["token"], rows["token_code"])
-            if [piece.id for piece in by_pairs.tokenize(token)] == [code]
-        }
-        ranks = dict(zip(usable, sorted(usable.values())))
-        encoding = tiktoken.Encoding("bpe", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
-        return encoding, None if ranks == usable else dict(zip(ranks.values(), usable.values()))
+        usable = [token for token in codes if [piece.value for piece in by_pairs.tokenize(token)] == [token]]
+        ranks = {token.translate(SPELLING_TO_LATIN1).encode("latin-1"): n for n, token in enumerate(usable)}
+        secret = f"\x00{secrets.token_urlsafe(12)}"
+        self.start, self.end, self.cut = markers = [secret + kind for kind in "sec"]
+        special = {marker: n for n, marker in enumerate(markers, start=len(usable))}
+        self.encoding = tiktoken.Encoding("bpe", pat_str=PIECE, mergeable_ranks=ranks, special_tokens=special)
+        self.code_of_rank = np.array([*map(codes.get, usable), ids.start, ids.end], np.int32)
+
+    def encode(self, texts: pa.Array) -> np.ndarray:
+        """The ids of all texts in a row, each text between the start and end id."""
+        cut = pc.replace_substring_regex(texts, END_OF_RUN, rf"\1{self.cut}\2")
+        marked = pc.binary_join_element_wise(self.start, cut.cast(pa.string()), self.end, "")
+        joined = "".join(marked.to_numpy(zero_copy_only=False))
+        ranks = self.encoding.encode_to_numpy(joined, allowed_special="all")
+        return self.code_of_rank[ranks[ranks < len(self.code_of_rank)]]
+
+
+def _codes(vocabulary: pa.Table) -> dict[str, int]:
+    return dict(zip(vocabulary["token"].to_numpy(), vocabulary["token_code"].to_numpy().tolist()))

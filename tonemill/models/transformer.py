@@ -88,7 +88,9 @@ class _Pass:
             raise ValueError(f"the transformer has no positions for sequences of {length} tokens")
 
         def back(d: np.ndarray) -> None:
-            np.add.at(self.gradient[EMBEDDING][:, :-1], ids, d)
+            table = self.gradient[EMBEDDING]
+            cells = ids[..., None].astype(np.int64) * table.shape[1] + np.arange(d.shape[-1])
+            np.add.at(table.ravel(), cells.ravel(), d.ravel())
             self.gradient["position"][:length, :-1] += d.sum(0)
 
         return self.weights[EMBEDDING][ids, :-1] + self.weights["position"][:length, :-1], back

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.config import RunConfig
-from tonemill.functions.draws import draw, permuted_sql
+from tonemill.functions.draws import draw
 from tonemill.operators.ordering import draw_ranges, with_position
 
 
@@ -15,13 +15,35 @@ def batch_size_sql(config: RunConfig) -> str:
     return f"IF(split = 'train', {config.batch_size}, {config.eval_batch_size})"
 
 
-def _epochs_sql(config: RunConfig) -> str:
+def _passes_sql(config: RunConfig) -> str:
     """Train and validation rows are passed over in every epoch, and test rows once."""
-    return f"sequence(0, IF(split = 'test', 0, {config.epochs - 1}))"
+    return f"IF(split = 'test', 1, {config.epochs})"
 
 
-def _shuffled_sql(index: str, size: str, config: RunConfig) -> str:
-    return permuted_sql(index, size, f"'shuffle', {config.seed}L, split, epoch")
+def with_permutations(df: DataFrame, index: str, size: str, keys: dict[str, str]) -> DataFrame:
+    """Add the place of ``index`` in random permutations of ``0 .. size - 1``.
+
+    ``keys`` maps each new column to the SQL that picks its permutation. A permutation is a Feistel
+    network (Black and Rogaway, 2002), so it reorders any number of rows without moving them: the
+    numbers are laid out on a near-square grid whose columns, rows and columns are then rotated by
+    keyed amounts. The few numbers beyond the grid sit out, so this is done from both ends.
+    """
+
+    def mixed(number: str, key: str) -> str:
+        def turn(step: int, line: str) -> str:
+            return f"shiftrightunsigned(xxhash64({key}, {step}, {line}), 2)"
+
+        row = f"({number} DIV _width + {turn(0, f'{number} % _width')}) % _height"
+        column = f"({number} + {turn(1, row)}) % _width"
+        moved = f"({row} + {turn(2, column)}) % _height * _width + {column}"
+        return f"{size} - 1 - IF({number} < _width * _height, {moved}, {number})"
+
+    grid = [f"floor(sqrt({size})) AS _width", f"{size} DIV floor(sqrt({size})) AS _height"]
+    return (
+        df.selectExpr("*", *grid, *(f"xxhash64({key}) AS _key{name}" for name, key in keys.items()))
+        .selectExpr("*", *(f"{mixed(index, f'_key{name}')} AS _once{name}" for name in keys))
+        .selectExpr(*df.columns, *(f"{mixed(f'_once{name}', f'~_key{name}')} AS {name}" for name in keys))
+    )
 
 
 def number_at_random(df: DataFrame, key: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
@@ -41,12 +63,10 @@ def shuffle_epochs(df: DataFrame, key: str, epochs: int = 5, seed: int = 0) -> D
 
     The rows are numbered once; every epoch's order is a permutation of those numbers.
     """
-    pos = permuted_sql("pos", "group_size", f"'shuffle', {seed}L, epoch")
-    return (
-        number_at_random(df, key, seed)
-        .selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
-        .select(*df.columns, "epoch", F.expr(f"{pos} AS pos"))
-    )
+    numbered = number_at_random(df, key, seed).withColumnRenamed("pos", "_number")
+    passes = numbered.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
+    shuffled = with_permutations(passes, "_number", "group_size", {"pos": f"{seed}L, epoch"})
+    return shuffled.drop("_number", "group_size")
 
 
 def into_passes(df: DataFrame, index: str, size: str, config: RunConfig) -> DataFrame:
@@ -54,17 +74,18 @@ def into_passes(df: DataFrame, index: str, size: str, config: RunConfig) -> Data
 
     ``index`` numbers the ``size`` rows of each ``split`` from 0.
     """
-    return (
-        df.selectExpr("*", f"explode({_epochs_sql(config)}) AS epoch")
-        .selectExpr("*", f"{_shuffled_sql(index, size, config)} AS pos")
-        .selectExpr("*", f"pos DIV {batch_size_sql(config)} AS batch_no")
-    )
+    passes = df.selectExpr("*", f"explode(sequence(0, {_passes_sql(config)} - 1)) AS epoch")
+    shuffled = with_permutations(passes, index, size, {"pos": f"{config.seed}L, split, epoch"})
+    return shuffled.selectExpr("*", f"pos DIV {batch_size_sql(config)} AS batch_no")
 
 
 def with_batch_numbers(df: DataFrame, index: str, size: str, config: RunConfig) -> DataFrame:
     """Add ``batch_nos``, the list of the batches that ``into_passes`` gives the row."""
-    batch_no = f"{_shuffled_sql(index, size, config)} DIV {batch_size_sql(config)}"
-    return df.selectExpr("*", f"transform({_epochs_sql(config)}, epoch -> {batch_no}) AS batch_nos")
+    keys = {f"_pos{epoch}": f"{config.seed}L, split, {epoch}" for epoch in range(config.epochs)}
+    batch_nos = ", ".join(f"{pos} DIV {batch_size_sql(config)}" for pos in keys)
+    return with_permutations(df, index, size, keys).selectExpr(
+        *df.columns, f"slice(array({batch_nos}), 1, {_passes_sql(config)}) AS batch_nos"
+    )
 
 
 def assign_batches(

@@ -126,7 +126,9 @@ def word_kind_costs(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                     WHEN word RLIKE '[A-Z]{2}' THEN 'uppercase'
                     ELSE 'plain' END"""
     words = (
-        texts.selectExpr(r"explode(regexp_extract_all(text, r'[^ \t\n\r]+', 0)) AS word")
+        texts.selectExpr(r"replace(replace(replace(text, '\t', ' '), '\n', ' '), '\r', ' ') AS text")
+        .selectExpr("explode(split(text, ' ')) AS word")
+        .where("word != ''")
         .groupBy("word")
         .count()
         .selectExpr("count", f"{kind} AS kind", "' ' || word AS text")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.draws import DRAW_BITS
+from tonemill.session import task_count
 
-MIN_RANGE_BITS, MAX_RANGE_BITS = 7, 16
+MIN_RANGE_BITS, MAX_RANGE_BITS = 8, 16
 SAMPLES_PER_RANGE = 16
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -27,9 +28,7 @@ COMBINE = {
 
 def _range_bits(spark: SparkSession) -> int:
     """Aim at several ranges per shuffle partition, so that the partitions even out."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(tasks, spark.sparkContext.defaultParallelism)
-    return min(max((4 * tasks).bit_length(), MIN_RANGE_BITS), MAX_RANGE_BITS)
+    return min(max((4 * task_count(spark)).bit_length(), MIN_RANGE_BITS), MAX_RANGE_BITS)
 
 
 def draw_ranges(df: DataFrame, draw: str) -> Column:
@@ -106,9 +105,10 @@ def with_preceding(
         carried.append(f"{aggregates[name][0]}({name}) OVER ({group}) AS {total}")
 
     carries = rows.groupBy(*cell).agg(*per_range).selectExpr(*cell, *carried)
+    # Every row finds its carry. An inner join would only add a null check on the costly range.
     return (
         rows.selectExpr("*", *within)
-        .join(carries, list(cell))
+        .join(carries, list(cell), "left")
         .selectExpr(*(f"`{name}`" for name in df.columns), *combined, *totals)
     )
 

@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from tonemill.functions.classes import positive_probability, predicted_class
-from tonemill.models.arrays import to_lists, to_matrix
+from tonemill.models.arrays import to_lists, to_matrix, to_packed
 from tonemill.models.classifier import Classifier, TextEncoder
 from tonemill.models.head import head_logits, input_width
 from tonemill.models.weights import Weights
@@ -26,6 +26,20 @@ def with_features(df: DataFrame, text_encoder: TextEncoder, text: str = "text")
     return df.withColumn("features", text_vector(text))
 
 
+def with_packed_features(df: DataFrame, text_encoder: TextEncoder, dtype: type) -> DataFrame:
+    """Replace ``text`` by its vector as bytes, for tables that training reads many times.
+
+    Spark stores and moves bytes whole, which is several times faster than number by number.
+    """
+    shared = share(df.sparkSession, text_encoder)
+
+    @F.arrow_udf(BinaryType())
+    def packed_vector(texts: pa.Array) -> pa.Array:
+        return to_packed(shared.value.vectors(texts).astype(dtype, copy=False))
+
+    return df.withColumn("features", packed_vector("text")).drop("text")
+
+
 def with_logits(df: DataFrame, head: Weights, features: str = "features") -> DataFrame:
     """Add the head's two ``logits``; null unless the vector is complete and finite."""
     shared = share(df.sparkSession, head)
@@ -33,6 +47,8 @@ def with_logits(df: DataFrame, head: Weights, features: str = "features") -> Dat
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def vector_logits(vectors: pa.Array) -> pa.Array:
+        if not pa.types.is_list(vectors.type):
+            return to_lists(head_logits(shared.value, to_matrix(vectors, width)))
         usable = vectors.value_lengths().fill_null(0).to_numpy() == width
         matrix = to_matrix(vectors.filter(usable), width)
         finite = np.isfinite(matrix).all(axis=1)

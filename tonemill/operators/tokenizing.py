@@ -18,7 +18,7 @@ def tokenize(
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def token_ids(texts: pa.Array) -> pa.Array:
-        return shared.value.encode_all(texts, max_len)
+        return shared.value.encode(texts, max_len)
 
     return df.withColumn("input_ids", token_ids(text))
 
@@ -31,8 +31,7 @@ def count_tokens(
 
     @F.arrow_udf(IntegerType())
     def token_count(texts: pa.Array) -> pa.Array:
-        encode = shared.value.encode
-        return pa.array([len(encode(text)) for text in texts.to_pylist()], pa.int32())
+        return shared.value.encode(texts).value_lengths()
 
     return df.withColumn(name, token_count(text))
 

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tonemill.session import ship_package
+
 SLICES = pa.schema({"part": pa.int32(), "start": pa.int64(), "numbers": pa.binary()})
 SLICE_LENGTH = 1 << 16
 FAN_IN = 64
@@ -26,6 +28,7 @@ def to_slices(part: int, vector: np.ndarray, schema: pa.Schema = SLICES) -> Iter
 
 def add_up(slices: DataFrame, n_parts: int, length: int) -> np.ndarray:
     """The sum of the vectors of parts ``0 .. n_parts - 1``. A missing part counts as zero."""
+    ship_package(slices.sparkSession)
     slices = slices.where("part IS NOT NULL").select(*SLICES.names)
     while n_parts > 1 and n_parts * length > MAX_COLLECTED_NUMBERS:
         slices = (

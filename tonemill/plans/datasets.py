@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import MlmConfig, SentimentConfig
 from tonemill.functions.classes import binary_label
+from tonemill.functions.tokens import attention_mask
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.operators.batching import into_passes, with_batch_numbers
 from tonemill.operators.masking import mask_blocks
 from tonemill.operators.ordering import draw_ranges
-from tonemill.operators.packing import lm_examples, pack
+from tonemill.operators.packing import pack
 from tonemill.operators.splits import Split, draw_split
 from tonemill.operators.spreading import spread
 from tonemill.operators.tokenizing import to_fixed_length, tokenize
@@ -37,7 +38,7 @@ def masked_passes(posts: DataFrame, split: Split, tokenizer: Tokenizer, config:
         order=["split_order"],
         ranges=draw_ranges(posts, "split_order"),
     )
-    passes = into_passes(lm_examples(blocks), "block_no", "n_blocks", config)
+    passes = into_passes(blocks, "block_no", "n_blocks", config).drop("n_blocks", "pos")
     keys = ["split", "epoch", "block_no"]
     return mask_blocks(passes, keys, tokenizer.ids, config.mask_probability, config.seed)
 
@@ -47,10 +48,9 @@ def build_mlm_dataset(
 ) -> DataFrame:
     """Store split, packed, masked and batched blocks, in a folder per split and epoch."""
     passes = masked_passes(posts, draw_split(posts, KEY, config), tokenizer, config)
-    examples = passes.withColumnRenamed("sources", "row_ids").select(
-        "split", "epoch", "block_no", "batch_no", "row_ids", "input_ids", "attention_mask", "labels"
-    )
-    return _store(examples, output, ["split", "epoch"])
+    examples = passes.withColumn("attention_mask", attention_mask("input_ids"))
+    columns = ["block_no", "batch_no", "sources AS row_ids", "input_ids", "attention_mask", "labels"]
+    return _store(examples.selectExpr("split", "epoch", *columns), output, ["split", "epoch"])
 
 
 def build_classification_dataset(

@@ -13,6 +13,7 @@ from tonemill.operators.splits import draw_split
 from tonemill.operators.tokenizing import tokenize
 from tonemill.plans import training
 from tonemill.plans.datasets import KEY, text_and_label
+from tonemill.session import task_count
 from tonemill.sources.model_store import Run, StoredModel, model_contents
 from tonemill.sources.scratch import stage
 
@@ -23,6 +24,11 @@ def _transformer_of(base: StoredModel) -> TransformerEncoder:
     return base.encoder()
 
 
+def _stage_evenly(examples: DataFrame, key: str) -> DataFrame:
+    """Store examples in many files. Spark sizes tasks by bytes, and these rows are small but costly."""
+    return stage(examples.repartition(task_count(examples.sparkSession), key), "examples", ["split"])
+
+
 def finetune_on_masked_blocks(
     masked: DataFrame,
     base: StoredModel,
@@ -38,7 +44,7 @@ def finetune_on_masked_blocks(
     blocks = masked.select("split", "epoch", key, "input_ids", "labels")
     numbered = number_at_random(blocks, key, config.seed, by=["split", "epoch"])
     batched = numbered.selectExpr("*", f"pos DIV {batch_size_sql(config)} AS batch_no")
-    passes = stage(batched, "blocks", partition_by=["split", "epoch"])
+    passes = _stage_evenly(batched, key)
     largest = [f"coalesce(max(group_size) FILTER (WHERE split = '{name}'), 0) AS {name}" for name in SPLITS]
     sizes = passes.selectExpr(*largest).first().asDict()
 
@@ -56,7 +62,7 @@ def finetune_on_sentiment(
     split = draw_split(posts, KEY, config)
     numbered = split.number(text_and_label(posts)).where("label IS NOT NULL")
     examples = tokenize(numbered, base.tokenizer, max_len=config.max_len).drop("text")
-    passes = into_passes(stage(examples, "examples", ["split"]), "split_pos", "split_size", config)
+    passes = into_passes(_stage_evenly(examples, KEY), "split_pos", "split_size", config)
 
     head = new_head(encoder.width, encoder.width, config.seed)
     start = Weights.of({**encoder.weights, **head}, encoder.dtype)

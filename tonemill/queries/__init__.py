@@ -5,3 +5,27 @@ in the session's shared scratch folder; call the job in ``plans`` or ``streaming
 place. Where plain SQL can state a result, a ``*_SQL`` constant beside the query does so in
 DuckDB's dialect, and the tests hold the two equal.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def catalog() -> dict[str, Callable]:
+    """All queries by name."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "inputs"]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def find(name: str) -> Callable:
+    """The query with the given name."""
+    known = catalog()
+    if name not in known:
+        raise ValueError(f"there is no query {name!r}; choose from {', '.join(sorted(known))}")
+    return known[name]

@@ -6,7 +6,7 @@ from tonemill.operators.selection import first_rows
 from tonemill.plans import files
 from tonemill.queries.inputs import delivered_files
 from tonemill.sources.indexed_csv import read_export
-from tonemill.sources.labeled_csv import validate_files
+from tonemill.sources.labeled_csv import scan_files, validate_files
 from tonemill.sources.scratch import scratch_path
 from tonemill.sources.tables import read_table
 
@@ -19,7 +19,8 @@ def read_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, how many records are unreadable or unfit for training."""
-    return validate_files(spark, delivered_files(spark, data_dir))
+    checked = scan_files(spark, delivered_files(spark, data_dir))
+    return validate_files(checked, read_table(spark, data_dir, "csv_files"))
 
 
 def write_indexed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,13 @@ from tonemill.sources.tables import read_table
 from tonemill.streaming.arrivals import in_loads
 
 
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "index_payloads")
+
+
 def market_index_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the stored JSON responses as a typed row; unreadable responses give none."""
-    return index_records(read_table(spark, data_dir, "index_payloads")).drop("fetched_at")
+    return index_records(_payloads(spark, data_dir)).drop("fetched_at")
 
 
 INDEX_RECORDS_SQL = """
@@ -34,7 +38,7 @@ FROM records
 def market_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping responses, load by load, into one stored value per day."""
     index = DailyIndex(spark, scratch_path(spark, "daily-index"))
-    for load in in_loads(read_table(spark, data_dir, "index_payloads"), "fetch_id"):
+    for load in in_loads(_payloads(spark, data_dir), "fetch_id"):
         index.apply(load)
     return index.read()
 
@@ -51,12 +55,12 @@ def daily_sentiment_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's daily share of positive feed posts beside the index."""
     dated = read_table(spark, data_dir, "live_posts").where("created_at IS NOT NULL")
     scored = score_feed(dated, StoredModel(spark, data_dir).classifier())
-    return market.beside_index(scored, daily_index(read_table(spark, data_dir, "index_payloads")))
+    return market.beside_index(scored, daily_index(_payloads(spark, data_dir)))
 
 
 def sentiment_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether labelled sentiment leads or follows the index, by up to a week."""
-    index = daily_index(read_table(spark, data_dir, "index_payloads"))
+    index = daily_index(_payloads(spark, data_dir))
     return market.lagged_correlation(read_table(spark, data_dir, "posts"), index)
 
 

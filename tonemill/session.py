@@ -25,6 +25,11 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session is set up to divide a large job into."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed there."""
     application = spark.sparkContext.applicationId

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.dates import day_month_year
 from tonemill.operators.selection import latest_per_key
+from tonemill.operators.spreading import spread
 
 RECORD_SCHEMA = "value string, value_classification string, timestamp string"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -38,7 +39,7 @@ def json_records(df: DataFrame, payload: str, schema: str, field: str = "data")
 def index_records(payloads: DataFrame) -> DataFrame:
     """Every record of every response. A malformed day or value is null; nothing is trimmed."""
     value = r"CASE WHEN value RLIKE r'^0*([0-9]{1,2}|100)\z' THEN CAST(value AS int) END"
-    return json_records(payloads, "payload", RECORD_SCHEMA).select(
+    return json_records(spread(payloads, "fetch_id"), "payload", RECORD_SCHEMA).select(
         "fetch_id",
         "fetched_at",
         "pos",

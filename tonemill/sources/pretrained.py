@@ -1,0 +1,78 @@
+"""Importing a pretrained transformer from the files in which such models are usually shared.
+
+The folder holds ``config.json``, ``tokenizer.json`` and ``model.safetensors`` of a BERT-style
+encoder with a byte-level BPE vocabulary, whose positions are numbered from after the pad id.
+"""
+
+import json
+import re
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from tonemill.models.classifier import TextEncoder
+from tonemill.models.pooling import EMBEDDING
+from tonemill.models.tokenizer import Tokenizer
+from tonemill.models.transformer import TransformerEncoder
+from tonemill.models.weights import Weights
+from tonemill.sources.folders import Folder, task_filesystem
+
+# The library's layer names, and the names that the files use for them.
+OUTER_LAYERS = {
+    "embedding_norm": "embeddings.LayerNorm",
+    "predictor": "lm_head.dense",
+    "predictor_norm": "lm_head.layer_norm",
+    "pre_classifier": "pre_classifier",
+    "classifier": "classifier",
+}
+BLOCK_LAYERS = {
+    "query": "attention.self.query",
+    "key": "attention.self.key",
+    "value": "attention.self.value",
+    "mix": "attention.output.dense",
+    "mix_norm": "attention.output.LayerNorm",
+    "expand": "intermediate.dense",
+    "reduce": "output.dense",
+    "reduce_norm": "output.LayerNorm",
+}
+FLOAT_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
+
+
+def import_transformer(spark: SparkSession, folder: str) -> TextEncoder:
+    """Read the model in ``folder``. ``model_contents`` turns it into tables to publish."""
+    system, path = task_filesystem(Folder(spark, folder).uri)
+
+    def read(name: str) -> bytes:
+        with system.open_input_file(f"{path}/{name}") as file:
+            return file.read()
+
+    config, tokenizer = json.loads(read("config.json")), Tokenizer.from_json(read("tokenizer.json"))
+    tensors = _tensors(read("model.safetensors"))
+    names = {ours: theirs for ours, theirs in OUTER_LAYERS.items() if f"{theirs}.weight" in tensors}
+    for block in range(config["num_hidden_layers"]):
+        names |= {f"block{block}.{ours}": f"encoder.layer.{block}.{it}" for ours, it in BLOCK_LAYERS.items()}
+    layers = {ours: _layer(tensors[f"{it}.weight"], tensors[f"{it}.bias"]) for ours, it in names.items()}
+    layers[EMBEDDING] = _layer(tensors["embeddings.word_embeddings.weight"], tensors.get("lm_head.bias", 0))
+    # Every token has type 0, so that type's vector is folded into the positions'.
+    positions = tensors["embeddings.position_embeddings.weight"][tokenizer.ids.pad + 1 :]
+    layers["position"] = _layer(positions + tensors["embeddings.token_type_embeddings.weight"][0], 0)
+    encoder = TransformerEncoder(Weights.of(layers, TransformerEncoder.dtype), config["num_attention_heads"])
+    return TextEncoder(tokenizer, encoder, min(TextEncoder.max_len, len(positions)))
+
+
+def _layer(weights: np.ndarray, bias: np.ndarray | float) -> np.ndarray:
+    return np.column_stack([weights, np.broadcast_to(bias, len(weights)).astype(weights.dtype)])
+
+
+def _tensors(content: bytes) -> dict[str, np.ndarray]:
+    """The floating-point tensors of a file, named without the model's own prefix."""
+    body = 8 + int.from_bytes(content[:8], "little")
+    tensors = {}
+    for name, entry in json.loads(content[8:body]).items():
+        if entry.get("dtype") in FLOAT_TYPES:
+            first, end = (body + offset for offset in entry["data_offsets"])
+            values = np.frombuffer(memoryview(content)[first:end], FLOAT_TYPES[entry["dtype"]])
+            tensors[re.sub(r"^\w+\.(?=embeddings\.|encoder\.)", "", name)] = values.reshape(entry["shape"])
+    if not tensors:
+        raise ValueError(f"the model has no weights of the types {', '.join(FLOAT_TYPES)}")
+    return tensors
