@@ -1,0 +1,140 @@
+import json
+import math
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from tests.helpers import rows
+from tonemill.config import GradientConfig, MlmConfig, SentimentConfig
+from tonemill.models.head import new_head
+from tonemill.models.tokenizer import SPECIAL_TOKENS
+from tonemill.models.transformer import MaskedTokenObjective, SentimentObjective
+from tonemill.models.weights import Weights
+from tonemill.operators.scoring import with_features
+from tonemill.plans.datasets import build_mlm_dataset
+from tonemill.plans.inference import evaluate
+from tonemill.plans.transformer import finetune_on_masked_blocks, finetune_on_sentiment
+from tonemill.sources.model_store import ModelStore, model_contents
+from tonemill.sources.pretrained import import_transformer
+
+WIDTH, HEADS, DEPTH = 8, 2, 2
+TOKENS = [*SPECIAL_TOKENS, *"abcdefĠ"]
+
+
+@pytest.fixture(scope="module")
+def tensors():
+    """Random weights, made up for the tests, under the names that shared model files use."""
+    shapes = {
+        "net.embeddings.LayerNorm": (WIDTH,),
+        "lm_head.dense": (WIDTH, WIDTH),
+        "lm_head.layer_norm": (WIDTH,),
+    }
+    for block in (f"net.encoder.layer.{number}" for number in range(DEPTH)):
+        shapes |= {f"{block}.attention.self.{part}": (WIDTH, WIDTH) for part in ("query", "key", "value")}
+        shapes |= {f"{block}.{part}.LayerNorm": (WIDTH,) for part in ("attention.output", "output")}
+        shapes |= {f"{block}.attention.output.dense": (WIDTH, WIDTH)}
+        shapes |= {f"{block}.intermediate.dense": (16, WIDTH), f"{block}.output.dense": (WIDTH, 16)}
+    sizes = {f"{name}.weight": shape for name, shape in shapes.items()}
+    sizes |= {f"{name}.bias": shape[:1] for name, shape in shapes.items()} | {"lm_head.bias": (len(TOKENS),)}
+    for name, count in (("word", len(TOKENS)), ("position", 258), ("token_type", 1)):
+        sizes[f"net.embeddings.{name}_embeddings.weight"] = (count, WIDTH)
+    random = np.random.default_rng(0)
+    return {
+        name: random.normal(name.endswith("orm.weight"), 0.3, size).astype(np.float32)
+        for name, size in sizes.items()
+    }
+
+
+@pytest.fixture(scope="module")
+def imported(spark, tensors, tmp_path_factory):
+    folder, header, body = tmp_path_factory.mktemp("pretrained"), {"__metadata__": {"format": "pt"}}, b""
+    for name, tensor in tensors.items():
+        header[name] = {"dtype": "F32", "shape": tensor.shape, "data_offsets": [len(body), len(body) + tensor.nbytes]}
+        body += tensor.tobytes()
+    listing = json.dumps(header).encode()
+    (folder / "model.safetensors").write_bytes(len(listing).to_bytes(8, "little") + listing + body)
+    (folder / "config.json").write_text(json.dumps({"num_hidden_layers": DEPTH, "num_attention_heads": HEADS}))
+    model = {"vocab": {token: code for code, token in enumerate(TOKENS)}, "merges": []}
+    (folder / "tokenizer.json").write_text(json.dumps({"model": model, "added_tokens": []}))
+    return import_transformer(spark, folder)
+
+
+def textbook_state(tensors, ids):
+    """The state at the start token, for one unpadded text and with the exact GELU."""
+
+    def dense(name, x):
+        return x @ tensors[f"net.{name}.weight"].T + tensors[f"net.{name}.bias"]
+
+    def norm(name, x):
+        x = (x - x.mean(1, keepdims=True)) / np.sqrt(x.var(1, keepdims=True) + 1e-5)
+        return x * tensors[f"net.{name}.LayerNorm.weight"] + tensors[f"net.{name}.LayerNorm.bias"]
+
+    parts = {"word": ids, "position": np.arange(len(ids)) + 2, "token_type": 0}
+    x = norm("embeddings", sum(tensors[f"net.embeddings.{k}_embeddings.weight"][at] for k, at in parts.items()))
+    for block in (f"encoder.layer.{number}" for number in range(DEPTH)):
+        heads = []
+        inputs = (np.hsplit(dense(f"{block}.attention.self.{part}", x), HEADS) for part in ("query", "key", "value"))
+        for query, key, value in zip(*inputs):
+            odds = np.exp(query @ key.T / math.sqrt(WIDTH / HEADS))
+            heads.append(odds / odds.sum(1, keepdims=True) @ value)
+        x = norm(f"{block}.attention.output", x + dense(f"{block}.attention.output.dense", np.hstack(heads)))
+        inner = dense(f"{block}.intermediate.dense", x)
+        inner = inner * (1 + np.vectorize(math.erf)(inner / math.sqrt(2))) / 2
+        x = norm(f"{block}.output", x + dense(f"{block}.output.dense", inner))
+    return x[0]
+
+
+def test_an_imported_model_encodes_like_the_textbook_formulas(spark, tensors, imported, tmp_path):
+    store = ModelStore(spark, tmp_path)
+    store.publish("base", *model_contents(imported))
+    texts = [None, "", "a", "abc def", "fed " * 100, *("ab" * n for n in range(40))]
+    df = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(2)
+    for row in rows(with_features(df, store.published("base").text_encoder())):
+        ids = [0, *[TOKENS.index(letter) for letter in (row["text"] or "").replace(" ", "Ġ")][:254], 2]
+        np.testing.assert_allclose(row["features"], textbook_state(tensors, ids), atol=5e-3)
+
+
+@pytest.mark.parametrize("objective", [MaskedTokenObjective(HEADS), SentimentObjective(HEADS, 0.3)])
+def test_gradients_of_every_layer_match_finite_differences(imported, objective):
+    weights = Weights.of({**imported.encoder.weights, **new_head(WIDTH, WIDTH, 0)}, np.float64)
+    batch = pa.record_batch(
+        {
+            "input_ids": [[0, 5, 4, 5, 2], [0, 2], [0, 4, 9, 2]],
+            "labels": [[-100, 5, 7, -100, -100], [-100, -100], [-100, 8, -100, -100]],
+            "label": [1, 0, 0],
+        }
+    )
+    gradient, random = weights.zeros(), np.random.default_rng(2)
+    objective.run(weights, batch, gradient, np.random.default_rng(1))
+
+    def loss(shift):
+        return objective.run(weights.like(weights.flat + shift), batch, None, np.random.default_rng(1))[0].sum()
+
+    for name in weights:
+        direction = weights.zeros()
+        direction[name][:] = random.normal(size=weights[name].shape)
+        slope = (loss(1e-6 * direction.flat) - loss(-1e-6 * direction.flat)) / 2e-6
+        assert gradient.flat @ direction.flat == pytest.approx(slope, abs=1e-6), name
+
+
+def test_both_stages_fine_tune_all_layers(spark, imported, tmp_path):
+    # Made-up posts in which one word decides the sentiment and each letter its neighbours.
+    posts = spark.range(600).selectExpr(
+        "id AS row_id", "int(id % 2 * 4) AS sentiment", "repeat(IF(id % 2 = 0, 'ab ', 'cd '), int(id % 5) + 1) AS text"
+    )
+    store = ModelStore(spark, tmp_path)
+    store.publish("base", *model_contents(imported))
+    blocks = build_mlm_dataset(posts, imported.tokenizer, f"{tmp_path}/blocks", MlmConfig(epochs=2, chunk_size=16))
+    config = GradientConfig(epochs=2, learning_rate=0.01)
+    first = rows(finetune_on_masked_blocks(blocks, store.published("base"), store.run("mlm"), config, "block_no"))
+    assert first[1]["is_best"] and first[1]["test_loss"] < first[0]["train_loss"]
+
+    config = SentimentConfig(epochs=3, learning_rate=0.01, min_shard_batches=12)
+    second = rows(finetune_on_sentiment(posts, store.published("mlm"), store.run("tone"), config))
+    assert max(row["test_acc"] or 0 for row in second) >= 95
+    assert rows(evaluate(posts, store.published("tone").classifier()))[0]["accuracy"] >= 95
+
+    base, mlm, tone = (store.published(name).weights for name in ("base", "mlm", "tone"))
+    assert [name for name in base if np.allclose(base[name], mlm[name], atol=1e-3)] == []
+    assert [name for name in mlm if np.allclose(mlm[name], tone[name], atol=1e-3)] == ["predictor", "predictor_norm"]
