@@ -22,7 +22,7 @@ LATIN_TEXTS = [
     *("<s> <mask> </s><pad>", "don't DON'T it's 'll", "@user http://a.example www.b wwwc OK", "a \n b"),
     *("x\x1c\x1d y\x85\x85z \xa0w", "&quot;1234&amp;5", "pa dai " * 300),
 ]
-TEXTS = [None, *LATIN_TEXTS, "ΟΔΟΣ Σ ΑΣ. İSTANBUL ẞ", "é 😀👍🏽 日本語 ½²", "a 　b ​﻿"]
+TEXTS = [None, *LATIN_TEXTS, "ΟΔΟΣ Σ ΑΣ. İSTANBUL ẞ", "e\u0301 😀👍🏽 日本語 ½²", "a\u2028\u3000b \u200b\ufeff"]
 DATES = [
     *(f"Fri Mar {day} 09:15:02 PDT 2023" for day in range(10, 20)),
     *(None, "Fri Apr 07 13", "Thu Feb 30 09:15:02 PDT 2023", "Fri MAR 10 09:15:02 PDT 2023"),
@@ -63,10 +63,11 @@ def csv_files(rng):
         return '"' + value.replace('"', '""') + '"' if always or set(value) & set('",\r\n') else value
 
     for n, size in enumerate([0, 1, 3, 40, 1200]):
-        lines = [
-            ",".join(field(value, n % 2) for value in (rng.choice(["0", "4", "2", ""]), str(i), "d", "", "u", text))
-            for i, text in enumerate(rng.choices(LATIN_TEXTS[:-1], k=size))
+        records = [
+            (rng.choice(["0", "4", "2", ""]), str(number), "date", "", "user", text)
+            for number, text in enumerate(rng.choices(LATIN_TEXTS[:-1], k=size))
         ]
+        lines = [",".join(field(value, n % 2) for value in record) for record in records]
         lines += CSV_DAMAGE * (size > 3)
         content = "".join(line + rng.choice(["\n", "\r\n"]) for line in rng.sample(lines, len(lines)))
         content = content.rstrip("\r\n") if n % 2 else content
@@ -94,8 +95,12 @@ def live_posts(rng):
 
 def annotations(rng):
     for n in range(120):
-        post, sentiment = BIG + rng.choice([1, rng.randrange(100)]), rng.choice([0, 2, 4, None])
-        yield {"annotation_id": 2**60 + n, "post_id": post, "sentiment": sentiment, "annotated_at": _moment(rng)}
+        yield {
+            "annotation_id": 2**60 + n,
+            "post_id": BIG + rng.choice([1, rng.randrange(100)]),
+            "sentiment": rng.choice([0, 2, 4, None]),
+            "annotated_at": _moment(rng),
+        }
 
 
 def masked_blocks(rng):
@@ -161,7 +166,7 @@ def batch_log(rng):
             "epoch": epoch,
             "split": split,
             "batch_no": batch_no,
-            "loss": rng.choice([None, rng.choice([NAN, INF, 9000.0, 1.0]), *(rng.random() for _ in range(6))]),
+            "loss": rng.choice([None, None, None, NAN, INF, 9000.0]) if rng.random() < 0.2 else rng.random(),
             "n_correct": rng.choice([None, 0, 3]) if run % 2 else None,
             "n": rng.choice([0, 5, 32, 32]),
             "ts": _moment(rng, 12),
@@ -212,7 +217,8 @@ def index_payloads(rng):
     bodies += [None, "", "null", "<html>502</html>", "{}", '{"data": null}', '{"data": {"value": "1"}}']
     bodies += [response()[:-1], response() + "}", response() + "]", response() * 2, f"[{response()}]"]
     bodies += [f"{response()},{response()}", response().replace('"', "'"), f" \n{response()}\n"]
-    return [{"fetch_id": BIG + n, "fetched_at": _moment(rng), "payload": body} for n, body in enumerate(bodies)]
+    for n, body in enumerate(bodies):
+        yield {"fetch_id": BIG + n, "fetched_at": _moment(rng), "payload": body}
 
 
 def documents(rng):

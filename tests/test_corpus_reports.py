@@ -43,12 +43,19 @@ def test_padding_cost_report(spark, odd_dir, by_sentiment):
     for limit in (32, 64, 128, 256, 512):
         cuts = [length - limit for length in lengths if length > limit]
         padding = sum(max(limit - length, 0) for length in lengths)
-        expected.append((limit, len(cuts), sum(cuts), padding, padding / limit / len(lengths), sum(lengths) // limit))
+        share = padding / (limit * len(lengths))
+        expected.append((limit, len(cuts), sum(cuts), padding, share, sum(lengths) // limit))
     assert_rows(corpus.padding_cost_report(spark, odd_dir), expected)
 
 
 def test_odd_text_token_audit(spark, odd_dir, slow_model):
-    kinds = {"link": r"^(https?://|www\.)", "mention": "^@", "contraction": "'", "uppercase": "[A-Z]{2}", "plain": ""}
+    kinds = {
+        "link": r"^(https?://|www\.)",
+        "mention": "^@",
+        "contraction": "'",
+        "uppercase": "[A-Z]{2}",
+        "plain": "",
+    }
     costs = defaultdict(list)
     for post in table(odd_dir, "posts"):
         for word in re.findall(r"[^ \t\n\r]+", post["text"] or ""):
@@ -80,11 +87,13 @@ def test_corpus_profile_is_within_its_error(spark, request, folder):
     for scope, posts in scopes.items():
         assert profile[scope]["n_rows"] == len(posts)
         for name, column in (("n_ids", "ids"), ("n_authors", "user_name"), ("n_texts", "text")):
-            assert profile[scope][name] == pytest.approx(len({post[column] for post in posts} - {None}), rel=0.03)
+            values = {post[column] for post in posts} - {None}
+            assert profile[scope][name] == pytest.approx(len(values), rel=0.03)
 
 
 def test_frequent_tokens(spark, small_dir, slow_model):
-    counts = Counter(code for post in table(small_dir, "posts") for code in slow_model.ids(post["text"])[1:-1])
+    posts = table(small_dir, "posts")
+    counts = Counter(code for post in posts for code in slow_model.ids(post["text"])[1:-1])
     spelling = {row["token_code"]: row["token"] for row in table(small_dir, "bpe_vocab")}
     total = counts.total()
     expected = [(code, spelling[code], n, total) for code, n in counts.items() if 1000 * n >= total]

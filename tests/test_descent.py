@@ -37,7 +37,8 @@ def test_head_gradient_matches_finite_differences(examples):
     OBJECTIVE.run(weights, examples, gradient, np.random.default_rng(1))
 
     def loss(shift):
-        return OBJECTIVE.run(weights.like(weights.flat + shift), examples, None, np.random.default_rng(1))[0].sum()
+        moved = weights.like(weights.flat + shift)
+        return OBJECTIVE.run(moved, examples, noise=np.random.default_rng(1)).loss_sum.sum()
 
     slopes = [(loss(shift) - loss(-shift)) / 2e-7 for shift in 1e-7 * np.eye(len(weights.flat))]
     np.testing.assert_allclose(gradient.flat, slopes, atol=1e-5)

@@ -62,7 +62,8 @@ def test_daily_sentiment_beside_the_index(spark, odd_dir, slow_model):
     for day in {*days, *index}:
         posts, entry = days[day], index.get(day, {})
         share = sum(posts) / len(posts) if posts else None
-        expected.append((day, len(posts), sum(posts), share, entry.get("index_value"), entry.get("classification")))
+        mood = entry.get("index_value"), entry.get("classification")
+        expected.append((day, len(posts), sum(posts), share, *mood))
     assert_rows(market.daily_sentiment_vs_index(spark, odd_dir), expected)
 
 

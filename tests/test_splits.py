@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_binomial, assert_rows, rows, split_sizes, table, tuples
-from tonemill.config import MlmConfig, SentimentConfig
+from tonemill.config import SPLITS, MlmConfig, SentimentConfig
 from tonemill.operators.batching import into_passes, with_batch_numbers, with_permutations
 from tonemill.operators.splits import draw_holdout, draw_split
 from tonemill.queries import splitting
@@ -74,10 +74,10 @@ def test_permutations_do_not_overflow_on_trillions_of_rows(spark):
 
 def test_batch_lists_agree_with_the_passes_that_training_sees(spark):
     config = SentimentConfig()
-    examples = spark.range(100).selectExpr("id", "100L AS n", "explode(array('train', 'val', 'test')) AS split")
-    listed = with_batch_numbers(examples, "id", "n", config).selectExpr("id", "split", "posexplode(batch_nos)")
+    examples = spark.range(100).selectExpr("id", "100L AS n", f"explode(array{SPLITS}) AS split")
+    listed = with_batch_numbers(examples, "id", "n", config)
     passes = into_passes(examples, "id", "n", config).select("id", "split", "epoch", "batch_no")
-    assert_rows(listed, tuples(passes))
+    assert_rows(listed.selectExpr("id", "split", "posexplode(batch_nos)"), tuples(passes))
 
 
 def test_dataset_counts(spark, odd_dir):
@@ -87,7 +87,8 @@ def test_dataset_counts(spark, odd_dir):
     for name, size in split_sizes(len(table(odd_dir, "posts"))).items():
         seen = Counter(post["sentiment"] for post in labelled if post["split"] == name)
         batch = 32 if name == "train" else 16
-        expected.append((name, size, batch, -(-size // batch), seen[3] + seen[4], seen[0] + seen[2], seen[None]))
+        balance = seen[3] + seen[4], seen[0] + seen[2], seen[None]
+        expected.append((name, size, batch, math.ceil(size / batch), *balance))
     assert_rows(splitting.dataset_counts(spark, odd_dir), expected)
 
 

@@ -15,7 +15,7 @@ from tonemill.models.tokenizer import SPECIAL_TOKENS, TokenIds, Tokenizer
 from tonemill.queries import examples
 from tonemill.queries.inputs import BLOCK_IDS
 
-TRICKY = st.text(" \t\n\r\x0b\x00\x1c\x85\xa0 　​'stldaiSé1½.<>😀́", max_size=12)
+TRICKY = st.text(" \t\n\r\x0b\x00\x1c\x85\xa0\u2028\u3000\u200b'stldaiSé1½.<>😀\u0301", max_size=12)
 
 
 def encode(tokenizer, *texts, max_len=None):
@@ -23,8 +23,8 @@ def encode(tokenizer, *texts, max_len=None):
 
 
 def tiny_tokenizer(tokens, merges):
-    model = {"vocab": {token: code for code, token in enumerate([*SPECIAL_TOKENS, *tokens])}, "merges": merges}
-    return Tokenizer.from_json(json.dumps({"model": model, "added_tokens": []}))
+    codes = {token: code for code, token in enumerate([*SPECIAL_TOKENS, *tokens])}
+    return Tokenizer.from_json(json.dumps({"model": {"vocab": codes, "merges": merges}, "added_tokens": []}))
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -92,7 +92,7 @@ def test_tokenize_lowercased(spark, odd_dir, slow_model):
 
 def test_lowercasing_follows_the_full_unicode_mapping(tokenizer):
     lowering = Tokenizer(tokenizer.vocabulary, lowercase=True)
-    assert encode(lowering, "ΟΔΟΣ İ") == encode(tokenizer, "οδος i̇")
+    assert encode(lowering, "ΟΔΟΣ İ") == encode(tokenizer, "οδος i\u0307")
 
 
 def test_pad_truncate(spark, odd_dir, slow_model):

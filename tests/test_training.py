@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from tests.brute_force import good_records
 from tests.helpers import assert_rows, rows, split_sizes, table, tuples
 from tonemill.config import HeadConfig, MlmConfig, SentimentConfig
+from tonemill.operators.experiments import lineage
+from tonemill.operators.learning_curves import resume_points
 from tonemill.plans import stages
 from tonemill.plans import training as shared
 from tonemill.plans.files import read_quarantine
 from tonemill.plans.head_tuning import HeadTuning, logged_curve
 from tonemill.plans.inference import evaluate
 from tonemill.plans.sentiment import HeadTraining
+from tonemill.plans.tracking import tracking_tables
 from tonemill.queries import training
 from tonemill.queries.inputs import delivered_files
 from tonemill.sources.model_store import ModelStore, StoredModel
@@ -48,7 +51,8 @@ def test_stage_one_learns_from_context_and_publishes(spark, medium_dir, tokenize
 
     store = ModelStore(spark, tmp_path)
     run = store.run("a/b", "one")
-    assert (run.best.current().info["epoch"], run.best.current().info["loss"]) == (best["epoch"], best["val_loss"])
+    checkpoint = run.best.current().info
+    assert (checkpoint["epoch"], checkpoint["loss"]) == (best["epoch"], best["val_loss"])
     assert store.published("a/b").info["run_id"] == "one"
     assert store.published("a/b").tokenizer.vocabulary.to_pylist() == tokenizer.vocabulary.to_pylist()
     assert rows(run.result.current().read(shared.SUMMARY))[0]["test_loss"] == best["test_loss"]
@@ -71,7 +75,7 @@ def test_stage_two_fails_clearly_without_its_base_model(spark, tmp_path):
         stages.run_stage_two(spark, tmp_path, tmp_path, ModelStore(spark, tmp_path).published_path("x"), "y")
 
 
-def test_both_stages_hand_over_and_a_restart_skips_the_first(spark, medium_dir, tokenizer, tmp_path, monkeypatch):
+def test_stages_hand_over_and_a_restart_skips_the_first(spark, medium_dir, tokenizer, tmp_path, monkeypatch):
     posts = read_table(spark, medium_dir, "posts")
 
     def run_without(step):
@@ -84,7 +88,13 @@ def test_both_stages_hand_over_and_a_restart_skips_the_first(spark, medium_dir,
     report = {row["stage"]: row for row in rows(run_without("train_language_model"))}
     assert report["mlm"]["test_loss"] < 6 and report["mlm"]["test_acc"] is None
     assert report["clf"]["test_acc"] >= 60
-    assert rows(evaluate(posts, ModelStore(spark, tmp_path).published("tone").classifier()))[0]["accuracy"] >= 60
+    store = ModelStore(spark, tmp_path)
+    assert rows(evaluate(posts, store.published("tone").classifier()))[0]["accuracy"] >= 60
+
+    [traced] = rows(lineage(*tracking_tables(store)))
+    assert traced["base_run_key"] == store.run("language", "run").key
+    assert traced["base_test_loss"] == report["mlm"]["test_loss"]
+    assert traced["test_acc"] == report["clf"]["test_acc"]
 
 
 def test_a_new_head_is_accurate_and_test_labels_influence_nothing(spark, medium_dir, tmp_path):
@@ -118,10 +128,13 @@ def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, small_dir, tmp_path
         patch.setattr(shared, "save_learner", save_until_epoch_one)
         job.train(stopped)
     expected = tuples(job.train(whole))
+    known_runs, points = tracking_tables(store)
+    assert_rows(resume_points(points, known_runs).select("run_key"), [(stopped.key,)])
     assert_rows(job.train(store.run("tone", "stopped")), expected)
-    assert_rows(stopped.metrics.read().drop("run_key"), tuples(whole.metrics.read().drop("run_key")))
+    logs = [run.metrics.read().select("epoch", "tag", "step", "metric_value") for run in (stopped, whole)]
+    assert_rows(logs[0], tuples(logs[1]))
     with pytest.raises(ValueError, match="dropout"):
-        shared.resume_from(stopped, HeadConfig(min_shard_batches=8, dropout=0.1))
+        shared.begin(stopped, "clf", HeadConfig(min_shard_batches=8, dropout=0.1), job.base)
 
 
 def test_training_fails_clearly_if_no_epoch_wins(spark, odd_dir, tmp_path):
@@ -136,7 +149,8 @@ def test_training_fails_clearly_if_no_epoch_wins(spark, odd_dir, tmp_path):
 def test_the_search_tests_only_the_best_trial(spark, medium_dir):
     trials = rows(training.hyperparameter_search(spark, medium_dir))
     settings = [(name, rate) for name in ("Adam", "AdamW") for rate in (5e-5, 1e-3, 1e-2)]
-    assert [(row["trial"], (row["optimizer"], row["learning_rate"])) for row in trials] == list(enumerate(settings))
+    assert [row["trial"] for row in trials] == list(range(6))
+    assert [(row["optimizer"], row["learning_rate"]) for row in trials] == settings
     best = max(trials, key=lambda row: row["val_acc"])
     assert [row for row in trials if row["is_chosen"] or row["test_acc"] is not None] == [best]
     assert best["test_acc"] >= 70
@@ -158,7 +172,7 @@ def test_resumed_tuning_equals_uninterrupted_tuning(spark, odd_dir, slow_model):
 
 
 def test_a_half_written_checkpoint_is_never_loaded(spark, odd_dir, slow_model, tmp_path):
-    tuning = HeadTuning(read_table(spark, odd_dir, "posts"), StoredModel(spark, odd_dir).classifier())
+    tuning = HeadTuning(read_table(spark, odd_dir, "posts"), StoredModel(spark, odd_dir))
     store = ModelStore(spark, tmp_path)
     run = store.run("tone", "earlier")
     tuning.train(run, SentimentConfig(epochs=1))

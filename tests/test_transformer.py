@@ -50,11 +50,13 @@ def tensors():
 def imported(spark, tensors, tmp_path_factory):
     folder, header, body = tmp_path_factory.mktemp("pretrained"), {"__metadata__": {"format": "pt"}}, b""
     for name, tensor in tensors.items():
-        header[name] = {"dtype": "F32", "shape": tensor.shape, "data_offsets": [len(body), len(body) + tensor.nbytes]}
+        offsets = [len(body), len(body) + tensor.nbytes]
+        header[name] = {"dtype": "F32", "shape": tensor.shape, "data_offsets": offsets}
         body += tensor.tobytes()
     listing = json.dumps(header).encode()
     (folder / "model.safetensors").write_bytes(len(listing).to_bytes(8, "little") + listing + body)
-    (folder / "config.json").write_text(json.dumps({"num_hidden_layers": DEPTH, "num_attention_heads": HEADS}))
+    config = {"num_hidden_layers": DEPTH, "num_attention_heads": HEADS}
+    (folder / "config.json").write_text(json.dumps(config))
     model = {"vocab": {token: code for code, token in enumerate(TOKENS)}, "merges": []}
     (folder / "tokenizer.json").write_text(json.dumps({"model": model, "added_tokens": []}))
     return import_transformer(spark, folder)
@@ -71,11 +73,12 @@ def textbook_state(tensors, ids):
         return x * tensors[f"net.{name}.LayerNorm.weight"] + tensors[f"net.{name}.LayerNorm.bias"]
 
     parts = {"word": ids, "position": np.arange(len(ids)) + 2, "token_type": 0}
-    x = norm("embeddings", sum(tensors[f"net.embeddings.{k}_embeddings.weight"][at] for k, at in parts.items()))
+    x = sum(tensors[f"net.embeddings.{kind}_embeddings.weight"][at] for kind, at in parts.items())
+    x = norm("embeddings", x)
     for block in (f"encoder.layer.{number}" for number in range(DEPTH)):
         heads = []
-        inputs = (np.hsplit(dense(f"{block}.attention.self.{part}", x), HEADS) for part in ("query", "key", "value"))
-        for query, key, value in zip(*inputs):
+        inputs = [dense(f"{block}.attention.self.{part}", x) for part in ("query", "key", "value")]
+        for query, key, value in zip(*(np.hsplit(each, HEADS) for each in inputs)):
             odds = np.exp(query @ key.T / math.sqrt(WIDTH / HEADS))
             heads.append(odds / odds.sum(1, keepdims=True) @ value)
         x = norm(f"{block}.attention.output", x + dense(f"{block}.attention.output.dense", np.hstack(heads)))
@@ -87,7 +90,7 @@ def textbook_state(tensors, ids):
 
 def test_an_imported_model_encodes_like_the_textbook_formulas(spark, tensors, imported, tmp_path):
     store = ModelStore(spark, tmp_path)
-    store.publish("base", *model_contents(imported))
+    store.publish("base", model_contents(imported))
     texts = [None, "", "a", "abc def", "fed " * 100, *("ab" * n for n in range(40))]
     df = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(2)
     for row in rows(with_features(df, store.published("base").text_encoder())):
@@ -109,7 +112,8 @@ def test_gradients_of_every_layer_match_finite_differences(imported, objective):
     objective.run(weights, batch, gradient, np.random.default_rng(1))
 
     def loss(shift):
-        return objective.run(weights.like(weights.flat + shift), batch, None, np.random.default_rng(1))[0].sum()
+        moved = weights.like(weights.flat + shift)
+        return objective.run(moved, batch, noise=np.random.default_rng(1)).loss_sum.sum()
 
     for name in weights:
         direction = weights.zeros()
@@ -121,13 +125,16 @@ def test_gradients_of_every_layer_match_finite_differences(imported, objective):
 def test_both_stages_fine_tune_all_layers(spark, imported, tmp_path):
     # Made-up posts in which one word decides the sentiment and each letter its neighbours.
     posts = spark.range(600).selectExpr(
-        "id AS row_id", "int(id % 2 * 4) AS sentiment", "repeat(IF(id % 2 = 0, 'ab ', 'cd '), int(id % 5) + 1) AS text"
+        "id AS row_id",
+        "int(id % 2 * 4) AS sentiment",
+        "repeat(IF(id % 2 = 0, 'ab ', 'cd '), int(id % 5) + 1) AS text",
     )
     store = ModelStore(spark, tmp_path)
-    store.publish("base", *model_contents(imported))
-    blocks = build_mlm_dataset(posts, imported.tokenizer, f"{tmp_path}/blocks", MlmConfig(epochs=2, chunk_size=16))
-    config = GradientConfig(epochs=2, learning_rate=0.01)
-    first = rows(finetune_on_masked_blocks(blocks, store.published("base"), store.run("mlm"), config, "block_no"))
+    store.publish("base", model_contents(imported))
+    config = MlmConfig(epochs=2, chunk_size=16)
+    blocks = build_mlm_dataset(posts, imported.tokenizer, f"{tmp_path}/blocks", config)
+    config, run = GradientConfig(epochs=2, learning_rate=0.01), store.run("mlm")
+    first = rows(finetune_on_masked_blocks(blocks, store.published("base"), run, config, key="block_no"))
     assert first[1]["is_best"] and first[1]["test_loss"] < first[0]["train_loss"]
 
     config = SentimentConfig(epochs=3, learning_rate=0.01, min_shard_batches=12)
@@ -137,4 +144,5 @@ def test_both_stages_fine_tune_all_layers(spark, imported, tmp_path):
 
     base, mlm, tone = (store.published(name).weights for name in ("base", "mlm", "tone"))
     assert [name for name in base if np.allclose(base[name], mlm[name], atol=1e-3)] == []
-    assert [name for name in mlm if np.allclose(mlm[name], tone[name], atol=1e-3)] == ["predictor", "predictor_norm"]
+    untouched = [name for name in mlm if np.allclose(mlm[name], tone[name], atol=1e-3)]
+    assert untouched == ["predictor", "predictor_norm"]

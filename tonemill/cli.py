@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill import queries
 from tonemill.config import GradientConfig, HeadConfig, MlmConfig, SentimentConfig
 from tonemill.models.tokenizer import Tokenizer
-from tonemill.plans import datasets, files, inference, stages, transformer
+from tonemill.operators import experiments
+from tonemill.plans import datasets, files, inference, stages, tracking, transformer
 from tonemill.plans.head_tuning import HeadTuning, logged_curve
 from tonemill.plans.sentiment import HeadTraining
 from tonemill.session import create_session
@@ -41,6 +42,7 @@ HELP = {
     "run_id": "name of the run; a stopped run goes on from its checkpoint",
     "every": "look for new input this often, such as '1 minute'; else stop when up to date",
     "lowercase": "lowercase texts before tokenizing",
+    "parameter": "default: %(default)r",
     "name": "a query listed in the README",
 }
 
@@ -118,7 +120,7 @@ def search(spark, posts, base_model, output, model_name, config: HeadConfig):
 def tune_head(spark, posts, base_model, output, model_name, config: SentimentConfig, run_id=None):
     """Fine-tune a stored head with one exact update per epoch."""
     run = ModelStore(spark, output).run(model_name, run_id)
-    HeadTuning(_read(spark, posts, "posts"), StoredModel(spark, base_model).classifier()).train(run, config)
+    HeadTuning(_read(spark, posts, "posts"), StoredModel(spark, base_model)).train(run, config)
     return logged_curve(run).orderBy("epoch")
 
 
@@ -126,7 +128,7 @@ def tune_head(spark, posts, base_model, output, model_name, config: SentimentCon
 def import_transformer(spark, model_files, output, model_name):
     """Publish a pretrained transformer in a model store."""
     store = ModelStore(spark, output)
-    store.publish(model_name, *model_contents(pretrained.import_transformer(spark, model_files)))
+    store.publish(model_name, model_contents(pretrained.import_transformer(spark, model_files)))
     print(store.published_path(model_name))
 
 
@@ -134,7 +136,8 @@ def import_transformer(spark, model_files, output, model_name):
 def finetune_mlm(spark, blocks, base_model, output, model_name, config: GradientConfig, run_id=None):
     """Fine-tune all layers of a transformer on masked blocks."""
     masked, run = datasets.read_dataset(spark, blocks), ModelStore(spark, output).run(model_name, run_id)
-    return transformer.finetune_on_masked_blocks(masked, StoredModel(spark, base_model), run, config, "block_no")
+    base = StoredModel(spark, base_model)
+    return transformer.finetune_on_masked_blocks(masked, base, run, config, key="block_no")
 
 
 @command
@@ -144,6 +147,12 @@ def finetune_sentiment(spark, posts, base_model, output, model_name, config: Sen
     return transformer.finetune_on_sentiment(corpus, StoredModel(spark, base_model), run, config)
 
 
+@command
+def list_runs(spark, output):
+    """Show the parameters and test metrics of the runs in a model store."""
+    return experiments.run_summary(*tracking.tracking_tables(ModelStore(spark, output)))
+
+
 @command
 def predict(spark, live_posts, model, output):
     """Score all collected posts and store the predictions."""
@@ -211,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in _options(function):
             if dataclasses.is_dataclass(option.annotation):
                 for field in dataclasses.fields(option.annotation):
-                    add(_flag(field.name), type=field.type, default=field.default, help="default: %(default)r")
+                    add(_flag(field.name), type=field.type, default=field.default, help=HELP["parameter"])
             elif option.default is False:
                 add(_flag(option.name), action="store_true", help=HELP[option.name])
             else:
@@ -225,7 +234,8 @@ def _flag(name: str) -> str:
 
 def _value(option: inspect.Parameter, given: dict) -> object:
     if dataclasses.is_dataclass(option.annotation):
-        return option.annotation(**{field.name: given[field.name] for field in dataclasses.fields(option.annotation)})
+        names = [field.name for field in dataclasses.fields(option.annotation)]
+        return option.annotation(**{name: given[name] for name in names})
     return given[option.name]
 
 

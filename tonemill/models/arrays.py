@@ -18,7 +18,8 @@ def to_matrix(rows: pa.ListArray | pa.BinaryArray, width: int) -> np.ndarray:
         rows = rows.cast(pa.binary())
     _, offsets, content = rows.buffers()
     first, second = np.frombuffer(offsets, np.int32, 2, 4 * rows.offset).tolist()
-    return np.frombuffer(content, f"f{(second - first) // width}", len(rows) * width, first).reshape(-1, width)
+    dtype = np.dtype(f"f{(second - first) // width}")
+    return np.frombuffer(content, dtype, len(rows) * width, first).reshape(len(rows), width)
 
 
 def to_padded(lists: pa.ListArray, fill: int) -> tuple[np.ndarray, np.ndarray]:

@@ -131,9 +131,9 @@ def epoch_timing(batch_log: DataFrame) -> DataFrame:
     moments = (
         distinct_batches(logged, ["ts"])
         .groupBy(*epoch, "ts")
-        .agg(F.expr("count(*) AS n_batches"))
+        .agg(F.expr("count(*) AS n_batches"), F.expr("IF(count(*) > 1, 0D, NULL) AS longest_gap_seconds"))
         .withColumn("span", key_ranges(logged, [*epoch, "ts"]))
-        .selectExpr("*", "ts AS first_ts", "ts AS last_ts", "double(NULL) AS longest_gap_seconds")
+        .selectExpr("*", "ts AS first_ts", "ts AS last_ts")
     )
     whole = _join_spans(_join_spans(moments, ["span", *epoch]), epoch)
     elapsed = seconds_between(F.col("first_ts"), F.col("last_ts")).alias("elapsed_seconds")

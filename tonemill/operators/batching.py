@@ -39,10 +39,11 @@ def with_permutations(df: DataFrame, index: str, size: str, keys: dict[str, str]
         return f"{size} - 1 - IF({number} < _width * _height, {moved}, {number})"
 
     grid = [f"floor(sqrt({size})) AS _width", f"{size} DIV floor(sqrt({size})) AS _height"]
+    given = f"* EXCEPT (_width, _height, {', '.join(f'_key{name}, _once{name}' for name in keys)})"
     return (
         df.selectExpr("*", *grid, *(f"xxhash64({key}) AS _key{name}" for name, key in keys.items()))
         .selectExpr("*", *(f"{mixed(index, f'_key{name}')} AS _once{name}" for name in keys))
-        .selectExpr(*df.columns, *(f"{mixed(f'_once{name}', f'~_key{name}')} AS {name}" for name in keys))
+        .selectExpr(given, *(f"{mixed(f'_once{name}', f'~_key{name}')} AS {name}" for name in keys))
     )
 
 
@@ -83,9 +84,8 @@ def with_batch_numbers(df: DataFrame, index: str, size: str, config: RunConfig)
     """Add ``batch_nos``, the list of the batches that ``into_passes`` gives the row."""
     keys = {f"_pos{epoch}": f"{config.seed}L, split, {epoch}" for epoch in range(config.epochs)}
     batch_nos = ", ".join(f"{pos} DIV {batch_size_sql(config)}" for pos in keys)
-    return with_permutations(df, index, size, keys).selectExpr(
-        *df.columns, f"slice(array({batch_nos}), 1, {_passes_sql(config)}) AS batch_nos"
-    )
+    listed = f"slice(array({batch_nos}), 1, {_passes_sql(config)}) AS batch_nos"
+    return with_permutations(df, index, size, keys).selectExpr("*", listed).drop(*keys)
 
 
 def assign_batches(
@@ -96,7 +96,7 @@ def assign_batches(
     ``size`` is a number or SQL. Adds ``batch_no``, the row's ``slot`` in it, and ``batch_rows``.
     """
     return with_position(df, "_pos", order=order, by=by, group_size="_rows").selectExpr(
-        *df.columns,
+        "* EXCEPT (_pos, _rows)",
         f"_pos DIV {size} AS batch_no",
         f"int(_pos % {size}) AS slot",
         f"int(least({size}, _rows - _pos + _pos % {size})) AS batch_rows",

@@ -14,8 +14,10 @@ from tonemill.operators.batch_metrics import PASS
 from tonemill.operators.ordering import key_ranges
 from tonemill.operators.selection import top_per_group
 from tonemill.sources.scratch import stage
+from tonemill.sources.tables import collect_bounded
 
 EXAMPLE = (*PASS, "row_id")
+MAX_SPLITS = 1000
 
 
 def _judged(outputs: DataFrame) -> DataFrame:
@@ -152,7 +154,8 @@ def accuracy_by_author(outputs: DataFrame, posts: DataFrame) -> DataFrame:
     )
     per_author = stage(per_author, "authors")
     totals = per_author.groupBy("split").agg(F.expr("sum(n) AS total"))
-    return per_author.join(totals, "split").selectExpr(*per_author.columns, "n / total AS share")
+    totals = outputs.sparkSession.createDataFrame(collect_bounded(totals, MAX_SPLITS, "the list of splits"))
+    return per_author.join(F.broadcast(totals), "split").selectExpr(*per_author.columns, "n / total AS share")
 
 
 def prediction_flips(outputs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Applying a model to a table. The model is broadcast and no rows are shuffled."""
+"""Applying a model to a table. The model is broadcast, and rows are scored where they lie."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from tonemill.models.arrays import to_lists, to_matrix, to_packed
 from tonemill.models.classifier import Classifier, TextEncoder
 from tonemill.models.head import head_logits, input_width
 from tonemill.models.weights import Weights
+from tonemill.operators.selection import without_copies
 from tonemill.session import share
 
 
@@ -77,10 +78,8 @@ def with_sentiment(df: DataFrame, classifier: Classifier, text: str = "text") ->
 
 
 def score_feed(feed: DataFrame, classifier: Classifier) -> DataFrame:
-    """Score each collected post once. ``feed`` may be a stream; its repeats are exact copies."""
-    posts = feed.select("post_id", "created_at", "text")
-    # A stream must remember what it has seen, and the id is much smaller than the post.
-    distinct = posts.dropDuplicates(["post_id"]) if feed.isStreaming else posts.distinct()
-    return with_sentiment(distinct, classifier).selectExpr(
+    """Score each collected post once. ``feed`` may be a stream."""
+    posts = without_copies(feed.select("post_id", "created_at", "text"), ["post_id"])
+    return with_sentiment(posts, classifier).selectExpr(
         "post_id", "created_at", "date(created_at) AS post_day", "prediction", "p_positive"
     )

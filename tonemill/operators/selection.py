@@ -1,7 +1,9 @@
-"""Picking rows by rank. Each task reduces its own rows first, so large groups cause no skew."""
+"""Picking rows out of groups. Each task reduces its own rows first, so large groups cause no skew."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     return df.groupBy(*keys).agg(winner).selectExpr(*keys, "_winner.*")
 
 
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, where rows with equal ``keys`` are exact copies. ``df`` may be a stream."""
+    if not df.isStreaming:
+        return df.distinct()
+
+    # A stream remembers only the keys, but Spark would send it every copy of a much-repeated row.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(batch.num_rows)])
+            first = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(first["row_min"].to_numpy())
+
+    return df.mapInArrow(thin_out, df.schema).dropDuplicates(list(keys))
+
+
 def top_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -41,6 +41,7 @@ def finetune_on_masked_blocks(
     ``masked`` has ``input_ids`` and ``labels`` per ``split``, ``epoch`` and ``key``.
     """
     encoder = _transformer_of(base)
+    training.begin(run, "mlm", config, base)
     blocks = masked.select("split", "epoch", key, "input_ids", "labels")
     numbered = number_at_random(blocks, key, config.seed, by=["split", "epoch"])
     batched = numbered.selectExpr("*", f"pos DIV {batch_size_sql(config)} AS batch_no")
@@ -50,8 +51,7 @@ def finetune_on_masked_blocks(
 
     trainer = Trainer(MaskedTokenObjective(encoder.heads), passes, sizes["train"], config)
     weights, outcome = training.fit(run, trainer, encoder.weights, training.LOWEST_LOSS)
-    model = model_contents(base.text_encoder(), weights)
-    return training.finish(run, "mlm", config, sizes, outcome, model, base.path)
+    return training.finish(run, sizes, outcome, model_contents(base.text_encoder(), weights))
 
 
 def finetune_on_sentiment(
@@ -59,6 +59,7 @@ def finetune_on_sentiment(
 ) -> DataFrame:
     """Stage two for a transformer: train it with a new head and publish the most accurate epoch."""
     encoder = _transformer_of(base)
+    training.begin(run, "clf", config, base)
     split = draw_split(posts, KEY, config)
     numbered = split.number(text_and_label(posts)).where("label IS NOT NULL")
     examples = tokenize(numbered, base.tokenizer, max_len=config.max_len).drop("text")
@@ -69,4 +70,4 @@ def finetune_on_sentiment(
     trainer = Trainer(SentimentObjective(encoder.heads, config.dropout), passes, split.sizes["train"], config)
     weights, outcome = training.fit(run, trainer, start, training.HIGHEST_ACCURACY)
     model = model_contents(TextEncoder(base.tokenizer, encoder, config.max_len), weights)
-    return training.finish(run, "clf", config, split.sizes, outcome, model, base.path)
+    return training.finish(run, split.sizes, outcome, model)

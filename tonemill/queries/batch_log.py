@@ -66,7 +66,8 @@ def log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 METRIC_LOG_SQL = f"""
 WITH passes AS (SELECT * FROM ({PASS_LOSSES_SQL}) WHERE split != 'test'),
 lengths AS (SELECT run_key, max(batch_no) + 1 AS batches FROM batch_log WHERE split = 'train' GROUP BY ALL),
-steps AS (SELECT *, epoch * batches + batch_no AS step FROM ({RUNNING_METRICS_SQL}) JOIN lengths USING (run_key)),
+steps AS (SELECT *, epoch * batches + batch_no AS step
+          FROM ({RUNNING_METRICS_SQL}) JOIN lengths USING (run_key)),
 points AS (
     SELECT run_key, 'Loss/' || split AS tag, epoch::BIGINT AS step, mean_loss AS metric_value FROM passes
     UNION ALL SELECT run_key, 'Accuracy/' || split, epoch, accuracy FROM passes

@@ -7,7 +7,8 @@ from tonemill.sources.tables import read_table
 
 JUDGED_EXAMPLES_SQL = """
 examples AS (
-    SELECT *, if(len(logits) = 2 AND isfinite(logits[1]) AND isfinite(logits[2]), logits::DOUBLE[], NULL) AS z,
+    SELECT *, if(len(logits) = 2 AND isfinite(logits[1]) AND isfinite(logits[2]),
+                 logits::DOUBLE[], NULL) AS z,
            list_max(z) AS top, (z[2] > z[1])::INT AS prediction,
            if(label IN (0, 1), top - z[label + 1] + ln(exp(z[1] - top) + exp(z[2] - top)), NULL) AS loss
     FROM (SELECT DISTINCT * FROM eval_logits)

@@ -7,7 +7,7 @@ from tonemill.models.head import head_of
 from tonemill.operators.scoring import with_features, with_logits
 from tonemill.plans import inference
 from tonemill.queries.inputs import post_texts
-from tonemill.sources.model_store import VOCABULARY, WEIGHTS, ModelStore, StoredModel
+from tonemill.sources.model_store import VOCABULARY, WEIGHTS, ModelContents, ModelStore, StoredModel
 from tonemill.sources.scratch import scratch_path
 from tonemill.sources.tables import read_table
 
@@ -16,7 +16,7 @@ def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model as a run's checkpoint, load it by name, and list its weights with their tokens."""
     root, model, run_id = scratch_path(spark, "models"), "sentiment", "pretrained"
     tables = {name: read_table(spark, data_dir, name) for name in (WEIGHTS, VOCABULARY)}
-    ModelStore(spark, root).run(model, run_id).best.save(tables, epoch=0, loss=None)
+    ModelStore(spark, root).run(model, run_id).save_best(ModelContents(tables, {}), epoch=0, val_loss=None)
 
     loaded = ModelStore(spark, root).run(model, run_id).best_model()
     return (

@@ -1,13 +1,15 @@
 """Session set-up."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from tonemill.sources.scratch import scratch_folder
+from tonemill.sources.folders import Folder
+from tonemill.sources.scratch import scratch_path
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,8 +43,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as bundle:
             for source in sorted(package.rglob("*.py")):
                 bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = scratch_folder(spark, "code")
-        spark.sparkContext.addPyFile(folder.write_file("tonemill-code.zip", archive.getvalue()))
+        folder, name = Folder(spark, scratch_path(spark, "code")), f"tonemill-{uuid.uuid4().hex}.zip"
+        spark.sparkContext.addPyFile(folder.write_file(name, archive.getvalue()))
     _shipped_to.add(application)
 
 

@@ -28,9 +28,6 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
-    def total_bytes(self) -> int:
-        return self._system.getContentSummary(self._path).getLength()
-
     def has_file(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
@@ -53,11 +50,20 @@ class Folder:
             raise OSError(f"could not create {self.uri}/{name}")
         return f"{self.uri}/{name}"
 
-    def create_until_exit(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class NewFolder(Folder):
+    """A folder that this object created, and the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self._system.exists(self._path):
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 
 

@@ -3,6 +3,7 @@
 A store is a folder laid out as follows; each leaf is replaced in one step (see ``versions``)::
 
     published/model=<name>/               the model that the name currently stands for
+    runs/model=<name>/run=<id>/start/     the stage, parameters and start time
     runs/model=<name>/run=<id>/metrics/   the metric log
     runs/model=<name>/run=<id>/best/      the checkpoint of the best epoch so far
     runs/model=<name>/run=<id>/last/      the checkpoint to resume from
@@ -16,9 +17,11 @@ import json
 import uuid
 from datetime import UTC, datetime
 from functools import cached_property
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import GradientConfig
@@ -29,6 +32,7 @@ from tonemill.models.pooling import EMBEDDING, PoolingEncoder
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.models.transformer import TransformerEncoder
 from tonemill.models.weights import Weights
+from tonemill.sources.folders import Folder
 from tonemill.sources.stored_tables import GroupTable
 from tonemill.sources.tables import collect_bounded, read_table
 from tonemill.sources.versions import Version, VersionedFolder
@@ -42,6 +46,13 @@ MAX_VOCABULARY_ROWS = 1 << 19
 MAX_WEIGHT_ROWS = 1 << 20
 
 
+class ModelContents(NamedTuple):
+    """What is stored of a model: its tables by name, and the facts needed to read them."""
+
+    tables: dict[str, DataFrame | pa.Table]
+    info: dict
+
+
 class ModelStore:
     """The runs and published models under one folder."""
 
@@ -55,14 +66,24 @@ class ModelStore:
             run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         return Run(self, model, run_id)
 
+    def runs(self) -> list[Run]:
+        """All runs that have stored anything."""
+        models = Folder(self.spark, f"{self.root}/runs")
+        return [
+            self.run(unquote(model.removeprefix("model=")), unquote(run.removeprefix("run=")))
+            for model in models.names()
+            for run in models.child(model).names()
+        ]
+
     def published_path(self, model: str) -> str:
         return f"{self.root}/published/model={quote(model, safe='')}"
 
     def published(self, model: str) -> StoredModel:
         return StoredModel(self.spark, self.published_path(model))
 
-    def publish(self, model: str, tables: dict, info: dict) -> None:
-        VersionedFolder(self.spark, self.published_path(model)).save(tables, **info)
+    def publish(self, model: str, contents: ModelContents) -> None:
+        """Make the name stand for this model, whatever it stood for before."""
+        VersionedFolder(self.spark, self.published_path(model)).save(contents.tables, **contents.info)
 
 
 class Run:
@@ -71,19 +92,21 @@ class Run:
     def __init__(self, store: ModelStore, model: str, run_id: str):
         self.store, self.spark, self.model, self.run_id = store, store.spark, model, run_id
         digest = hashlib.sha256(json.dumps([model, run_id]).encode()).digest()
-        self.key = int.from_bytes(digest[:8]) >> 1
+        self.key = int.from_bytes(digest[:8]) >> 2
         self.path = f"{store.root}/runs/model={quote(model, safe='')}/run={quote(run_id, safe='')}"
+        self.start = VersionedFolder(self.spark, f"{self.path}/start")
         self.metrics = GroupTable(self.spark, f"{self.path}/metrics", ["run_key", "epoch"])
         self.best = VersionedFolder(self.spark, f"{self.path}/best")
         self.last = VersionedFolder(self.spark, f"{self.path}/last")
         self.result = VersionedFolder(self.spark, f"{self.path}/result")
 
+    def save_best(self, contents: ModelContents, epoch: int, val_loss: float | None) -> None:
+        """Replace this run's best checkpoint. Any optimizer state goes in as further tables."""
+        self.best.save(contents.tables, epoch=epoch, loss=val_loss, **contents.info)
+
     def best_model(self) -> StoredModel:
         return StoredModel(self.spark, self.best.folder.uri)
 
-    def finished_model(self) -> StoredModel:
-        return StoredModel(self.spark, self.result.folder.uri)
-
 
 class StoredModel:
     """A model in a store's folder, or as ``model_weights`` and ``bpe_vocab`` tables in any other."""
@@ -129,8 +152,8 @@ def load_weights(rows: DataFrame, dtype: type = np.float64) -> Weights:
     return Weights.from_table(collect_bounded(rows, MAX_WEIGHT_ROWS, "the model"), dtype)
 
 
-def model_contents(text_encoder: TextEncoder, trained: Weights | None = None) -> tuple[dict, dict]:
-    """The tables and facts from which ``StoredModel`` restores an encoder with ``trained`` layers."""
+def model_contents(text_encoder: TextEncoder, trained: Weights | None = None) -> ModelContents:
+    """What ``StoredModel`` needs to restore an encoder, with ``trained`` layers added or replaced."""
     tokenizer, encoder = text_encoder.tokenizer, text_encoder.encoder
     weights = Weights.of({**encoder.weights, **(trained or {})}, encoder.dtype)
     info = {
@@ -139,7 +162,7 @@ def model_contents(text_encoder: TextEncoder, trained: Weights | None = None) ->
         "lowercase": tokenizer.lowercase,
         "max_len": text_encoder.max_len,
     }
-    return {WEIGHTS: weights.to_table(), VOCABULARY: tokenizer.vocabulary}, info
+    return ModelContents({WEIGHTS: weights.to_table(), VOCABULARY: tokenizer.vocabulary}, info)
 
 
 def save_learner(folder: VersionedFolder, learner: Learner, **info) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.sources.folders import Folder
+from tonemill.sources.folders import NewFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -28,16 +28,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _application_folders:
-        folder = Folder(spark, f"{root}/tonemill-{uuid.uuid4().hex}")
-        folder.create_until_exit()
+        folder = NewFolder(spark, f"{root}/tonemill-{uuid.uuid4().hex}")
+        folder.remove_at_exit()
         _application_folders[owner] = folder.uri
     return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    return Folder(spark, scratch_path(spark, label))
-
-
 def stage(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into shared storage and return the stored rows.
 

@@ -1,5 +1,6 @@
 """Parquet tables that grow load by load. A load writes only its own rows, and may be replayed."""
 
+from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.operators.selection import latest_per_key
+from tonemill.sources.folders import NewFolder
 from tonemill.sources.versions import Version, VersionedFolder
 
 ROWS = "rows"
@@ -14,6 +16,8 @@ LOAD = "load_no"
 
 # Once a read has to combine this many loads, they are folded into one.
 MAX_OPEN_LOADS = 8
+# A long-running job removes its own writes once they are this old, and so long since folded.
+KEPT_WRITES = 4 * MAX_OPEN_LOADS
 
 
 class AppendTable:
@@ -50,6 +54,7 @@ class GroupTable:
         self.versions = VersionedFolder(spark, path)
         self.keys = list(keys)
         self.partition_by = partition_by
+        self._written: deque[NewFolder] = deque()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store a load and return it as stored."""
@@ -62,18 +67,24 @@ class GroupTable:
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys reaches the files, which are sorted by them."""
         stored = self.versions.current()
-        schema = stored.schema(ROWS)
-        paths = [f"{self.versions.path_of(number)}/{ROWS}" for number in stored.info["loads"]]
+        schema, paths = stored.schema(ROWS), self.open_loads(stored)
         rows = reduce(DataFrame.unionByName, map(self.spark.read.schema(schema).parquet, paths))
         if len(paths) > 1:
             rows = self._resolve(rows)
         return rows.selectExpr(*(name for name in schema.names if name != LOAD))
 
+    def open_loads(self, stored: Version) -> list[str]:
+        """The folders of the loads that make up a version of the table."""
+        return [f"{self.versions.path_of(number)}/{ROWS}" for number in stored.info["loads"]]
+
     def _write(self, rows: DataFrame, earlier_loads: list[int]) -> Version:
         with self.versions.replace() as version:
             load = rows.sortWithinPartitions(*self.keys).selectExpr("*", f"{version.number} AS {LOAD}")
             version.write(ROWS, load, self.partition_by)
             version.info["loads"] = [*earlier_loads, version.number]
+        self._written.append(version.folder)
+        if len(self._written) > KEPT_WRITES:
+            self._written.popleft().remove()
         return version
 
     def _resolve(self, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tonemill.sources.folders import Folder
+from tonemill.sources.folders import Folder, NewFolder
 
 MANIFEST = "_manifest.json"
 LOCAL_PART_BYTES = 64 << 20
@@ -91,7 +91,7 @@ class VersionedFolder:
     def replace(self, **info) -> Iterator[Version]:
         """Open the next version. It becomes current if the block ends without an error."""
         number = max(self._numbers(), default=0) + 1
-        version = Version(Folder(self.folder.spark, self.path_of(number)), number, info)
+        version = Version(NewFolder(self.folder.spark, self.path_of(number)), number, info)
         yield version
         manifest = {"info": version.info, "schemas": version.schemas}
         version.folder.write_file(MANIFEST, json.dumps(manifest).encode())

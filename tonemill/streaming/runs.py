@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonemill.operators.batch_metrics import ACCURACY, COUNTS
 from tonemill.operators.learning_curves import VALIDATION_TAGS, best_by_stage, epoch_history
-from tonemill.operators.selection import latest_per_key
+from tonemill.operators.selection import latest_per_key, without_copies
 from tonemill.sources.stored_tables import KeyedTable
 from tonemill.streaming.jobs import StreamJob, on_changes
 
@@ -13,8 +13,7 @@ from tonemill.streaming.jobs import StreamJob, on_changes
 def track_progress(batch_log: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep each run's current epoch and batch, with its train loss and accuracy so far."""
     epochs = (
-        batch_log.where(f"split = 'train' AND {COUNTS}")
-        .dropDuplicates(["run_key", "epoch", "batch_no"])
+        without_copies(batch_log.where(f"split = 'train' AND {COUNTS}"), ["run_key", "epoch", "batch_no"])
         .groupBy("run_key", "epoch")
         .agg(
             F.expr("count(*) AS n_batches"),
