@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_binomial, assert_rows, rows, split_sizes, table, tuples
 from tonemill.config import SPLITS, MlmConfig, SentimentConfig
-from tonemill.operators.batching import into_passes, with_batch_numbers, with_permutations
+from tonemill.operators.batching import into_passes, uncollate, with_batch_numbers, with_permutations
 from tonemill.operators.splits import draw_holdout, draw_split
 from tonemill.queries import splitting
 from tonemill.sources.tables import read_table
@@ -80,6 +80,13 @@ def test_batch_lists_agree_with_the_passes_that_training_sees(spark):
     assert_rows(listed.selectExpr("id", "split", "posexplode(batch_nos)"), tuples(passes))
 
 
+def test_collated_batches_can_be_taken_apart_again(spark, odd_dir):
+    blocks = read_table(spark, odd_dir, "masked_blocks")
+    stacked = {"block_ids": "block_id"} | {name: name for name in ("input_ids", "attention_mask", "labels")}
+    unstacked = uncollate(splitting.collate_batches(spark, odd_dir), stacked)
+    assert_rows(unstacked.select(*blocks.columns), tuples(blocks))
+
+
 def test_dataset_counts(spark, odd_dir):
     posts = read_table(spark, odd_dir, "posts")
     labelled = rows(draw_split(posts, "row_id", SentimentConfig()).label(posts))

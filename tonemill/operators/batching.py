@@ -108,3 +108,10 @@ def collate(batched: DataFrame, columns: dict[str, str], by: Sequence[str] = ())
     members = f"sort_array(collect_list(struct(slot, {', '.join(columns.values())}))) AS members"
     stacks = [f"members.{source} AS {name}" for name, source in columns.items()]
     return batched.groupBy(*by, "batch_no").agg(F.expr(members)).selectExpr(*by, "batch_no", *stacks)
+
+
+def uncollate(batches: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The inverse of ``collate``: turn parallel lists into one row per ``slot``."""
+    lists = ", ".join(columns)
+    slots = batches.selectExpr(f"* EXCEPT ({lists})", f"posexplode(arrays_zip({lists})) AS (slot, _row)")
+    return slots.selectExpr("* EXCEPT (_row)", *(f"_row.{name} AS {row}" for name, row in columns.items()))

@@ -18,11 +18,13 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark's defaults are one task per file to list a batch, and 200 state partitions on any cluster.
+ONE_PER_CORE = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.shuffle.partitions")
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A running query and a way to read the table that it keeps."""
+    """A started query and a way to read the table that it keeps."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
@@ -37,11 +39,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     """Start a query with its checkpoint under ``output``, going on from where it last stopped.
 
     It looks for new input ``every`` so often, such as ``"1 minute"``. Without an interval it
-    works through what has arrived and ends.
+    works through what has arrived, and has ended when this returns.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, STATE_SETTINGS):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
+    task_counts = dict.fromkeys(ONE_PER_CORE, str(spark.sparkContext.defaultParallelism))
+    with _defaults(spark, STATE_SETTINGS | task_counts):
+        query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
+        if not every:
+            query.awaitTermination()
+    return query
 
 
 def on_changes(
@@ -57,7 +63,7 @@ def on_changes(
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A query copies the session's settings when it starts."""
+    """Fill in unset settings for a while. A query copies the session's settings when it starts."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
