@@ -13,7 +13,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Small Arrow batches make even small tables cross batch borders.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     }

@@ -19,6 +19,10 @@ def tuples(df):
     return [tuple(row.values()) for row in rows(df)]
 
 
+def unmasked(row):
+    return [shown if label == -100 else label for shown, label in zip(row["input_ids"], row["labels"])]
+
+
 def close(a, b):
     if isinstance(a, float) and isinstance(b, float | int):
         return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import tokenizers
 
-from tests.helpers import assert_binomial, assert_rows, rows, split_sizes, table, tuples
+from tests.helpers import assert_binomial, assert_rows, rows, split_sizes, table, tuples, unmasked
 from tonemill.config import MlmConfig
 from tonemill.operators.masking import mask_blocks
 from tonemill.operators.packing import pack
@@ -26,10 +26,6 @@ def post_blocks(data_dir, model):
     return cut_blocks(sorted((post["row_id"], model.ids(post["text"])) for post in table(data_dir, "posts")))
 
 
-def unmasked(row):
-    return [shown if label == -100 else label for shown, label in zip(row["input_ids"], row["labels"])]
-
-
 def assert_whole_batches(batch_nos, split):
     size = 32 if split == "train" else 16
     assert sorted(batch_nos) == [pos // size for pos in range(len(batch_nos))]

@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -248,6 +249,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         values = [_value(option, given) for option in _options(function)]
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tonemill").setLevel(logging.INFO)
     result = function(create_session(given["master"]), *values)
     if result is not None:
         result.show(truncate=60)

@@ -13,6 +13,7 @@ WEIGHT_DECAY = {"Adam": 0.0, "AdamW": 0.01}
 class RunConfig:
     """How a corpus is split, shuffled and batched."""
 
+    # The seeds of the two draws that hold out validation rows and then test rows.
     val_seed: int = 42
     test_seed: int = 33
     val_fraction: float = 0.2

@@ -24,6 +24,9 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 WHITE_SPACE = r"\t-\r\x{85}\p{Z}"
 END_OF_RUN = rf"([{WHITE_SPACE}])([{WHITE_SPACE}][^{WHITE_SPACE}])"
 
+# Encoding makes several copies of its input, so a large batch is taken a few whole texts at a time.
+BYTES_AT_ONCE = 1 << 20
+
 # These bytes are spelled as in Latin-1; the others, in order, from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 SPELLING_TO_LATIN1 = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE)), start=0x100))
@@ -86,7 +89,9 @@ class Tokenizer:
         if self.lowercase:
             # Arrow's own lowercasing lacks Unicode's special cases, such as the final sigma.
             texts = pa.array([text.lower() for text in texts.to_pylist()], pa.string())
-        ids = self._engine.encode(texts)
+        step = max(1, len(texts) * BYTES_AT_ONCE // max(texts.nbytes, 1))
+        firsts = range(0, max(len(texts), 1), step)
+        ids = np.concatenate([self._engine.encode(texts.slice(first, step)) for first in firsts])
         starts = np.flatnonzero(ids == self.ids.start)
         lengths = np.diff(starts, append=len(ids))
         if max_len is not None and (lengths > max_len).any():
@@ -103,7 +108,7 @@ class Tokenizer:
 
 
 class _Engine:
-    """Encodes a whole batch in one native call, with random markers between the texts."""
+    """Encodes many texts in one native call, with unguessable markers between them."""
 
     def __init__(self, vocabulary: pa.Table, ids: TokenIds):
         if "merge_rank" in vocabulary.column_names:

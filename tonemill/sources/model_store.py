@@ -44,6 +44,7 @@ ENCODERS = {encoder.kind: encoder for encoder in (PoolingEncoder, TransformerEnc
 # Tokenizers and weights are sent to every task, so their tables must not exceed these sizes.
 MAX_VOCABULARY_ROWS = 1 << 19
 MAX_WEIGHT_ROWS = 1 << 20
+MAX_PARAMETERS = 1 << 27
 
 
 class ModelContents(NamedTuple):
@@ -149,7 +150,10 @@ class StoredModel:
 
 
 def load_weights(rows: DataFrame, dtype: type = np.float64) -> Weights:
-    return Weights.from_table(collect_bounded(rows, MAX_WEIGHT_ROWS, "the model"), dtype)
+    weights = Weights.from_table(collect_bounded(rows, MAX_WEIGHT_ROWS, "the model"), dtype)
+    if len(weights.flat) > MAX_PARAMETERS:
+        raise ValueError(f"the model has more than {MAX_PARAMETERS:,} parameters, too many to broadcast")
+    return weights
 
 
 def model_contents(text_encoder: TextEncoder, trained: Weights | None = None) -> ModelContents:

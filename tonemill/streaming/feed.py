@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.classes import binary_label
 from tonemill.models.classifier import Classifier
-from tonemill.operators.scoring import score_feed
+from tonemill.operators.scoring import score_feed, with_sentiment
 from tonemill.sources.stored_tables import KeyedTable
 from tonemill.sources.tables import collect_bounded
 from tonemill.streaming.jobs import StreamJob, on_changes, start
@@ -46,16 +46,16 @@ def monitor_accuracy(
 ) -> StreamJob:
     """Keep each day's accuracy against the latest human verdict on each of its posts.
 
-    Posts and verdicts meet in one aggregation by post, so either may come first, and a much-judged
-    post needs no more state than another. A batch recounts only the days whose posts it changed.
+    Posts and verdicts meet in one aggregation by post, so either may come first, and neither copies
+    nor further verdicts add to the state. A batch recounts only the days whose posts it changed.
     """
-    predictions = score_feed(feed.where("created_at IS NOT NULL"), classifier)
+    predictions = with_sentiment(feed.where("created_at IS NOT NULL"), classifier)
     verdicts = annotations.where("sentiment IS NOT NULL").withColumn("verdict", binary_label())
     matched = (
         predictions.unionByName(verdicts, allowMissingColumns=True)
         .groupBy("post_id")
         .agg(
-            F.expr("max(post_day) AS post_day"),
+            F.expr("max(date(created_at)) AS post_day"),
             F.expr("max(prediction) AS prediction"),
             F.expr("max_by(verdict, struct(annotated_at, annotation_id)) AS verdict"),
         )
