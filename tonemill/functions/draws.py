@@ -14,3 +14,20 @@ LOWEST_DRAW = -(1 << 63)
 def draw(purpose: str, seed: int, *keys: Column | str) -> Column:
     """A uniform 64-bit integer. Distinct values of one integer key never share a draw."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+
+
+def scrambled_sql(number: str, width: str, height: str, key: str) -> str:
+    """SQL that maps ``0 .. width * height - 1`` onto itself at random; larger numbers stay.
+
+    It is a Feistel network (Black and Rogaway, 2002). The numbers lie on a grid whose columns,
+    rows and columns are rotated in turn, each by an amount drawn from ``key``.
+    """
+
+    def rotation(step: int, line: str) -> str:
+        return f"shiftrightunsigned(xxhash64({key}, {step}, {line}), 2)"
+
+    row, column = f"{number} DIV {width}", f"{number} % {width}"
+    row = f"({row} + {rotation(0, column)}) % {height}"
+    column = f"({column} + {rotation(1, row)}) % {width}"
+    row = f"({row} + {rotation(2, column)}) % {height}"
+    return f"IF({number} < {width} * {height}, {row} * {width} + {column}, {number})"

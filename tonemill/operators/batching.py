@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.config import RunConfig
-from tonemill.functions.draws import draw
+from tonemill.functions.draws import draw, scrambled_sql
 from tonemill.operators.ordering import draw_ranges, with_position
 
 
@@ -20,30 +20,26 @@ def _passes_sql(config: RunConfig) -> str:
     return f"IF(split = 'test', 1, {config.epochs})"
 
 
-def with_permutations(df: DataFrame, index: str, size: str, keys: dict[str, str]) -> DataFrame:
-    """Add the place of ``index`` in random permutations of ``0 .. size - 1``.
+def _grid_sql(size: str) -> list[str]:
+    """The largest near-square grid within ``size``."""
+    return [f"floor(sqrt({size})) AS _width", f"{size} DIV floor(sqrt({size})) AS _height"]
 
-    ``keys`` maps each new column to the SQL that picks its permutation. A permutation is a Feistel
-    network (Black and Rogaway, 2002), so it reorders any number of rows without moving them: the
-    numbers are laid out on a near-square grid whose columns, rows and columns are then rotated by
-    keyed amounts. The few numbers beyond the grid sit out, so this is done from both ends.
-    """
 
-    def mixed(number: str, key: str) -> str:
-        def turn(step: int, line: str) -> str:
-            return f"shiftrightunsigned(xxhash64({key}, {step}, {line}), 2)"
+def _half_shuffle_sql(number: str, size: str, seed: str) -> str:
+    """Scramble and mirror. The few numbers beyond the grid sit out, and take part the second time."""
+    return f"{size} - 1 - {scrambled_sql(number, '_width', '_height', seed)}"
+
 
-        row = f"({number} DIV _width + {turn(0, f'{number} % _width')}) % _height"
-        column = f"({number} + {turn(1, row)}) % _width"
-        moved = f"({row} + {turn(2, column)}) % _height * _width + {column}"
-        return f"{size} - 1 - IF({number} < _width * _height, {moved}, {number})"
+def with_permutation(df: DataFrame, index: str, size: str, key: str) -> DataFrame:
+    """Add ``pos``, the place of ``index`` in the permutation of ``0 .. size - 1`` that ``key`` picks.
 
-    grid = [f"floor(sqrt({size})) AS _width", f"{size} DIV floor(sqrt({size})) AS _height"]
-    given = f"* EXCEPT (_width, _height, {', '.join(f'_key{name}, _once{name}' for name in keys)})"
+    Each row computes its own place, so any number of rows are reordered without being moved.
+    """
     return (
-        df.selectExpr("*", *grid, *(f"xxhash64({key}) AS _key{name}" for name, key in keys.items()))
-        .selectExpr("*", *(f"{mixed(index, f'_key{name}')} AS _once{name}" for name in keys))
-        .selectExpr(given, *(f"{mixed(f'_once{name}', f'~_key{name}')} AS {name}" for name in keys))
+        df.selectExpr("*", *_grid_sql(size), f"xxhash64({key}) AS _seed")
+        .selectExpr("*", f"{_half_shuffle_sql(index, size, '_seed')} AS _halfway")
+        .selectExpr("*", f"{_half_shuffle_sql('_halfway', size, '~_seed')} AS pos")
+        .drop("_width", "_height", "_seed", "_halfway")
     )
 
 
@@ -66,7 +62,7 @@ def shuffle_epochs(df: DataFrame, key: str, epochs: int = 5, seed: int = 0) -> D
     """
     numbered = number_at_random(df, key, seed).withColumnRenamed("pos", "_number")
     passes = numbered.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
-    shuffled = with_permutations(passes, "_number", "group_size", {"pos": f"{seed}L, epoch"})
+    shuffled = with_permutation(passes, "_number", "group_size", f"{seed}L, epoch")
     return shuffled.drop("_number", "group_size")
 
 
@@ -76,16 +72,21 @@ def into_passes(df: DataFrame, index: str, size: str, config: RunConfig) -> Data
     ``index`` numbers the ``size`` rows of each ``split`` from 0.
     """
     passes = df.selectExpr("*", f"explode(sequence(0, {_passes_sql(config)} - 1)) AS epoch")
-    shuffled = with_permutations(passes, index, size, {"pos": f"{config.seed}L, split, epoch"})
+    shuffled = with_permutation(passes, index, size, f"{config.seed}L, split, epoch")
     return shuffled.selectExpr("*", f"pos DIV {batch_size_sql(config)} AS batch_no")
 
 
 def with_batch_numbers(df: DataFrame, index: str, size: str, config: RunConfig) -> DataFrame:
     """Add ``batch_nos``, the list of the batches that ``into_passes`` gives the row."""
-    keys = {f"_pos{epoch}": f"{config.seed}L, split, {epoch}" for epoch in range(config.epochs)}
-    batch_nos = ", ".join(f"{pos} DIV {batch_size_sql(config)}" for pos in keys)
-    listed = f"slice(array({batch_nos}), 1, {_passes_sql(config)}) AS batch_nos"
-    return with_permutations(df, index, size, keys).selectExpr("*", listed).drop(*keys)
+    seed = f"xxhash64({config.seed}L, split, epoch)"
+    epochs = f"sequence(0, {_passes_sql(config)} - 1)"
+    halfway = f"transform({epochs}, epoch -> {_half_shuffle_sql(index, size, seed)})"
+    batch_no = f"({_half_shuffle_sql('halfway', size, '~' + seed)}) DIV {batch_size_sql(config)}"
+    return (
+        df.selectExpr("*", *_grid_sql(size))
+        .selectExpr("*", f"transform({halfway}, (halfway, epoch) -> {batch_no}) AS batch_nos")
+        .drop("_width", "_height")
+    )
 
 
 def assign_batches(

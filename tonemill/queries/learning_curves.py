@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.operators import learning_curves
 from tonemill.sources.tables import read_table
 
+# The SQL here avoids isnan, which DuckDB folds to false from Parquet statistics that ignore NaN.
 LATEST_POINTS_SQL = """(
     SELECT * FROM metric_points
     QUALIFY row_number() OVER (PARTITION BY run_key, tag, step ORDER BY wall_time DESC, point_id DESC) = 1
@@ -34,7 +35,7 @@ def best_epoch_by_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOWEST_LOSS_SQL = f"""
 SELECT run_key, epoch AS best_epoch, val_loss FROM ({EPOCH_HISTORY_SQL})
-WHERE NOT isnan(val_loss) AND val_loss != 'inf'::DOUBLE
+WHERE (isfinite(val_loss) OR isinf(val_loss)) AND val_loss != 'inf'::DOUBLE
 QUALIFY row_number() OVER (PARTITION BY run_key ORDER BY val_loss, epoch) = 1
 """
 
@@ -46,7 +47,7 @@ def best_epoch_by_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HIGHEST_ACCURACY_SQL = f"""
 SELECT run_key, epoch AS best_epoch, val_acc, val_loss FROM ({EPOCH_HISTORY_SQL})
-WHERE NOT isnan(val_acc) AND val_acc > 0
+WHERE (isfinite(val_acc) OR isinf(val_acc)) AND val_acc > 0
 QUALIFY row_number() OVER (PARTITION BY run_key ORDER BY val_acc DESC, epoch) = 1
 """
 
@@ -60,7 +61,8 @@ def checkpoint_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECKPOINTS_SQL = f"""
 WITH curve AS (
     SELECT run_key, step AS epoch, stage, metric_value FROM {LATEST_POINTS_SQL} JOIN runs USING (run_key)
-    WHERE tag = if(stage = 'mlm', 'Loss/val', 'Accuracy/val') AND NOT isnan(metric_value)
+    WHERE tag = if(stage = 'mlm', 'Loss/val', 'Accuracy/val')
+      AND (isfinite(metric_value) OR isinf(metric_value))
       AND if(stage = 'mlm', metric_value < 'inf'::DOUBLE, metric_value > 0)
 )
 SELECT *, epoch = max(epoch) OVER (PARTITION BY run_key) AS is_final FROM curve b

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonemill.session import default_settings
 from tonemill.sources.folders import Folder, NewFolder
 
 MANIFEST = "_manifest.json"
 LOCAL_PART_BYTES = 64 << 20
+# A task that feeds only a few folders keeps a file open in each, instead of sorting all its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass
@@ -37,7 +40,8 @@ class Version:
     def write(self, name: str, rows: DataFrame | pa.Table, partition_by: Sequence[str] = ()) -> None:
         """Store a table. Rows that are in memory already are written without a Spark job."""
         if isinstance(rows, DataFrame):
-            rows.write.partitionBy(*partition_by).parquet(f"{self.folder.uri}/{name}")
+            with default_settings(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+                rows.write.partitionBy(*partition_by).parquet(f"{self.folder.uri}/{name}")
             self.schemas[name] = rows.schema.jsonValue()
             return
         folder = self.folder.child(name)

@@ -4,13 +4,14 @@ Rows may arrive weeks late and must still count, so the jobs set no watermark. T
 few numbers per key and lives in RocksDB, on disk and not on the heap.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonemill.session import default_settings
+
 # Used unless the session sets its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +44,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     task_counts = dict.fromkeys(ONE_PER_CORE, str(spark.sparkContext.defaultParallelism))
-    with _defaults(spark, STATE_SETTINGS | task_counts):
+    # A query copies the session's settings when it starts.
+    with default_settings(spark, STATE_SETTINGS | task_counts):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
         if not every:
             query.awaitTermination()
@@ -59,16 +61,3 @@ def on_changes(
     """
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
     return start(aggregates.sparkSession, writer, output, every)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A query copies the session's settings when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
