@@ -211,7 +211,8 @@ def index_payloads(rng):
             | rng.choice([{}, {"value_classification": " Fear"}, {"value_classification": None}])
             for _ in range(rng.randrange(25))
         ]
-        return json.dumps({"name": "mood", "data": [*records, *rng.choice([[], [None, 5, [], {}]])]})
+        records += rng.choices([None, 5, "", [], [{"value": "9"}], {}], k=rng.randrange(3))
+        return json.dumps({"name": "mood", "data": rng.sample(records, len(records)), "metadata": {}})
 
     bodies = [response() for _ in range(30)]
     bodies += [None, "", "null", "<html>502</html>", "{}", '{"data": null}', '{"data": {"value": "1"}}']

@@ -24,7 +24,7 @@ def scrambled_sql(number: str, width: str, height: str, key: str) -> str:
     """
 
     def rotation(step: int, line: str) -> str:
-        return f"shiftrightunsigned(xxhash64({key}, {step}, {line}), 2)"
+        return f"shiftrightunsigned(xxhash64({key} ^ (({line}) * 3 + {step})), 2)"
 
     row, column = f"{number} DIV {width}", f"{number} % {width}"
     row = f"({row} + {rotation(0, column)}) % {height}"

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tonemill.models.arrays import to_matrix
 from tonemill.models.objective import RowResults, dropout_scale, softmax_loss
-from tonemill.models.weights import Weights, linear, linear_backward
+from tonemill.models.weights import Weights, add_linear_gradient, linear, linear_backward
 
 HIDDEN, OUTPUT = "pre_classifier", "classifier"
 
@@ -71,7 +71,7 @@ class HeadObjective:
         gradient: Weights | None,
         noise: np.random.Generator | None,
     ) -> tuple[RowResults, np.ndarray | None]:
-        """The results, and the gradient of ``features`` if there is a ``gradient`` to add to."""
+        """The results, and the hidden units' gradient if there is a ``gradient`` to add to."""
         hidden = linear(weights[HIDDEN], features)
         gate = (hidden > 0) * dropout_scale(hidden, self.dropout, noise)
         hidden *= gate
@@ -80,4 +80,5 @@ class HeadObjective:
         if gradient is None:
             return results, None
         d_hidden = linear_backward(weights[OUTPUT], gradient[OUTPUT], hidden, d_logits) * gate
-        return results, linear_backward(weights[HIDDEN], gradient[HIDDEN], features, d_hidden)
+        add_linear_gradient(gradient[HIDDEN], features, d_hidden)
+        return results, d_hidden

@@ -9,6 +9,8 @@ from tonemill.models.arrays import ragged
 from tonemill.models.weights import Weights
 
 EMBEDDING = "embedding"
+# Few enough texts for their running sums to stay in the processor's cache.
+TEXTS_AT_ONCE = 256
 
 
 class PoolingEncoder:
@@ -38,9 +40,11 @@ class PoolingEncoder:
 
         ids, starts, lengths = ragged(input_ids)
         longest_first = np.argsort(-lengths, kind="stable")
-        starts = starts[longest_first]
-        sums = np.zeros((len(lengths), self.width + 1))
-        still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        for position, texts in enumerate(still_running):
-            sums[:texts] += terms[ids[starts[:texts] + position]]
-        return (sums[:, :-1] / sums[:, -1:])[np.argsort(longest_first)]
+        means = np.empty((len(lengths), self.width))
+        for rows in np.split(longest_first, range(TEXTS_AT_ONCE, len(lengths), TEXTS_AT_ONCE)):
+            sums, firsts = np.zeros((len(rows), self.width + 1)), starts[rows]
+            still_running = len(rows) - np.cumsum(np.bincount(lengths[rows]))[:-1]
+            for position, texts in enumerate(still_running):
+                sums[:texts] += terms[ids[firsts[:texts] + position]]
+            means[rows] = sums[:, :-1] / sums[:, -1:]
+        return means

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from tonemill.functions.tokens import IGNORED_LABEL
 from tonemill.models.arrays import to_padded
-from tonemill.models.head import HeadObjective
+from tonemill.models.head import HIDDEN, HeadObjective
 from tonemill.models.objective import RowResults, dropout_scale, softmax_loss
 from tonemill.models.pooling import EMBEDDING
 from tonemill.models.weights import Weights, linear, linear_backward
@@ -245,9 +245,9 @@ class SentimentObjective(_TransformerObjective):
 
     def _score(self, net: _Pass, rows: pa.RecordBatch) -> RowResults:
         states, states_back = net.states(rows["input_ids"], first_only=True)
-        results, d_features = HeadObjective(self.dropout).on_features(
+        results, d_hidden = HeadObjective(self.dropout).on_features(
             net.weights, states[:, 0], rows["label"].to_numpy(), net.gradient, net.noise
         )
         if net.gradient is not None:
-            states_back(d_features[:, None])
+            states_back((d_hidden @ net.weights[HIDDEN][:, :-1])[:, None])
         return results

@@ -87,11 +87,16 @@ def linear(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return outputs.reshape(*inputs.shape[:-1], len(layer))
 
 
+def add_linear_gradient(gradient: np.ndarray, inputs: np.ndarray, d_outputs: np.ndarray) -> None:
+    """Add a layer's gradient, given its inputs and the gradient of its outputs."""
+    d_outputs = d_outputs.reshape(-1, len(gradient))
+    gradient[:, :-1] += d_outputs.T @ inputs.reshape(-1, inputs.shape[-1])
+    gradient[:, -1] += d_outputs.sum(axis=0)
+
+
 def linear_backward(
     layer: np.ndarray, gradient: np.ndarray, inputs: np.ndarray, d_outputs: np.ndarray
 ) -> np.ndarray:
     """Add the layer's gradient to ``gradient`` and return the gradient of its inputs."""
-    d_outputs = d_outputs.reshape(-1, len(layer))
-    gradient[:, :-1] += d_outputs.T @ inputs.reshape(-1, inputs.shape[-1])
-    gradient[:, -1] += d_outputs.sum(axis=0)
-    return (d_outputs @ layer[:, :-1]).reshape(inputs.shape)
+    add_linear_gradient(gradient, inputs, d_outputs)
+    return (d_outputs.reshape(-1, len(layer)) @ layer[:, :-1]).reshape(inputs.shape)

@@ -15,9 +15,13 @@ def batch_size_sql(config: RunConfig) -> str:
     return f"IF(split = 'train', {config.batch_size}, {config.eval_batch_size})"
 
 
-def _passes_sql(config: RunConfig) -> str:
+def _epochs_sql(config: RunConfig) -> str:
     """Train and validation rows are passed over in every epoch, and test rows once."""
-    return f"IF(split = 'test', 1, {config.epochs})"
+    return f"sequence(0, IF(split = 'test', 0, {config.epochs - 1}))"
+
+
+def _pass_key_sql(config: RunConfig) -> str:
+    return f"{config.seed}L, split, epoch"
 
 
 def _grid_sql(size: str) -> list[str]:
@@ -71,21 +75,20 @@ def into_passes(df: DataFrame, index: str, size: str, config: RunConfig) -> Data
 
     ``index`` numbers the ``size`` rows of each ``split`` from 0.
     """
-    passes = df.selectExpr("*", f"explode(sequence(0, {_passes_sql(config)} - 1)) AS epoch")
-    shuffled = with_permutation(passes, index, size, f"{config.seed}L, split, epoch")
+    passes = df.selectExpr("*", f"explode({_epochs_sql(config)}) AS epoch")
+    shuffled = with_permutation(passes, index, size, _pass_key_sql(config))
     return shuffled.selectExpr("*", f"pos DIV {batch_size_sql(config)} AS batch_no")
 
 
 def with_batch_numbers(df: DataFrame, index: str, size: str, config: RunConfig) -> DataFrame:
     """Add ``batch_nos``, the list of the batches that ``into_passes`` gives the row."""
-    seed = f"xxhash64({config.seed}L, split, epoch)"
-    epochs = f"sequence(0, {_passes_sql(config)} - 1)"
-    halfway = f"transform({epochs}, epoch -> {_half_shuffle_sql(index, size, seed)})"
-    batch_no = f"({_half_shuffle_sql('halfway', size, '~' + seed)}) DIV {batch_size_sql(config)}"
+    seeds = f"transform({_epochs_sql(config)}, epoch -> xxhash64({_pass_key_sql(config)}))"
+    halfway = f"transform(_seeds, seed -> {_half_shuffle_sql(index, size, 'seed')})"
+    batch_no = f"({_half_shuffle_sql('halfway', size, '~seed')}) DIV {batch_size_sql(config)}"
     return (
-        df.selectExpr("*", *_grid_sql(size))
-        .selectExpr("*", f"transform({halfway}, (halfway, epoch) -> {batch_no}) AS batch_nos")
-        .drop("_width", "_height")
+        df.selectExpr("*", *_grid_sql(size), f"{seeds} AS _seeds")
+        .selectExpr("*", f"zip_with({halfway}, _seeds, (halfway, seed) -> {batch_no}) AS batch_nos")
+        .drop("_width", "_height", "_seeds")
     )
 
 

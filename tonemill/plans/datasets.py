@@ -1,10 +1,13 @@
-"""From a corpus of ``row_id``, ``sentiment`` and ``text`` to the datasets of both stages."""
+"""From a corpus of ``row_id``, ``sentiment`` and ``text`` to the datasets of both stages.
+
+Padding and attention masks follow from an example's length, and for short posts they would be most
+of what is written. A dataset therefore records its length once, and they are filled in on reading.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import MlmConfig, SentimentConfig
 from tonemill.functions.classes import binary_label
-from tonemill.functions.tokens import attention_mask
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.operators.batching import into_passes, with_batch_numbers
 from tonemill.operators.masking import mask_blocks
@@ -13,7 +16,7 @@ from tonemill.operators.packing import pack
 from tonemill.operators.splits import Split, draw_split
 from tonemill.operators.spreading import spread
 from tonemill.operators.tokenizing import to_fixed_length, tokenize
-from tonemill.sources.versions import VersionedFolder
+from tonemill.sources.versions import Version, VersionedFolder
 
 KEY = "row_id"
 EXAMPLES = "examples"
@@ -48,9 +51,10 @@ def build_mlm_dataset(
 ) -> DataFrame:
     """Store split, packed, masked and batched blocks, in a folder per split and epoch."""
     passes = masked_passes(posts, draw_split(posts, KEY, config), tokenizer, config)
-    examples = passes.withColumn("attention_mask", attention_mask("input_ids"))
-    columns = ["block_no", "batch_no", "sources AS row_ids", "input_ids", "attention_mask", "labels"]
-    return _store(examples.selectExpr("split", "epoch", *columns), output, ["split", "epoch"])
+    examples = passes.selectExpr(
+        "split", "epoch", "block_no", "batch_no", "sources AS row_ids", "input_ids", "labels"
+    )
+    return _store(examples, output, ["split", "epoch"], config.chunk_size, tokenizer.ids.pad)
 
 
 def build_classification_dataset(
@@ -58,22 +62,28 @@ def build_classification_dataset(
 ) -> DataFrame:
     """Store split, fixed-length examples with their batch in each pass, in a folder per split.
 
-    The texts are shuffled once, before tokenizing and padding make them larger.
+    The texts are shuffled once, and are tokenized where they land.
     """
     numbered = draw_split(posts, KEY, config).number(text_and_label(posts))
     batched = with_batch_numbers(numbered, "split_pos", "split_size", config)
     tokenized = tokenize(batched, tokenizer, max_len=config.max_len)
-    examples = to_fixed_length(tokenized, config.max_len, tokenizer.ids.pad)
-    columns = [KEY, "split", "input_ids", "attention_mask", "label", "batch_nos"]
-    return _store(examples.select(*columns), output, ["split"])
+    examples = tokenized.select(KEY, "split", "input_ids", "label", "batch_nos")
+    return _store(examples, output, ["split"], config.max_len, tokenizer.ids.pad)
 
 
 def read_dataset(spark: SparkSession, output: str) -> DataFrame:
     """The dataset last built in ``output``. A filter on its folders' columns reads only those."""
-    return VersionedFolder(spark, output).current().read(EXAMPLES)
+    return _filled_in(VersionedFolder(spark, output).current())
 
 
-def _store(examples: DataFrame, output: str, partition_by: list[str]) -> DataFrame:
-    with VersionedFolder(examples.sparkSession, output).replace() as version:
+def _store(examples: DataFrame, output: str, partition_by: list[str], length: int, pad_id: int) -> DataFrame:
+    with VersionedFolder(examples.sparkSession, output).replace(length=length, pad_id=pad_id) as version:
         version.write(EXAMPLES, examples, partition_by)
-    return version.read(EXAMPLES)
+    return _filled_in(version)
+
+
+def _filled_in(dataset: Version) -> DataFrame:
+    examples = dataset.read(EXAMPLES)
+    columns = examples.columns
+    columns.insert(columns.index("input_ids") + 1, "attention_mask")
+    return to_fixed_length(examples, dataset.info["length"], dataset.info["pad_id"]).selectExpr(*columns)

@@ -1,6 +1,6 @@
 """Stored responses of a daily market mood index, which runs from 0 (fear) to 100 (greed)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.dates import day_month_year
@@ -8,7 +8,7 @@ from tonemill.operators.selection import latest_per_key
 from tonemill.operators.spreading import spread
 
 RECORD_SCHEMA = "value string, value_classification string, timestamp string"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Of two responses, the one fetched later revises the other.
 REVISION_ORDER = ("fetched_at", "fetch_id")
@@ -20,20 +20,26 @@ def json_records(df: DataFrame, payload: str, schema: str, field: str = "data")
     A payload that is not one complete JSON object gives no rows. An element that is not an object
     gives a row of nulls.
     """
-    # Spark's parser accepts a cut-off object and ignores what follows a complete one. So a seal
-    # is put behind the payload, where the parser finds it only if the payload is one whole value.
-    seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parts = F.from_json(
-        sealed, f"array<struct<`{field}`: array<string>, _seal: bigint>>", STRICT_JSON
-    )
-    elements = f"IF(size(_parts) = 2 AND get(_parts, 1)._seal = _seal, _parts[0].`{field}`, NULL)"
-    others = [name for name in df.columns if name != payload]
-    return (
-        df.select(*others, parts.alias("_parts"), seal.alias("_seal"))
-        .selectExpr(*others, f"posexplode({elements}) AS (pos, _element)")
-        .select(*others, "pos", F.inline(F.array(F.from_json("_element", schema))))
+    # One element of another type spoils a typed array, so such a payload is parsed piece by piece.
+    records = F.coalesce(
+        _array_in(payload, field, f"struct<{schema}>"),
+        F.transform(_array_in(payload, field, "string"), lambda element: F.from_json(element, schema)),
     )
+    exploded = df.select("*", F.posexplode(records).alias("pos", "_record"))
+    return exploded.select("*", "_record.*").drop(payload, "_record")
+
+
+def _array_in(payload: str, field: str, element_type: str) -> Column:
+    """The array ``field`` of a payload; null unless the payload is one complete JSON object.
+
+    Spark's parser accepts a cut-off object and ignores what follows a complete one. So the payload
+    is put in a list before a seal, which the parser finds only after exactly one whole value.
+    """
+    seal = f"xxhash64({payload})"
+    sealed = f"""'[' || {payload} || ',{{"_seal":' || {seal} || '}}]'"""
+    parts = f"array<struct<`{field}`: array<{element_type}>, _seal: bigint>>"
+    checked = f"parts -> IF(size(parts) = 2 AND parts[1]._seal = {seal}, parts[0].`{field}`, NULL)"
+    return F.expr(f"transform(array(from_json({sealed}, '{parts}', {STRICT_JSON})), {checked})[0]")
 
 
 def index_records(payloads: DataFrame) -> DataFrame:
