@@ -6,6 +6,8 @@ import pytest
 
 from tests.helpers import assert_binomial, assert_rows, rows, split_sizes, table, tuples
 from tonemill.config import SPLITS, MlmConfig, SentimentConfig
+from tonemill.functions.draws import draw
+from tonemill.operators import splits
 from tonemill.operators.batching import into_passes, uncollate, with_batch_numbers, with_permutation
 from tonemill.operators.splits import draw_holdout, draw_split
 from tonemill.queries import splitting
@@ -25,6 +27,15 @@ def test_split_sizes_are_exact(spark, n):
     assert dict(tuples(split.label(keys).groupBy("split").count())) == +Counter(split_sizes(n))
 
 
+@pytest.mark.parametrize("fraction", [0, 0.15, 0.5, 1])
+def test_refining_a_crowded_bin_finds_the_lowest_draws(spark, monkeypatch, fraction):
+    monkeypatch.setattr(splits, "BINS_PER_DOUBLING", 0.05)
+    monkeypatch.setattr(splits, "REFINING_BINS", 8)
+    keys = spark.range(2000).withColumn("draw", draw("val", 1, "id"))
+    held = keys.where(draw_holdout(keys, "id", fraction, 1, "val").member)
+    assert_rows(held, sorted(tuples(keys), key=lambda row: row[1])[: math.ceil(2000 * fraction)])
+
+
 def test_repeated_keys_are_refused(spark):
     with pytest.raises(ValueError, match="repeat"):
         draw_holdout(spark.range(10).selectExpr("7 AS id"), "id", 0.2, 1, "val")

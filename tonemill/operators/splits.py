@@ -6,10 +6,10 @@ plain expression: splitting moves no rows and depends only on the seeds and the
 """
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,10 @@ from tonemill.config import SPLITS, RunConfig
 from tonemill.functions.draws import DRAW_BITS, LOWEST_DRAW, draw
 from tonemill.operators.ordering import draw_ranges, with_position
 
-# Each histogram has at most 2 ** 12 bins, so a trillion rows need four or five of them.
-HISTOGRAM_BITS = 12
+# The first histogram has this many bins for each doubling of the distance from the expected cut,
+# so at most 65,538 in all. It usually settles a million rows, and a second one a trillion.
+BINS_PER_DOUBLING = 512
+REFINING_BINS = 4096
 
 
 @dataclass(frozen=True)
@@ -61,28 +63,35 @@ def draw_holdout(df: DataFrame, key: str, fraction: float, seed: int, name: str)
         raise ValueError(f"fraction must lie in [0, 1], not {fraction}")
     row_draw = draw(name, seed, key)
     draws = df.select(row_draw.alias("draw"))
-    shift = DRAW_BITS - HISTOGRAM_BITS
-    bins, reached = _cumulative_histogram(draws, shift)
-    total = int(reached[-1]) if len(reached) else 0
+    distance = f"(double(draw) - {LOWEST_DRAW + fraction * 2.0**DRAW_BITS}D)"
+    lows, highs, reached = _histogram(
+        draws, f"signum({distance}) * floor(log2(1 + abs({distance})) * {BINS_PER_DOUBLING})"
+    )
+    total = reached[-1] if reached else 0
     size = missing = math.ceil(Fraction(str(fraction)) * total)
     if size == 0:
-        return Holdout(row_draw < LOWEST_DRAW, 0, total)
+        return Holdout(F.lit(False), 0, total)
     while True:
-        at = int(np.searchsorted(reached, missing))
-        low, high = int(bins[at]) << shift, ((int(bins[at]) + 1) << shift) - 1
+        at = bisect_left(reached, missing)
+        low, high = lows[at], highs[at]
         if reached[at] == missing:
             return Holdout(row_draw <= high, size, total - size)
-        if shift == 0:
+        if low == high:
             raise ValueError(f"cannot split exactly: values of {key} repeat")
-        missing -= int(reached[at - 1]) if at else 0
-        shift = max(shift - HISTOGRAM_BITS, 0)
-        bins, reached = _cumulative_histogram(draws.where(f"draw BETWEEN {low}L AND {high}L"), shift)
+        missing -= reached[at - 1] if at else 0
+        lows, highs, reached = _histogram(
+            draws.where(f"draw BETWEEN {low}L AND {high}L"),
+            f"(draw - {low}L) DIV {(high - low) // REFINING_BINS + 1}L",
+        )
 
 
-def _cumulative_histogram(draws: DataFrame, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    counts = draws.groupBy(F.expr(f"shiftright(draw, {shift}) AS bin")).count()
-    counts = counts.toArrow().sort_by("bin")
-    return counts["bin"].to_numpy(), counts["count"].to_numpy().cumsum()
+def _histogram(draws: DataFrame, bin_sql: str) -> tuple[list[int], list[int], list[int]]:
+    """For each bin in order: its lowest draw, its highest draw, and the draws up to its end."""
+    bins = draws.groupBy(F.expr(f"{bin_sql} AS bin")).agg(
+        F.expr("min(draw) AS low"), F.expr("max(draw) AS high"), F.expr("count(*) AS n")
+    )
+    lows, highs, counts = (column.to_numpy() for column in bins.drop("bin").toArrow().sort_by("low").columns)
+    return lows.tolist(), highs.tolist(), counts.cumsum().tolist()
 
 
 def draw_split(df: DataFrame, key: str, config: RunConfig) -> Split:
