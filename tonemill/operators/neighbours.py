@@ -123,16 +123,13 @@ class NeighbourModel:
         """
         rules = self.smoothing
         rows = positions.selectExpr("*", f"{snapshot} AS snapshot")
+        # These joins may shuffle, so they come first, while the rows are narrow.
+        for side in SIDES:
+            rows = self._with_pair_count(rows, side)
         rows = rows.join(self._per_token(self._unigram()), ["snapshot", "token"], "left")
         terms = [f"{1 - 2 * rules.side_share}D * u"]
         for side in SIDES:
-            pairs = self._pairs(side)
-            totals = pairs.groupBy("snapshot", f"{side}_id").agg(
-                F.expr(f"sum({side}_n) + {rules.prior}D AS {side}_total"),
-                F.expr(f"count(*) * {rules.discount}D + {rules.prior}D AS {side}_freed"),
-            )
-            rows = rows.join(pairs, ["snapshot", f"{side}_id", "token"], "left")
-            rows = rows.join(self._per_token(totals), ["snapshot", f"{side}_id"], "left")
+            rows = rows.join(self._per_token(self._totals(side)), ["snapshot", f"{side}_id"], "left")
             kept = f"coalesce({side}_n - {rules.discount}D, 0)"
             terms.append(f"{rules.side_share}D * coalesce(({kept} + {side}_freed * u) / {side}_total, u)")
         return rows.selectExpr(*positions.columns, f"{' + '.join(terms)} AS p")
@@ -182,6 +179,24 @@ class NeighbourModel:
             "snapshot", f"context AS {side}_id", "token", f"n AS {side}_n"
         )
 
+    def _with_pair_count(self, rows: DataFrame, side: str) -> DataFrame:
+        """Look pairs up by one number, which Spark sorts and hashes much faster than three."""
+        key = f"(bigint(snapshot) * {self.ids.size} + {side}_id) * {self.ids.size} + token AS pair"
+        counts = self._pairs(side).selectExpr(key, f"{side}_n")
+        return rows.selectExpr("*", key).join(counts, "pair", "left").drop("pair")
+
+    def _totals(self, side: str) -> DataFrame:
+        """The weight of all that each neighbour has seen, and the part of it that is spread like ``U``."""
+        rules = self.smoothing
+        return (
+            self._pairs(side)
+            .groupBy("snapshot", f"{side}_id")
+            .agg(
+                F.expr(f"sum({side}_n) + {rules.prior}D AS {side}_total"),
+                F.expr(f"count(*) * {rules.discount}D + {rules.prior}D AS {side}_freed"),
+            )
+        )
+
     def _unigram(self) -> DataFrame:
         """``U`` of every token in every snapshot."""
         prior = self.counts.sparkSession.range(0, self.ids.size, 1, 1).selectExpr(
