@@ -32,6 +32,7 @@ def predicted_class(margin: str = "margin") -> Column:
 
 
 def positive_probability(margin: str = "margin") -> Column:
+    """The softmax probability of class 1."""
     return F.expr(f"1 / (1 + exp(-{margin}))")
 
 

@@ -30,6 +30,7 @@ def head_of(model: Weights) -> Weights:
 
 
 def input_width(head: Weights) -> int:
+    """The length of the vectors that the head scores."""
     return head[HIDDEN].shape[1] - 1
 
 

@@ -28,6 +28,7 @@ class Weights(Mapping[str, np.ndarray]):
 
     @classmethod
     def of(cls, layers: Mapping[str, np.ndarray], dtype: type = np.float64) -> Weights:
+        """Copy separate layers into one vector."""
         names = sorted(layers)
         flat = np.concatenate([layers[name].ravel() for name in names], dtype=dtype)
         return cls({name: layers[name].shape for name in names}, flat)
@@ -48,6 +49,7 @@ class Weights(Mapping[str, np.ndarray]):
         return cls.of(layers, dtype)
 
     def to_table(self) -> pa.Table:
+        """The rows that ``from_table`` reads."""
         return pa.concat_tables(
             pa.table(
                 {

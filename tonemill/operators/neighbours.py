@@ -112,6 +112,7 @@ class NeighbourModel:
         return cls(stage(counts, "counts"), epochs, ids, smoothing)
 
     def snapshot(self, number: int) -> DataFrame:
+        """The counts of one snapshot, as ``of`` takes them."""
         return self.counts.where(f"snapshot = {number}").drop("snapshot")
 
     def score(self, positions: DataFrame, snapshot: str = "0") -> DataFrame:

@@ -80,6 +80,7 @@ class ModelStore:
         return f"{self.root}/published/model={quote(model, safe='')}"
 
     def published(self, model: str) -> StoredModel:
+        """The model that the name stands for. Raises ``FileNotFoundError`` for an unknown name."""
         return StoredModel(self.spark, self.published_path(model))
 
     def publish(self, model: str, contents: ModelContents) -> None:
@@ -106,6 +107,7 @@ class Run:
         self.best.save(contents.tables, epoch=epoch, loss=val_loss, **contents.info)
 
     def best_model(self) -> StoredModel:
+        """The best checkpoint so far. Raises ``FileNotFoundError`` if the run has none."""
         return StoredModel(self.spark, self.best.folder.uri)
 
 
@@ -137,6 +139,7 @@ class StoredModel:
         return load_weights(self.table(WEIGHTS), ENCODERS[self.kind].dtype)
 
     def encoder(self) -> Encoder:
+        """The stored encoder, checked against the stored vocabulary."""
         if len(self.weights.get(EMBEDDING, ())) < self.tokenizer.ids.size:
             raise ValueError(f"the model in {self.path} lacks embeddings for its vocabulary")
         settings = self.info.get("encoder", {"start_id": self.tokenizer.ids.start})
@@ -146,10 +149,12 @@ class StoredModel:
         return TextEncoder(self.tokenizer, self.encoder(), self.info.get("max_len", TextEncoder.max_len))
 
     def classifier(self) -> Classifier:
+        """Everything needed to score raw text."""
         return Classifier(self.text_encoder(), head_of(self.weights))
 
 
 def load_weights(rows: DataFrame, dtype: type = np.float64) -> Weights:
+    """Load a table of weights, refusing a model too large to send to every task."""
     weights = Weights.from_table(collect_bounded(rows, MAX_WEIGHT_ROWS, "the model"), dtype)
     if len(weights.flat) > MAX_PARAMETERS:
         raise ValueError(f"the model has more than {MAX_PARAMETERS:,} parameters, too many to broadcast")
@@ -178,6 +183,7 @@ def save_learner(folder: VersionedFolder, learner: Learner, **info) -> None:
 
 
 def load_learner(checkpoint: Version, config: GradientConfig) -> Learner:
+    """Restore what ``save_learner`` stored."""
     dtype, steps = np.dtype(checkpoint.info["dtype"]).type, checkpoint.info["steps"]
     weights, first, second = (load_weights(checkpoint.read(name), dtype) for name in (WEIGHTS, *MOMENTS))
     return Learner(weights, first.flat, second.flat, steps, config.optimizer_name, config.learning_rate)

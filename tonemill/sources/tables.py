@@ -52,6 +52,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table under its declared schema; nothing is inferred."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
