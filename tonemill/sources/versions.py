@@ -61,7 +61,7 @@ class Version:
         """A table with the columns and types that it was written with."""
         schema = self.schema(name)
         rows = self.folder.spark.read.schema(schema).parquet(f"{self.folder.uri}/{name}")
-        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
+        return rows.selectExpr(*(f"`{column.replace('`', '``')}`" for column in schema.names))
 
 
 class VersionedFolder:
