@@ -9,15 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill import queries
-from tonemill.config import GradientConfig, HeadConfig, MlmConfig, SentimentConfig
+from tonemill.config import HeadConfig, MlmConfig, SentimentConfig
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.operators import experiments
-from tonemill.plans import datasets, files, inference, stages, tracking, transformer
+from tonemill.plans import datasets, files, inference, stages, tracking
 from tonemill.plans.head_tuning import HeadTuning, logged_curve
 from tonemill.plans.sentiment import HeadTraining
 from tonemill.session import create_session
-from tonemill.sources import pretrained
-from tonemill.sources.model_store import ModelStore, StoredModel, model_contents
+from tonemill.sources.model_store import ModelStore, StoredModel
 from tonemill.sources.tables import SCHEMAS
 from tonemill.streaming import feed, ingest, runs
 from tonemill.streaming.arrivals import arriving_files, arriving_rows
@@ -32,8 +31,6 @@ HELP = {
     "batch_log": "arrival folder of per-batch results",
     "metric_points": "arrival folder of metric points",
     "run_table": "Parquet table of runs",
-    "blocks": "output folder of build-mlm-dataset",
-    "model_files": "folder with config.json, tokenizer.json and model.safetensors",
     "data_dir": "folder of the Parquet tables",
     "output": "folder to write to",
     "tokenizer": "stored model whose vocabulary to use",
@@ -125,29 +122,6 @@ def tune_head(spark, posts, base_model, output, model_name, config: SentimentCon
     return logged_curve(run).orderBy("epoch")
 
 
-@command
-def import_transformer(spark, model_files, output, model_name):
-    """Publish a pretrained transformer in a model store."""
-    store = ModelStore(spark, output)
-    store.publish(model_name, model_contents(pretrained.import_transformer(spark, model_files)))
-    print(store.published_path(model_name))
-
-
-@command
-def finetune_mlm(spark, blocks, base_model, output, model_name, config: GradientConfig, run_id=None):
-    """Fine-tune all layers of a transformer on masked blocks."""
-    masked, run = datasets.read_dataset(spark, blocks), ModelStore(spark, output).run(model_name, run_id)
-    base = StoredModel(spark, base_model)
-    return transformer.finetune_on_masked_blocks(masked, base, run, config, key="block_no")
-
-
-@command
-def finetune_sentiment(spark, posts, base_model, output, model_name, config: SentimentConfig, run_id=None):
-    """Fine-tune a transformer and a new head together on labelled posts."""
-    corpus, run = _read(spark, posts, "posts"), ModelStore(spark, output).run(model_name, run_id)
-    return transformer.finetune_on_sentiment(corpus, StoredModel(spark, base_model), run, config)
-
-
 @command
 def list_runs(spark, output):
     """Show the parameters and test metrics of the runs in a model store."""

@@ -22,15 +22,6 @@ def to_matrix(rows: pa.ListArray | pa.BinaryArray, width: int) -> np.ndarray:
     return np.frombuffer(content, dtype, len(rows) * width, first).reshape(len(rows), width)
 
 
-def to_padded(lists: pa.ListArray, fill: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lists filled up to the longest of them, and the mask that is false on the filling."""
-    values, _, lengths = ragged(lists)
-    present = np.arange(lengths.max()) < lengths[:, None]
-    matrix = np.full(present.shape, fill, values.dtype)
-    matrix[present] = values
-    return matrix, present
-
-
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix."""
     rows, width = matrix.shape

@@ -30,7 +30,6 @@ from tonemill.models.classifier import Classifier, Encoder, TextEncoder
 from tonemill.models.head import head_of
 from tonemill.models.pooling import EMBEDDING, PoolingEncoder
 from tonemill.models.tokenizer import Tokenizer
-from tonemill.models.transformer import TransformerEncoder
 from tonemill.models.weights import Weights
 from tonemill.sources.folders import Folder
 from tonemill.sources.stored_tables import GroupTable
@@ -39,7 +38,8 @@ from tonemill.sources.versions import Version, VersionedFolder
 
 WEIGHTS, VOCABULARY = "model_weights", "bpe_vocab"
 MOMENTS = ("first_moment", "second_moment")
-ENCODERS = {encoder.kind: encoder for encoder in (PoolingEncoder, TransformerEncoder)}
+# The encoders that a stored model may name. Add your own ``Encoder`` here to store and load it.
+ENCODERS: dict[str, type[Encoder]] = {PoolingEncoder.kind: PoolingEncoder}
 
 # Tokenizers and weights are sent to every task, so their tables must not exceed these sizes.
 MAX_VOCABULARY_ROWS = 1 << 19
