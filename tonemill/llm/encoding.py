@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 import json
-import os
-import string
-from functools import cached_property
+import re
+from functools import cached_property, reduce
 from pathlib import Path
 
 import numpy as np
@@ -14,24 +12,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tonemill.llm.batches import binary_array, bounds_of, byte_lengths, byte_view, slices_by_weight
+from tonemill.llm.batches import binary_array, byte_view
 
 ENCODED_AT_ONCE = 4 << 20
 MEMO_BYTES = 64 << 20
-LIBRARY_CALL_BYTES = 1 << 15
 
 # Steps of a tokenizer that are known never to look across the cuts of ``_cut_points``.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORD_SPLITTERS = [
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
-]
-LOCAL_STEPS = [
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-]
+KEEP_SPACES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+DROP_SPACES = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
+SPELL_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+LOWERCASE = {"type": "Lowercase"}
+NORMALIZERS = [LOWERCASE, {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+
+# A word of Latin-1 or basic Cyrillic letters, which these steps neither divide nor recompose.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+# Byte-level vocabularies spell a printable byte as in Latin-1, and the others from U+0100 on.
+BYTE_SPELLINGS = {code: 256 + rank for rank, code in enumerate([*range(33), *range(127, 161), 173])}
 GAPS, MARKS = b" \n", b",."
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
@@ -48,7 +45,16 @@ class TextEncoder:
 
     def __init__(self, definition: str, end_id: int):
         self.definition, self.end_id = definition, end_id
-        self.by_words = _encodes_words_apart(json.loads(definition))
+        parts = json.loads(definition)
+        normalizers = _steps(parts["normalizer"], "normalizers")
+        splitters = _steps(parts["pre_tokenizer"], "pretokenizers")
+        self.by_words = (
+            splitters in ([KEEP_SPACES], [DROP_SPACES, SPELL_BYTES])
+            and all(step in NORMALIZERS for step in normalizers)
+            and all(token["special"] for token in parts["added_tokens"])
+            and not parts["model"].get("dropout")
+        )
+        self._lowercases, self._drops_spaces = LOWERCASE in normalizers, DROP_SPACES in splitters
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -63,10 +69,10 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark runs a task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,45 +93,47 @@ class TextEncoder:
         place[word_no[word_no >= 0]] = np.flatnonzero(word_no >= 0)
         unseen = words.filter(place < 0)
         place[place < 0] = len(self._known) + np.arange(len(unseen))
-        parts = slices_by_weight(byte_lengths(unseen), LIBRARY_CALL_BYTES)
         known = pa.concat_arrays([self._known, unseen])
-        known_ids = pa.concat_arrays([self._known_ids, *(self._ask_library(unseen[part]) for part in parts)])
+        known_ids = pa.concat_arrays([self._known_ids, self._ask_library(unseen)])
         ids = known_ids.take(place)
         is_full = known.nbytes + known_ids.nbytes > MEMO_BYTES
         self._known, self._known_ids = (words, ids) if is_full else (known, known_ids)
         return ids
 
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
-        ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        values = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, bounds[-1])
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    def steps(part: str, members: str) -> list[dict]:
-        return definition[part].get(members, [definition[part]]) if definition.get(part) else []
-
-    def is_one_of(step: dict, known: list[dict]) -> bool:
-        return any(settings.items() <= step.items() for settings in known)
-
-    splitter, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
-    others = [*steps("normalizer", "normalizers"), *later]
-    is_local = is_one_of(splitter, WORD_SPLITTERS) and all(is_one_of(step, LOCAL_STEPS) for step in others)
-    return is_local and not definition["model"].get("dropout")
+        """A plain word goes straight to the tokenizer's model, which is five times faster than all its steps."""
+        ids, bounds, merge = [], [0], self._tokenizer.model.tokenize
+        for content in words.to_pylist():
+            word = content.decode(errors="replace")
+            if self.by_words and PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in merge(self._spelled(word))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.uint32()))
+
+    def _spelled(self, word: str) -> str:
+        """A plain word as the tokenizer's earlier steps would hand it to the model."""
+        word = word.lower() if self._lowercases else word
+        word = word.lstrip() if self._drops_spaces else word
+        return word.encode().decode("latin-1").translate(BYTE_SPELLINGS)
+
+
+def _steps(part: dict | None, members: str) -> list[dict]:
+    """The steps of one part of a tokenizer's definition, without the setting that affects only offsets."""
+    steps = part.get(members, [part]) if part else []
+    return [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
 
 
 def _cut_points(data: np.ndarray) -> np.ndarray:
     """True before a gap that follows no white space, and before a mark that follows an ASCII letter."""
-    content = data.tobytes()
 
     def is_among(members: bytes) -> np.ndarray:
-        return np.frombuffer(content.translate(bytes(code in members for code in range(256))), bool)
+        return reduce(np.logical_or, (data == code for code in members))
 
-    is_solid = data > ord(" ")
+    is_solid, lowered = data > ord(" "), data | 0x20
     is_solid[1:] &= (data[1:] < 0x80) | ~is_among(WIDE_SPACE_BYTES)[:-1]
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_solid[:-1] & is_among(GAPS)[1:]
-    is_cut[1:-1] |= is_among(string.ascii_letters.encode())[:-1] & is_among(MARKS)[1:]
+    is_cut[1:-1] = is_solid[:-1] & is_among(GAPS)[1:] | is_letter[:-1] & is_among(MARKS)[1:]
     return is_cut
