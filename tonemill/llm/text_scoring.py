@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import PORTION_BYTES, byte_view, list_array, owners, portions, ranges
+from tonemill.llm.batches import PORTION_BYTES, byte_view, changes, list_array, owners, portions, ranges
 from tonemill.llm.context_tree import MAX_DEPTH, gram_probabilities, grams_of
 from tonemill.llm.frames import Workspace, on_all_cores, settle
 from tonemill.llm.words import Words
@@ -29,6 +29,7 @@ from tonemill.session import share
 END = b"\n"
 MAX_SHARED_WORD_BYTES = 64
 KEYS_PER_TASK = 1 << 21
+COUNTS = ["key", "n_all", "n_train"]
 
 # Gives a batch's keys piece by piece, each with the number of the text that it comes from.
 KeySource = Callable[[Words], Iterator[tuple[pa.Array, np.ndarray]]]
@@ -116,20 +117,23 @@ class FrequentKeys:
     def _index(self) -> pd.Index:
         return pd.Index(self.rows["key"].to_numpy())
 
+    def _rows_of(self, keys: pa.Array) -> np.ndarray:
+        """Each key's row, or -1. Of words, only the distinct ones become Python objects."""
+        if pa.types.is_integer(keys.type):
+            return self._index.get_indexer(keys.to_numpy())
+        coded = keys.dictionary_encode()
+        return self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
+
     def add_up(self, words: Words) -> tuple[dict[str, np.ndarray], pa.Array]:
         """Per text, the sum of each value over its frequent keys, and the list of its other keys."""
         n_texts = len(words.counts)
         sums = {name: np.zeros(n_texts) for name in self.rows.column_names[1:]}
         rare, rare_texts = [pa.array([], self.rows["key"].type)], [np.empty(0, np.int64)]
         for keys, text in self.source(words):
-            coded = keys.dictionary_encode()
-            row = self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
-            code, is_rare = coded.indices.to_numpy(), row < 0
+            row = self._rows_of(keys)
             for name, total in sums.items():
-                values = np.zeros(len(row))
-                values[~is_rare] = self.rows[name].to_numpy()[row[~is_rare]]
-                total += np.bincount(text, values.take(code), n_texts)
-            missed = np.flatnonzero(is_rare.take(code))
+                total += np.bincount(text, np.append(self.rows[name].to_numpy(), 0.0).take(row), n_texts)
+            missed = np.flatnonzero(row < 0)
             rare.append(keys.take(missed))
             rare_texts.append(text[missed])
         return sums, list_array(pa.concat_arrays(rare), np.concatenate(rare_texts), n_texts)
@@ -155,10 +159,11 @@ def _count(texts: DataFrame, source: KeySource, key_type: str) -> DataFrame:
         for batch in portions(batches, "text"):
             trained_on = batch["trained_on"].to_numpy(zero_copy_only=False)
             for keys, text in source(Words(batch["text"])):
-                waiting.append(_sum_by_key(keys, None, trained_on[text]))
+                waiting.append(_tally(keys, trained_on[text]))
                 if sum(map(len, waiting)) > KEYS_PER_TASK:
-                    yield _sum_by_key(*pa.concat_batches(waiting).columns)
-                    waiting = []
+                    waiting = [_sum_by_key(*pa.concat_batches(waiting).columns)]
+                    if len(waiting[0]) > KEYS_PER_TASK // 2:
+                        yield waiting.pop()
         if waiting:
             yield _sum_by_key(*pa.concat_batches(waiting).columns)
 
@@ -166,11 +171,21 @@ def _count(texts: DataFrame, source: KeySource, key_type: str) -> DataFrame:
     return partial_counts.groupBy("key").agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train"))
 
 
+def _tally(keys: pa.Array, in_training: np.ndarray) -> pa.RecordBatch:
+    """Count occurrences. For numbers, sorting is three times faster than hashing."""
+    if not pa.types.is_integer(keys.type):
+        return _sum_by_key(keys, None, in_training)
+    flagged = np.sort(keys.to_numpy() << 1 | in_training)
+    firsts = np.flatnonzero(changes(flagged >> 1))
+    counts = [np.diff(firsts, append=len(keys)), np.add.reduceat(flagged & 1, firsts)]
+    return pa.record_batch([flagged[firsts] >> 1, *counts], COUNTS)
+
+
 def _sum_by_key(keys: pa.Array, n_all: pa.Array | None, n_train: pa.Array | np.ndarray) -> pa.RecordBatch:
     coded = keys.dictionary_encode()
     code = coded.indices.to_numpy().astype(np.int64)
     sums = [np.bincount(code, weights).astype(np.int64) for weights in (n_all, n_train)]
-    return pa.record_batch([coded.dictionary, *sums], ["key", "n_all", "n_train"])
+    return pa.record_batch([coded.dictionary, *sums], COUNTS)
 
 
 def _add_frequent(texts: DataFrame, tables: Broadcast) -> DataFrame:
