@@ -1,4 +1,5 @@
 import csv
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -10,8 +11,9 @@ from tonemill.plans import files as jobs
 from tonemill.queries import files
 from tonemill.queries.inputs import delivered_files
 from tonemill.sources import labeled_csv
-from tonemill.sources.csv_records import read_records
+from tonemill.sources.csv_records import list_files, read_records
 from tonemill.sources.indexed_csv import read_export
+from tonemill.sources.labeled_csv import CsvLayout
 from tonemill.sources.tables import read_table
 
 
@@ -34,13 +36,62 @@ def test_bad_records_are_quarantined_as_written(spark, odd_dir, tmp_path):
     assert ("sentiment,ids,date,flag,user,text",) in tuples(quarantine.select("record"))
 
 
+def assert_read_like_the_standard_library(spark, folder, content, range_bytes):
+    (folder / "any name 100%.csv").write_bytes(content)
+    checked = labeled_csv.check_records(read_records(list_files(spark, folder), "ISO-8859-1", range_bytes))
+    actual = tuples(checked.orderBy("position").select("problem", *labeled_csv.FIELDS))
+    assert [problem or fields for problem, *fields in actual] == [p or f for p, f in csv_records(content)]
+
+
 @pytest.mark.parametrize("range_bytes", [1, 7, 300])
 def test_a_large_file_reads_the_same_in_ranges_of_any_size(spark, odd_dir, tmp_path, range_bytes):
     content = next(file["file_bytes"] for file in table(odd_dir, "csv_files") if file["file_id"] == 9)
-    (tmp_path / "any name 100%.csv").write_bytes(content)
-    checked = labeled_csv.check_records(read_records(spark, str(tmp_path), "ISO-8859-1", range_bytes))
-    actual = tuples(checked.orderBy("position").select("problem", *labeled_csv.FIELDS))
-    assert [problem or fields for problem, *fields in actual] == [p or f for p, f in csv_records(content)]
+    assert_read_like_the_standard_library(spark, tmp_path, content, range_bytes)
+
+
+@pytest.mark.parametrize("range_bytes", [5, 64, 1 << 20])
+def test_a_quote_is_special_only_at_the_start_of_a_field(spark, tmp_path, range_bytes):
+    # Made-up records, deliberately full of stray quotes and line breaks.
+    generator, scraps = random.Random(0), ['"', '""', "a", " ", ",", "\n", "\r\n", '5" ']
+    lines = ["0,1,d,f,u," + "".join(generator.choices(scraps, k=number % 6)) for number in range(400)]
+    assert_read_like_the_standard_library(spark, tmp_path, "\n".join([*lines, 'end"']).encode(), range_bytes)
+
+
+def test_a_stray_quote_loses_no_record_and_an_unclosed_one_is_quarantined(spark, tmp_path):
+    # Made-up records.
+    (tmp_path / "1.csv").write_text('0,1,d,f,u,a 5" screen\n' + "4,2,d,f,u,fine\n" * 1000)
+    (tmp_path / "2.csv").write_text('0,1,d,f,u,text,"never closed\n4,2,d,f,u,fine\n')
+    found = labeled_csv.scan_files(spark, tmp_path).groupBy("file_id", "problem").count()
+    assert_rows(found, [(1, None, 1001), (2, "bad_shape", 1)])
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "cp1252"])
+def test_another_layout_and_encoding(spark, tmp_path, encoding):
+    layout = CsvLayout(
+        columns="review string, stars double, seen date", encoding=encoding, text_column="review", target_column="stars"
+    )
+    (tmp_path / "in").mkdir()
+    # Made-up reviews.
+    content = 'review,stars,seen\n5€ for 3"" é,4.5,\n"a, ""b""",2,2024-02-29\nNA,,\n'
+    (tmp_path / "in" / "reviews.csv").write_text(content, encoding)
+    read = jobs.ingest_labelled(spark, tmp_path / "in", tmp_path / "out", layout)
+    expected = [('5€ for 3"" é', 1, None), ('a, "b"', 0, "2024-02-29"), ("NA", None, None)]
+    assert_rows(read.selectExpr("text", "label", "string(seen)"), expected)
+    assert jobs.stored_corpus(spark, tmp_path / "out").where("sentiment > 2 AND text LIKE '5€%'").count() == 1
+
+
+@pytest.mark.parametrize(
+    "flaw",
+    [
+        {"columns": "text string, sentiment"},
+        {"columns": "text string, sentiment int, position int"},
+        {"text_column": "ids"},
+        {"encoding": "UTF-16"},
+    ],
+)
+def test_an_unusable_layout_is_refused(flaw):
+    with pytest.raises(ValueError):
+        CsvLayout(**flaw)
 
 
 def test_validate_csv_files(spark, odd_dir):
