@@ -11,6 +11,13 @@ from tonemill.sources.tables import read_table
 from tonemill.streaming import feed, runs
 from tonemill.streaming.arrivals import BACKFILL_LOADS, arriving_files, backfill
 from tonemill.streaming.ingest import ingest_arriving_files
+from tonemill.streaming.jobs import StreamConfig
+
+
+def _one_off(spark: SparkSession, label: str) -> tuple[str, StreamConfig]:
+    """The output and settings of a backfill. Its state is thrown away, so it is sized for today's cluster."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return scratch_path(spark, label), StreamConfig(state_partitions=int(partitions))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,32 +25,32 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files_per_batch = -(-read_table(spark, data_dir, "csv_files").count() // BACKFILL_LOADS)
     files = arriving_files(spark, delivered_files(spark, data_dir), files_per_batch)
     tokenizer = stored_tokenizer(spark, data_dir)
-    return ingest_arriving_files(files, tokenizer, scratch_path(spark, "ingest")).result()
+    return ingest_arriving_files(files, tokenizer, *_one_off(spark, "ingest")).result()
 
 
 def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed as it arrives, and store each post's prediction exactly once."""
     posts, classifier = backfill(spark, data_dir, "live_posts"), StoredModel(spark, data_dir).classifier()
-    return feed.store_predictions(posts, classifier, scratch_path(spark, "scoring")).result()
+    return feed.store_predictions(posts, classifier, *_one_off(spark, "scoring")).result()
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted mood of the feed hour by hour, corrected by late posts."""
     posts, classifier = backfill(spark, data_dir, "live_posts"), StoredModel(spark, data_dir).classifier()
-    return feed.track_hourly_sentiment(posts, classifier, scratch_path(spark, "hourly")).result()
+    return feed.track_hourly_sentiment(posts, classifier, *_one_off(spark, "hourly")).result()
 
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's daily accuracy against human verdicts that arrive later."""
     posts, verdicts = backfill(spark, data_dir, "live_posts"), backfill(spark, data_dir, "annotations")
     classifier = StoredModel(spark, data_dir).classifier()
-    return feed.monitor_accuracy(posts, verdicts, classifier, scratch_path(spark, "monitor")).result()
+    return feed.monitor_accuracy(posts, verdicts, classifier, *_one_off(spark, "monitor")).result()
 
 
 def stream_training_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's current epoch and batch, with its loss and accuracy so far."""
     batch_log = backfill(spark, data_dir, "batch_log")
-    return runs.track_progress(batch_log, scratch_path(spark, "progress")).result()
+    return runs.track_progress(batch_log, *_one_off(spark, "progress")).result()
 
 
 TRAINING_PROGRESS_SQL = f"""
@@ -58,7 +65,7 @@ QUALIFY epoch = max(epoch) OVER (PARTITION BY run_key)
 def stream_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best epoch, kept right when a resumed run logs an epoch again."""
     points, known_runs = backfill(spark, data_dir, "metric_points"), read_table(spark, data_dir, "runs")
-    return runs.track_best_checkpoints(points, known_runs, scratch_path(spark, "best")).result()
+    return runs.track_best_checkpoints(points, known_runs, *_one_off(spark, "best")).result()
 
 
 BEST_CHECKPOINTS_SQL = f"""

@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark import Broadcast
@@ -33,16 +33,24 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> AbstractContextManager:
+    """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""
+    return changed_settings(spark, {name: settings[name] for name in settings if spark.conf.get(name, None) is None})
 
 
 def task_count(spark: SparkSession) -> int:

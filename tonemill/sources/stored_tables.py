@@ -1,7 +1,6 @@
 """Parquet tables that grow load by load. A load writes only its own rows, and may be replayed."""
 
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,35 +15,70 @@ LOAD = "load_no"
 
 # Once a read has to combine this many loads, they are folded into one.
 MAX_OPEN_LOADS = 8
-# A long-running job removes its own writes once they are this old, and so long since folded.
+# A long-running job removes a folded load of its own this many writes later, when no read still needs it.
 KEPT_WRITES = 4 * MAX_OPEN_LOADS
+PART = "part"
+
+
+def newest_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key, the rows of the latest load that holds any."""
+    return rows.join(rows.groupBy(*keys).agg(F.max(LOAD).alias(LOAD)), [*keys, LOAD], "left_semi")
+
+
+class OwnWrites:
+    """The versions that one writer has made, so that it can remove those that it has long since folded."""
+
+    def __init__(self):
+        self._folders: dict[int, NewFolder] = {}
+        self._last_needed: dict[int, int] = {}
+
+    def record(self, version: Version, needed: Iterable[int]) -> None:
+        """Note a completed write, and the numbers of the versions that the table now consists of."""
+        self._folders[version.number] = version.folder
+        self._last_needed |= dict.fromkeys(self._folders.keys() & {version.number, *needed}, version.number)
+        for number in [number for number, last in self._last_needed.items() if last + KEPT_WRITES <= version.number]:
+            del self._last_needed[number]
+            self._folders.pop(number).remove()
 
 
 class AppendTable:
-    """The rows of all loads. Loads come in numbered order, and a replayed one is ignored."""
+    """The rows of all loads. Loads come in numbered order, and a replayed one is ignored.
+
+    Whenever ``MAX_OPEN_LOADS`` folders of one generation have gathered, they are folded into one of the
+    next. The folders to read, and the times that a row is rewritten, grow only logarithmically.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = schema
         self.versions = VersionedFolder(spark, path)
+        self._own = OwnWrites()
 
     def append(self, rows: DataFrame, load_no: int) -> None:
         stored = self.versions.latest()
         if stored and stored.info["last_load"] >= load_no:
             return
-        with self.versions.replace(last_load=load_no) as version:
-            version.write(ROWS, rows)
-            failed_since = range(stored.number + 1 if stored else 1, version.number)
-            version.info["failed"] = [*(stored.info["failed"] if stored else ()), *failed_since]
+        loads = self._write(rows, stored.info["loads"] if stored else [], 0, load_no)
+        while len(loads) >= MAX_OPEN_LOADS and loads[-MAX_OPEN_LOADS][1] == (generation := loads[-1][1]):
+            older, folded = loads[:-MAX_OPEN_LOADS], loads[-MAX_OPEN_LOADS:]
+            loads = self._write(self._rows_of(folded), older, generation + 1, load_no)
 
     def read(self) -> DataFrame:
         stored = self.versions.latest()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        numbers = sorted(set(range(1, stored.number + 1)) - set(stored.info["failed"]))
-        paths = [f"{self.versions.path_of(number)}/{ROWS}" for number in numbers]
+        return self._rows_of(stored.info["loads"]) if stored else self.spark.createDataFrame([], self.schema)
+
+    def _rows_of(self, loads: list) -> DataFrame:
+        paths = [f"{self.versions.path_of(number)}/{ROWS}" for number, _ in loads]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _write(self, rows: DataFrame, older: list, generation: int, load_no: int) -> list:
+        """Store rows after the ``older`` ones; returns the version number and generation of every folder."""
+        with self.versions.replace(last_load=load_no) as version:
+            version.write(ROWS, rows)
+            loads = version.info["loads"] = [*older, (version.number, generation)]
+        self._own.record(version, (number for number, _ in loads))
+        return loads
+
 
 class GroupTable:
     """A table in which a load replaces all stored rows of the keys it holds, and no others."""
@@ -54,7 +88,7 @@ class GroupTable:
         self.versions = VersionedFolder(spark, path)
         self.keys = list(keys)
         self.partition_by = partition_by
-        self._written: deque[NewFolder] = deque()
+        self._own = OwnWrites()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store a load and return it as stored."""
@@ -67,29 +101,23 @@ class GroupTable:
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys reaches the files, which are sorted by them."""
         stored = self.versions.current()
-        schema, paths = stored.schema(ROWS), self.open_loads(stored)
+        schema = stored.schema(ROWS)
+        paths = [f"{self.versions.path_of(number)}/{ROWS}" for number in stored.info["loads"]]
         rows = reduce(DataFrame.unionByName, map(self.spark.read.schema(schema).parquet, paths))
         if len(paths) > 1:
             rows = self._resolve(rows)
         return rows.selectExpr(*(name for name in schema.names if name != LOAD))
 
-    def open_loads(self, stored: Version) -> list[str]:
-        """The folders of the loads that make up a version of the table."""
-        return [f"{self.versions.path_of(number)}/{ROWS}" for number in stored.info["loads"]]
-
     def _write(self, rows: DataFrame, earlier_loads: list[int]) -> Version:
         with self.versions.replace() as version:
             load = rows.sortWithinPartitions(*self.keys).selectExpr("*", f"{version.number} AS {LOAD}")
             version.write(ROWS, load, self.partition_by)
             version.info["loads"] = [*earlier_loads, version.number]
-        self._written.append(version.folder)
-        if len(self._written) > KEPT_WRITES:
-            self._written.popleft().remove()
+        self._own.record(version, version.info["loads"])
         return version
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*self.keys).agg(F.max(LOAD).alias(LOAD))
-        return rows.join(newest, [*self.keys, LOAD], "left_semi")
+        return newest_loads(rows, self.keys)
 
 
 class KeyedTable(GroupTable):
@@ -116,3 +144,46 @@ class KeyedTable(GroupTable):
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.precedence, LOAD])
+
+
+class PartitionedTable:
+    """A table of one row per key whose partitions are folded and read one by one.
+
+    The first key, such as a day, names the partition; the later load wins. The cost of a load depends
+    on the partitions that it touches, and not on the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark = spark
+        self.versions = VersionedFolder(spark, path)
+        self.keys = list(keys)
+        self._own = OwnWrites()
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store a load, and return all current rows of the partitions that it touches."""
+        stored = self.versions.latest()
+        version, touched = self._write(rows, stored.info["loads"] if stored else {})
+        loads = version.info["loads"]
+        if crowded := [name for name in touched if len(loads[name]) >= MAX_OPEN_LOADS]:
+            version, _ = self._write(self._read(version, crowded), loads | dict.fromkeys(crowded, []))
+        return self._read(version, touched)
+
+    def read(self) -> DataFrame:
+        stored = self.versions.current()
+        return self._read(stored, stored.info["loads"])
+
+    def _read(self, stored: Version, partitions: Iterable[str]) -> DataFrame:
+        loads, schema = stored.info["loads"], stored.schema(ROWS)
+        paths = [f"{self.versions.path_of(number)}/{ROWS}/{name}" for name in partitions for number in loads[name]]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return latest_per_key(rows.drop(PART), self.keys, [LOAD]).drop(LOAD)
+
+    def _write(self, rows: DataFrame, earlier_loads: dict[str, list[int]]) -> tuple[Version, list[str]]:
+        with self.versions.replace() as version:
+            load = rows.selectExpr("*", f"{version.number} AS {LOAD}", f"string({self.keys[0]}) AS {PART}")
+            version.write(ROWS, load.hint("rebalance", PART), [PART])
+            touched = [name for name in version.folder.child(ROWS).names() if name.startswith(f"{PART}=")]
+            added = {name: [*earlier_loads.get(name, []), version.number] for name in touched}
+            loads = version.info["loads"] = earlier_loads | added
+        self._own.record(version, (number for numbers in loads.values() for number in numbers))
+        return version, touched

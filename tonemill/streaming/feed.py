@@ -6,25 +6,22 @@ from pyspark.sql import functions as F
 from tonemill.functions.classes import binary_label
 from tonemill.models.classifier import Classifier
 from tonemill.operators.scoring import score_feed, with_sentiment
-from tonemill.sources.stored_tables import KeyedTable
-from tonemill.sources.tables import collect_bounded
-from tonemill.streaming.jobs import StreamJob, on_changes, start
-
-MAX_DAYS = 100_000
+from tonemill.sources.stored_tables import KeyedTable, PartitionedTable
+from tonemill.streaming.jobs import StreamConfig, StreamJob, on_changes, start
 
 
 def store_predictions(
-    feed: DataFrame, classifier: Classifier, output: str, every: str | None = None
+    feed: DataFrame, classifier: Classifier, output: str, config: StreamConfig = StreamConfig()
 ) -> StreamJob:
     """Append one prediction per post. Spark's file sink commits each batch exactly once."""
     spark, path = feed.sparkSession, f"{output}/predictions"
     scored = score_feed(feed, classifier).drop("post_day")
-    query = start(spark, scored.writeStream.format("parquet").option("path", path), output, every)
+    query = start(spark, scored.writeStream.format("parquet").option("path", path), output, config)
     return StreamJob(query, lambda: spark.read.schema(scored.schema).parquet(path))
 
 
 def track_hourly_sentiment(
-    feed: DataFrame, classifier: Classifier, output: str, every: str | None = None
+    feed: DataFrame, classifier: Classifier, output: str, config: StreamConfig = StreamConfig()
 ) -> StreamJob:
     """Keep the predicted mood of each hour. A late post corrects the hour it was written in."""
     hours = (
@@ -38,16 +35,16 @@ def track_hourly_sentiment(
         .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
     )
     table = KeyedTable(feed.sparkSession, f"{output}/hours", ["hour_start"])
-    return StreamJob(on_changes(hours, table.upsert, output, every), table.read)
+    return StreamJob(on_changes(hours, table.upsert, output, config), table.read)
 
 
 def monitor_accuracy(
-    feed: DataFrame, annotations: DataFrame, classifier: Classifier, output: str, every: str | None = None
+    feed: DataFrame, annotations: DataFrame, classifier: Classifier, output: str, config: StreamConfig = StreamConfig()
 ) -> StreamJob:
     """Keep each day's accuracy against the latest human verdict on each of its posts.
 
     Posts and verdicts meet in one aggregation by post, so either may come first, and neither copies
-    nor further verdicts add to the state. A batch recounts only the days whose posts it changed.
+    nor further verdicts add to the state. A batch reads and rewrites only the days that it touches.
     """
     predictions = with_sentiment(feed.where("created_at IS NOT NULL"), classifier)
     verdicts = annotations.where("sentiment IS NOT NULL").withColumn("verdict", binary_label())
@@ -60,16 +57,12 @@ def monitor_accuracy(
             F.expr("max_by(verdict, struct(annotated_at, annotation_id)) AS verdict"),
         )
     )
-    posts = KeyedTable(feed.sparkSession, f"{output}/posts", ["post_day", "post_id"])
+    posts = PartitionedTable(feed.sparkSession, f"{output}/posts", ["post_day", "post_id"])
     days = KeyedTable(feed.sparkSession, f"{output}/days", ["post_day"])
 
     def store(changed: DataFrame) -> None:
-        load = posts.upsert(changed.where("post_day IS NOT NULL"))
-        touched = collect_bounded(load.select("post_day").distinct(), MAX_DAYS, "the list of days")
-        dates = ", ".join(f"DATE '{day}'" for day in touched["post_day"].to_pylist())
         days.upsert(
-            posts.read()
-            .where(f"post_day IN ({dates or 'NULL'})")
+            posts.upsert(changed.where("post_day IS NOT NULL"))
             .groupBy("post_day")
             .agg(
                 F.expr("count(*) AS n_posts"),
@@ -79,4 +72,4 @@ def monitor_accuracy(
             .selectExpr("*", "try_divide(100D * n_correct, n_judged) AS accuracy")
         )
 
-    return StreamJob(on_changes(matched, store, output, every), days.read)
+    return StreamJob(on_changes(matched, store, output, config), days.read)

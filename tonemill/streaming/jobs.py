@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tonemill.session import default_settings
+from tonemill.session import changed_settings, default_settings
 
 # Used unless the session sets its own values.
 STATE_SETTINGS = {
@@ -19,8 +19,22 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Spark's defaults are one task per file to list a batch, and 200 state partitions on any cluster.
-ONE_PER_CORE = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.shuffle.partitions")
+# Spark's default is one task per file to list a batch.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@dataclass(frozen=True, kw_only=True)
+class StreamConfig:
+    """When a job looks for input, and how widely its state is spread."""
+
+    # How often to look for new input, such as "1 minute". Empty: work through what has arrived, then stop.
+    every: str = ""
+    # A job's checkpoint keeps this number for good, so size it for the state that the job will grow to.
+    state_partitions: int = 200
+
+    def __post_init__(self) -> None:
+        if self.state_partitions < 1:
+            raise ValueError(f"state_partitions must be positive, not {self.state_partitions}")
 
 
 @dataclass(frozen=True)
@@ -36,28 +50,29 @@ class StreamJob:
         return self.read()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, config: StreamConfig) -> StreamingQuery:
     """Start a query with its checkpoint under ``output``, going on from where it last stopped.
 
-    It looks for new input ``every`` so often, such as ``"1 minute"``. Without an interval it
-    works through what has arrived, and has ended when this returns.
+    Without an interval, the query has ended when this returns.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    task_counts = dict.fromkeys(ONE_PER_CORE, str(spark.sparkContext.defaultParallelism))
+    trigger = {"processingTime": config.every} if config.every else {"availableNow": True}
     # A query copies the session's settings when it starts.
-    with default_settings(spark, STATE_SETTINGS | task_counts):
+    with (
+        default_settings(spark, STATE_SETTINGS | {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}),
+        changed_settings(spark, {"spark.sql.shuffle.partitions": str(config.state_partitions)}),
+    ):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
-        if not every:
+        if not config.every:
             query.awaitTermination()
     return query
 
 
 def on_changes(
-    aggregates: DataFrame, store: Callable[[DataFrame], object], output: str, every: str | None
+    aggregates: DataFrame, store: Callable[[DataFrame], object], output: str, config: StreamConfig
 ) -> StreamingQuery:
     """Start a query that hands ``store`` the rows of ``aggregates`` that each batch changes.
 
     The rows hold totals and not increments, so storing a batch again after a stop is harmless.
     """
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
-    return start(aggregates.sparkSession, writer, output, every)
+    return start(aggregates.sparkSession, writer, output, config)

@@ -1,39 +1,113 @@
 """Following training runs as their logs arrive."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonemill.operators.batch_metrics import ACCURACY, COUNTS
+from tonemill.operators.batch_metrics import COUNTS
 from tonemill.operators.learning_curves import VALIDATION_TAGS, best_by_stage, epoch_history
-from tonemill.operators.selection import latest_per_key, without_copies
+from tonemill.operators.selection import latest_per_key
+from tonemill.session import ship_package
 from tonemill.sources.stored_tables import KeyedTable
-from tonemill.streaming.jobs import StreamJob, on_changes
-
-
-def track_progress(batch_log: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Keep each run's current epoch and batch, with its train loss and accuracy so far."""
-    epochs = (
-        without_copies(batch_log.where(f"split = 'train' AND {COUNTS}"), ["run_key", "epoch", "batch_no"])
-        .groupBy("run_key", "epoch")
-        .agg(
-            F.expr("count(*) AS n_batches"),
-            F.expr("max(batch_no) AS last_batch_no"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr("avg(loss) AS running_loss"),
-            F.expr(f"{ACCURACY} AS running_accuracy"),
+from tonemill.streaming.jobs import StreamConfig, StreamJob, on_changes
+
+# A run's batches are followed in stretches of this many numbers, so that a long run is shared by many tasks.
+STRETCH_BATCHES = 1 << 16
+TIME_ZERO = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+TOTALS = "epoch int, n_batches long, last_batch_no long, last_micros long, loss_sum double, correct long, judged long"
+
+
+class StretchTotals(NamedTuple):
+    """What the batches of one stretch add up to in the latest epoch that has reached it."""
+
+    epoch: int = -1
+    n_batches: int = 0
+    last_batch_no: int = 0
+    last_micros: int = -(1 << 63)
+    loss_sum: float = 0.0
+    correct: int = 0
+    judged: int = 0
+
+    def plus(self, batches: pd.DataFrame) -> "StretchTotals":
+        return StretchTotals(
+            self.epoch,
+            self.n_batches + len(batches),
+            max(self.last_batch_no, int(batches["batch_no"].max())),
+            max(self.last_micros, int(batches["micros"].max())),
+            self.loss_sum + float(batches["loss"].sum(skipna=False)),
+            self.correct + int(batches["correct"].sum()),
+            self.judged + int(batches["judged"].sum()),
         )
+
+
+def track_progress(batch_log: DataFrame, output: str, config: StreamConfig = StreamConfig()) -> StreamJob:
+    """Keep each run's current epoch and batch, with its train loss and accuracy so far.
+
+    The state is a few totals per stretch and one bit per batch, to count a repeated batch once. A new
+    epoch overwrites that of the one before, so it does not grow with the epochs.
+    """
+    spark = batch_log.sparkSession
+    ship_package(spark)
+    batches = batch_log.where(f"split = 'train' AND {COUNTS}").selectExpr(
+        "run_key",
+        f"batch_no DIV {STRETCH_BATCHES} AS stretch",
+        "epoch",
+        "batch_no",
+        "loss",
+        f"timestampdiff(MICROSECOND, {TIME_ZERO}, ts) AS micros",
+        "coalesce(n_correct, 0) AS correct",
+        "IF(n_correct IS NULL, 0, n) AS judged",
+    )
+    totals = batches.groupBy("run_key", "stretch").applyInPandasWithState(
+        _advance, f"run_key long, stretch long, {TOTALS}", f"seen binary, {TOTALS}", "update", GroupStateTimeout.NoTimeout
     )
-    # The epoch takes precedence, so a late batch of an earlier one does not set a run back.
-    table = KeyedTable(batch_log.sparkSession, f"{output}/progress", ["run_key"], precedence=["epoch"])
+    stretches = KeyedTable(spark, f"{output}/stretches", ["run_key", "stretch"])
+    progress = KeyedTable(spark, f"{output}/progress", ["run_key"])
 
     def store(changed: DataFrame) -> None:
-        table.upsert(latest_per_key(changed, ["run_key"], ["epoch"]))
+        touched = stretches.upsert(changed).select("run_key")
+        epochs = (
+            stretches.read()
+            .join(touched, "run_key", "left_semi")
+            .groupBy("run_key", "epoch")
+            .agg(
+                F.expr("sum(n_batches) AS n_batches"),
+                F.expr("max(last_batch_no) AS last_batch_no"),
+                F.expr(f"timestampadd(MICROSECOND, max(last_micros), {TIME_ZERO}) AS last_ts"),
+                # pandas hands NaN back as null.
+                F.expr("sum(coalesce(loss_sum, double('NaN'))) / sum(n_batches) AS running_loss"),
+                F.expr("try_divide(100D * sum(correct), sum(judged)) AS running_accuracy"),
+            )
+        )
+        progress.upsert(latest_per_key(epochs, ["run_key"], ["epoch"]))
+
+    return StreamJob(on_changes(totals, store, output, config), progress.read)
+
 
-    return StreamJob(on_changes(epochs, store, output, every), table.read)
+def _advance(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a stretch's new batches to its totals. Batches of an earlier epoch are ignored."""
+    bits, *stored = state.getOption or (b"",)
+    totals, seen = StretchTotals(*stored), np.zeros(STRETCH_BATCHES, bool)
+    seen[: 8 * len(bits)] = np.unpackbits(np.frombuffer(bits, np.uint8))
+    for batches in arrivals:
+        if (newest := int(batches["epoch"].max())) > totals.epoch:
+            totals, seen = StretchTotals(newest), np.zeros_like(seen)
+        is_new = (batches["epoch"] == totals.epoch) & ~seen[batches["batch_no"] % STRETCH_BATCHES]
+        if is_new.any():
+            fresh = batches[is_new].drop_duplicates("batch_no")
+            seen[fresh["batch_no"] % STRETCH_BATCHES] = True
+            totals = totals.plus(fresh)
+    state.update((np.packbits(seen).tobytes().rstrip(b"\0"), *totals))
+    yield pd.DataFrame([(*key, *totals)], columns=["run_key", "stretch", *StretchTotals._fields])
 
 
 def track_best_checkpoints(
-    points: DataFrame, runs: DataFrame, output: str, every: str | None = None
+    points: DataFrame, runs: DataFrame, output: str, config: StreamConfig = StreamConfig()
 ) -> StreamJob:
     """Keep each run's best epoch.
 
@@ -48,4 +122,4 @@ def track_best_checkpoints(
         winners = best_by_stage(epochs.read().join(touched, "run_key", "left_semi"), runs)
         best.upsert(touched.distinct().join(winners, "run_key", "left"))
 
-    return StreamJob(on_changes(epoch_history(points, VALIDATION_TAGS), store, output, every), best.read)
+    return StreamJob(on_changes(epoch_history(points, VALIDATION_TAGS), store, output, config), best.read)
