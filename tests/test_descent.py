@@ -1,72 +1,100 @@
-from dataclasses import dataclass, replace
+import re
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from tests.helpers import rows
 from tonemill.config import HeadConfig
+from tonemill.functions.draws import draw
 from tonemill.models.adam import Learner
 from tonemill.models.arrays import to_lists, to_matrix, to_packed
 from tonemill.models.head import HeadObjective, new_head
 from tonemill.operators import vector_sums
 from tonemill.operators.descent import Trainer
+from tonemill.sources.scratch import stage
 
-CONFIG = HeadConfig(epochs=1, min_shard_batches=4)
+CONFIG = HeadConfig(epochs=2, steps_per_epoch=4)
 OBJECTIVE = HeadObjective(dropout=0.3)
 N = 400
+# The batches of 32 that begin in each quarter of the rows.
+STEPS = [range(0, 4), range(4, 7), range(7, 10), range(10, 13)]
 
 
 @pytest.fixture(scope="module")
 def examples():
-    features = np.random.default_rng(0).normal(size=(N, 5))
-    columns = {"pos": np.arange(N), "batch_no": np.arange(N) // 32, "label": (features[:, 0] > 0).astype(int)}
-    return pa.record_batch(columns | {"features": to_lists(features)})
+    random = np.random.default_rng(0)
+    features = random.normal(size=(N, 5))
+    batch_nos = np.column_stack([random.permutation(N) // 32 for _ in range(CONFIG.epochs)])
+    columns = {"split": ["train"] * N, "split_pos": np.arange(N), "label": (features[:, 0] > 0).astype(int)}
+    return pa.record_batch(columns | {"features": to_lists(features), "batch_nos": to_lists(batch_nos)})
 
 
-def train(spark, examples, objective=OBJECTIVE, config=CONFIG, partitions=3):
-    passes = spark.createDataFrame(pa.table(examples)).repartition(partitions)
-    trainer = Trainer(objective, passes.selectExpr("*", "'train' AS split", "0 AS epoch"), N, config)
-    [epoch] = trainer.epochs([Learner.start(new_head(5, 8, 0), config)])
-    return epoch.learners[0]
+def trainer_on(spark, examples, partitions, objective=OBJECTIVE):
+    stored = stage(spark.createDataFrame(pa.table(examples)).repartition(partitions), "examples")
+    return Trainer(objective, stored, N, CONFIG)
+
+
+def trained_weights(trainer):
+    learner = Learner.start(new_head(5, 8, 0), CONFIG)
+    for epoch in range(CONFIG.epochs):
+        with trainer.epoch([learner], epoch) as batches:
+            assert sorted(batch["n"] for batch in rows(batches)) == [16] + [32] * 12
+    return learner.weights.flat
+
+
+@pytest.fixture(scope="module")
+def plain_adam(spark, examples):
+    """The weights after textbook Adam on the same steps, with the same dropout."""
+    weights, first, second, t = new_head(5, 8, 0), 0, 0, 0
+    for epoch in range(CONFIG.epochs):
+        noise = spark.range(N).select(draw(f"dropout:{epoch}", CONFIG.seed, "id")).toArrow()[0].to_numpy()
+        for step in STEPS:
+            chosen, gradient = np.isin(to_matrix(examples["batch_nos"], 2)[:, epoch], step), weights.zeros()
+            OBJECTIVE.run(weights, examples.filter(chosen), gradient, noise[chosen])
+            mean, t = gradient.flat / chosen.sum(), t + 1
+            first, second = 0.9 * first + 0.1 * mean, 0.999 * second + 0.001 * mean**2
+            weights.flat -= CONFIG.learning_rate * first / (1 - 0.9**t) / (np.sqrt(second / (1 - 0.999**t)) + 1e-8)
+    return weights.flat
 
 
 def test_head_gradient_matches_finite_differences(examples):
-    weights = new_head(5, 8, 0)
+    weights, noise = new_head(5, 8, 0), np.arange(N) << 40
     gradient = weights.zeros()
-    OBJECTIVE.run(weights, examples, gradient, np.random.default_rng(1))
+    OBJECTIVE.run(weights, examples, gradient, noise)
 
     def loss(shift):
-        moved = weights.like(weights.flat + shift)
-        return OBJECTIVE.run(moved, examples, noise=np.random.default_rng(1)).loss_sum.sum()
+        return OBJECTIVE.run(weights.like(weights.flat + shift), examples, noise=noise).loss_sum.sum()
 
     slopes = [(loss(shift) - loss(-shift)) / 2e-7 for shift in 1e-7 * np.eye(len(weights.flat))]
     np.testing.assert_allclose(gradient.flat, slopes, atol=1e-5)
 
 
-@pytest.mark.parametrize(("min_shard_batches", "shards"), [(100, 1), (4, 3)])
-def test_an_epoch_is_the_average_of_plain_loops_over_the_shards(spark, examples, min_shard_batches, shards):
-    copies = [Learner.start(new_head(5, 8, 0), CONFIG) for _ in range(shards)]
-    for batch_no in range(13):
-        learner, batch = copies[batch_no % shards], examples.slice(32 * batch_no, 32)
-        gradient = learner.weights.zeros()
-        OBJECTIVE.run(learner.weights, batch, gradient, np.random.default_rng([0, 0, batch_no]))
-        learner.step(gradient.flat / len(batch))
-    expected = np.average([copy.state() for copy in copies], axis=0, weights=[copy.steps for copy in copies])
-    trained = train(spark, examples, config=replace(CONFIG, min_shard_batches=min_shard_batches))
-    np.testing.assert_allclose(trained.state(), expected, rtol=1e-9, atol=1e-15)
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_training_is_plain_adam_under_any_partitioning(spark, examples, plain_adam, partitions):
+    np.testing.assert_allclose(trained_weights(trainer_on(spark, examples, partitions)), plain_adam, rtol=1e-9)
 
 
-def test_neither_a_lost_task_nor_the_partitioning_changes_the_result(spark, examples):
+def test_a_lost_task_changes_nothing(spark, examples, plain_adam):
     @dataclass(frozen=True)
     class FailsOnce(HeadObjective):
-        def run(self, weights, rows, *rest):
-            if rows["batch_no"][0].as_py() == 7 and TaskContext.get().attemptNumber() == 0:
+        def run(self, weights, batch, *rest):
+            if 7 in batch["split_pos"].to_pylist() and TaskContext.get().attemptNumber() == 0:
                 raise OSError("lost on purpose")
-            return HeadObjective.run(self, weights, rows, *rest)
+            return HeadObjective.run(self, weights, batch, *rest)
+
+    retried = trained_weights(trainer_on(spark, examples, 3, FailsOnce(dropout=0.3)))
+    np.testing.assert_allclose(retried, plain_adam, rtol=1e-9)
+
 
-    retried = train(spark, examples, FailsOnce(dropout=0.3), partitions=7)
-    assert (retried.state() == train(spark, examples).state()).all()
+def test_an_epoch_shuffles_only_the_sums_of_its_batches(spark, examples):
+    with trainer_on(spark, examples, 3).epoch([Learner.start(new_head(5, 8, 0), CONFIG)], 0) as batches:
+        plan = batches._jdf.queryExecution().executedPlan().toString()
+    below_exchanges = re.findall(r"Exchange .*\n(.*)", plan)
+    assert plan.count("MapInArrow") > len(STEPS) and len(below_exchanges) == 2
+    assert all("partial_sum(loss_sum" in node and "features" not in node for node in below_exchanges)
 
 
 def test_many_vectors_are_added_along_a_tree(spark, monkeypatch):

@@ -1,4 +1,6 @@
 import math
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,18 +9,21 @@ from pyspark.sql import functions as F
 from tests.brute_force import good_records
 from tests.helpers import assert_rows, rows, split_sizes, table, tuples
 from tonemill.config import HeadConfig, MlmConfig, SentimentConfig
+from tonemill.models.tokenizer import Tokenizer
+from tonemill.operators import batch_metrics
 from tonemill.operators.experiments import lineage
-from tonemill.operators.learning_curves import resume_points
+from tonemill.operators.learning_curves import best_by_accuracy, resume_points
+from tonemill.operators.splits import draw_split
 from tonemill.plans import stages
 from tonemill.plans import training as shared
 from tonemill.plans.files import read_quarantine
 from tonemill.plans.head_tuning import HeadTuning, logged_curve
 from tonemill.plans.inference import evaluate
 from tonemill.plans.sentiment import HeadTraining
-from tonemill.plans.tracking import tracking_tables
+from tonemill.plans.tracking import pass_profile, stored_batch_log, tracking_tables
 from tonemill.queries import training
 from tonemill.queries.inputs import delivered_files
-from tonemill.sources.model_store import ModelStore, StoredModel
+from tonemill.sources.model_store import ModelStore, StoredModel, model_contents
 from tonemill.sources.tables import read_table
 
 
@@ -38,27 +43,50 @@ def test_an_unknown_optimizer_is_rejected_at_once():
         HeadConfig(optimizer_name="adam")
 
 
-def test_stage_one_learns_from_context_and_publishes(spark, medium_dir, tokenizer, slow_model, tmp_path):
-    files, config = delivered_files(spark, medium_dir), MlmConfig(log_interval=4)
-    report = rows(stages.run_stage_one(spark, files, tmp_path, tokenizer, "a/b", config, "one"))
-    texts = [record[-1] for record in good_records(medium_dir)]
+@pytest.fixture(scope="module")
+def stage_one_report(spark, medium_dir):
+    return rows(training.mlm_training_run(spark, medium_dir))
+
+
+@pytest.fixture(scope="module")
+def two_stage_report(spark, medium_dir):
+    return {row["stage"]: row for row in rows(training.two_stage_training_run(spark, medium_dir))}
+
+
+def test_stage_one_learns_from_context(stage_one_report, medium_dir, slow_model):
+    report, texts = stage_one_report, [record[-1] for record in good_records(medium_dir)]
     best = min(report, key=lambda row: row["val_loss"])
     assert [row["epoch"] for row in report] == [0, 1, 2, 3, 4]
     assert [row for row in report if row["is_best"] or row["test_loss"] is not None] == [best]
     assert sizes_in(best) == split_sizes(len(texts))
-    assert report[0]["train_loss"] == pytest.approx(math.log(8192))
+    assert report[0]["val_loss"] < report[0]["train_loss"] < math.log(8192) - 0.3
     assert 0 < best["test_loss"] < slow_model.entropy(texts) - 0.5
 
-    store = ModelStore(spark, tmp_path)
+
+def test_stage_one_stopped_after_three_epochs_ends_the_same(spark, stage_one_report, medium_dir):
+    resumed = training.resume_stage_one_run(spark, medium_dir)
+    assert [row["resumed"] for row in rows(resumed)] == [False, False, False, True, True]
+    assert_rows(resumed.drop("resumed"), [tuple(row.values()) for row in stage_one_report])
+
+
+def test_stage_one_checkpoints_each_epoch_and_publishes_without_copying(spark, small_dir, tokenizer, tmp_path):
+    store, config = ModelStore(spark, tmp_path), MlmConfig(epochs=2, batch_size=2, log_interval=2)
     run = store.run("a/b", "one")
-    checkpoint = run.best.current().info
+    stages.start_stage_one(run, delivered_files(spark, small_dir), tokenizer, config).train(1)
+    assert run.best.current().info["epoch"] == 0
+    with pytest.raises(FileNotFoundError):
+        store.published("a/b")
+
+    [best] = rows(stages.resume_stage_one(spark, tmp_path, "a/b", "one").where("is_best"))
+    checkpoint, published = run.best.current().info, store.published("a/b")
     assert (checkpoint["epoch"], checkpoint["loss"]) == (best["epoch"], best["val_loss"])
-    assert store.published("a/b").info["run_id"] == "one"
-    assert store.published("a/b").tokenizer.vocabulary.to_pylist() == tokenizer.vocabulary.to_pylist()
+    assert published.info["run_id"] == "one" and published.table("counts").count() > 0
+    assert [folder.parent.parent.name for folder in tmp_path.rglob("counts")] == ["last", "last"]
+    assert published.tokenizer.vocabulary.to_pylist() == tokenizer.vocabulary.to_pylist()
     assert rows(run.result.current().read(shared.SUMMARY))[0]["test_loss"] == best["test_loss"]
     steps = [row["step"] for row in rows(run.metrics.read()) if row["tag"] == "Loss/train_steps"]
     assert len(steps) == len(set(steps)) >= 10
-    assert read_quarantine(spark, f"{run.path}/input").count() > 0
+    assert read_quarantine(spark, run.input_path).count() > 0
 
 
 def test_stage_two_is_accurate_on_held_out_records(spark, medium_dir):
@@ -75,27 +103,79 @@ def test_stage_two_fails_clearly_without_its_base_model(spark, tmp_path):
         stages.run_stage_two(spark, tmp_path, tmp_path, ModelStore(spark, tmp_path).published_path("x"), "y")
 
 
-def test_stages_hand_over_and_a_restart_skips_the_first(spark, medium_dir, tokenizer, tmp_path, monkeypatch):
-    posts = read_table(spark, medium_dir, "posts")
+def test_both_stages_reach_their_marks(two_stage_report, medium_dir, slow_model):
+    mlm, clf = two_stage_report["mlm"], two_stage_report["clf"]
+    assert mlm["test_loss"] < slow_model.entropy([post["text"] for post in table(medium_dir, "posts")]) - 0.5
+    assert mlm["test_loss"] < 6 and mlm["test_acc"] is None and clf["test_acc"] >= 60
+
+
+def test_the_profile_covers_every_pass_and_agrees_with_the_report(spark, two_stage_report, medium_dir):
+    profile = rows(training.training_run_profile(spark, medium_dir))
+    passes = {(row["stage"], row["epoch"], row["split"]): row for row in profile}
+    assert len(passes) == len(profile) == 22
+    assert all(row["ms_per_batch"] == 1000 * row["elapsed_seconds"] / row["n_batches"] > 0 for row in profile)
+    assert all((row["accuracy"] is None) == (row["stage"] == "mlm") != (row["perplexity"] is None) for row in profile)
+    for stage, report in two_stage_report.items():
+        val, test = (passes[stage, report["best_epoch"], split] for split in ("val", "test"))
+        expected = report["val_loss"], report["test_loss"], report["test_acc"]
+        assert (val["mean_loss"], test["mean_loss"], test["accuracy"]) == pytest.approx(expected)
+    best = [passes["clf", two_stage_report["clf"]["best_epoch"], split] for split in ("train", "val", "test")]
+    assert sum(row["n"] for row in best) == sum(post["sentiment"] is not None for post in table(medium_dir, "posts"))
+
+
+def publish_lowercasing_model(store, name, data_dir):
+    """Have another run take over a model's name."""
+    encoder = StoredModel(store.spark, data_dir).text_encoder()
+    store.publish(name, model_contents(replace(encoder, tokenizer=Tokenizer(encoder.tokenizer.vocabulary, True))))
+
+
+def test_a_restart_skips_stage_one_and_builds_on_its_own_result(spark, small_dir, tokenizer, tmp_path, monkeypatch):
+    posts, store = read_table(spark, small_dir, "posts"), ModelStore(spark, tmp_path)
+    configs = MlmConfig(epochs=1), HeadConfig(epochs=1)
 
     def run_without(step):
         with monkeypatch.context() as patch:
             patch.setattr(stages, step, None)
-            return stages.run_both_stages(posts, tokenizer, tmp_path, "language", "tone", "run")
+            return stages.run_both_stages(posts, tokenizer, tmp_path, "language", "tone", "run", *configs)
 
+    assert all(table.isEmpty() for table in (*tracking_tables(store), stored_batch_log(store)))
     with pytest.raises(TypeError):
         run_without("HeadTraining")
-    report = {row["stage"]: row for row in rows(run_without("train_language_model"))}
-    assert report["mlm"]["test_loss"] < 6 and report["mlm"]["test_acc"] is None
-    assert report["clf"]["test_acc"] >= 60
-    store = ModelStore(spark, tmp_path)
-    assert rows(evaluate(posts, store.published("tone").classifier()))[0]["accuracy"] >= 60
+    publish_lowercasing_model(store, "language", small_dir)
+    report = {row["stage"]: row for row in rows(run_without("LanguageModelTraining"))}
+    classifier = store.published("tone").classifier()
+    assert not classifier.text_encoder.tokenizer.lowercase
+    held_out = posts.where(draw_split(posts, "row_id", configs[1]).name == "test")
+    assert rows(evaluate(held_out, classifier))[0]["accuracy"] == report["clf"]["test_acc"]
 
     [traced] = rows(lineage(*tracking_tables(store)))
     assert traced["base_run_key"] == store.run("language", "run").key
     assert traced["base_test_loss"] == report["mlm"]["test_loss"]
     assert traced["test_acc"] == report["clf"]["test_acc"]
 
+    batches = stored_batch_log(store)
+    assert [row["elapsed_seconds"] > 0 for row in rows(batch_metrics.epoch_timing(batches))] == [True, True]
+    assert batch_metrics.step_timing(batches, interval=8).where("ms_per_batch > 0").count() == 2
+    perplexities = batch_metrics.pass_metrics(batches.where("n_correct IS NULL")).select("split", "perplexity")
+    assert_rows(pass_profile(store.run("language", "run")).select("split", "perplexity"), tuples(perplexities))
+
+
+def test_a_resumed_run_keeps_its_records_and_its_base_model(spark, small_dir, tmp_path):
+    store, files = ModelStore(spark, tmp_path), delivered_files(spark, small_dir)
+    store.publish("base", model_contents(StoredModel(spark, small_dir).text_encoder()))
+
+    def train(epochs, base=store.published_path("base")):
+        return rows(stages.run_stage_two(spark, files, tmp_path, base, "tone", HeadConfig(epochs=epochs), "run"))
+
+    [first] = train(1)
+    # Made-up records that arrive while the run is stopped.
+    Path(files.removeprefix("file:"), "late.csv").write_text("4,1,date,,user,late post\n" * 500)
+    publish_lowercasing_model(store, "base", small_dir)
+    assert [sizes_in(row) for row in train(2)] == [sizes_in(first)] * 2
+    assert not store.published("tone").tokenizer.lowercase
+    with pytest.raises(ValueError, match="base_path"):
+        train(3, small_dir)
+
 
 def test_a_new_head_is_accurate_and_test_labels_influence_nothing(spark, medium_dir, tmp_path):
     scored = training.fit_classifier(spark, medium_dir)
@@ -116,7 +196,7 @@ def test_a_new_head_is_accurate_and_test_labels_influence_nothing(spark, medium_
 
 def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, small_dir, tmp_path, monkeypatch):
     posts, store = read_table(spark, small_dir, "posts"), ModelStore(spark, tmp_path)
-    job = HeadTraining(posts, StoredModel(spark, small_dir), HeadConfig(epochs=3, min_shard_batches=8))
+    job = HeadTraining(posts, StoredModel(spark, small_dir), HeadConfig(epochs=3, steps_per_epoch=2))
     whole, stopped, save = store.run("tone", "whole"), store.run("tone", "stopped"), shared.save_learner
 
     def save_until_epoch_one(folder, learner, **info):
@@ -127,14 +207,14 @@ def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, small_dir, tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
         patch.setattr(shared, "save_learner", save_until_epoch_one)
         job.train(stopped)
-    expected = tuples(job.train(whole))
+    expected = tuples(job.train(whole).drop("resumed"))
     known_runs, points = tracking_tables(store)
     assert_rows(resume_points(points, known_runs).select("run_key"), [(stopped.key,)])
-    assert_rows(job.train(store.run("tone", "stopped")), expected)
+    assert_rows(job.train(store.run("tone", "stopped")).drop("resumed"), expected)
     logs = [run.metrics.read().select("epoch", "tag", "step", "metric_value") for run in (stopped, whole)]
     assert_rows(logs[0], tuples(logs[1]))
     with pytest.raises(ValueError, match="dropout"):
-        shared.begin(stopped, "clf", HeadConfig(min_shard_batches=8, dropout=0.1), job.base)
+        shared.begin(stopped, "clf", HeadConfig(steps_per_epoch=2, dropout=0.1), job.base)
 
 
 def test_training_fails_clearly_if_no_epoch_wins(spark, odd_dir, tmp_path):
@@ -146,7 +226,8 @@ def test_training_fails_clearly_if_no_epoch_wins(spark, odd_dir, tmp_path):
         store.published("tone")
 
 
-def test_the_search_tests_only_the_best_trial(spark, medium_dir):
+def test_the_search_tests_only_the_best_trial_and_records_each_as_a_run(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "scratch_path", lambda *_: str(tmp_path))
     trials = rows(training.hyperparameter_search(spark, medium_dir))
     settings = [(name, rate) for name in ("Adam", "AdamW") for rate in (5e-5, 1e-3, 1e-2)]
     assert [row["trial"] for row in trials] == list(range(6))
@@ -155,6 +236,11 @@ def test_the_search_tests_only_the_best_trial(spark, medium_dir):
     assert [row for row in trials if row["is_chosen"] or row["test_acc"] is not None] == [best]
     assert best["test_acc"] >= 70
 
+    runs, points = tracking_tables(ModelStore(spark, tmp_path))
+    logged = runs.join(best_by_accuracy(points), "run_key")
+    expected = [(row["optimizer"], row["learning_rate"], row["best_epoch"], row["val_acc"]) for row in trials]
+    assert_rows(logged.select("params.optimizer_name", "params.learning_rate", "best_epoch", "val_acc"), expected)
+
 
 def test_tuning_equals_plain_full_batch_descent(spark, odd_dir, slow_model):
     expected = [

@@ -16,10 +16,13 @@ from tonemill.plans import datasets, files, inference, stages, tracking
 from tonemill.plans.head_tuning import HeadTuning, logged_curve
 from tonemill.plans.sentiment import HeadTraining
 from tonemill.session import create_session
+from tonemill.sources.labeled_csv import CsvLayout
 from tonemill.sources.model_store import ModelStore, StoredModel
 from tonemill.sources.tables import SCHEMAS
+from tonemill.sources.versions import VersionedFolder
 from tonemill.streaming import feed, ingest, runs
 from tonemill.streaming.arrivals import arriving_files, arriving_rows
+from tonemill.streaming.jobs import StreamConfig
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -38,7 +41,6 @@ HELP = {
     "model": "stored model to apply",
     "model_name": "name to store the model under",
     "run_id": "name of the run; a stopped run goes on from its checkpoint",
-    "every": "look for new input this often, such as '1 minute'; else stop when up to date",
     "lowercase": "lowercase texts before tokenizing",
     "parameter": "default: %(default)r",
     "name": "a query listed in the README",
@@ -59,6 +61,10 @@ def _tokenizer(spark: SparkSession, path: str, lowercase: bool = False) -> Token
     return Tokenizer(stored.vocabulary, lowercase=True) if lowercase else stored
 
 
+def _current_examples(spark: SparkSession, output: str) -> str:
+    return VersionedFolder(spark, output).current().link(datasets.EXAMPLES).uri
+
+
 @command
 def smoke_test(spark, csv_folder, output, model_name):
     """Count the labelled records and export the first 1,000, to check input and output."""
@@ -73,31 +79,39 @@ def export_csv(spark, posts, output):
 
 @command
 def build_mlm_dataset(spark, posts, tokenizer, output, config: MlmConfig, lowercase=False):
-    """Store split, packed, masked and batched blocks."""
+    """Store split, packed, masked and batched blocks, and print the folder of their files."""
     corpus = _read(spark, posts, "posts")
     datasets.build_mlm_dataset(corpus, _tokenizer(spark, tokenizer, lowercase), output, config)
+    print(_current_examples(spark, output))
 
 
 @command
 def build_sentiment_dataset(spark, posts, tokenizer, output, config: SentimentConfig, lowercase=False):
-    """Store split, fixed-length, batched examples."""
+    """Store split, fixed-length, batched examples, and print the folder of their files."""
     corpus = _read(spark, posts, "posts")
     datasets.build_classification_dataset(corpus, _tokenizer(spark, tokenizer, lowercase), output, config)
+    print(_current_examples(spark, output))
 
 
 @command
 def train_language_model(
-    spark, csv_folder, tokenizer, output, model_name, config: MlmConfig, run_id=None, lowercase=False
+    spark, csv_folder, tokenizer, output, model_name, config: MlmConfig, layout: CsvLayout, run_id=None, lowercase=False
 ):
     """Stage one: train a masked-token model on labelled files and publish it."""
     vocabulary = _tokenizer(spark, tokenizer, lowercase)
-    return stages.run_stage_one(spark, csv_folder, output, vocabulary, model_name, config, run_id)
+    return stages.run_stage_one(spark, csv_folder, output, vocabulary, model_name, config, run_id, layout)
+
+
+@command
+def resume_language_model(spark, output, model_name, run_id):
+    """Complete a stopped stage one with the records and parameters that it began with."""
+    return stages.resume_stage_one(spark, output, model_name, run_id)
 
 
 @command
-def train_sentiment(spark, csv_folder, base_model, output, model_name, config: HeadConfig, run_id=None):
+def train_sentiment(spark, csv_folder, base_model, output, model_name, config: HeadConfig, layout: CsvLayout, run_id=None):
     """Stage two: train a sentiment head on labelled files and publish the model."""
-    return stages.run_stage_two(spark, csv_folder, output, base_model, model_name, config, run_id)
+    return stages.run_stage_two(spark, csv_folder, output, base_model, model_name, config, run_id, layout)
 
 
 @command
@@ -128,6 +142,12 @@ def list_runs(spark, output):
     return experiments.run_summary(*tracking.tracking_tables(ModelStore(spark, output)))
 
 
+@command
+def profile_run(spark, output, model_name, run_id):
+    """Show the size, loss and duration of each pass of a finished run."""
+    return tracking.pass_profile(ModelStore(spark, output).run(model_name, run_id)).orderBy("epoch", "split")
+
+
 @command
 def predict(spark, live_posts, model, output):
     """Score all collected posts and store the predictions."""
@@ -135,44 +155,44 @@ def predict(spark, live_posts, model, output):
 
 
 @command
-def stream_ingest(spark, csv_folder, tokenizer, output, every=None):
+def stream_ingest(spark, csv_folder, tokenizer, output, config: StreamConfig):
     """Ingest labelled files as they arrive."""
     arrivals = arriving_files(spark, csv_folder)
-    return ingest.ingest_arriving_files(arrivals, _tokenizer(spark, tokenizer), output, every).result()
+    return ingest.ingest_arriving_files(arrivals, _tokenizer(spark, tokenizer), output, config).result()
 
 
 @command
-def stream_predictions(spark, live_posts, model, output, every=None):
+def stream_predictions(spark, live_posts, model, output, config: StreamConfig):
     """Score the feed as it arrives."""
     posts = arriving_rows(spark, live_posts, "live_posts")
-    return feed.store_predictions(posts, StoredModel(spark, model).classifier(), output, every).result()
+    return feed.store_predictions(posts, StoredModel(spark, model).classifier(), output, config).result()
 
 
 @command
-def stream_hourly(spark, live_posts, model, output, every=None):
+def stream_hourly(spark, live_posts, model, output, config: StreamConfig):
     """Keep the feed's predicted mood by hour."""
     posts = arriving_rows(spark, live_posts, "live_posts")
-    return feed.track_hourly_sentiment(posts, StoredModel(spark, model).classifier(), output, every).result()
+    return feed.track_hourly_sentiment(posts, StoredModel(spark, model).classifier(), output, config).result()
 
 
 @command
-def stream_accuracy(spark, live_posts, annotations, model, output, every=None):
+def stream_accuracy(spark, live_posts, annotations, model, output, config: StreamConfig):
     """Keep the model's daily accuracy against human verdicts."""
     streams = arriving_rows(spark, live_posts, "live_posts"), arriving_rows(spark, annotations, "annotations")
-    return feed.monitor_accuracy(*streams, StoredModel(spark, model).classifier(), output, every).result()
+    return feed.monitor_accuracy(*streams, StoredModel(spark, model).classifier(), output, config).result()
 
 
 @command
-def stream_progress(spark, batch_log, output, every=None):
+def stream_progress(spark, batch_log, output, config: StreamConfig):
     """Keep the progress of running trainings."""
-    return runs.track_progress(arriving_rows(spark, batch_log, "batch_log"), output, every).result()
+    return runs.track_progress(arriving_rows(spark, batch_log, "batch_log"), output, config).result()
 
 
 @command
-def stream_best_epochs(spark, metric_points, run_table, output, every=None):
+def stream_best_epochs(spark, metric_points, run_table, output, config: StreamConfig):
     """Keep each run's best epoch."""
     points = arriving_rows(spark, metric_points, "metric_points")
-    return runs.track_best_checkpoints(points, _read(spark, run_table, "runs"), output, every).result()
+    return runs.track_best_checkpoints(points, _read(spark, run_table, "runs"), output, config).result()
 
 
 @command

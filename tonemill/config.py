@@ -49,10 +49,12 @@ class MlmConfig(RunConfig):
 
     chunk_size: int = 128
     mask_probability: float = 0.15
+    # How often the model is updated in an epoch, each time from an equal share of the batches.
+    steps_per_epoch: int = 2
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._require_positive("chunk_size")
+        self._require_positive("chunk_size", "steps_per_epoch")
         self._require_fraction("mask_probability")
 
 
@@ -62,12 +64,10 @@ class GradientConfig(RunConfig):
 
     optimizer_name: str = "AdamW"
     learning_rate: float = 5e-5
-    # The fewest batches that are worth training a separate copy of the model on.
-    min_shard_batches: int = 4
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._require_positive("learning_rate", "min_shard_batches")
+        self._require_positive("learning_rate")
         if self.optimizer_name not in WEIGHT_DECAY:
             raise ValueError(
                 f"unknown optimizer {self.optimizer_name!r}; choose {' or '.join(WEIGHT_DECAY)}"
@@ -95,10 +95,11 @@ class SentimentConfig(GradientConfig):
 class HeadConfig(SentimentConfig):
     """Stage two on a fixed encoder. A head that starts from random weights needs larger steps."""
 
-    learning_rate: float = 5e-3
-    min_shard_batches: int = 256
+    learning_rate: float = 1e-2
+    # How often the weights are updated in an epoch, each time from an equal share of the batches.
+    steps_per_epoch: int = 4
     hidden_units: int = 64
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._require_positive("hidden_units")
+        self._require_positive("hidden_units", "steps_per_epoch")

@@ -1,9 +1,22 @@
 """Dates and durations. Malformed or impossible dates give null rather than an error."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+# The time in UTC at which a row is computed. Spark's own clock functions give the query's start.
+CLOCK_SQL = "CAST(reflect('java.time.Instant', 'now') AS timestamp_ntz)"
+
+
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def now_sql() -> str:
+    """SQL for the time of this call, in UTC."""
+    return f"TIMESTAMP_NTZ '{utc_now().isoformat()}'"
 
 
 def _date_if(text: str, pattern: str, year: str, month: str, day: str) -> Column:

@@ -4,11 +4,14 @@ Every random choice is a hash of a seed and a row's identity. Unlike ``rand()``,
 under any partitioning and when a lost task is run again.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DRAW_BITS = 64
 LOWEST_DRAW = -(1 << 63)
+# The increment and the two multipliers of the SplitMix64 generator (Steele et al., 2014).
+SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def draw(purpose: str, seed: int, *keys: Column | str) -> Column:
@@ -16,6 +19,14 @@ def draw(purpose: str, seed: int, *keys: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
 
 
+def uniform(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The number from [0, 1) at each given place of each given stream."""
+    bits = streams + places.astype(np.uint64) * SPLITMIX[0]
+    bits = (bits ^ (bits >> 30)) * SPLITMIX[1]
+    bits = (bits ^ (bits >> 27)) * SPLITMIX[2]
+    return ((bits ^ (bits >> 31)) >> 11) * 2.0**-53
+
+
 def scrambled_sql(number: str, width: str, height: str, key: str) -> str:
     """SQL that maps ``0 .. width * height - 1`` onto itself at random; larger numbers stay.
 

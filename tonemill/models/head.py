@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tonemill.models.arrays import to_matrix
 from tonemill.models.objective import RowResults, dropout_scale, softmax_loss
-from tonemill.models.weights import Weights, add_linear_gradient, linear, linear_backward
+from tonemill.models.weights import Weights, add_linear_gradient, linear
 
 HIDDEN, OUTPUT = "pre_classifier", "classifier"
 
@@ -59,27 +59,14 @@ class HeadObjective:
         weights: Weights,
         rows: pa.RecordBatch,
         gradient: Weights | None = None,
-        noise: np.random.Generator | None = None,
+        noise: np.ndarray | None = None,
     ) -> RowResults:
-        features = to_matrix(rows["features"], input_width(weights))
-        return self.on_features(weights, features, rows["label"].to_numpy(), gradient, noise)[0]
-
-    def on_features(
-        self,
-        weights: Weights,
-        features: np.ndarray,
-        labels: np.ndarray,
-        gradient: Weights | None,
-        noise: np.random.Generator | None,
-    ) -> tuple[RowResults, np.ndarray | None]:
-        """The results, and the hidden units' gradient if there is a ``gradient`` to add to."""
+        features = to_matrix(rows["features"], input_width(weights)).astype(weights.flat.dtype, copy=False)
         hidden = linear(weights[HIDDEN], features)
-        gate = (hidden > 0) * dropout_scale(hidden, self.dropout, noise)
+        gate = (hidden > 0) * dropout_scale(hidden.shape[1], self.dropout, noise)
         hidden *= gate
-        loss, right, d_logits = softmax_loss(linear(weights[OUTPUT], hidden), labels)
-        results = RowResults(loss, right, np.ones(len(labels), np.int64))
-        if gradient is None:
-            return results, None
-        d_hidden = linear_backward(weights[OUTPUT], gradient[OUTPUT], hidden, d_logits) * gate
-        add_linear_gradient(gradient[HIDDEN], features, d_hidden)
-        return results, d_hidden
+        loss, right, d_logits = softmax_loss(linear(weights[OUTPUT], hidden), rows["label"].to_numpy())
+        if gradient is not None:
+            add_linear_gradient(gradient[OUTPUT], hidden, d_logits)
+            add_linear_gradient(gradient[HIDDEN], features, d_logits @ weights[OUTPUT][:, :-1] * gate)
+        return RowResults(loss, right, np.ones(len(rows), np.int64))

@@ -63,8 +63,11 @@ class Weights(Mapping[str, np.ndarray]):
         )
 
     def like(self, flat: np.ndarray) -> Weights:
-        """The same layers over other numbers."""
-        return Weights(self.shapes, flat.astype(self.flat.dtype, copy=False))
+        """The same layers, as views of another vector."""
+        return Weights(self.shapes, flat)
+
+    def copy(self) -> Weights:
+        return self.like(self.flat.copy())
 
     def zeros(self) -> Weights:
         return self.like(np.zeros_like(self.flat))
@@ -83,22 +86,11 @@ class Weights(Mapping[str, np.ndarray]):
 
 
 def linear(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Apply a layer to the last axis of ``inputs``."""
-    outputs = inputs.reshape(-1, inputs.shape[-1]) @ layer[:, :-1].T
-    outputs += layer[:, -1]
-    return outputs.reshape(*inputs.shape[:-1], len(layer))
+    """Apply a layer to each row of ``inputs``."""
+    return inputs @ layer[:, :-1].T + layer[:, -1]
 
 
 def add_linear_gradient(gradient: np.ndarray, inputs: np.ndarray, d_outputs: np.ndarray) -> None:
     """Add a layer's gradient, given its inputs and the gradient of its outputs."""
-    d_outputs = d_outputs.reshape(-1, len(gradient))
-    gradient[:, :-1] += d_outputs.T @ inputs.reshape(-1, inputs.shape[-1])
+    gradient[:, :-1] += d_outputs.T @ inputs
     gradient[:, -1] += d_outputs.sum(axis=0)
-
-
-def linear_backward(
-    layer: np.ndarray, gradient: np.ndarray, inputs: np.ndarray, d_outputs: np.ndarray
-) -> np.ndarray:
-    """Add the layer's gradient to ``gradient`` and return the gradient of its inputs."""
-    add_linear_gradient(gradient, inputs, d_outputs)
-    return (d_outputs.reshape(-1, len(layer)) @ layer[:, :-1]).reshape(inputs.shape)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.config import RunConfig
+from tonemill.config import HeadConfig, MlmConfig, RunConfig
 from tonemill.functions.draws import draw, scrambled_sql
 from tonemill.operators.ordering import draw_ranges, with_position
 
@@ -15,6 +15,11 @@ def batch_size_sql(config: RunConfig) -> str:
     return f"IF(split = 'train', {config.batch_size}, {config.eval_batch_size})"
 
 
+def step_sql(n_rows: str, config: MlmConfig | HeadConfig) -> str:
+    """SQL for the step, from 0, that learns from a row's ``batch_no`` in a train pass of ``n_rows``."""
+    return f"int(batch_no * {config.batch_size * config.steps_per_epoch} DIV {n_rows})"
+
+
 def _epochs_sql(config: RunConfig) -> str:
     """Train and validation rows are passed over in every epoch, and test rows once."""
     return f"sequence(0, IF(split = 'test', 0, {config.epochs - 1}))"

@@ -1,7 +1,7 @@
 """A masked-token model that counts which tokens stand beside which.
 
-Counts add up, so fitting is an aggregation and scoring is a join, and all epochs of a training
-share one pass of each. The model can have a row for every pair of tokens, so it stays a table.
+Counts add up, so fitting is an aggregation and scoring is a join, and all steps of an epoch share
+one pass of each. The model can have a row for every pair of tokens, so it stays a table.
 """
 
 from __future__ import annotations
@@ -78,6 +78,18 @@ def count_observations(positions: DataFrame, ids: TokenIds, by: Sequence[str] =
     )
 
 
+def add_observations(counts: DataFrame | None, positions: DataFrame, ids: TokenIds, n_steps: int) -> DataFrame:
+    """Running ``counts`` after learning from positions that each belong to a ``step``.
+
+    Beside the new total ``n``, the list ``before`` holds what the count was as each step began.
+    """
+    observed = count_observations(positions, ids, ["step"])
+    if counts is not None:
+        observed = observed.union(counts.selectExpr("-1 AS step", "side", "context", "token", "n"))
+    before = ", ".join(f"sum(IF(step < {step}, n, 0))" for step in range(n_steps))
+    return observed.groupBy("side", "context", "token").agg(F.expr("sum(n) AS n"), F.expr(f"array({before}) AS before"))
+
+
 @dataclass(frozen=True)
 class NeighbourModel:
     """One or more snapshots of the counts, told apart by the column ``snapshot``."""
@@ -92,6 +104,12 @@ class NeighbourModel:
         """A model whose only snapshot, number 0, is a stored table of counts."""
         return cls(counts.selectExpr("0 AS snapshot", "*"), [0], ids, smoothing)
 
+    @classmethod
+    def of_steps(cls, counts: DataFrame, n_steps: int, ids: TokenIds, smoothing: Smoothing) -> NeighbourModel:
+        """A stored result of ``add_observations``: snapshot ``k`` has learned from the first ``k`` steps."""
+        by_step = counts.selectExpr("side", "context", "token", "posexplode(array_append(before, n)) AS (snapshot, n)")
+        return cls(by_step.where("n > 0"), range(n_steps + 1), ids, smoothing)
+
     @classmethod
     def fit(cls, train: DataFrame, ids: TokenIds, smoothing: Smoothing) -> NeighbourModel:
         """Fit snapshot 0 on all selected positions in ``train``."""
@@ -111,10 +129,6 @@ class NeighbourModel:
         )
         return cls(stage(counts, "counts"), epochs, ids, smoothing)
 
-    def snapshot(self, number: int) -> DataFrame:
-        """The counts of one snapshot, as ``of`` takes them."""
-        return self.counts.where(f"snapshot = {number}").drop("snapshot")
-
     def score(self, positions: DataFrame, snapshot: str = "0") -> DataFrame:
         """Add ``p``, the probability of ``token`` between its neighbours.
 
@@ -214,7 +228,7 @@ class NeighbourModel:
 
     def _frequencies(self) -> np.ndarray:
         """The smoothed count of every token in snapshot 0."""
-        alone = self.snapshot(0).where("side = 'alone'").select("token", "n")
+        alone = self.counts.where("snapshot = 0 AND side = 'alone'").select("token", "n")
         observed = collect_bounded(alone, self.ids.size, "the table of token counts")
         counts = np.full(self.ids.size, self.smoothing.pseudo_count)
         counts[observed["token"].to_numpy()] += observed["n"].to_numpy()

@@ -1,4 +1,4 @@
-"""Adding up one long vector per task, such as a gradient or a copy of the weights.
+"""Adding up one long vector per task, such as a gradient.
 
 Vectors travel in slices and are added along a tree, so that no process receives more than a
 bounded number of them. The tree is fixed by the parts' numbers, which makes the sum reproducible.

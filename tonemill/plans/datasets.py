@@ -28,7 +28,7 @@ def text_and_label(posts: DataFrame, text: str = "text", target: str = "sentimen
 
 
 def masked_passes(posts: DataFrame, split: Split, tokenizer: Tokenizer, config: MlmConfig) -> DataFrame:
-    """One row per block and epoch, freshly masked and batched.
+    """One row per block and epoch, freshly masked and batched, with the ``n_blocks`` of its split.
 
     Blocks are packed once. Epochs multiply the rows only after the last shuffle.
     """
@@ -41,7 +41,7 @@ def masked_passes(posts: DataFrame, split: Split, tokenizer: Tokenizer, config:
         order=["split_order"],
         ranges=draw_ranges(posts, "split_order"),
     )
-    passes = into_passes(blocks, "block_no", "n_blocks", config).drop("n_blocks", "pos")
+    passes = into_passes(blocks, "block_no", "n_blocks", config).drop("pos")
     keys = ["split", "epoch", "block_no"]
     return mask_blocks(passes, keys, tokenizer.ids, config.mask_probability, config.seed)
 

@@ -2,8 +2,10 @@
 
 A store is a folder laid out as follows; each leaf is replaced in one step (see ``versions``)::
 
-    published/model=<name>/               the model that the name currently stands for
-    runs/model=<name>/run=<id>/start/     the stage, parameters and start time
+    published/model=<name>/               links to the model that the name currently stands for
+    runs/model=<name>/run=<id>/start/     the stage, parameters, base model and start time
+    runs/model=<name>/run=<id>/input/     the records that the run ingested
+    runs/model=<name>/run=<id>/batches/   the result and end time of every batch
     runs/model=<name>/run=<id>/metrics/   the metric log
     runs/model=<name>/run=<id>/best/      the checkpoint of the best epoch so far
     runs/model=<name>/run=<id>/last/      the checkpoint to resume from
@@ -18,10 +20,10 @@ import uuid
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import numpy as np
-import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import GradientConfig
@@ -34,7 +36,7 @@ from tonemill.models.weights import Weights
 from tonemill.sources.folders import Folder
 from tonemill.sources.stored_tables import GroupTable
 from tonemill.sources.tables import collect_bounded, read_table
-from tonemill.sources.versions import Version, VersionedFolder
+from tonemill.sources.versions import Rows, Version, VersionedFolder
 
 WEIGHTS, VOCABULARY = "model_weights", "bpe_vocab"
 MOMENTS = ("first_moment", "second_moment")
@@ -50,7 +52,7 @@ MAX_PARAMETERS = 1 << 27
 class ModelContents(NamedTuple):
     """What is stored of a model: its tables by name, and the facts needed to read them."""
 
-    tables: dict[str, DataFrame | pa.Table]
+    tables: dict[str, Rows]
     info: dict
 
 
@@ -67,14 +69,14 @@ class ModelStore:
             run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         return Run(self, model, run_id)
 
-    def runs(self) -> list[Run]:
-        """All runs that have stored anything."""
-        models = Folder(self.spark, f"{self.root}/runs")
-        return [
-            self.run(unquote(model.removeprefix("model=")), unquote(run.removeprefix("run=")))
-            for model in models.names()
-            for run in models.child(model).names()
-        ]
+    def scan(self, folders: str, table: str, schema: str) -> DataFrame:
+        """One table from every version of the named folders of all runs, in a single scan."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/runs/*/*/{{{folders}}}/v*/{table}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def published_path(self, model: str) -> str:
         return f"{self.root}/published/model={quote(model, safe='')}"
@@ -97,6 +99,8 @@ class Run:
         self.key = int.from_bytes(digest[:8]) >> 2
         self.path = f"{store.root}/runs/model={quote(model, safe='')}/run={quote(run_id, safe='')}"
         self.start = VersionedFolder(self.spark, f"{self.path}/start")
+        self.input_path = f"{self.path}/input"
+        self.batches = GroupTable(self.spark, f"{self.path}/batches", ["run_key", "epoch", "split"])
         self.metrics = GroupTable(self.spark, f"{self.path}/metrics", ["run_key", "epoch"])
         self.best = VersionedFolder(self.spark, f"{self.path}/best")
         self.last = VersionedFolder(self.spark, f"{self.path}/last")
@@ -110,18 +114,25 @@ class Run:
         """The best checkpoint so far. Raises ``FileNotFoundError`` if the run has none."""
         return StoredModel(self.spark, self.best.folder.uri)
 
+    def final_model(self) -> StoredModel:
+        """The model that this run published. Raises ``FileNotFoundError`` if it has not finished."""
+        return StoredModel(self.spark, self.result.folder.uri)
+
 
 class StoredModel:
-    """A model in a store's folder, or as ``model_weights`` and ``bpe_vocab`` tables in any other."""
+    """A model in a store's folder, or as ``model_weights`` and ``bpe_vocab`` tables in any other.
+
+    In a store's folder, ``number`` picks an earlier version instead of the current one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path)
+    def __init__(self, spark: SparkSession, path: str, number: int | None = None):
         versions = VersionedFolder(spark, path)
+        self.spark, self.path = spark, versions.folder.uri
         plain = any(versions.folder.has_file(f"{name}.parquet") for name in (VOCABULARY, WEIGHTS))
-        self._version = None if plain else versions.latest()
+        self._version = None if plain else versions.numbered(number) if number else versions.latest()
         if not plain and self._version is None:
             raise FileNotFoundError(f"no model is stored in {path}")
-        self.info = {} if plain else self._version.info
+        self.info, self.number = ({}, None) if plain else (self._version.info, self._version.number)
         self.kind = self.info.get("kind", PoolingEncoder.kind)
 
     def table(self, name: str) -> DataFrame:
@@ -155,10 +166,9 @@ class StoredModel:
 
 def load_weights(rows: DataFrame, dtype: type = np.float64) -> Weights:
     """Load a table of weights, refusing a model too large to send to every task."""
-    weights = Weights.from_table(collect_bounded(rows, MAX_WEIGHT_ROWS, "the model"), dtype)
-    if len(weights.flat) > MAX_PARAMETERS:
+    if rows.selectExpr("coalesce(sum(size(weights) + 1), 0)").first()[0] > MAX_PARAMETERS:
         raise ValueError(f"the model has more than {MAX_PARAMETERS:,} parameters, too many to broadcast")
-    return weights
+    return Weights.from_table(collect_bounded(rows, MAX_WEIGHT_ROWS, "the model"), dtype)
 
 
 def model_contents(text_encoder: TextEncoder, trained: Weights | None = None) -> ModelContents:

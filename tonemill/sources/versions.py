@@ -8,10 +8,12 @@ Superseded versions are left to the storage's retention rules. A folder has one
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,6 +30,16 @@ LOCAL_PART_BYTES = 64 << 20
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
+class Link(NamedTuple):
+    """A table that is stored already. Another version can take it in without copying it."""
+
+    uri: str
+    schema: dict
+
+
+Rows = DataFrame | pa.Table | Link
+
+
 @dataclass
 class Version:
     """One write of an output: named Parquet tables and a few facts about them."""
@@ -36,9 +48,14 @@ class Version:
     number: int
     info: dict = field(default_factory=dict)
     schemas: dict = field(default_factory=dict)
+    # Where the linked tables lie, relative to the folder, so that a whole store can be moved.
+    links: dict = field(default_factory=dict)
 
-    def write(self, name: str, rows: DataFrame | pa.Table, partition_by: Sequence[str] = ()) -> None:
+    def write(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> None:
         """Store a table. Rows that are in memory already are written without a Spark job."""
+        if isinstance(rows, Link):
+            self.links[name], self.schemas[name] = posixpath.relpath(rows.uri, self.folder.uri), rows.schema
+            return
         if isinstance(rows, DataFrame):
             with default_settings(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
                 rows.write.partitionBy(*partition_by).parquet(f"{self.folder.uri}/{name}")
@@ -57,10 +74,14 @@ class Version:
             raise FileNotFoundError(f"{self.folder.uri} holds no table {name!r}")
         return StructType.fromJson(self.schemas[name])
 
+    def link(self, name: str) -> Link:
+        uri = self.folder.child(self.links[name]).uri if name in self.links else f"{self.folder.uri}/{name}"
+        return Link(uri, self.schema(name).jsonValue())
+
     def read(self, name: str) -> DataFrame:
         """A table with the columns and types that it was written with."""
         schema = self.schema(name)
-        rows = self.folder.spark.read.schema(schema).parquet(f"{self.folder.uri}/{name}")
+        rows = self.folder.spark.read.schema(schema).parquet(self.link(name).uri)
         return rows.selectExpr(*(f"`{column.replace('`', '``')}`" for column in schema.names))
 
 
@@ -77,13 +98,14 @@ class VersionedFolder:
         names = self.folder.names()
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name))
 
+    def numbered(self, number: int) -> Version | None:
+        """The version with this number, if its write has completed."""
+        folder = Folder(self.folder.spark, self.path_of(number))
+        return Version(folder, number, **json.loads(folder.read_file(MANIFEST))) if folder.has_file(MANIFEST) else None
+
     def latest(self) -> Version | None:
         """The current version, if any write has completed."""
-        for number in reversed(self._numbers()):
-            folder = Folder(self.folder.spark, self.path_of(number))
-            if folder.has_file(MANIFEST):
-                return Version(folder, number, **json.loads(folder.read_file(MANIFEST)))
-        return None
+        return next(filter(None, map(self.numbered, reversed(self._numbers()))), None)
 
     def current(self) -> Version:
         """The current version, which must exist."""
@@ -98,10 +120,10 @@ class VersionedFolder:
         number = max(self._numbers(), default=0) + 1
         version = Version(NewFolder(self.folder.spark, self.path_of(number)), number, info)
         yield version
-        manifest = {"info": version.info, "schemas": version.schemas}
+        manifest = {"info": version.info, "schemas": version.schemas, "links": version.links}
         version.folder.write_file(MANIFEST, json.dumps(manifest).encode())
 
-    def save(self, tables: dict[str, DataFrame | pa.Table], **info) -> Version:
+    def save(self, tables: dict[str, Rows], **info) -> Version:
         """Replace the content with the given tables."""
         with self.replace(**info) as version:
             for name, rows in tables.items():
