@@ -15,6 +15,8 @@ from tonemill.functions.draws import DRAW_BITS
 from tonemill.session import task_count
 
 MIN_RANGE_BITS, MAX_RANGE_BITS = 8, 16
+# Cut points between keys are part of the plan, so there are fewer of them than of ranges of draws.
+MAX_CUT_BITS = 12
 SAMPLES_PER_RANGE = 16
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -39,10 +41,10 @@ def draw_ranges(df: DataFrame, draw: str) -> Column:
 def key_ranges(df: DataFrame, keys: Sequence[str]) -> Column:
     """Range numbers that ascend with ``keys`` and cut ``df`` into parts of similar size.
 
-    The cut points come from a sample of bounded size, which takes two scans of the key columns.
+    The cut points come from a sample of bounded size, which takes a count and a scan of the keys.
     Put grouping columns first: small groups then stay whole and large ones are divided.
     """
-    bits = _range_bits(df.sparkSession)
+    bits = min(_range_bits(df.sparkSession), MAX_CUT_BITS)
     key = keys[0] if len(keys) == 1 else f"struct({', '.join(keys)})"
     fraction = min(1.0, (SAMPLES_PER_RANGE << bits) / max(df.count(), 1))
     cut_points = (

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tonemill.config import RunConfig
 from tonemill.functions.classes import cross_entropy_loss
 from tonemill.models.classifier import Classifier
-from tonemill.operators.batching import assign_batches
 from tonemill.operators.scoring import score_feed, with_sentiment
+from tonemill.operators.spreading import spread
 from tonemill.plans.datasets import KEY, text_and_label
 from tonemill.sources.model_store import StoredModel
 from tonemill.sources.versions import VersionedFolder
@@ -26,13 +26,22 @@ def predict_posts(feed: DataFrame, model_path: str, output: str) -> DataFrame:
 def evaluate(
     posts: DataFrame, classifier: Classifier, batch_size: int = RunConfig.eval_batch_size
 ) -> DataFrame:
-    """One row with the accuracy on all labelled posts, and the mean of their batches' losses."""
+    """One row with the accuracy on all labelled posts, and the mean of their batches' losses.
+
+    Batches follow ``row_id``. All but a short last one weigh their rows alike, so it is enough to know
+    where that one begins: posts are scored where they lie, and are neither sorted nor numbered.
+    """
     labelled = text_and_label(posts.where("sentiment IS NOT NULL"))
-    scored = with_sentiment(assign_batches(labelled, [KEY], batch_size), classifier)
-    return scored.withColumn("row_loss", cross_entropy_loss()).agg(
+    n_full, n_left = divmod(labelled.count(), batch_size)
+    batch_rows, n_batches = F.lit(batch_size), F.lit(n_full + (n_left > 0)).cast("long")
+    if n_left:
+        last_keys = labelled.select(KEY).orderBy(F.desc(KEY)).take(n_left)
+        batch_rows = F.when(F.col(KEY) >= last_keys[-1][KEY], n_left).otherwise(batch_size)
+    scored = with_sentiment(spread(labelled, KEY), classifier)
+    return scored.withColumn("share", cross_entropy_loss() / batch_rows).agg(
         F.expr("count(*) AS n_examples"),
-        F.expr("count_if(slot = 0) AS n_batches"),
+        n_batches.alias("n_batches"),
         F.expr("count_if(prediction = label) AS n_correct"),
         F.expr("try_divide(100D * count_if(prediction = label), count(*)) AS accuracy"),
-        F.expr("try_divide(sum(row_loss / batch_rows), count_if(slot = 0)) AS loss"),
+        F.try_divide(F.sum("share"), n_batches).alias("loss"),
     )
