@@ -109,7 +109,9 @@ def resume_language_model(spark, output, model_name, run_id):
 
 
 @command
-def train_sentiment(spark, csv_folder, base_model, output, model_name, config: HeadConfig, layout: CsvLayout, run_id=None):
+def train_sentiment(
+    spark, csv_folder, base_model, output, model_name, config: HeadConfig, layout: CsvLayout, run_id=None
+):
     """Stage two: train a sentiment head on labelled files and publish the model."""
     return stages.run_stage_two(spark, csv_folder, output, base_model, model_name, config, run_id, layout)
 

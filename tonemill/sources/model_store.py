@@ -33,7 +33,6 @@ from tonemill.models.head import head_of
 from tonemill.models.pooling import EMBEDDING, PoolingEncoder
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.models.weights import Weights
-from tonemill.sources.folders import Folder
 from tonemill.sources.stored_tables import GroupTable
 from tonemill.sources.tables import collect_bounded, read_table
 from tonemill.sources.versions import Rows, Version, VersionedFolder

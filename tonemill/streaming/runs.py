@@ -64,7 +64,11 @@ def track_progress(batch_log: DataFrame, output: str, config: StreamConfig = Str
         "IF(n_correct IS NULL, 0, n) AS judged",
     )
     totals = batches.groupBy("run_key", "stretch").applyInPandasWithState(
-        _advance, f"run_key long, stretch long, {TOTALS}", f"seen binary, {TOTALS}", "update", GroupStateTimeout.NoTimeout
+        _advance,
+        outputStructType=f"run_key long, stretch long, {TOTALS}",
+        stateStructType=f"seen binary, {TOTALS}",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     stretches = KeyedTable(spark, f"{output}/stretches", ["run_key", "stretch"])
     progress = KeyedTable(spark, f"{output}/progress", ["run_key"])
