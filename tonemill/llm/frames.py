@@ -74,6 +74,15 @@ class Workspace:
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus.
+
+    It is never broadcast, however small it is today, so a trial on little data runs the same plan as
+    the full job.
+    """
+    return table.hint("merge")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Left-join a table with one row per ``key`` to rows of which one key may hold most.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.addresses import domain_of, host_of
-from tonemill.llm.frames import column, on_all_cores, row_key, salted_join, settle
+from tonemill.llm.frames import column, growing, on_all_cores, row_key, salted_join, settle
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 SYMBOL = "[#*$%&|<>]"
@@ -60,7 +60,7 @@ def judge_documents(docs: DataFrame, policy: HostPolicy = HostPolicy()) -> DataF
 
 def drop_low_quality(docs: DataFrame, policy: HostPolicy = HostPolicy()) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps."""
-    rejected = settle(_judge(docs, policy).where("NOT kept").select("key"), "rejected")
+    rejected = growing(settle(_judge(docs, policy).where("NOT kept").select("key"), "rejected"))
     return docs.join(rejected, row_key(docs, column(docs, policy.address)) == rejected["key"], "left_anti")
 
 
@@ -155,8 +155,10 @@ def _with_signals(rows: DataFrame) -> DataFrame:
 
 
 def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + k] for k in range(1, WINDOW_WORDS))))
+    def window(word: Column, at: Column) -> Column:
+        return F.concat_ws(" ", word, *(words[at + further] for further in range(1, WINDOW_WORDS)))
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))), window)
 
 
 def _ordered_if_repeating(windows: Column) -> Column:
