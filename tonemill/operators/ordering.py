@@ -59,10 +59,15 @@ def key_ranges(df: DataFrame, keys: Sequence[str]) -> Column:
     # The cut points enter the plan as one constant, so every use of the column sees the same.
     as_json = cut_points.select(F.to_json("cuts", EXACT_JSON)).collect()[0][0]
     cuts = F.from_json(F.lit(as_json), cut_points.schema["cuts"].dataType, EXACT_JSON)
+    return search_cuts(F.expr(key), cuts, bits)
+
+
+def search_cuts(value: Column, cuts: Column, bits: int) -> Column:
+    """The place of the last of up to ``2 ** bits`` sorted ``cuts`` that ``value`` reaches, or else 0."""
 
     def halve(found: Column, step: Column) -> Column:
         further = found + step
-        return F.when(F.expr(key) >= F.get(cuts, further), further).otherwise(found)
+        return F.when(value >= F.get(cuts, further), further).otherwise(found)
 
     steps = ", ".join(str(1 << bit) for bit in reversed(range(bits)))
     return F.aggregate(F.expr(f"array({steps})"), F.lit(0), halve)
