@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm.frames import column, columns_except
-from tonemill.operators.ordering import with_position, with_preceding
+from tonemill.operators.ordering import search_cuts, with_position, with_preceding
 from tonemill.sources.versions import Version, VersionedFolder
 
 CELL_BITS = 8
@@ -80,7 +80,7 @@ def hilbert_index(cells: Column, n_dimensions: int, bits: int) -> Column:
     there give the next digit of the index and the next orientation.
     """
     n_corners = 1 << n_dimensions
-    steps = F.expr(f"array({', '.join(map(str, _curve_steps(n_dimensions)))})")
+    steps = _numbers(_curve_steps(n_dimensions))
 
     def descend(state: Column, level: Column) -> Column:
         sides = [F.getbit(cells[axis], level) * (1 << axis) for axis in range(n_dimensions)]
@@ -122,13 +122,13 @@ def _quantise(rows: DataFrame, value: Column, bits: int) -> Column:
     """The cell of the middle rank among all rows with this value. Ranks are exact, not sampled."""
     counts = rows.groupBy(value.alias("value")).count().where("value IS NOT NULL")
     ranked = with_preceding(counts, {"before": ("sum", "count")}, order=["value"], totals={"total": "before"})
-    lowest = ranked.groupBy(F.expr(f"int(({1 << bits} * (2 * before + count)) DIV (2 * total)) AS cell"))
-    return _look_up(value, sorted(lowest.agg(F.min("value")).collect()))
+    by_cell = ranked.groupBy(F.expr(f"int(({1 << bits} * (2 * before + count)) DIV (2 * total)) AS cell"))
+    occupied = sorted(by_cell.agg(F.min("value")).collect())
+    if not occupied:
+        return F.lit(0)
+    cells, lowest_values = zip(*occupied)
+    return F.when(value.isNull(), 0).otherwise(_numbers(cells)[search_cuts(value, F.lit(list(lowest_values)), bits)])
 
 
-def _look_up(value: Column, cells: list[tuple]) -> Column:
-    """A balanced tree of comparisons that finds a value among ``(cell, lowest value)`` pairs."""
-    if len(cells) <= 1:
-        return F.when(value.isNotNull(), cells[0][0] if cells else 0).otherwise(0)
-    lower, upper = cells[: len(cells) // 2], cells[len(cells) // 2 :]
-    return F.when(value >= upper[0][1], _look_up(value, upper)).otherwise(_look_up(value, lower))
+def _numbers(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
