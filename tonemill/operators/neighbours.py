@@ -24,7 +24,7 @@ KIND = "neighbours"
 SIDES = ("left", "right")
 NO_CONTEXT = -1
 
-# Tables of one row per token and snapshot are broadcast up to this many rows.
+# The totals, three rows per token and snapshot, are broadcast up to this many tokens and snapshots.
 MAX_BROADCAST_ROWS = 1 << 20
 
 
@@ -67,15 +67,14 @@ def selected_positions(blocks: DataFrame, ids: TokenIds, keep: Sequence[str]) ->
     )
 
 
+def _observations(positions: DataFrame, ids: TokenIds, keep: Sequence[str]) -> DataFrame:
+    sides = f"stack(3, 'alone', {NO_CONTEXT}, 'left', left_id, 'right', right_id) AS (side, context)"
+    return positions.selectExpr(*keep, sides, "token").where(f"context != {ids.mask}")
+
+
 def count_observations(positions: DataFrame, ids: TokenIds, by: Sequence[str] = ()) -> DataFrame:
     """Count each ``token`` alone and beside each visible neighbour, its ``context``."""
-    sides = f"stack(3, 'alone', {NO_CONTEXT}, 'left', left_id, 'right', right_id) AS (side, context)"
-    return (
-        positions.selectExpr(*by, "token", sides)
-        .where(f"context != {ids.mask}")
-        .groupBy(*by, "side", "context", "token")
-        .agg(F.expr("count(*) AS n"))
-    )
+    return _observations(positions, ids, by).groupBy(*by, "side", "context", "token").agg(F.expr("count(*) AS n"))
 
 
 def add_observations(counts: DataFrame | None, positions: DataFrame, ids: TokenIds, n_steps: int) -> DataFrame:
@@ -83,7 +82,7 @@ def add_observations(counts: DataFrame | None, positions: DataFrame, ids: TokenI
 
     Beside the new total ``n``, the list ``before`` holds what the count was as each step began.
     """
-    observed = count_observations(positions, ids, ["step"])
+    observed = _observations(positions, ids, ["step"]).selectExpr("*", "1L AS n")
     if counts is not None:
         observed = observed.union(counts.selectExpr("-1 AS step", "side", "context", "token", "n"))
     before = ", ".join(f"sum(IF(step < {step}, n, 0))" for step in range(n_steps))
@@ -137,17 +136,29 @@ class NeighbourModel:
         divides the positions of a very frequent pair.
         """
         rules = self.smoothing
+        pairs = self.counts.where("side != 'alone'").selectExpr(
+            f"{self._pair_key(self._context_key('side', 'context'))} AS key", "n AS value"
+        )
+        totals = self._totals()
+        # Each table is read once for all its joins. Those that may shuffle come first, while rows are narrow.
+        contexts = {side: self._context_key(f"'{side}'", f"{side}_id") for side in SIDES}
+        lookups = [(f"{side}_n", self._pair_key(context), pairs) for side, context in contexts.items()]
+        lookups += [(f"{side}_seen", context, totals) for side, context in contexts.items()]
+        lookups += [("token_seen", self._context_key("'alone'", "token"), totals)]
+        lookups += [("all_seen", self._context_key("'alone'", str(self.ids.size)), totals)]
         rows = positions.selectExpr("*", f"{snapshot} AS snapshot")
-        # These joins may shuffle, so they come first, while the rows are narrow.
-        for side in SIDES:
-            rows = self._with_pair_count(rows, side)
-        rows = rows.join(self._per_token(self._unigram()), ["snapshot", "token"], "left")
+        for name, key, table in lookups:
+            rows = rows.join(table.toDF(f"{name}_key", name), F.expr(f"{key} = {name}_key"), "left")
+
+        u = f"(coalesce(token_seen[0], 0) + {rules.pseudo_count}D)"
+        u += f" / (coalesce(all_seen[0], 0) + {rules.pseudo_count * self.ids.size}D)"
         terms = [f"{1 - 2 * rules.side_share}D * u"]
         for side in SIDES:
-            rows = rows.join(self._per_token(self._totals(side)), ["snapshot", f"{side}_id"], "left")
             kept = f"coalesce({side}_n - {rules.discount}D, 0)"
-            terms.append(f"{rules.side_share}D * coalesce(({kept} + {side}_freed * u) / {side}_total, u)")
-        return rows.selectExpr(*positions.columns, f"{' + '.join(terms)} AS p")
+            freed = f"({side}_seen[1] * {rules.discount}D + {rules.prior}D)"
+            given = f"({kept} + {freed} * u) / ({side}_seen[0] + {rules.prior}D)"
+            terms.append(f"{rules.side_share}D * coalesce({given}, u)")
+        return rows.selectExpr("*", f"{u} AS u").selectExpr(*positions.columns, f"{' + '.join(terms)} AS p")
 
     def predict(self, positions: DataFrame) -> DataFrame:
         """Add ``predicted_id``, the likeliest token under snapshot 0, lowest on ties.
@@ -194,37 +205,23 @@ class NeighbourModel:
             "snapshot", f"context AS {side}_id", "token", f"n AS {side}_n"
         )
 
-    def _with_pair_count(self, rows: DataFrame, side: str) -> DataFrame:
-        """Look pairs up by one number, which Spark sorts and hashes much faster than three."""
-        key = f"(bigint(snapshot) * {self.ids.size} + {side}_id) * {self.ids.size} + token AS pair"
-        counts = self._pairs(side).selectExpr(key, f"{side}_n")
-        return rows.selectExpr("*", key).join(counts, "pair", "left").drop("pair")
-
-    def _totals(self, side: str) -> DataFrame:
-        """The weight of all that each neighbour has seen, and the part of it that is spread like ``U``."""
-        rules = self.smoothing
-        return (
-            self._pairs(side)
-            .groupBy("snapshot", f"{side}_id")
-            .agg(
-                F.expr(f"sum({side}_n) + {rules.prior}D AS {side}_total"),
-                F.expr(f"count(*) * {rules.discount}D + {rules.prior}D AS {side}_freed"),
-            )
-        )
-
-    def _unigram(self) -> DataFrame:
-        """``U`` of every token in every snapshot."""
-        prior = self.counts.sparkSession.range(0, self.ids.size, 1, 1).selectExpr(
-            f"explode({_int_array(self.snapshots)}) AS snapshot",
-            "int(id) AS token",
-            f"{self.smoothing.pseudo_count}D AS n",
-        )
-        return (
-            prior.union(self.counts.where("side = 'alone'").select("snapshot", "token", "n"))
-            .repartition("snapshot")
-            .groupBy("snapshot", "token")
-            .agg(F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY snapshot) AS u"))
+    def _context_key(self, side: str, context: str) -> str:
+        """SQL for one number that stands for a snapshot, side and context; Spark joins it faster than three."""
+        side_no = f"CASE {side} WHEN 'left' THEN 0 WHEN 'right' THEN 1 ELSE 2 END"
+        return f"(bigint(snapshot) * 3 + {side_no}) * {self.ids.size + 1} + {context}"
+
+    def _pair_key(self, context_key: str) -> str:
+        return f"({context_key}) * {self.ids.size} + token"
+
+    def _totals(self) -> DataFrame:
+        """The observations, and the different tokens, of each neighbour, of each token alone, and of all alone."""
+        subjects = f"IF(side = 'alone', array(token, {self.ids.size}), array(context))"
+        totals = (
+            self.counts.selectExpr("*", f"explode({subjects}) AS subject")
+            .groupBy(F.expr(f"{self._context_key('side', 'subject')} AS key"))
+            .agg(F.expr("array(sum(n), count(*)) AS value"))
         )
+        return F.broadcast(totals) if self.ids.size * len(self.snapshots) <= MAX_BROADCAST_ROWS else totals
 
     def _frequencies(self) -> np.ndarray:
         """The smoothed count of every token in snapshot 0."""
@@ -234,10 +231,6 @@ class NeighbourModel:
         counts[observed["token"].to_numpy()] += observed["n"].to_numpy()
         return counts
 
-    def _per_token(self, table: DataFrame) -> DataFrame:
-        small = self.ids.size * len(self.snapshots) <= MAX_BROADCAST_ROWS
-        return F.broadcast(table) if small else table
-
 
 def _int_array(values: Sequence[int]) -> str:
     return f"CAST(array({', '.join(map(str, values))}) AS array<int>)"
