@@ -49,7 +49,7 @@ def test_the_query_agrees_with_counting_all_strings(spark, any_dir):
     assert_rows(queries.repeated_passages(spark, any_dir), expected)
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(24, 6, crowd=2, shard_bytes=300), RepeatSearch(24, 99)])
+@pytest.mark.parametrize("search", [RepeatSearch(24, 6, shard_bytes=300, task_bytes=1500), RepeatSearch(24, 99)])
 def test_crowded_anchors_and_small_shards_change_nothing(corpus, search):
     generator = random.Random(1)
     texts = ["".join(generator.choices(["a", "b", "é", "boilerplate "], k=size)) for size in range(0, 150, 2)]

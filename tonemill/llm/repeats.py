@@ -10,8 +10,9 @@ routed by content first, so that equal strings always meet in the same task:
 3. A task cuts the segments of some homes into shards, builds their suffix arrays and merges them.
    Bytes decide what is repeated; hashes only decide where it is compared.
 
-An anchor in boilerplate can occur in any number of different surroundings. The windows of such a
-crowded anchor are routed a second time by the hash of the whole window, which scatters them.
+An anchor in boilerplate can occur in any number of different surroundings. Once its windows fill a
+shard, it gets a home to itself. Once they would overfill a task, the anchor is *crowded*: its distinct
+segments are routed a second time by the hash of the whole window, which scatters them.
 """
 
 from collections.abc import Iterator
@@ -37,8 +38,8 @@ from tonemill.llm.batches import (
     slices_by_weight,
     whole_groups,
 )
-from tonemill.llm.frames import Workspace, column, columns_except, on_all_cores, row_key, settle
-from tonemill.llm.suffix_arrays import MAX_SHARD_BYTES, repeated_starts
+from tonemill.llm.frames import Workspace, column, columns_except, growing, on_all_cores, row_key, settle
+from tonemill.llm.suffix_arrays import MAX_SHARD_BYTES, repeated_starts, whole_strings
 
 # The most windows in a segment, and the stretch of a text whose anchors share a home.
 SEGMENT_WINDOWS = 4096
@@ -53,11 +54,11 @@ class RepeatSearch:
 
     min_bytes: int = 200
     anchor_bytes: int = 64
-    crowd: int = 1024
     shard_bytes: int = 1 << 18
+    task_bytes: int = 1 << 24
 
     def __post_init__(self):
-        if min(self.min_bytes, self.anchor_bytes, self.crowd, self.shard_bytes) < 1:
+        if min(self.min_bytes, self.anchor_bytes, self.shard_bytes, self.task_bytes) < 1:
             raise ValueError("all sizes must be positive")
         if max(self.shard_bytes, self.min_bytes + SEGMENT_WINDOWS) > MAX_SHARD_BYTES:
             raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES:,} bytes")
@@ -85,7 +86,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
         spans = F.struct(F.col("first").alias("start"), F.expr(f"first + n + {search.min_bytes - 1} AS end"))
         marked = settle(found.groupBy("key").agg(F.collect_set(spans).alias("spans")), "repeated-spans")
 
-    joined = docs.join(marked, row_key(docs) == marked["key"], "left")
+    joined = docs.join(growing(marked), row_key(docs) == marked["key"], "left")
     touched = marked["spans"].isNotNull()
     # Texts without spans do not travel to Python.
     rest = F.arrow_udf(_cut_out, REMAINDER)(F.when(touched, docs["text"].cast("binary")), marked["spans"])
@@ -160,17 +161,21 @@ def _segments(texts: DataFrame, search: RepeatSearch, work: Workspace) -> DataFr
             yield from _cut_segments(batch, search.min_bytes)
 
     runs = work.keep(texts.mapInArrow(anchor, f"{key}, first int, n int, anchor long, several boolean"))
-    place = F.xxhash64("key", F.expr(f"first DIV {SEGMENT_WINDOWS}"))
-    has_room = (F.count("*") <= search.crowd) | F.lit(search.anchor_bytes >= search.min_bytes)
+    place = F.min(F.xxhash64("key", F.expr(f"first DIV {SEGMENT_WINDOWS}")))
+    size = F.sum(F.col("n") + search.min_bytes - 1)
+    home = F.when(size <= search.shard_bytes, place).when(size <= search.task_bytes, F.col("anchor"))
+    if search.anchor_bytes >= search.min_bytes:
+        # The windows of such an anchor are equal, so their segments collapse however many there are.
+        home = place
     homes = work.keep(
         runs.groupBy("anchor")
-        .agg(F.when(has_room, F.min(place)).alias("home"), F.expr("count(*) > 1 OR any(several) AS shared"))
+        .agg(home.alias("home"), F.expr("count(*) > 1 OR any(several) AS shared"))
         .where("shared")
         .drop("shared")
     )
-    routes = runs.join(homes, "anchor").groupBy("key")
+    routes = runs.join(growing(homes), "anchor").groupBy("key")
     routes = work.keep(routes.agg(F.expr("sort_array(collect_set(struct(first, n, home))) AS runs")))
-    return texts.join(routes, "key").mapInArrow(cut, f"{key}, first long, home long, bytes binary, copies long")
+    return texts.join(growing(routes), "key").mapInArrow(cut, f"{key}, first long, home long, bytes binary, copies long")
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -255,7 +260,7 @@ def _compare_segments(segments: pa.RecordBatch, search: RepeatSearch) -> pa.Reco
     data, bounds = byte_view(segments["bytes"])
     repeated = repeated_starts(data, bounds, search.min_bytes, search.shard_bytes)
     copied = segments["copies"].to_numpy() > 1
-    repeated[ranges(bounds[:-1][copied], np.diff(bounds)[copied] - search.min_bytes + 1)] = True
+    repeated |= whole_strings(bounds, search.min_bytes) & np.repeat(copied, np.diff(bounds))
     opens = changes(repeated)
     opens[bounds[:-1]] = True
     starts = np.flatnonzero(opens)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tonemill.llm.batches import changes, overlapping, ranges, slices_by_weight
+from tonemill.llm.batches import changes, overlapping, slices_by_weight
 
 # Two ranks and a position share one 64-bit sort key, which limits the size of a shard.
 POSITION_BITS = 21
@@ -73,6 +73,13 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     return shared
 
 
+def whole_strings(bounds: np.ndarray, length: int) -> np.ndarray:
+    """True where a string of ``length`` bytes starts that ends within its segment."""
+    sizes = np.diff(bounds)
+    tails = np.minimum(sizes, length - 1)
+    return np.repeat(np.tile([True, False], len(sizes)), np.column_stack([sizes - tails, tails]).ravel())
+
+
 def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int, shard_bytes: int) -> np.ndarray:
     """True where a string of ``length`` bytes starts that also starts elsewhere in ``data``.
 
@@ -80,12 +87,9 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int, shard_byt
     Each shard's suffix array shows the repeats inside it and leaves a sorted list of its distinct
     strings; merging these lists in pairs shows the repeats between shards.
     """
-    repeated, is_start = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    sizes = np.diff(bounds)
-    is_start[ranges(bounds[:-1], np.maximum(sizes - length + 1, 0))] = True
-    lists = []
-    for segments in slices_by_weight(sizes, shard_bytes):
-        base, end = bounds[segments.start], bounds[segments.stop]
+    repeated, is_start, lists = np.zeros(len(data), bool), whole_strings(bounds, length), []
+    for segments in slices_by_weight(np.diff(bounds), shard_bytes):
+        base, end = bounds[[segments.start, segments.stop]].tolist()
         order = suffix_array(data[base:end], length)
         string_no = np.cumsum(common_prefixes(data[base:end], order, length) < length, dtype=np.int32)
         whole = is_start[base:end][order]
