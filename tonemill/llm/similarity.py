@@ -37,7 +37,7 @@ from tonemill.llm.batches import (
     whole_groups,
 )
 from tonemill.llm.components import connected_components
-from tonemill.llm.frames import NO_ID, Workspace, on_all_cores, row_key, settle
+from tonemill.llm.frames import NO_ID, Workspace, growing, on_all_cores, row_key, settle
 from tonemill.llm.words import Words
 
 # Four values of 16 bits make a band, so that a band is one 64-bit number.
@@ -90,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     firsts = _classes(docs, join).where("key = root").select("key")
     rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
     twin_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.join(firsts, "key", "left_semi").withColumn("twin_no", twin_no).where("twin_no = 1").select("row.*")
+    kept = rows.join(growing(firsts), "key", "left_semi")
+    return kept.withColumn("twin_no", twin_no).where("twin_no = 1").select("row.*")
 
 
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -109,7 +110,7 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         by_text = distinct.select("digest", "node", "copies").join(links, "node", "left").join(roots, "node", "left")
         related = work.keep(by_text.where("copies > 1 OR n_links > 0"))
-        classes = sketches.join(related, "digest", "left").selectExpr(
+        classes = sketches.join(growing(related), "digest", "left").selectExpr(
             "doc_id",
             "key",
             "coalesce(root, node, key) AS root",
@@ -151,10 +152,10 @@ def _tiles(distinct: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame
         .where("size > 1")
         .drop("size")
     )
-    memberships = entries.join(shared, ["band", "bucket"]).groupBy("node")
+    memberships = entries.join(growing(shared), ["band", "bucket"]).groupBy("node")
     memberships = memberships.agg(F.collect_list(F.struct("band", "bucket", "n_chunks")).alias("buckets"))
     return (
-        distinct.join(memberships, "node")
+        distinct.join(growing(memberships), "node")
         .selectExpr("node", "copies", "signature", "inline(buckets)")
         .selectExpr("*", "int(pmod(xxhash64(node), n_chunks)) AS chunk", "explode(sequence(0, n_chunks - 1)) AS other")
         .selectExpr("*", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
@@ -228,7 +229,7 @@ def _verify(survivors: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFr
     node_type = survivors.schema["node"].dataType.simpleString()
     return (
         texts.selectExpr("key AS node", "text")
-        .join(seats, "node")
+        .join(growing(seats), "node")
         .withColumn("twin_no", F.row_number().over(Window.partitionBy("node").orderBy("node")))
         .where("twin_no = 1")
         .selectExpr("node", "copies", "text", "inline(seats)")
