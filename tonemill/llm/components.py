@@ -9,26 +9,20 @@ from tonemill.llm.frames import Workspace
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """From edges ``(node, root)`` with ``root < node`` to each node's smallest connected node.
 
-    The smallest node of a component has no row. Large-star and small-star steps alternate (Kiveris
-    et al., 2014) until every component is a star, which takes a logarithmic number of passes. Each
-    step is an aggregation and a join against a stored table, so a hub is never gathered in one task.
+    The smallest node of a component has no row. A node's *parent* is the smallest node that it points
+    at. In each pass a node ties its other targets to its parent, and itself jumps to its grandparent,
+    which halves every chain (Liu and Tarjan, 2019). Passes end when all components are stars. They
+    consist of an aggregation and of joins against a stored table, so no task gathers a whole hub.
     """
-    edges = work.keep(edges.distinct())
-    while not _is_stars(edges):
-        # Large star: whoever points at a node moves on to that node's smallest neighbour.
-        onward = _smallest_roots(edges, work).toDF("root", "smallest")
-        edges = work.keep(edges.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root"))
-        # Small star: a node and all it points at are tied to the smallest of them.
-        tied = edges.join(_smallest_roots(edges, work), "node")
-        edges = work.keep(tied.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct())
-    return edges
-
-
-def _smallest_roots(edges: DataFrame, work: Workspace) -> DataFrame:
-    return work.keep(edges.groupBy("node").agg(F.min("root").alias("smallest")))
-
-
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at another has no further edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, points)")
-    return ends.groupBy("end").agg(F.expr("any(points) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    while True:
+        ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, target)")
+        is_unsettled = F.expr("min(target) != max(target) OR count(target) NOT IN (0, count(*))")
+        nodes = work.keep(ends.groupBy("node").agg(F.min("target").alias("parent"), is_unsettled.alias("unsettled")))
+        parents = nodes.where("parent IS NOT NULL").select("node", "parent")
+        if nodes.where("unsettled").count() == 0:
+            return parents.toDF("node", "root")
+        related = edges.join(parents, "node").join(parents.toDF("root", "grandparent"), "root", "left")
+        moved = related.selectExpr(
+            "if(root = parent, node, root) AS node", "if(root = parent, coalesce(grandparent, parent), parent) AS root"
+        )
+        edges = work.keep(moved.distinct())
