@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_rows, rows, table
@@ -31,6 +31,7 @@ def test_suffixes_are_sorted_to_the_depth_with_their_common_prefixes(content, de
 
 @settings(deadline=None, max_examples=100)
 @given(st.lists(REPETITIVE, min_size=1, max_size=6), st.integers(1, 12), st.integers(1, 300))
+@example([prose(seed % 7, 300 + 90 * seed).encode()[40 * seed :] for seed in range(12)], 200, 12_000)
 def test_merged_shards_find_every_repeated_string(segments, length, shard_bytes):
     strings = [segment[at : at + length] for segment in segments for at in range(len(segment))]
     counts = Counter(strings)

@@ -175,7 +175,8 @@ def _segments(texts: DataFrame, search: RepeatSearch, work: Workspace) -> DataFr
     )
     routes = runs.join(growing(homes), "anchor").groupBy("key")
     routes = work.keep(routes.agg(F.expr("sort_array(collect_set(struct(first, n, home))) AS runs")))
-    return texts.join(growing(routes), "key").mapInArrow(cut, f"{key}, first long, home long, bytes binary, copies long")
+    routed = texts.join(growing(routes), "key")
+    return routed.mapInArrow(cut, f"{key}, first long, home long, bytes binary, copies long")
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
