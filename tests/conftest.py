@@ -12,6 +12,7 @@ from tonemill.session import create_session
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # Small Arrow batches make even small tables cross batch borders.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
