@@ -7,23 +7,26 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
    band, so that it is judged once.
 3. Candidates compare their signatures step by step, and are dropped once the posterior probability
    of reaching the threshold falls below a tolerance.
-4. Only the rest fetch their texts, and are verified on the shingles themselves.
+4. Only the rest are verified, on the shingles themselves.
 
-Pairs never become rows. A band's bucket is cut into chunks of bounded size, and a *tile* compares
-two chunks. It reports each text's number of links and one edge per text that keeps the linked
-texts connected.
+Pairs never become rows. They are compared in *tiles* of bounded size (see ``tiling``), which report
+each text's number of links and one edge per text that keeps the linked texts connected.
+
+A large group of near copies goes through steps 3 and 4 against one typical text first. Jaccard
+distance obeys the triangle inequality, so the texts within half the permitted distance of that centre
+are all linked to each other. The links inside such a *core* are counted exactly, in linear time.
 """
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.llm import minhash
+from tonemill.llm import minhash, tiling
 from tonemill.llm.batches import (
     PORTION_BYTES,
     binary_array,
@@ -38,11 +41,11 @@ from tonemill.llm.batches import (
 )
 from tonemill.llm.components import connected_components
 from tonemill.llm.frames import NO_ID, Workspace, growing, on_all_cores, row_key, settle
+from tonemill.llm.tiling import CENTRE_TILE, TILE
 from tonemill.llm.words import Words
 
 # Four values of 16 bits make a band, so that a band is one 64-bit number.
 BAND_VALUES = 4
-TILE = ["band", "bucket", "low", "high"]
 PAIRS_AT_ONCE = 1 << 17
 SIGNATURES_AT_ONCE = 1 << 14
 
@@ -68,6 +71,11 @@ class JaccardJoin:
     def n_hashes(self) -> int:
         return BAND_VALUES * self.n_bands
 
+    def n_chunks(self, n_texts: Column, n_words: Column) -> Column:
+        """How many chunks so many texts of so many words are cut into."""
+        filled = F.ceil(F.greatest(n_texts / self.chunk_texts, n_words / self.chunk_words))
+        return F.least(filled, n_texts).cast("int")
+
 
 def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``n_copies``.
@@ -80,22 +88,26 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     A null or wordless text is linked to nothing. Repeated rows are copies of each other. A null id
     sorts last, so ``class_id`` is null only if the whole class lacks ids.
     """
-    return _classes(docs, join).select(
+    return _classes(docs, join, closeness=(1 + join.threshold) / 2).select(
         "doc_id", F.nullif("root.id", F.lit(NO_ID)).alias("class_id"), "n_links", "n_copies"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows of ``docs`` that stand first in their class; of a repeated row, one stays."""
-    firsts = _classes(docs, join).where("key = root").select("key")
+    # No links are counted here, so any link to a centre settles a text's class.
+    firsts = _classes(docs, join, closeness=join.threshold).where("key = root").select("key")
     rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
     twin_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     kept = rows.join(growing(firsts), "key", "left_semi")
     return kept.withColumn("twin_no", twin_no).where("twin_no = 1").select("row.*")
 
 
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each row its ``key``, the key of its class's first row as ``root``, and its counts."""
+def _classes(docs: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
+    """For each row its ``key``, the key of its class's first row as ``root``, and its counts.
+
+    The texts whose similarity to one centre reaches ``closeness`` count as linked to each other.
+    """
     texts = docs.select("doc_id", "text", row_key(docs).alias("key"))
     with Workspace(docs.sparkSession, "similarity") as work:
         sketches = work.keep(_sketch(on_all_cores(texts), join))
@@ -104,8 +116,11 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             .groupBy("digest", "n_words", "signature")
             .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
         )
-        survivors = work.keep(_prune(_tiles(distinct, join, work), join))
-        verified = work.keep(_verify(survivors, texts, join))
+        members = work.keep(_members(distinct, texts, join, work))
+        centred = _with_centres(members, replace(join, threshold=closeness), work)
+        survivors = work.keep(_prune(tiling.pair_seats(centred, join.n_chunks, work), join))
+        with_texts = survivors.join(growing(members.select("node", "copies", "text")), "node")
+        verified = work.keep(_verify(with_texts, join).unionByName(_core_links(centred, work)))
         roots = connected_components(verified.where("node != root").select("node", "root"), work)
         links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         by_text = distinct.select("digest", "node", "copies").join(links, "node", "left").join(roots, "node", "left")
@@ -141,28 +156,57 @@ def _sketch(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return texts.mapInArrow(sketch, schema.add("digest", "binary").add("n_words", "long").add("signature", "binary"))
 
 
-def _tiles(distinct: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
-    """Each signature in every tile of every bucket that it shares with another text."""
-    buckets = [F.xxhash64(F.substring("signature", 8 * band + 1, 8)) for band in range(join.n_bands)]
-    entries = distinct.select("node", "n_words", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    n_chunks = F.ceil(F.greatest(F.count("*") / join.chunk_texts, F.sum("n_words") / join.chunk_words))
-    shared = work.keep(
-        entries.groupBy("band", "bucket")
-        .agg(F.count("*").alias("size"), F.least(n_chunks, F.count("*")).cast("int").alias("n_chunks"))
-        .where("size > 1")
-        .drop("size")
-    )
-    memberships = entries.join(growing(shared), ["band", "bucket"]).groupBy("node")
-    memberships = memberships.agg(F.collect_list(F.struct("band", "bucket", "n_chunks")).alias("buckets"))
+def _members(distinct: DataFrame, texts: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
+    """The distinct texts that share a bucket with another, each with those ``buckets`` and its ``text``."""
     return (
-        distinct.join(growing(memberships), "node")
-        .selectExpr("node", "copies", "signature", "inline(buckets)")
-        .selectExpr("*", "int(pmod(xxhash64(node), n_chunks)) AS chunk", "explode(sequence(0, n_chunks - 1)) AS other")
-        .selectExpr("*", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
-        .select(*TILE, "node", "copies", "chunk", "signature")
+        tiling.shared_buckets(distinct, join.n_bands, join.n_chunks, work)
+        .join(growing(distinct.drop("digest")), "node")
+        .join(growing(texts.selectExpr("key AS node", "text")), "node")
+        .withColumn("twin_no", F.row_number().over(Window.partitionBy("node").orderBy("node")))
+        .where("twin_no = 1")
+        .drop("twin_no")
     )
 
 
+def _with_centres(members: DataFrame, close: JaccardJoin, work: Workspace) -> DataFrame:
+    """Replace each member's text by the ``centre`` of its core; null unless it reaches the threshold with one."""
+    required = minhash.required_matches(close.threshold, close.tolerance, close.n_hashes)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seats in whole_groups(batches, CENTRE_TILE, PORTION_BYTES, "text"):
+            yield _meet_centres(seats, close, required)
+
+    in_crowd = F.exists("buckets", lambda bucket: bucket["n_chunks"] > 1)
+    no_centre = F.lit(None).cast(members.schema["node"].dataType)
+    apart = members.where(~in_crowd).drop("text").withColumn("centre", no_centre)
+    tiles = tiling.centre_seats(members.where(in_crowd)).repartition(*CENTRE_TILE)
+    met = tiles.sortWithinPartitions(*CENTRE_TILE, F.desc("is_centre")).mapInArrow(meet, apart.schema)
+    return apart.unionByName(work.keep(met))
+
+
+def _meet_centres(seats: pa.RecordBatch, close: JaccardJoin, required: dict[int, int]) -> pa.RecordBatch:
+    """Prune and then verify each text against the centre that opens its tile."""
+    centre, _ = _extents(changes(*(seats[name].to_numpy() for name in CENTRE_TILE)))
+    followers = np.flatnonzero(~seats["is_centre"].to_numpy(zero_copy_only=False))
+    shingles, is_close = _shingle_sets(seats["text"], close.shingle_words), np.zeros(len(seats), bool)
+    for first, row in zip(*minhash.prune(_signature_values(seats), centre[followers], followers, required)):
+        common = len(np.intersect1d(shingles[first], shingles[row], assume_unique=True))
+        is_close[row] = common / (len(shingles[first]) + len(shingles[row]) - common) >= close.threshold
+    centres = seats["node"].take(pa.array(centre, mask=~is_close))
+    return seats.drop_columns([*CENTRE_TILE, "is_centre", "text"]).append_column("centre", centres).take(followers)
+
+
+def _core_links(members: DataFrame, work: Workspace) -> DataFrame:
+    """For each text in a core: the core's smallest text as ``root``, and its links to the rest of the core."""
+    inside = members.where("centre IS NOT NULL")
+    cores = work.keep(inside.groupBy("centre").agg(F.min("node").alias("root"), F.sum("copies").alias("n_rows")))
+    return inside.join(cores, "centre", "left").selectExpr("node", "root", "n_rows - copies AS n_links")
+
+
+def _signature_values(rows: pa.RecordBatch) -> np.ndarray:
+    return byte_view(rows["signature"])[0].copy().view(np.uint16).reshape(len(rows), -1)
+
+
 def _prune(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
     """The members of each tile that are in a promising pair.
 
@@ -175,13 +219,13 @@ def _prune(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
         for members in whole_groups(batches, TILE, SIGNATURES_AT_ONCE):
             yield _prune_tiles(members, required)
 
-    schema = tiles.schema[: len(TILE) + 2].add("seat", "long").add("partners", "binary")
+    schema = tiles.schema[: len(TILE) + 1].add("seat", "long").add("partners", "binary")
     return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "chunk").mapInArrow(prune, schema)
 
 
 def _prune_tiles(members: pa.RecordBatch, required: dict[int, int]) -> pa.RecordBatch:
-    band, bucket, low, high, chunk = (members[name].to_numpy() for name in [*TILE, "chunk"])
-    values = byte_view(members["signature"])[0].copy().view(np.uint16).reshape(len(members), -1)
+    band, bucket, low, high, chunk, core = (members[name].to_numpy() for name in [*TILE, "chunk", "core"])
+    values = _signature_values(members)
     bands = np.ascontiguousarray(values.view(np.uint64).T)
     row = np.arange(len(members))
     tile_start, tile_end = _extents(changes(band, bucket, low, high))
@@ -194,11 +238,11 @@ def _prune_tiles(members: pa.RecordBatch, required: dict[int, int]) -> pa.Record
     bits, promising = np.zeros(8 * bitmap_bounds[-1], bool), np.zeros(len(members), bool)
     for part in slices_by_weight(n_partners, PAIRS_AT_ONCE):
         left, right = np.repeat(row[part], n_partners[part]), ranges(first_partner[part], n_partners[part])
-        belongs_here = _first_common_band(bands, left, right) == band[left]
+        belongs_here = (_first_common_band(bands, left, right) == band[left]) & (core[left] != core[right])
         left, right = minhash.prune(values, left[belongs_here], right[belongs_here], required)
         bits[8 * bitmap_bounds[left] + right - tile_start[right]] = True
         promising[left] = promising[right] = True
-    seated = members.select([*TILE, "node", "copies"]).append_column("seat", pa.array(row - tile_start))
+    seated = members.select([*TILE, "node"]).append_column("seat", pa.array(row - tile_start))
     return seated.append_column("partners", binary_array(np.packbits(bits), bitmap_bounds)).filter(promising)
 
 
@@ -218,22 +262,16 @@ def _first_common_band(bands: np.ndarray, left: np.ndarray, right: np.ndarray) -
     return first
 
 
-def _verify(survivors: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+def _verify(survivors: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per tile and linked text: its links there, and the smallest text connected to it there."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in whole_groups(batches, TILE, PORTION_BYTES, "text"):
             yield _verify_tiles(members, join)
 
-    seats = survivors.groupBy("node", "copies").agg(F.collect_list(F.struct(*TILE, "seat", "partners")).alias("seats"))
     node_type = survivors.schema["node"].dataType.simpleString()
     return (
-        texts.selectExpr("key AS node", "text")
-        .join(growing(seats), "node")
-        .withColumn("twin_no", F.row_number().over(Window.partitionBy("node").orderBy("node")))
-        .where("twin_no = 1")
-        .selectExpr("node", "copies", "text", "inline(seats)")
-        .repartition(*TILE)
+        survivors.repartition(*TILE)
         .sortWithinPartitions(*TILE, "node")
         .mapInArrow(verify, f"node {node_type}, root {node_type}, n_links long")
     )
