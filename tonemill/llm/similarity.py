@@ -224,12 +224,12 @@ def _prune(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _prune_tiles(members: pa.RecordBatch, required: dict[int, int]) -> pa.RecordBatch:
-    band, bucket, low, high, chunk, core = (members[name].to_numpy() for name in [*TILE, "chunk", "core"])
-    values = _signature_values(members)
+    bucket, low, high, chunk, core = (members[name].to_numpy() for name in [*TILE, "chunk", "core"])
+    band, values = bucket % (1 << tiling.BAND_BITS), _signature_values(members)
     bands = np.ascontiguousarray(values.view(np.uint64).T)
     row = np.arange(len(members))
-    tile_start, tile_end = _extents(changes(band, bucket, low, high))
-    _, chunk_end = _extents(changes(band, bucket, low, high, chunk))
+    tile_start, tile_end = _extents(changes(bucket, low, high))
+    _, chunk_end = _extents(changes(bucket, low, high, chunk))
     # Inside one chunk a member meets those after it; across two, the low chunk meets the high one.
     first_partner = np.where(low == high, row + 1, chunk_end)
     n_partners = tile_end - first_partner

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.frames import Workspace, growing
 
-TILE = ["band", "bucket", "low", "high"]
-CENTRE_TILE = ["band", "bucket", "chunk"]
+TILE = ["bucket", "low", "high"]
+CENTRE_TILE = ["bucket", "chunk"]
+# A bucket is one number, which Spark sorts by radix: a hash of a band's values, with the band in its low bits.
+BAND_BITS = 8
 
 # From a number of texts and their words to the number of chunks that they fill.
 ChunkCount = Callable[[Column, Column], Column]
@@ -25,15 +27,16 @@ def shared_buckets(texts: DataFrame, n_bands: int, n_chunks: ChunkCount, work: W
 
     A bucket's ``leader`` is the smallest hash of its nodes, and so stands for a random one of them.
     """
-    buckets = [F.xxhash64(F.substring("signature", 8 * band + 1, 8)) for band in range(n_bands)]
-    entries = texts.select("node", "n_words", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    hashes = [F.xxhash64(F.substring("signature", 8 * band + 1, 8)) for band in range(n_bands)]
+    buckets = [F.shiftleft(hashed, BAND_BITS) + band for band, hashed in enumerate(hashes)]
+    entries = texts.select("node", "n_words", F.explode(F.array(*buckets)).alias("bucket"))
     shared = work.keep(
-        entries.groupBy("band", "bucket")
+        entries.groupBy("bucket")
         .agg(F.expr("count(*) AS texts"), F.expr("sum(n_words) AS words"), F.expr("min(xxhash64(node)) AS leader"))
         .where("texts > 1")
-        .select("band", "bucket", n_chunks(F.col("texts"), F.col("words")).alias("n_chunks"), "leader")
+        .select("bucket", n_chunks(F.col("texts"), F.col("words")).alias("n_chunks"), "leader")
     )
-    by_node = entries.join(growing(shared), ["band", "bucket"]).groupBy("node")
+    by_node = entries.join(growing(shared), "bucket").groupBy("node")
     return by_node.agg(F.collect_list(F.struct(*shared.columns)).alias("buckets"))
 
 
@@ -51,7 +54,7 @@ def centre_seats(members: DataFrame) -> DataFrame:
     )
     led = rows.selectExpr("*", "explode(filter(crowds, crowd -> crowd.leader = xxhash64(node))) AS crowd")
     leaders = led.selectExpr("*", "explode(sequence(0, crowd.n_chunks - 1)) AS chunk", "true AS is_centre")
-    return followers.unionByName(leaders).select("crowd.band", "crowd.bucket", "chunk", "is_centre", *members.columns)
+    return followers.unionByName(leaders).select("crowd.bucket", "chunk", "is_centre", *members.columns)
 
 
 def pair_seats(members: DataFrame, n_chunks: ChunkCount, work: Workspace) -> DataFrame:
@@ -66,7 +69,7 @@ def pair_seats(members: DataFrame, n_chunks: ChunkCount, work: Workspace) -> Dat
     # The outer chunks come first and meet all chunks. The inner ones, of the largest core, meet only those.
     chunk = "IF(centre = main, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
     return (
-        crowded.join(work.keep(_layouts(crowded, n_chunks)), ["band", "bucket"], "left")
+        crowded.join(work.keep(_layouts(crowded, n_chunks)), "bucket", "left")
         .unionByName(small)
         .selectExpr("*", f"int({chunk}) AS chunk", "IF(centre = main, n_outer, n_outer + n_inner) AS n_met")
         .selectExpr("*", "explode(IF(n_met > 0, sequence(0, n_met - 1), NULL)) AS other")
@@ -77,14 +80,13 @@ def pair_seats(members: DataFrame, n_chunks: ChunkCount, work: Workspace) -> Dat
 
 def _layouts(entries: DataFrame, n_chunks: ChunkCount) -> DataFrame:
     """Per crowd, the ``main`` centre, the chunks of its core as ``n_inner``, and the others as ``n_outer``."""
-    by_core = entries.groupBy("band", "bucket", "centre")
+    by_core = entries.groupBy("bucket", "centre")
     cores = by_core.agg(F.expr("count(*) AS texts"), F.expr("sum(n_words) AS words"))
     size = "struct(IF(centre IS NULL, 0, texts) AS texts, IF(centre IS NULL, 0, words) AS words, centre)"
-    crowds = cores.groupBy("band", "bucket").agg(
+    crowds = cores.groupBy("bucket").agg(
         F.expr(f"max({size}) AS largest"), F.expr("sum(texts) AS texts"), F.expr("sum(words) AS words")
     )
     return crowds.select(
-        "band",
         "bucket",
         F.col("largest.centre").alias("main"),
         n_chunks(F.expr("texts - largest.texts"), F.expr("words - largest.words")).alias("n_outer"),
