@@ -10,5 +10,8 @@ and share these rules for awkward input:
 - Further columns never disturb an operator. Where a result keeps them, a result column replaces
   the input column of the same name.
 
+The operators on embeddings read ``vec_id`` and the list ``embedding``. A vector is *damaged* if it is
+null, holds a null or non-finite number, or is not as long as most vectors of its table.
+
 Nothing else in the library depends on this subpackage.
 """
