@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonemill.llm import (
     decontamination,
     language,
+    near_vectors,
     packing,
     page_archives,
     quality,
@@ -163,3 +164,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     pieces = packing.cut_pieces(read(spark, data_dir), load_encoder("byte_bpe_50k.json"))
     return packing.place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9, its group of near duplicates, and whether it is the one kept."""
+    return near_vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+VECTOR_COMPONENTS_SQL = """
+WITH RECURSIVE sound AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+      AND list_bool_or(list_transform(embedding, lambda x: x != 0))),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM sound a, sound b
+    WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.9),
+reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
