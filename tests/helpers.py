@@ -61,3 +61,11 @@ def split_sizes(n):
     val = -(-n // 5)
     test = -(-(n - val) * 15 // 100)
     return {"train": n - val - test, "val": val, "test": test}
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def jobs_so_far(spark):
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

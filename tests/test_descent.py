@@ -1,20 +1,24 @@
-import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows
 from tonemill.config import HeadConfig
 from tonemill.functions.draws import draw
 from tonemill.models.adam import Learner
 from tonemill.models.arrays import to_lists, to_matrix, to_packed
 from tonemill.models.head import HeadObjective, new_head
-from tonemill.operators import vector_sums
+from tonemill.operators import descent, vector_sums
 from tonemill.operators.descent import Trainer
-from tonemill.sources.scratch import stage
+from tonemill.operators.recording import Recorder
+from tonemill.plans.training import recorded
+from tonemill.session import changed_settings
+from tonemill.sources.model_store import ModelStore
+from tonemill.sources.scratch import scratch_path, stage
 
 CONFIG = HeadConfig(epochs=2, steps_per_epoch=4)
 OBJECTIVE = HeadObjective(dropout=0.3)
@@ -32,16 +36,29 @@ def examples():
     return pa.record_batch(columns | {"features": to_lists(features), "batch_nos": to_lists(batch_nos)})
 
 
-def trainer_on(spark, examples, partitions, objective=OBJECTIVE):
-    stored = stage(spark.createDataFrame(pa.table(examples)).repartition(partitions), "examples")
-    return Trainer(objective, stored, N, CONFIG)
+@pytest.fixture
+def divided_steps(spark, monkeypatch):
+    """Have several tasks share each step, as they do on a large table."""
+    monkeypatch.setattr(descent, "RUN_ROWS", 1)
+    monkeypatch.setattr(descent, "PART_ROWS", 128)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
-def trained_weights(trainer):
-    learner = Learner.start(new_head(5, 8, 0), CONFIG)
+def trainer_on(spark, examples, partitions, objective=OBJECTIVE, config=CONFIG):
+    table = spark.createDataFrame(pa.table(examples)).selectExpr("*", f"{len(examples)}L AS split_size")
+    return Trainer(objective, stage(table.repartition(partitions), "examples"), len(examples), config)
+
+
+def trained_weights(spark, trainer):
+    learner, run = Learner.start(new_head(5, 8, 0), CONFIG), ModelStore(spark, scratch_path(spark, "runs")).run("m")
     for epoch in range(CONFIG.epochs):
-        with trainer.epoch([learner], epoch) as batches:
-            assert sorted(batch["n"] for batch in rows(batches)) == [16] + [32] * 12
+        with recorded([run], epoch) as recorder:
+            trainer.epoch([learner], epoch, recorder)
+    batches = rows(run.batches.read().orderBy("epoch", "batch_no"))
+    assert [batch["n"] for batch in batches] == ([32] * 12 + [16]) * CONFIG.epochs
+    times = [batch["ts"] for batch in batches]
+    assert times == sorted(times) and len(set(times)) == len(STEPS) * CONFIG.epochs
     return learner.weights.flat
 
 
@@ -74,10 +91,17 @@ def test_head_gradient_matches_finite_differences(examples):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_training_is_plain_adam_under_any_partitioning(spark, examples, plain_adam, partitions):
-    np.testing.assert_allclose(trained_weights(trainer_on(spark, examples, partitions)), plain_adam, rtol=1e-9)
+    trainer = trainer_on(spark, examples, partitions, config=replace(CONFIG, dealt_epochs=partitions))
+    np.testing.assert_allclose(trained_weights(spark, trainer), plain_adam, rtol=1e-9)
+
+
+def test_gradients_too_large_to_collect_give_plain_adam_too(spark, examples, plain_adam, divided_steps, monkeypatch):
+    monkeypatch.setattr(vector_sums, "MAX_COLLECTED_NUMBERS", 1)
+    np.testing.assert_allclose(trained_weights(spark, trainer_on(spark, examples, 3)), plain_adam, rtol=1e-9)
 
 
-def test_a_lost_task_changes_nothing(spark, examples, plain_adam):
+@pytest.mark.parametrize("steps", ["spark", "divided_steps"], ids=["steps in turn", "divided steps"])
+def test_a_lost_task_changes_nothing_and_no_step_shuffles(spark, examples, plain_adam, request, monkeypatch, steps):
     @dataclass(frozen=True)
     class FailsOnce(HeadObjective):
         def run(self, weights, batch, *rest):
@@ -85,16 +109,30 @@ def test_a_lost_task_changes_nothing(spark, examples, plain_adam):
                 raise OSError("lost on purpose")
             return HeadObjective.run(self, weights, batch, *rest)
 
-    retried = trained_weights(trainer_on(spark, examples, 3, FailsOnce(dropout=0.3)))
-    np.testing.assert_allclose(retried, plain_adam, rtol=1e-9)
-
+    def record_plan(recorder, results, *also, record=Recorder.record):
+        plans.append(physical_plan(results))
+        return record(recorder, results, *also)
 
-def test_an_epoch_shuffles_only_the_sums_of_its_batches(spark, examples):
-    with trainer_on(spark, examples, 3).epoch([Learner.start(new_head(5, 8, 0), CONFIG)], 0) as batches:
-        plan = batches._jdf.queryExecution().executedPlan().toString()
-    below_exchanges = re.findall(r"Exchange .*\n(.*)", plan)
-    assert plan.count("MapInArrow") > len(STEPS) and len(below_exchanges) == 2
-    assert all("partial_sum(loss_sum" in node and "features" not in node for node in below_exchanges)
+    plans = []
+    request.getfixturevalue(steps)
+    monkeypatch.setattr(Recorder, "record", record_plan)
+    retried = trained_weights(spark, trainer_on(spark, examples, 3, FailsOnce(dropout=0.3)))
+    np.testing.assert_allclose(retried, plain_adam, rtol=1e-9)
+    assert len(plans) == CONFIG.epochs * (len(STEPS) if steps == "divided_steps" else 1)
+    assert all("MapInArrow" in plan and "Exchange" not in plan for plan in plans)
+
+
+@pytest.mark.parametrize("n_steps", [4, 64])
+def test_the_files_that_an_epochs_steps_open_hold_each_row_once(spark, divided_steps, n_steps):
+    n = 64 * 32
+    batch_nos = to_lists(np.random.default_rng(0).permutation(n)[:, None] // 32)
+    columns = {"split": ["train"] * n, "split_pos": range(n), "label": [0] * n, "features": [[0.0]] * n}
+    config = HeadConfig(epochs=1, steps_per_epoch=n_steps)
+    legs = trainer_on(spark, pa.record_batch(columns | {"batch_nos": batch_nos}), 2, config=config).passes.legs("train")
+    files = [pq.read_table(file.removeprefix("file:")) for leg in legs for file in leg.batches.inputFiles()]
+    read = [example["split_pos"] for file in files for batch in file["examples"].to_pylist() for example in batch]
+    assert len(legs) == n_steps and sorted(read) == list(range(n))
+    assert n_steps == 64 or min(leg.n_parts for leg in legs) > 1
 
 
 def test_many_vectors_are_added_along_a_tree(spark, monkeypatch):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import good_records
-from tests.helpers import assert_rows, rows, split_sizes, table, tuples
+from tests.helpers import assert_rows, jobs_so_far, rows, split_sizes, table, tuples
 from tonemill.config import HeadConfig, MlmConfig, SentimentConfig
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.operators import batch_metrics
@@ -45,7 +45,10 @@ def test_an_unknown_optimizer_is_rejected_at_once():
 
 @pytest.fixture(scope="module")
 def stage_one_report(spark, medium_dir):
-    return rows(training.mlm_training_run(spark, medium_dir))
+    before = jobs_so_far(spark)
+    report = rows(training.mlm_training_run(spark, medium_dir))
+    assert jobs_so_far(spark) - before <= 42
+    return report
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +93,9 @@ def test_stage_one_checkpoints_each_epoch_and_publishes_without_copying(spark, s
 
 
 def test_stage_two_is_accurate_on_held_out_records(spark, medium_dir):
+    before = jobs_so_far(spark)
     report = rows(training.sentiment_training_run(spark, medium_dir))
+    assert jobs_so_far(spark) - before <= 40
     best = max(report, key=lambda row: row["val_acc"])
     assert [row for row in report if row["is_best"] or row["test_acc"] is not None] == [best]
     assert sizes_in(best) == split_sizes(len(good_records(medium_dir)))
@@ -155,6 +160,7 @@ def test_a_restart_skips_stage_one_and_builds_on_its_own_result(spark, small_dir
 
     batches = stored_batch_log(store)
     assert [row["elapsed_seconds"] > 0 for row in rows(batch_metrics.epoch_timing(batches))] == [True, True]
+    assert batch_metrics.step_timing(batches, interval=1).where("ms_per_batch < 0").isEmpty()
     assert batch_metrics.step_timing(batches, interval=8).where("ms_per_batch > 0").count() == 2
     perplexities = batch_metrics.pass_metrics(batches.where("n_correct IS NULL")).select("split", "perplexity")
     assert_rows(pass_profile(store.run("language", "run")).select("split", "perplexity"), tuples(perplexities))
@@ -242,6 +248,28 @@ def test_the_search_tests_only_the_best_trial_and_records_each_as_a_run(spark, m
     assert_rows(logged.select("params.optimizer_name", "params.learning_rate", "best_epoch", "val_acc"), expected)
 
 
+def test_a_stopped_search_goes_on_from_each_trials_checkpoint(spark, small_dir, tmp_path, monkeypatch):
+    job = HeadTraining(read_table(spark, small_dir, "posts"), StoredModel(spark, small_dir), HeadConfig(epochs=2))
+    store, end_epoch = ModelStore(spark, tmp_path), shared.Trial.end_epoch
+
+    def search(run_id):
+        return job.search(store.run("tone", run_id), ["Adam"], [1e-3, 1e-2])
+
+    def stop_between_trials(trial, *arguments):
+        if trial.run.run_id.endswith("1") and trial.history:
+            raise OSError("stopped on purpose")
+        end_epoch(trial, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(shared.Trial, "end_epoch", stop_between_trials)
+        search("stopped")
+    assert [store.run("tone", f"stopped-trial{number}").last.current().info["epoch"] for number in (0, 1)] == [1, 0]
+    assert_rows(search("stopped"), tuples(search("whole")))
+    stopped, whole = (store.run("tone", f"{name}-trial1").batches.read() for name in ("stopped", "whole"))
+    columns = ["epoch", "split", "batch_no", "loss"]
+    assert_rows(stopped.select(columns), tuples(whole.select(columns)))
+
+
 def test_tuning_equals_plain_full_batch_descent(spark, odd_dir, slow_model):
     expected = [
         (name, epoch, *measured)

@@ -25,11 +25,13 @@ class RunConfig:
     batch_size: int = 32
     eval_batch_size: int = 16
     log_interval: int = LOG_INTERVAL
+    # How many epochs are put into batches by one shuffle. Each takes a copy of the examples in the shared folder.
+    dealt_epochs: int = 5
     # A label for the corpus version, recorded with the run.
     dataset: str = ""
 
     def __post_init__(self) -> None:
-        self._require_positive("epochs", "batch_size", "eval_batch_size", "log_interval")
+        self._require_positive("epochs", "batch_size", "eval_batch_size", "log_interval", "dealt_epochs")
         self._require_fraction("val_fraction", "test_fraction")
 
     def _require_positive(self, *names: str) -> None:
@@ -103,3 +105,12 @@ class HeadConfig(SentimentConfig):
     def __post_init__(self) -> None:
         super().__post_init__()
         self._require_positive("hidden_units", "steps_per_epoch")
+
+
+@dataclass(frozen=True, kw_only=True)
+class MinibatchConfig(HeadConfig):
+    """Fine-tuning a stored head in many small steps, up to one per batch."""
+
+    learning_rate: float = 5e-5
+    steps_per_epoch: int = 64
+    dropout: float = 0.0

@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-# The time in UTC at which a row is computed. Spark's own clock functions give the query's start.
-CLOCK_SQL = "CAST(reflect('java.time.Instant', 'now') AS timestamp_ntz)"
 
 
 def utc_now() -> datetime:

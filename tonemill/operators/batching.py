@@ -16,8 +16,12 @@ def batch_size_sql(config: RunConfig) -> str:
 
 
 def step_sql(n_rows: str, config: MlmConfig | HeadConfig) -> str:
-    """SQL for the step, from 0, that learns from a row's ``batch_no`` in a train pass of ``n_rows``."""
-    return f"int(batch_no * {config.batch_size * config.steps_per_epoch} DIV {n_rows})"
+    """SQL for the step, from 0, that learns from a row's ``batch_no`` in a train pass of ``n_rows``.
+
+    The steps' numbers of batches are at most one apart, and there are never more steps than batches.
+    """
+    n_steps = f"least({config.steps_per_epoch}, ({n_rows} + {config.batch_size - 1}) DIV {config.batch_size})"
+    return f"int(batch_no * {config.batch_size} * {n_steps} DIV {n_rows})"
 
 
 def _epochs_sql(config: RunConfig) -> str:

@@ -1,7 +1,7 @@
 """A masked-token model that counts which tokens stand beside which.
 
-Counts add up, so fitting is an aggregation and scoring is a join, and all steps of an epoch share
-one pass of each. The model can have a row for every pair of tokens, so it stays a table.
+Counts add up, so fitting is an aggregation and scoring is a join. The model can have a row for every
+pair of tokens, so it stays a table. A training that grows it epoch by epoch uses ``running_counts``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.tokens import IGNORED_LABEL
+from tonemill.models.neighbour_odds import Smoothing
 from tonemill.models.pooling import EMBEDDING, PoolingEncoder
 from tonemill.models.tokenizer import TokenIds
 from tonemill.models.weights import Weights
@@ -27,23 +28,6 @@ NO_CONTEXT = -1
 # The totals, three rows per token and snapshot, are broadcast up to this many tokens and snapshots.
 MAX_BROADCAST_ROWS = 1 << 20
 
-
-@dataclass(frozen=True)
-class Smoothing:
-    """How counts become probabilities.
-
-    ``U`` is a token's share of all observations after ``pseudo_count`` is added to every token.
-    Given a neighbour, each count loses ``discount``; what is freed, and ``prior`` more, is spread
-    like ``U``. Each side then weighs ``side_share``, and ``U`` the rest. ``U`` also stands in for
-    a neighbour that is masked, missing or never seen.
-    """
-
-    pseudo_count: float
-    discount: float
-    prior: float
-    side_share: float
-
-
 FIXED_MIXTURE = Smoothing(pseudo_count=1.0, discount=0.0, prior=0.0, side_share=0.4)
 # Absolute discounting (Ney et al., 1994) trusts a neighbour as far as its evidence goes.
 DISCOUNTED = Smoothing(pseudo_count=0.5, discount=0.75, prior=1.0, side_share=0.5)
@@ -67,26 +51,11 @@ def selected_positions(blocks: DataFrame, ids: TokenIds, keep: Sequence[str]) ->
     )
 
 
-def _observations(positions: DataFrame, ids: TokenIds, keep: Sequence[str]) -> DataFrame:
-    sides = f"stack(3, 'alone', {NO_CONTEXT}, 'left', left_id, 'right', right_id) AS (side, context)"
-    return positions.selectExpr(*keep, sides, "token").where(f"context != {ids.mask}")
-
-
 def count_observations(positions: DataFrame, ids: TokenIds, by: Sequence[str] = ()) -> DataFrame:
     """Count each ``token`` alone and beside each visible neighbour, its ``context``."""
-    return _observations(positions, ids, by).groupBy(*by, "side", "context", "token").agg(F.expr("count(*) AS n"))
-
-
-def add_observations(counts: DataFrame | None, positions: DataFrame, ids: TokenIds, n_steps: int) -> DataFrame:
-    """Running ``counts`` after learning from positions that each belong to a ``step``.
-
-    Beside the new total ``n``, the list ``before`` holds what the count was as each step began.
-    """
-    observed = _observations(positions, ids, ["step"]).selectExpr("*", "1L AS n")
-    if counts is not None:
-        observed = observed.union(counts.selectExpr("-1 AS step", "side", "context", "token", "n"))
-    before = ", ".join(f"sum(IF(step < {step}, n, 0))" for step in range(n_steps))
-    return observed.groupBy("side", "context", "token").agg(F.expr("sum(n) AS n"), F.expr(f"array({before}) AS before"))
+    sides = f"stack(3, 'alone', {NO_CONTEXT}, 'left', left_id, 'right', right_id) AS (side, context)"
+    observations = positions.selectExpr(*by, sides, "token").where(f"context != {ids.mask}")
+    return observations.groupBy(*by, "side", "context", "token").agg(F.expr("count(*) AS n"))
 
 
 @dataclass(frozen=True)
@@ -103,12 +72,6 @@ class NeighbourModel:
         """A model whose only snapshot, number 0, is a stored table of counts."""
         return cls(counts.selectExpr("0 AS snapshot", "*"), [0], ids, smoothing)
 
-    @classmethod
-    def of_steps(cls, counts: DataFrame, n_steps: int, ids: TokenIds, smoothing: Smoothing) -> NeighbourModel:
-        """A stored result of ``add_observations``: snapshot ``k`` has learned from the first ``k`` steps."""
-        by_step = counts.selectExpr("side", "context", "token", "posexplode(array_append(before, n)) AS (snapshot, n)")
-        return cls(by_step.where("n > 0"), range(n_steps + 1), ids, smoothing)
-
     @classmethod
     def fit(cls, train: DataFrame, ids: TokenIds, smoothing: Smoothing) -> NeighbourModel:
         """Fit snapshot 0 on all selected positions in ``train``."""

@@ -4,11 +4,12 @@ Vectors travel in slices and are added along a tree, so that no process receives
 bounded number of them. The tree is fixed by the parts' numbers, which makes the sum reproducible.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tonemill.session import ship_package
@@ -26,19 +27,38 @@ def to_slices(part: int, vector: np.ndarray, schema: pa.Schema = SLICES) -> Iter
         yield pa.RecordBatch.from_pylist([{"part": part, "start": start, "numbers": numbers}], schema)
 
 
+def can_collect(n_parts: int, length: int) -> bool:
+    """Whether so many vectors may go straight to the driver."""
+    return n_parts <= 1 or n_parts * length <= MAX_COLLECTED_NUMBERS
+
+
+def all_slices() -> Column:
+    """An aggregate that observes the ``slices`` among a query's rows, if they ``can_collect``."""
+    return F.expr("collect_list(IF(part IS NULL, NULL, struct(part, start, numbers))) AS slices")
+
+
+def add_observed(slices: Sequence[Row], length: int) -> np.ndarray:
+    """The sum of the vectors that ``all_slices`` observed."""
+    return _total(pa.Table.from_pylist([row.asDict() for row in slices], SLICES), length)
+
+
 def add_up(slices: DataFrame, n_parts: int, length: int) -> np.ndarray:
     """The sum of the vectors of parts ``0 .. n_parts - 1``. A missing part counts as zero."""
     ship_package(slices.sparkSession)
     slices = slices.where("part IS NOT NULL").select(*SLICES.names)
-    while n_parts > 1 and n_parts * length > MAX_COLLECTED_NUMBERS:
+    while not can_collect(n_parts, length):
         slices = (
             slices.selectExpr("*", f"int(part DIV {FAN_IN}) AS parent")
             .groupBy("parent", "start")
             .applyInArrow(_add_siblings, from_arrow_schema(SLICES))
         )
         n_parts = -(-n_parts // FAN_IN)
+    return _total(slices.toArrow(), length)
+
+
+def _total(slices: pa.Table, length: int) -> np.ndarray:
     total = np.zeros(length)
-    for start, numbers in _in_order(slices.toArrow()):
+    for start, numbers in _in_order(slices):
         total[start : start + len(numbers)] += numbers
     return total
 

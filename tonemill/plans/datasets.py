@@ -20,6 +20,8 @@ from tonemill.sources.versions import Version, VersionedFolder
 
 KEY = "row_id"
 EXAMPLES = "examples"
+# What a block's mask is drawn from.
+MASK_KEYS = ("split", "epoch", "block_no")
 
 
 def text_and_label(posts: DataFrame, text: str = "text", target: str = "sentiment") -> DataFrame:
@@ -27,8 +29,8 @@ def text_and_label(posts: DataFrame, text: str = "text", target: str = "sentimen
     return posts.withColumn("label", binary_label(target)).selectExpr(KEY, f"{text} AS text", "label")
 
 
-def masked_passes(posts: DataFrame, split: Split, tokenizer: Tokenizer, config: MlmConfig) -> DataFrame:
-    """One row per block and epoch, freshly masked and batched, with the ``n_blocks`` of its split.
+def block_passes(posts: DataFrame, split: Split, tokenizer: Tokenizer, config: MlmConfig) -> DataFrame:
+    """One row per block and epoch, freshly batched, with the ``n_blocks`` of its split.
 
     Blocks are packed once. Epochs multiply the rows only after the last shuffle.
     """
@@ -41,17 +43,15 @@ def masked_passes(posts: DataFrame, split: Split, tokenizer: Tokenizer, config:
         order=["split_order"],
         ranges=draw_ranges(posts, "split_order"),
     )
-    passes = into_passes(blocks, "block_no", "n_blocks", config).drop("pos")
-    keys = ["split", "epoch", "block_no"]
-    return mask_blocks(passes, keys, tokenizer.ids, config.mask_probability, config.seed)
+    return into_passes(blocks, "block_no", "n_blocks", config).drop("pos")
 
 
 def build_mlm_dataset(
     posts: DataFrame, tokenizer: Tokenizer, output: str, config: MlmConfig = MlmConfig()
 ) -> DataFrame:
     """Store split, packed, masked and batched blocks, in a folder per split and epoch."""
-    passes = masked_passes(posts, draw_split(posts, KEY, config), tokenizer, config)
-    examples = passes.selectExpr(
+    passes = block_passes(posts, draw_split(posts, KEY, config), tokenizer, config)
+    examples = mask_blocks(passes, MASK_KEYS, tokenizer.ids, config.mask_probability, config.seed).selectExpr(
         "split", "epoch", "block_no", "batch_no", "sources AS row_ids", "input_ids", "labels"
     )
     return _store(examples, output, ["split", "epoch"], config.chunk_size, tokenizer.ids.pad)

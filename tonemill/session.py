@@ -23,6 +23,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For queries whose partitioning is laid out in advance. Planning again between stages would only delay them.
+FIXED_PLAN = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
+
 _shipped_to: set[str] = set()
 
 
@@ -58,6 +64,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session lets a table be broadcast; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed there."""
     application = spark.sparkContext.applicationId

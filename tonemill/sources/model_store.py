@@ -25,6 +25,7 @@ from urllib.parse import quote
 import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tonemill.config import GradientConfig
 from tonemill.models.adam import Learner
@@ -33,6 +34,7 @@ from tonemill.models.head import head_of
 from tonemill.models.pooling import EMBEDDING, PoolingEncoder
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.models.weights import Weights
+from tonemill.sources.batch_store import BatchStore
 from tonemill.sources.stored_tables import GroupTable
 from tonemill.sources.tables import collect_bounded, read_table
 from tonemill.sources.versions import Rows, Version, VersionedFolder
@@ -68,7 +70,7 @@ class ModelStore:
             run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         return Run(self, model, run_id)
 
-    def scan(self, folders: str, table: str, schema: str) -> DataFrame:
+    def scan(self, folders: str, table: str, schema: str | StructType) -> DataFrame:
         """One table from every version of the named folders of all runs, in a single scan."""
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/runs/*/*/{{{folders}}}/v*/{table}")
@@ -99,7 +101,7 @@ class Run:
         self.path = f"{store.root}/runs/model={quote(model, safe='')}/run={quote(run_id, safe='')}"
         self.start = VersionedFolder(self.spark, f"{self.path}/start")
         self.input_path = f"{self.path}/input"
-        self.batches = GroupTable(self.spark, f"{self.path}/batches", ["run_key", "epoch", "split"])
+        self.batches = BatchStore(self.spark, f"{self.path}/batches")
         self.metrics = GroupTable(self.spark, f"{self.path}/metrics", ["run_key", "epoch"])
         self.best = VersionedFolder(self.spark, f"{self.path}/best")
         self.last = VersionedFolder(self.spark, f"{self.path}/last")
@@ -165,7 +167,7 @@ class StoredModel:
 
 def load_weights(rows: DataFrame, dtype: type = np.float64) -> Weights:
     """Load a table of weights, refusing a model too large to send to every task."""
-    if rows.selectExpr("coalesce(sum(size(weights) + 1), 0)").first()[0] > MAX_PARAMETERS:
+    if rows.coalesce(1).selectExpr("coalesce(sum(size(weights) + 1), 0)").first()[0] > MAX_PARAMETERS:
         raise ValueError(f"the model has more than {MAX_PARAMETERS:,} parameters, too many to broadcast")
     return Weights.from_table(collect_bounded(rows, MAX_WEIGHT_ROWS, "the model"), dtype)
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +91,8 @@ class GroupTable:
         self.partition_by = partition_by
         self._own = OwnWrites()
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store a load and return it as stored."""
+    def upsert(self, rows: DataFrame | pa.Table) -> DataFrame:
+        """Store a load and return it as stored. One that is in memory already takes no Spark job."""
         stored = self.versions.latest()
         version = self._write(rows, stored.info["loads"] if stored else [])
         if len(version.info["loads"]) >= MAX_OPEN_LOADS:
@@ -108,9 +109,12 @@ class GroupTable:
             rows = self._resolve(rows)
         return rows.selectExpr(*(name for name in schema.names if name != LOAD))
 
-    def _write(self, rows: DataFrame, earlier_loads: list[int]) -> Version:
+    def _write(self, rows: DataFrame | pa.Table, earlier_loads: list[int]) -> Version:
         with self.versions.replace() as version:
-            load = rows.sortWithinPartitions(*self.keys).selectExpr("*", f"{version.number} AS {LOAD}")
+            if isinstance(rows, pa.Table):
+                load = rows.append_column(LOAD, pa.repeat(pa.scalar(version.number, pa.int32()), len(rows)))
+            else:
+                load = rows.sortWithinPartitions(*self.keys).selectExpr("*", f"{version.number} AS {LOAD}")
             version.write(ROWS, load, self.partition_by)
             version.info["loads"] = [*earlier_loads, version.number]
         self._own.record(version, version.info["loads"])

@@ -69,6 +69,11 @@ class Version:
             folder.write_file(f"part-{part:05d}.parquet", content.getvalue().to_pybytes())
         self.schemas[name] = from_arrow_schema(rows.schema, prefer_timestamp_ntz=True).jsonValue()
 
+    def reserve(self, name: str, schema: StructType) -> str:
+        """Enter a table that the caller writes itself, and return its place."""
+        self.schemas[name] = schema.jsonValue()
+        return f"{self.folder.uri}/{name}"
+
     def schema(self, name: str) -> StructType:
         if name not in self.schemas:
             raise FileNotFoundError(f"{self.folder.uri} holds no table {name!r}")
