@@ -113,6 +113,24 @@ def csv_records(content):
             yield None, [int(f) if f else None for f in fields[:2]] + [f or None for f in fields[2:]]
 
 
+def record_ranges(content):
+    """Each record's first byte, its length, and whether its quotes are closed, found one byte at a time."""
+    start, state = 0, "field start"
+    for at, character in enumerate(content.decode("latin-1")):
+        if state == "quoted":
+            state = "after quote" if character == '"' else state
+        elif character == '"' and state != "bare":
+            state = "quoted"
+        else:
+            state = "field start" if character in ",\n" else "bare"
+            if character == "\n":
+                if length := len(content[start:at].removesuffix(b"\r")):
+                    yield start, length, True
+                start = at + 1
+    if start < len(content):
+        yield start, len(content) - start, state != "quoted"
+
+
 def good_records(data_dir):
     """``(file_id, sentiment, ids, date_text, flag, user_name, text)`` in file order."""
     return [

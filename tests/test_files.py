@@ -62,7 +62,7 @@ def test_a_stray_quote_loses_no_record_and_an_unclosed_one_is_quarantined(spark,
     (tmp_path / "1.csv").write_text('0,1,d,f,u,a 5" screen\n' + "4,2,d,f,u,fine\n" * 1000)
     (tmp_path / "2.csv").write_text('0,1,d,f,u,text,"never closed\n4,2,d,f,u,fine\n')
     found = labeled_csv.scan_files(spark, tmp_path).groupBy("file_id", "problem").count()
-    assert_rows(found, [(1, None, 1001), (2, "bad_shape", 1)])
+    assert_rows(found, [(1, None, 1001), (2, "unclosed_quote", 1)])
 
 
 @pytest.mark.parametrize("encoding", ["UTF-8", "cp1252"])

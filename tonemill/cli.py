@@ -66,9 +66,16 @@ def _current_examples(spark: SparkSession, output: str) -> str:
 
 
 @command
-def smoke_test(spark, csv_folder, output, model_name):
+def smoke_test(spark, csv_folder, output, model_name, layout: CsvLayout):
     """Count the labelled records and export the first 1,000, to check input and output."""
-    print(f"{files.smoke_export(spark, csv_folder, output, model_name):,} good records")
+    print(f"{files.smoke_export(spark, csv_folder, output, model_name, layout=layout):,} good records")
+
+
+@command
+def ingest_csv(spark, csv_folder, output, layout: CsvLayout):
+    """Store the readable records of labelled files, and show the byte ranges of the others."""
+    files.ingest_files(spark, csv_folder, output, layout)
+    return files.read_quarantine(spark, output)
 
 
 @command
@@ -157,10 +164,10 @@ def predict(spark, live_posts, model, output):
 
 
 @command
-def stream_ingest(spark, csv_folder, tokenizer, output, config: StreamConfig):
+def stream_ingest(spark, csv_folder, tokenizer, output, config: StreamConfig, layout: CsvLayout):
     """Ingest labelled files as they arrive."""
     arrivals = arriving_files(spark, csv_folder)
-    return ingest.ingest_arriving_files(arrivals, _tokenizer(spark, tokenizer), output, config).result()
+    return ingest.ingest_arriving_files(arrivals, _tokenizer(spark, tokenizer), output, config, layout).result()
 
 
 @command

@@ -14,7 +14,7 @@ from tonemill.sources.tables import read_table
 def read_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every good record in the delivered files; bad ones are quarantined."""
     records = files.ingest_files(spark, delivered_files(spark, data_dir), scratch_path(spark, "records"))
-    return records.drop("position")
+    return records.drop("file_name", "position", "n_bytes")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

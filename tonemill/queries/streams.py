@@ -25,7 +25,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files_per_batch = -(-read_table(spark, data_dir, "csv_files").count() // BACKFILL_LOADS)
     files = arriving_files(spark, delivered_files(spark, data_dir), files_per_batch)
     tokenizer = stored_tokenizer(spark, data_dir)
-    return ingest_arriving_files(files, tokenizer, *_one_off(spark, "ingest")).result()
+    examples = ingest_arriving_files(files, tokenizer, *_one_off(spark, "ingest")).result()
+    return examples.select("file_id", "ids", "label", "input_ids")
 
 
 def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark gives as the size of a table that it knows nothing about.
+UNKNOWN_SIZE = (1 << 63) - 1
+
 RUN_PARAMS = (
     "batch_size int, eval_batch_size int, epochs int, learning_rate double, "
     "optimizer_name string, chunk_size int, max_len int, dropout double, dataset string"
@@ -62,3 +65,10 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     if rows.num_rows > max_rows:
         raise ValueError(f"{what} has more than {max_rows:,} rows, too many to hold in memory")
     return rows
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """The size of the tables that ``df`` is computed from, as far as Spark knows it without a job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return sum(size for size in sizes if size < UNKNOWN_SIZE)
