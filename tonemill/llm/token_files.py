@@ -33,7 +33,6 @@ from tonemill.sources.versions import Version, VersionedFolder
 
 PART_TOKENS = 1 << 26
 TOKENS_AT_ONCE = 1 << 20
-PARTITIONS_PER_RANGE = 1024
 WRITTEN_PARTS = "name string, partition_no long, part_no long, n_docs long, n_tokens long"
 
 
@@ -67,7 +66,6 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, part_tok
             settle(ordered.mapInArrow(write, WRITTEN_PARTS), "token-parts"),
             {"token_base": ("sum", "n_tokens"), "doc_base": ("sum", "n_docs")},
             order=["partition_no", "part_no"],
-            ranges=F.expr(f"partition_no DIV {PARTITIONS_PER_RANGE}"),
         )
         version.write("parts", parts.drop("partition_no", "part_no"))
     return version
