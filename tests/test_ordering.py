@@ -3,12 +3,27 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, tuples
-from tonemill.operators.ordering import key_ranges, with_position, with_preceding
+from tonemill.operators import ordering, ranges
+from tonemill.operators.ordering import with_position, with_preceding
+from tonemill.operators.ranges import draw_ranges, key_ranges
+from tonemill.session import changed_settings
 
 
-def test_running_aggregates_equal_a_walk_through_each_group(spark):
+@pytest.fixture(params=["one level", "two levels", "two levels without broadcasts"])
+def any_levels(spark, request, monkeypatch):
+    """Lower the limits until a small table needs a second level of cut points, and of totals."""
+    if request.param != "one level":
+        for name, value in {"MAX_CUT_BITS": 2, "TASK_BYTES": 10_000}.items():
+            monkeypatch.setattr(ranges, name, value)
+        monkeypatch.setattr(ordering, "TOTALS_PER_TASK", 20)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if "without" in request.param else {}):
+        yield
+
+
+def test_running_aggregates_equal_a_walk_through_each_group(spark, any_levels):
     rng = random.Random(0)
     groups = ["hot", "hot", "hot", "", None, "rare"]
     data = [(rng.choice(groups), (n - 300) ** 5, rng.choice([None, *range(-9, 9)])) for n in range(2000)]
@@ -25,7 +40,7 @@ def test_running_aggregates_equal_a_walk_through_each_group(spark):
     assert_rows(with_preceding(df, aggregates, by=["g"], order=["k"], totals={"t": "s"}), expected)
 
 
-def test_positions_follow_extreme_and_missing_keys(spark):
+def test_positions_follow_extreme_and_missing_keys(spark, any_levels):
     keys = [None, -math.inf, -1e300, -5e-324, 0.0, 0.1, 1e300, math.inf, math.nan]
     df = spark.createDataFrame([(key,) for key in reversed(keys)], "k double")
     assert_rows(with_position(df, "pos", order=["k"]), [(key, pos) for pos, key in enumerate(keys)])
@@ -34,5 +49,35 @@ def test_positions_follow_extreme_and_missing_keys(spark):
 @pytest.mark.parametrize("first", ["IF(id % 3 = 0, 0, id)", "TIMESTAMP_NTZ '2023-04-01 00:00:00.000007'"])
 def test_ranges_divide_a_value_that_holds_much_of_the_table(spark, first):
     df = spark.range(60_000).selectExpr(f"{first} AS a", "id * id AS b")
-    sizes = [size for _, size in tuples(df.groupBy(key_ranges(df, ["a", "b"])).count())]
+    sizes = [size for _, size in tuples(key_ranges(df, ["a", "b"]).add_to(df, "range").groupBy("range").count())]
     assert max(sizes) < 60_000 / 50
+
+
+def largest_task(df, cut, weight="1"):
+    tasks = cut.add_to(df, "range").groupBy(F.expr(f"bigint(range) * {cut.n_tasks} DIV {cut.count}"))
+    return tasks.agg(F.expr(f"sum({weight}) AS size")).agg(F.max("size")).first()[0]
+
+
+def test_the_largest_task_stays_the_same_size_as_the_table_outgrows_one_level(spark):
+    rows_per_task = 1024
+    for n_tasks in (256, 1024, 4096):
+        df = spark.range(n_tasks * rows_per_task).selectExpr("id * id AS key")
+        cut = key_ranges(df, ["key"], row_bytes=str(ranges.TASK_BYTES // rows_per_task))
+        assert cut.n_tasks == n_tasks and cut.count >= 7 * n_tasks
+        assert largest_task(df, cut) < 1.5 * rows_per_task
+
+
+def test_tasks_are_even_in_bytes_when_the_long_rows_lie_together(spark):
+    df = spark.range(100_000).selectExpr("id", "IF(id < 5000, 1000000, 1000) AS n_bytes")
+    assert largest_task(df, key_ranges(df, ["id"], "n_bytes"), "n_bytes") < 1.5 * ranges.TASK_BYTES
+
+
+def test_ranges_of_draws_grow_with_the_table_without_reading_it(spark):
+    cut = draw_ranges(spark.range(10**13), "id")
+    assert 8 * 10**13 / cut.n_tasks <= ranges.TASK_BYTES and cut.count >= 8 * cut.n_tasks
+
+
+def test_each_task_holds_one_unbroken_stretch_of_the_order(spark):
+    placed = with_position(spark.range(80_000).selectExpr("xxhash64(id) AS key"), "pos", order=["key"])
+    tasks = tuples(placed.groupBy(F.spark_partition_id()).agg(F.max("pos") - F.min("pos") + 1, F.count("*")))
+    assert len(tasks) > 1 and all(extent == n_rows for _, extent, n_rows in tasks)

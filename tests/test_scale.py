@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.helpers import tuples
 from tonemill.operators import spreading
 from tonemill.operators.neighbours import DISCOUNTED, NeighbourModel
-from tonemill.operators.ordering import key_ranges, with_position
+from tonemill.operators.ordering import with_position
+from tonemill.operators.ranges import key_ranges
 from tonemill.plans.tracking import MetricLog
 from tonemill.queries import batch_log, corpus, evaluation, examples, experiments, splitting, stored_model
 from tonemill.queries.inputs import BLOCK_IDS
@@ -79,12 +80,12 @@ def test_one_model_or_run_is_read_from_its_own_folders(spark, odd_dir, tmp_path,
     assert re.search(rf"PartitionFilters: \[[^]]*\({next(iter(choice))}_bucket#\w+ = \d", plan)
 
 
-def test_cut_points_stay_few_on_a_large_cluster(spark):
+def test_the_plan_holds_few_cut_points_however_large_the_table_and_cluster(spark):
     keys = spark.range(1 << 40, (1 << 40) + 300_000)
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
-        ranged = keys.select(key_ranges(keys, ["id"]).alias("range"))
+        ranged = key_ranges(keys, ["id"], row_bytes="1e9").add_to(keys, "range").select("range")
     assert len(ranged._jdf.queryExecution().analyzed().toString()) < 100_000
-    assert ranged.distinct().count() == 4096
+    assert ranged.distinct().count() > 4 * 4096
 
 
 def test_split_membership_needs_no_shuffle_of_the_rows(spark, small_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tonemill.config import LOG_INTERVAL
 from tonemill.functions.dates import seconds_between
-from tonemill.operators.ordering import key_ranges
+from tonemill.operators.ranges import key_ranges
 
 PASS = ("run_key", "epoch", "split")
 RESULT = ("loss", "n_correct", "n")
@@ -132,7 +132,7 @@ def epoch_timing(batch_log: DataFrame) -> DataFrame:
         distinct_batches(logged, ["ts"])
         .groupBy(*epoch, "ts")
         .agg(F.expr("count(*) AS n_batches"), F.expr("IF(count(*) > 1, 0D, NULL) AS longest_gap_seconds"))
-        .withColumn("span", key_ranges(logged, [*epoch, "ts"]))
+        .transform(key_ranges(logged, [*epoch, "ts"]).add_to, "span")
         .selectExpr("*", "ts AS first_ts", "ts AS last_ts")
     )
     whole = _join_spans(_join_spans(moments, ["span", *epoch]), epoch)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tonemill.config import HeadConfig, MlmConfig, RunConfig
 from tonemill.functions.draws import draw, scrambled_sql
-from tonemill.operators.ordering import draw_ranges, with_position
+from tonemill.operators.ordering import with_position
+from tonemill.operators.ranges import draw_ranges
 
 
 def batch_size_sql(config: RunConfig) -> str:

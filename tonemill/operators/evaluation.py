@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.classes import cross_entropy_loss, logit_margin, positive_probability, predicted_class
 from tonemill.operators.batch_metrics import PASS
-from tonemill.operators.ordering import key_ranges
+from tonemill.operators.ranges import key_ranges
 from tonemill.operators.selection import top_per_group
 from tonemill.sources.scratch import stage
 from tonemill.sources.tables import collect_bounded
@@ -106,7 +106,8 @@ def roc_auc(outputs: DataFrame) -> DataFrame:
         _usable(outputs, "margin", "label")
         .groupBy(*PASS, "margin")
         .agg(F.expr("sum(label) AS n_positive"), F.expr("sum(1 - label) AS n_negative"))
-        .withColumns({"wins": F.expr("0.5D * n_positive * n_negative"), "score_range": ranges})
+        .withColumn("wins", F.expr("0.5D * n_positive * n_negative"))
+        .transform(ranges.add_to, "score_range")
     )
     merged = _merge_ranks(_merge_ranks(ties, ["score_range", *PASS], "margin"), PASS, "score_range")
     auc = "try_divide(wins, double(n_positive) * n_negative) AS auc"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.classes import finite_sql
 from tonemill.operators.learning_curves import TEST_TAGS, latest_sql
-from tonemill.operators.ordering import key_ranges, with_position, with_preceding
+from tonemill.operators.ordering import with_position, with_preceding
+from tonemill.operators.ranges import key_ranges
 from tonemill.operators.selection import latest_per_key, top_per_group
 from tonemill.sources.scratch import stage
 

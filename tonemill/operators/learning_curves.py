@@ -7,7 +7,8 @@ counts, whatever its value.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.operators.ordering import key_ranges, with_position, with_preceding
+from tonemill.operators.ordering import with_position, with_preceding
+from tonemill.operators.ranges import key_ranges
 from tonemill.operators.selection import latest_per_key
 from tonemill.sources.scratch import stage
 

@@ -1,76 +1,23 @@
 """Positions and running totals over orders too long for one task.
 
-A window over a whole table, or over a group that holds much of it, runs in a single task. Here
-the order is cut into ranges of similar size. A window runs inside each range, a second window runs
-over the ranges' totals (one row per range and group), and the two results are combined. The rows
-are shuffled once, and the result does not depend on where the ranges were cut.
+A window over a whole table, or over a group that holds much of it, runs in a single task. Here the
+order is cut into ranges (see ``ranges``). What all earlier ranges add up to is worked out from the
+ranges' totals, and is put in front of each range as one more row; a window inside the range does the
+rest. The rows are shuffled once, each task gets one unbroken stretch of the order, and the result does
+not depend on where the ranges were cut.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.draws import DRAW_BITS
-from tonemill.session import task_count
+from tonemill.operators.ranges import Ranges, key_ranges
+from tonemill.sources.scratch import stage
 
-MIN_RANGE_BITS, MAX_RANGE_BITS = 8, 16
-# Cut points between keys are part of the plan, so there are fewer of them than of ranges of draws.
-MAX_CUT_BITS = 12
-SAMPLES_PER_RANGE = 16
-EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-# How an aggregate over earlier ranges combines with the same aggregate inside a range.
-COMBINE = {
-    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
-
-
-def _range_bits(spark: SparkSession) -> int:
-    """Aim at several ranges per shuffle partition, so that the partitions even out."""
-    return min(max((4 * task_count(spark)).bit_length(), MIN_RANGE_BITS), MAX_RANGE_BITS)
-
-
-def draw_ranges(df: DataFrame, draw: str) -> Column:
-    """Range numbers for an order by a random draw. Draws are uniform, so no data is read."""
-    return F.shiftright(draw, DRAW_BITS - _range_bits(df.sparkSession))
-
-
-def key_ranges(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Range numbers that ascend with ``keys`` and cut ``df`` into parts of similar size.
-
-    The cut points come from a sample of bounded size, which takes a count and a scan of the keys.
-    Put grouping columns first: small groups then stay whole and large ones are divided.
-    """
-    bits = min(_range_bits(df.sparkSession), MAX_CUT_BITS)
-    key = keys[0] if len(keys) == 1 else f"struct({', '.join(keys)})"
-    fraction = min(1.0, (SAMPLES_PER_RANGE << bits) / max(df.count(), 1))
-    cut_points = (
-        df.selectExpr(f"{key} AS key")
-        .sample(fraction=fraction, seed=0)
-        .selectExpr("sort_array(collect_list(key)) AS keys")
-        .selectExpr(
-            f"transform(sequence(0L, {(1 << bits) - 1}), "
-            f"i -> get(keys, int(shiftright(i * size(keys), {bits})))) AS cuts"
-        )
-    )
-    # The cut points enter the plan as one constant, so every use of the column sees the same.
-    as_json = cut_points.select(F.to_json("cuts", EXACT_JSON)).collect()[0][0]
-    cuts = F.from_json(F.lit(as_json), cut_points.schema["cuts"].dataType, EXACT_JSON)
-    return search_cuts(F.expr(key), cuts, bits)
-
-
-def search_cuts(value: Column, cuts: Column, bits: int) -> Column:
-    """The place of the last of up to ``2 ** bits`` sorted ``cuts`` that ``value`` reaches, or else 0."""
-
-    def halve(found: Column, step: Column) -> Column:
-        further = found + step
-        return F.when(value >= F.get(cuts, further), further).otherwise(found)
-
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(bits)))
-    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), halve)
+# The totals of more ranges than this are an order that is cut into ranges in its turn.
+TOTALS_PER_TASK = 1 << 16
+PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def with_preceding(
@@ -79,7 +26,7 @@ def with_preceding(
     *,
     order: Sequence[str],
     by: Sequence[str] = (),
-    ranges: Column | None = None,
+    ranges: Ranges | None = None,
     totals: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group.
@@ -90,33 +37,27 @@ def with_preceding(
     within its group, and ``ranges`` must ascend with it. ``df`` is read twice, so stage it first
     if the columns used here are costly.
     """
-    totals = totals or {}
-    if ranges is None:
-        ranges = key_ranges(df, [*by, *order])
-    # A struct compares null fields as equal, so null is a group like any other in the join.
-    cell = {"_range": ranges} | ({"_group": F.struct(*by)} if by else {})
-    rows = df.withColumns(cell)
-
-    preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    group = "PARTITION BY _group" if by else ""
-    earlier_ranges = f"OVER ({group} ORDER BY _range {preceding})"
-    earlier_rows = f"OVER (PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)} {preceding})"
-
-    per_range, carried, within, combined = [], [], [], []
-    for name, (function, value) in aggregates.items():
-        per_range.append(F.expr(f"{function}({value}) AS {name}"))
-        carried.append(f"{function}({name}) {earlier_ranges} AS _carried{name}")
-        within.append(f"{function}({value}) {earlier_rows} AS _within{name}")
-        combined.append(COMBINE[function].format(f"_carried{name}", f"_within{name}") + f" AS {name}")
-    for total, name in totals.items():
-        carried.append(f"{aggregates[name][0]}({name}) OVER ({group}) AS {total}")
-
-    carries = rows.groupBy(*cell).agg(*per_range).selectExpr(*cell, *carried)
-    # Every row finds its carry. An inner join would only add a null check on the costly range.
+    ranges = ranges or key_ranges(df, [*by, *order])
+    functions = [function for function, _ in aggregates.values()]
+    totalled = {total: list(aggregates).index(name) for total, name in (totals or {}).items()}
+    values = [f"{value} AS _value{number}" for number, (_, value) in enumerate(aggregates.values())]
+    rows = ranges.add_to(df, "_range").selectExpr("*", *values, "true AS _is_row")
+    carries = _carries(rows, by, functions, sorted(set(totalled.values())), ranges.count)
+
+    cell, sequence = ", ".join(["_range", "_task", *by]), ", ".join(["_is_row", *order])
+    earlier = f"OVER (PARTITION BY {cell} ORDER BY {sequence} {PRECEDING})"
+    running = [
+        f"coalesce({function}(_value{number}) {earlier}, {0 if function == 'sum' else 'NULL'}) AS {name}"
+        for number, (name, function) in enumerate(zip(aggregates, functions))
+    ]
+    whole = [f"first(_total{number}) {earlier} AS {total}" for total, number in totalled.items()]
     return (
-        rows.selectExpr("*", *within)
-        .join(carries, list(cell), "left")
-        .selectExpr(*(f"`{name}`" for name in df.columns), *combined, *totals)
+        rows.unionByName(carries.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        .selectExpr("*", f"int(bigint(_range) * {ranges.n_tasks} DIV {ranges.count}) AS _task")
+        .repartitionById(ranges.n_tasks, "_task")
+        .selectExpr(*(f"`{name}`" for name in df.columns), *running, *whole, "_is_row")
+        .where("_is_row")
+        .drop("_is_row")
     )
 
 
@@ -126,9 +67,36 @@ def with_position(
     *,
     order: Sequence[str],
     by: Sequence[str] = (),
-    ranges: Column | None = None,
+    ranges: Ranges | None = None,
     group_size: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 0 without gaps, and add the group's size if it is named."""
     totals = {group_size: name} if group_size else None
     return with_preceding(df, {name: ("sum", "1L")}, order=order, by=by, ranges=ranges, totals=totals)
+
+
+def _carries(rows: DataFrame, by: Sequence[str], functions: list[str], totalled: list[int], n_ranges: int) -> DataFrame:
+    """A row per range and group, with each ``_value`` over the earlier ranges and each ``_total`` over all."""
+    own = [F.expr(f"{function}(_value{number}) AS _own{number}") for number, function in enumerate(functions)]
+    per_range = rows.groupBy(F.col("_range").alias("_number"), *by).agg(*own)
+    aggregates = {f"_before{number}": (function, f"_own{number}") for number, function in enumerate(functions)}
+    if n_ranges > TOTALS_PER_TASK:
+        n_tasks, task = -(-n_ranges // TOTALS_PER_TASK), F.expr(f"int(_number DIV {TOTALS_PER_TASK})")
+        coarser = Ranges(n_tasks, n_tasks, lambda table, name: table.withColumn(name, task))
+        totals = {f"_all{number}": f"_before{number}" for number in totalled}
+        stored = stage(per_range, "range-totals")
+        carried = with_preceding(stored, aggregates, order=["_number"], by=by, ranges=coarser, totals=totals)
+    else:
+        group = f"PARTITION BY {', '.join(by)}" if by else ""
+        earlier = f"OVER ({group} ORDER BY _number {PRECEDING})"
+        carried = per_range.selectExpr(
+            "*",
+            *(f"{function}({value}) {earlier} AS {name}" for name, (function, value) in aggregates.items()),
+            *(f"{functions[number]}(_own{number}) OVER ({group}) AS _all{number}" for number in totalled),
+        )
+    return carried.selectExpr(
+        "_number AS _range",
+        *by,
+        *(f"_before{number} AS _value{number}" for number in range(len(functions))),
+        *(f"_all{number} AS _total{number}" for number in totalled),
+    )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tonemill.config import SPLITS, RunConfig
 from tonemill.functions.draws import DRAW_BITS, LOWEST_DRAW, draw
-from tonemill.operators.ordering import draw_ranges, with_position
+from tonemill.operators.ordering import with_position
+from tonemill.operators.ranges import draw_ranges
 
 # The first histogram has this many bins for each doubling of the distance from the expected cut,
 # so at most 65,538 in all. It usually settles a million rows, and a second one a trillion.

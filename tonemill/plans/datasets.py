@@ -11,8 +11,8 @@ from tonemill.functions.classes import binary_label
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.operators.batching import into_passes, with_batch_numbers
 from tonemill.operators.masking import mask_blocks
-from tonemill.operators.ordering import draw_ranges
 from tonemill.operators.packing import pack
+from tonemill.operators.ranges import draw_ranges
 from tonemill.operators.splits import Split, draw_split
 from tonemill.operators.spreading import spread
 from tonemill.operators.tokenizing import to_fixed_length, tokenize
