@@ -1,5 +1,6 @@
 import itertools
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import numpy as np
@@ -47,3 +48,27 @@ def test_a_filter_on_any_dimension_opens_few_shards(spark, tmp_path):
     chosen = read_shards(spark, str(tmp_path), {"skewed": (0, 100), "name": ("20", "21")})
     assert chosen.count() == 12 * 2
     assert "PartitionFilters: [isnotnull(shard" in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_places_are_those_of_a_plain_quantise_index_and_cut(spark, any_dir):
+    docs, cells = table(any_dir, "documents"), []
+    for name in queries.SHARD_DIMENSIONS:
+        known = sorted(doc[name] for doc in docs if doc[name] is not None)
+        ranks = {value: bisect_left(known, value) + bisect_right(known, value) for value in known}
+        cells.append([ranks.get(doc[name], 0) * 128 // len(known) for doc in docs])
+    points = spark.createDataFrame([(list(point),) for point in zip(*cells)], "cells array<int>")
+    curves = [curve for (curve,) in tuples(points.select(hilbert_index(F.col("cells"), 3, 8)))]
+    ordered = sorted(zip(curves, docs), key=lambda row: (row[0], row[1]["doc_id"] is not None, row[1]["doc_id"]))
+    places = [(shard, slot) for shard in range(8) for slot in range(len(docs[shard::8]))]
+    expected = [(doc["doc_id"], curve, *place) for (curve, doc), place in zip(ordered, places)]
+    assert_rows(queries.hilbert_shards(spark, any_dir).select("doc_id", "curve", "shard", "slot"), expected)
+
+
+def test_every_file_is_one_run_and_a_filter_skips_files_inside_a_shard(spark, tmp_path):
+    grid = spark.range(65_536).selectExpr("id AS doc_id", "id % 256 AS x", "id DIV 256 AS y")
+    boxes = rows(write_shards(grid, str(tmp_path), ["x", "y"], 1).read("boxes").orderBy("first_slot"))
+    assert [box["first_slot"] for box in boxes[1:]] == [box["first_slot"] + box["n_rows"] for box in boxes[:-1]]
+    chosen = read_shards(spark, str(tmp_path), {"x": (0, 9), "y": (0, 9)})
+    assert len(chosen.collect()) == 100
+    scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1 < len(boxes)

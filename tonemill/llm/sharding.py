@@ -1,8 +1,8 @@
 """Shards that follow a Hilbert curve through several metadata columns.
 
-Rows that are close on the curve are close in every dimension. Each shard therefore covers a
-compact box, and a filter on any of the dimensions can skip most shards. Everything here runs in
-Spark's built-in functions.
+Rows that are close on the curve are close in every dimension. Each shard, and each file in it,
+is one run of the curve and so covers a compact box, and a filter on any of the dimensions can skip
+most files. Everything here runs in Spark's built-in functions.
 """
 
 import functools
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm.frames import column, columns_except
-from tonemill.operators.ordering import search_cuts, with_position, with_preceding
+from tonemill.operators.ordering import with_position, with_preceding
+from tonemill.operators.ranges import search_cuts
 from tonemill.sources.versions import Version, VersionedFolder
 
 CELL_BITS = 8
@@ -48,7 +49,7 @@ def assign_shards(
 
 
 def write_shards(rows: DataFrame, path: str, dimensions: Sequence[str], n_shards: int, key: str = "doc_id") -> Version:
-    """Store the rows with a folder per shard, beside the box that each shard covers."""
+    """Store the rows with a folder per shard, beside the box and the run of slots that each file covers."""
     with VersionedFolder(rows.sparkSession, path).replace(dimensions=list(dimensions)) as version:
         version.write("rows", assign_shards(rows, dimensions, n_shards, key), partition_by=["shard"])
         stored = version.read("rows")
@@ -56,12 +57,13 @@ def write_shards(rows: DataFrame, path: str, dimensions: Sequence[str], n_shards
             F.struct(*(bound(column(stored, name)).alias(name) for name in dimensions)).alias(corner)
             for corner, bound in (("low", F.min), ("high", F.max))
         ]
-        version.write("boxes", stored.groupBy("shard").agg(F.count("*").alias("n_rows"), *corners))
+        files = stored.groupBy("shard", _file_name(stored).alias("file"))
+        version.write("boxes", files.agg(F.min("slot").alias("first_slot"), F.count("*").alias("n_rows"), *corners))
     return version
 
 
 def read_shards(spark: SparkSession, path: str, within: Mapping[str, tuple] | None = None) -> DataFrame:
-    """The stored rows whose dimensions lie ``within`` inclusive bounds; other shards are not opened."""
+    """The stored rows whose dimensions lie ``within`` inclusive bounds; other files are not opened."""
     version = VersionedFolder(spark, path).current()
     rows = version.read("rows")
     if not within:
@@ -70,7 +72,12 @@ def read_shards(spark: SparkSession, path: str, within: Mapping[str, tuple] | No
     for name, (low, high) in within.items():
         boxes = boxes.where((F.col("high")[name] >= low) & (F.col("low")[name] <= high))
         rows = rows.where(column(rows, name).between(low, high))
-    return rows.where(F.col("shard").isin([box.shard for box in boxes.select("shard").collect()]))
+    met = boxes.select("shard", "file").toArrow().to_pydict()
+    return rows.where(F.col("shard").isin(set(met["shard"])) & _file_name(rows).isin(met["file"]))
+
+
+def _file_name(stored: DataFrame) -> Column:
+    return stored.metadataColumn("_metadata")["file_name"]
 
 
 def hilbert_index(cells: Column, n_dimensions: int, bits: int) -> Column:
