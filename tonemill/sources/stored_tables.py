@@ -82,7 +82,11 @@ class AppendTable:
 
 
 class GroupTable:
-    """A table in which a load replaces all stored rows of the keys it holds, and no others."""
+    """A table in which a load replaces all stored rows of the keys it holds, and no others.
+
+    The first of ``partition_by``, if any, must be a whole number among the keys. Each of its *buckets* is
+    folded by itself, so a load never causes the rewrite of a bucket that it does not touch.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -94,29 +98,41 @@ class GroupTable:
     def upsert(self, rows: DataFrame | pa.Table) -> DataFrame:
         """Store a load and return it as stored. One that is in memory already takes no Spark job."""
         stored = self.versions.latest()
-        version = self._write(rows, stored.info["loads"] if stored else [])
-        if len(version.info["loads"]) >= MAX_OPEN_LOADS:
-            self._write(self.read(), [])
+        version = self._write(rows, stored.info["buckets"] if stored else {})
+        buckets = version.info["buckets"]
+        if crowded := [bucket for bucket, loads in buckets.items() if len(loads) >= MAX_OPEN_LOADS]:
+            self._write(self._read(version, crowded), buckets | dict.fromkeys(crowded, []))
         return version.read(ROWS).drop(LOAD)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys reaches the files, which are sorted by them."""
         stored = self.versions.current()
-        schema = stored.schema(ROWS)
-        paths = [f"{self.versions.path_of(number)}/{ROWS}" for number in stored.info["loads"]]
-        rows = reduce(DataFrame.unionByName, map(self.spark.read.schema(schema).parquet, paths))
-        if len(paths) > 1:
+        return self._read(stored, stored.info["buckets"])
+
+    def _read(self, stored: Version, buckets: Iterable[str]) -> DataFrame:
+        schema, by_bucket, loads = stored.schema(ROWS), stored.info["buckets"], []
+        for number in stored.info["loads"]:
+            if wanted := [bucket for bucket in buckets if number in by_bucket[bucket]]:
+                load = self.spark.read.schema(schema).parquet(f"{self.versions.path_of(number)}/{ROWS}")
+                loads.append(load if len(wanted) == len(by_bucket) else load.where(" OR ".join(wanted)))
+        rows = reduce(DataFrame.unionByName, loads or [self.spark.createDataFrame([], schema)])
+        if len(loads) > 1:
             rows = self._resolve(rows)
         return rows.selectExpr(*(name for name in schema.names if name != LOAD))
 
-    def _write(self, rows: DataFrame | pa.Table, earlier_loads: list[int]) -> Version:
+    def _write(self, rows: DataFrame | pa.Table, earlier: dict[str, list[int]]) -> Version:
+        """``earlier`` lists each bucket's loads. A bucket is named, like its folder, by the condition for its rows."""
         with self.versions.replace() as version:
             if isinstance(rows, pa.Table):
                 load = rows.append_column(LOAD, pa.repeat(pa.scalar(version.number, pa.int32()), len(rows)))
             else:
                 load = rows.sortWithinPartitions(*self.keys).selectExpr("*", f"{version.number} AS {LOAD}")
             version.write(ROWS, load, self.partition_by)
-            version.info["loads"] = [*earlier_loads, version.number]
+            touched = ["true"]
+            if self.partition_by:
+                touched = [name for name in version.folder.child(ROWS).names() if "=" in name]
+            buckets = earlier | {bucket: [*earlier.get(bucket, []), version.number] for bucket in touched}
+            version.info |= {"buckets": buckets, "loads": sorted(set().union(*buckets.values()))}
         self._own.record(version, version.info["loads"])
         return version
 
@@ -143,8 +159,8 @@ class KeyedTable(GroupTable):
         self.precedence = precedence
         self.keep = keep
 
-    def read(self) -> DataFrame:
-        return super().read().where(self.keep)
+    def _read(self, stored: Version, buckets: Iterable[str]) -> DataFrame:
+        return super()._read(stored, buckets).where(self.keep)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.precedence, LOAD])
