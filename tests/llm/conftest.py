@@ -37,7 +37,6 @@ def library_ids():
 
     def encode(file_name, texts):
         tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file_name))
-        tokenizer.encode_special_tokens = True
         encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
         return [[*one.ids, 1] for one in encoded]
 

@@ -39,19 +39,19 @@ class TextEncoder:
 
     Most of the library's time goes into words that it has seen before. Where the tokenizer is of a
     kind that encodes words independently, texts are cut between words, and only unseen words are
-    passed on. Any other tokenizer gets whole texts. The spelling of a special token inside a text is
-    ordinary text.
+    passed on. Any other tokenizer gets whole texts. The spelling of a special token inside a text gives
+    that token, as in the library, unless ``markers_as_text`` is set.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self.definition, self.end_id = definition, end_id
+    def __init__(self, definition: str, end_id: int, markers_as_text: bool = False):
+        self.definition, self.end_id, self.markers_as_text = definition, end_id, markers_as_text
         parts = json.loads(definition)
         normalizers = _steps(parts["normalizer"], "normalizers")
         splitters = _steps(parts["pre_tokenizer"], "pretokenizers")
         self.by_words = (
             splitters in ([KEEP_SPACES], [DROP_SPACES, SPELL_BYTES])
             and all(step in NORMALIZERS for step in normalizers)
-            and all(token["special"] for token in parts["added_tokens"])
+            and all(map(_stays_within_a_word, parts["added_tokens"]))
             and not parts["model"].get("dropout")
         )
         self._lowercases, self._drops_spaces = LOWERCASE in normalizers, DROP_SPACES in splitters
@@ -59,9 +59,9 @@ class TextEncoder:
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     @classmethod
-    def from_file(cls, path: str, end_id: int) -> TextEncoder:
+    def from_file(cls, path: str, end_id: int, markers_as_text: bool = False) -> TextEncoder:
         """Load a tokenizer's JSON file. It needs to exist only where the job is submitted."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, markers_as_text)
 
     @property
     def largest_id(self) -> int:
@@ -70,7 +70,7 @@ class TextEncoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self.markers_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -125,6 +125,12 @@ def _steps(part: dict | None, members: str) -> list[dict]:
     return [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
 
 
+def _stays_within_a_word(token: dict) -> bool:
+    """Whether an added token is never cut, is no plain word, and is found whatever stands around it."""
+    looks_around = any(token[rule] for rule in ("lstrip", "rstrip", "single_word", "normalized"))
+    return bool(re.fullmatch(r"<[^\s,.]+>", token["content"])) and not looks_around
+
+
 def _cut_points(data: np.ndarray) -> np.ndarray:
     """True before a gap that follows no white space, and before a mark that follows an ASCII letter."""
 
