@@ -1,12 +1,16 @@
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import rows, table
+from tests.helpers import rows, table, tuples
 from tonemill.llm import queries
-from tonemill.llm.language import Fusion, identify_languages
+from tonemill.llm.addresses import domain_of, host_of, suffix_of
+from tonemill.llm.language import COUNTRY_SUFFIXES, NOT_PROSE, Fusion, identify_languages
 from tonemill.llm.trigram_model import TrigramModel
 
 
@@ -85,3 +89,49 @@ def test_the_host_prior_is_the_hand_worked_one(spark, model, unseen):
 def test_a_tie_goes_to_the_first_language_and_no_languages_give_null(spark, model):
     assert [(row["lang"], row["probability"]) for row in verdicts(spark, model, [(None, None)])] == [("de", 0.25)]
     assert verdicts(spark, TrigramModel([], np.empty(0)), [(None, "text")])[0]["lang"] is None
+
+
+def test_no_markup_hides_the_prose_after_it(spark, model, unseen):
+    text = {doc["lang"]: doc["text"] for doc in unseen}
+    openings = ["<nav-bar>", "<footer-links>", "<svg><style/></svg>", '<script src="a"/>', "<nav>", "<footer>" * 20_000]
+    openings += [f"<{tag} class=a><b>{text['fr'] * 9}</b></{tag.upper()} >" for tag in ("nav", "footer", "style")]
+    found = verdicts(spark, model, [(None, f'<html lang="en">{opening}<p>{text["de"]}') for opening in openings])
+    assert [(row["text_lang"], row["lang"]) for row in found] == [("de", "de")] * len(openings)
+
+
+def test_a_text_in_no_known_language_gets_no_verdict(spark, model):
+    page = '<html lang="ru"><p>Это небольшая страница о погоде, написанная на другом языке.'
+    [found] = verdicts(spark, model, [("http://example.ru", page)])
+    assert [found[name] for name in ("declared", "text_lang", "lang", "probability")] == ["ru", None, None, None]
+
+
+def test_the_query_equals_a_fusion_worked_out_page_by_page(spark, any_dir):
+    found, fitted = rows(queries.page_languages(spark, any_dir)), TrigramModel.fit(queries.read(spark, any_dir))
+    pages, languages = table(any_dir, "pages"), fitted.languages
+    if not pages:
+        assert found == []
+        return
+    addresses = queries.read(spark, any_dir, "pages").select("url", host_of(F.col("url")).alias("host"))
+    groups = tuples(addresses.select("url", suffix_of(F.col("host")), domain_of(F.col("host")), "host"))
+    groups = {url: own for url, *own in groups}
+    logs = fitted.log_likelihoods(pa.array([re.sub(NOT_PROSE, " ", page["html"] or "") for page in pages]))
+    odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+    votes = odds / odds.sum(axis=1, keepdims=True) * (odds.min(axis=1, keepdims=True) < 1)
+    declared = np.array([(re.findall(r'<html lang="?(\w+)', page["html"] or "") or [None])[0] for page in pages])
+    corpus = (votes.sum(axis=0) + 5 / len(languages)) / (votes.sum() + 5)
+
+    expected = []
+    for number, page in enumerate(pages):
+        own = groups[page["url"]]
+        usual = np.array([own[0] in COUNTRY_SUFFIXES[name].split() for name in languages])
+        prior = 0.7 * usual / usual.sum() + 0.3 * corpus if usual.any() else corpus
+        rings = [np.array([groups[other["url"]][level] == own[level] for other in pages]) for level in range(3)]
+        for outer, inner in pairwise([*rings, np.arange(len(pages)) == number] if own[2] else []):
+            prior = (votes[outer & ~inner].sum(axis=0) + 5 * prior) / (votes[outer & ~inner].sum() + 5)
+        joint = prior * odds[number]
+        if declared[number] in languages:
+            assumed = 0.9 * (np.array(languages) == declared[number]) + 0.1 / len(languages)
+            declaring = votes[[name in languages for name in declared]].sum(axis=0)
+            joint = joint * (votes[declared == declared[number]].sum(axis=0) + 5 * assumed) / (declaring + 5)
+        expected.append((page["page_id"], languages[joint.argmax()], round(float(joint.max() / joint.sum()), 6)))
+    assert Counter((row["page_id"], row["lang"], round(row["probability"], 6)) for row in found) == Counter(expected)

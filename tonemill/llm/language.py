@@ -26,6 +26,7 @@ from tonemill.llm.addresses import domain_of, host_of, suffix_of
 from tonemill.llm.batches import PORTION_BYTES, byte_lengths, slices_by_weight
 from tonemill.llm.frames import on_all_cores, salted_join, settle
 from tonemill.llm.trigram_model import TrigramModel
+from tonemill.models.arrays import to_lists
 from tonemill.session import share
 
 # The country suffixes under which each language is the usual one.
@@ -51,8 +52,17 @@ DECLARATIONS = [
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
 ]
-# Comments, elements that hold no prose of the page's own, tags, and character references.
-NOT_PROSE = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
+NOT_PROSE = r"""(?isx)
+    <!--.*?(?:-->|\z)
+    # Code runs to its closing tag or, as in a browser, to the end. A tag that closes itself holds none.
+  | <(script|style)(?=[\s/>])[^<>]*+(?<!/)>.*?(?:</\1(?=[\s/>])[^<>]*+>|\z)
+    # Navigation is left out only where it is closed.
+  | <(nav|footer)(?=[\s/>])[^<>]*+(?<!/)>(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>
+  | <[^<>]*+>
+  | &\#?\w++;
+"""
+# A text is in no known language if random bytes explain it better than each of them by this many nats.
+FOREIGN_MARGIN = 20.0
 LEVELS = ["suffix", "domain", "host"]
 
 
@@ -82,7 +92,8 @@ def identify_languages(pages: DataFrame, model: TrigramModel, fusion: Fusion = F
 
     Missing evidence is left out: a null or empty html has no ``text_lang``, a null url falls back on
     the whole corpus, and a declared language that the model does not know is reported but ignored.
-    Repeated rows each count. If the model knows no language, the verdicts are null.
+    Repeated rows each count. The verdicts are null if the text is clearly in none of the model's
+    languages, or if the model knows none.
     """
     host = host_of(F.col("url"))
     declarations = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in DECLARATIONS]
@@ -105,7 +116,7 @@ def identify_languages(pages: DataFrame, model: TrigramModel, fusion: Fusion = F
         "host",
         "declared",
         F.when(F.array_max("votes") > 0, _likeliest(names, F.col("votes"))).alias("text_lang"),
-        _likeliest(names, F.col("joint")).alias("lang"),
+        F.when(F.col("text_odds").isNotNull(), _likeliest(names, F.col("joint"))).alias("lang"),
         (F.array_max("joint") / _total(F.col("joint"))).alias("probability"),
     )
 
@@ -113,7 +124,8 @@ def identify_languages(pages: DataFrame, model: TrigramModel, fusion: Fusion = F
 def _with_text_verdicts(rows: DataFrame, model: TrigramModel) -> DataFrame:
     """Replace ``html`` by ``text_odds``, the likelihoods relative to the best, and by ``votes``.
 
-    A page's votes are its text-only posterior, or zeros if the text says nothing.
+    A page's votes are its text-only posterior, or zeros if the text says nothing. A text in an
+    unknown language has no odds, and votes for nothing.
     """
     shared = share(rows.sparkSession, model)
 
@@ -122,13 +134,14 @@ def _with_text_verdicts(rows: DataFrame, model: TrigramModel) -> DataFrame:
             for part in slices_by_weight(byte_lengths(texts), PORTION_BYTES):
                 logs = shared.value.log_likelihoods(texts[part])
                 ratios = np.exp(logs - logs.max(axis=1, keepdims=True))
-                yield pa.FixedSizeListArray.from_arrays(ratios.ravel(), ratios.shape[1]).cast(pa.list_(pa.float64()))
+                yield to_lists(ratios).take(pa.array(np.arange(len(logs)), mask=logs.max(axis=1) < -FOREIGN_MARGIN))
 
     odds = F.arrow_udf(likelihood_ratios, "array<double>")(F.regexp_replace("html", NOT_PROSE, " "))
     rows = rows.withColumn("text_odds", odds).drop("html")
     rows = rows.withColumn("weight", (F.array_min("text_odds") < 1).cast("int") / _total(F.col("text_odds")))
+    no_votes = F.array_repeat(F.lit(0.0), len(model.languages))
     added = {
-        "votes": F.transform("text_odds", lambda ratio: ratio * F.col("weight")),
+        "votes": F.coalesce(F.transform("text_odds", lambda ratio: ratio * F.col("weight")), no_votes),
         "domain": domain_of(F.col("host")),
         "suffix": suffix_of(F.col("host")),
     }

@@ -57,13 +57,14 @@ class TrigramModel:
         return cls(sizes["lang"], np.log((1 - BORROWED) * shares + BORROWED * background).astype(np.float32))
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language; all zero for a text without a trigram.
+        """A row per text and a column per language, relative to random bytes; zeros for a text without a trigram.
 
         Every byte lies in three trigrams, so their sum is divided by three to count it once.
         """
         sums = np.zeros((len(texts), len(self.languages)))
         for buckets, text in _trigrams(texts):
             cuts = np.flatnonzero(changes(text))
+            sums += np.bincount(text, minlength=len(texts))[:, None] * np.log(1 << BUCKET_BITS)
             for number, row in enumerate(self.log_probabilities):
                 sums[text[cuts], number] += np.add.reduceat(row[buckets], cuts, dtype=float)
         return sums / GRAM_BYTES
