@@ -25,6 +25,7 @@ STATED = [
     (splitting.collate_batches, splitting.COLLATED_BATCHES_SQL),
     (examples.masking_audit, examples.MASKING_COUNTS_SQL),
     (token_model.fit_token_model, token_model.NEIGHBOUR_COUNTS_SQL),
+    (token_model.token_context_weights, token_model.CONTEXT_WEIGHTS_SQL),
     (token_model.score_masked_tokens, token_model.BLOCK_LOSSES_SQL),
     (token_model.token_model_epoch_curve, token_model.VALIDATION_CURVE_SQL),
     (stored_model.model_tables, stored_model.WEIGHTS_WITH_TOKENS_SQL),

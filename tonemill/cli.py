@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill import queries
-from tonemill.config import HeadConfig, MlmConfig, SentimentConfig
+from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig, RetrainingConfig, SentimentConfig
 from tonemill.models.tokenizer import Tokenizer
-from tonemill.operators import experiments
-from tonemill.plans import datasets, files, inference, stages, tracking
-from tonemill.plans.head_tuning import HeadTuning, logged_curve
+from tonemill.operators import drift, experiments
+from tonemill.plans import datasets, files, inference, retraining, stages, tracking
+from tonemill.plans.head_tuning import HeadTuning, logged_curve, tune_in_minibatches
 from tonemill.plans.sentiment import HeadTraining
 from tonemill.session import create_session
 from tonemill.sources.labeled_csv import CsvLayout
@@ -30,7 +30,7 @@ HELP = {
     "csv_folder": "folder of labelled CSV files",
     "posts": "Parquet table of labelled posts",
     "live_posts": "Parquet table or arrival folder of the post feed",
-    "annotations": "arrival folder of human verdicts",
+    "annotations": "Parquet table or arrival folder of human verdicts",
     "batch_log": "arrival folder of per-batch results",
     "metric_points": "arrival folder of metric points",
     "run_table": "Parquet table of runs",
@@ -42,6 +42,8 @@ HELP = {
     "model_name": "name to store the model under",
     "run_id": "name of the run; a stopped run goes on from its checkpoint",
     "lowercase": "lowercase texts before tokenizing",
+    "encoder": "what of stage one the text vectors are made from: frequency (default) or context",
+    "steps": "show the train steps instead, also of an unfinished run",
     "parameter": "default: %(default)r",
     "name": "a query listed in the README",
 }
@@ -124,10 +126,19 @@ def train_sentiment(
 
 
 @command
-def train_both(spark, posts, tokenizer, output, model_name, run_id):
+def train_both(spark, posts, tokenizer, output, model_name, run_id, encoder=None):
     """Run both stages; the classifier is published as <model-name>-sentiment."""
     corpus, vocabulary = _read(spark, posts, "posts"), _tokenizer(spark, tokenizer)
-    return stages.run_both_stages(corpus, vocabulary, output, model_name, f"{model_name}-sentiment", run_id)
+    names, config = (model_name, f"{model_name}-sentiment"), HeadConfig(encoder=encoder or HeadConfig.encoder)
+    return stages.run_both_stages(corpus, vocabulary, output, *names, run_id, head_config=config)
+
+
+@command
+def compare_encoders(spark, posts, base_model, output, model_name, config: HeadConfig):
+    """Train a head on each encoder of a stage-one model, and show their accuracies."""
+    run = ModelStore(spark, output).run(model_name)
+    stages.compare_encoders(_read(spark, posts, "posts"), StoredModel(spark, base_model), run, config)
+    return stages.read_comparison(run)
 
 
 @command
@@ -145,6 +156,29 @@ def tune_head(spark, posts, base_model, output, model_name, config: SentimentCon
     return logged_curve(run).orderBy("epoch")
 
 
+@command
+def tune_minibatches(spark, posts, base_model, output, model_name, config: MinibatchConfig, run_id=None):
+    """Fine-tune a stored head with many updates per epoch, up to one per batch."""
+    run = ModelStore(spark, output).run(model_name, run_id)
+    return tune_in_minibatches(_read(spark, posts, "posts"), StoredModel(spark, base_model), run, config)
+
+
+@command
+def retrain(spark, live_posts, annotations, model, output, model_name, run_id, config: RetrainingConfig):
+    """Retrain a deployed model on human verdicts, publish it if it tests better, and score the feed again."""
+    tables = _read(spark, live_posts, "live_posts"), _read(spark, annotations, "annotations")
+    retraining.retrain(*tables, model, output, model_name, config, run_id)
+    return retraining.read_decision(retraining.candidate_run(ModelStore(spark, output), model_name, run_id))
+
+
+@command
+def report_drift(spark, live_posts, posts, tokenizer, output=None):
+    """Show how far each day's feed has moved from the training corpus, or write it to a new Parquet folder."""
+    tables = _read(spark, live_posts, "live_posts"), _read(spark, posts, "posts")
+    report = drift.daily_drift(*tables, _tokenizer(spark, tokenizer))
+    return report.write.parquet(output) if output else report.orderBy("post_day", ascending=False)
+
+
 @command
 def list_runs(spark, output):
     """Show the parameters and test metrics of the runs in a model store."""
@@ -152,9 +186,12 @@ def list_runs(spark, output):
 
 
 @command
-def profile_run(spark, output, model_name, run_id):
+def profile_run(spark, output, model_name, run_id, steps=False):
     """Show the size, loss and duration of each pass of a finished run."""
-    return tracking.pass_profile(ModelStore(spark, output).run(model_name, run_id)).orderBy("epoch", "split")
+    run = ModelStore(spark, output).run(model_name, run_id)
+    if steps:
+        return tracking.step_profile(run).orderBy("epoch", "step")
+    return tracking.pass_profile(run).orderBy("epoch", "split")
 
 
 @command

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 SPLITS = ("train", "val", "test")
 LOG_INTERVAL = 5000
+STAGE_ONE_ENCODERS = ("context", "frequency")
 
 # The supported optimizers and the decoupled weight decay of each.
 WEIGHT_DECAY = {"Adam": 0.0, "AdamW": 0.01}
@@ -101,10 +102,14 @@ class HeadConfig(SentimentConfig):
     # How often the weights are updated in an epoch, each time from an equal share of the batches.
     steps_per_epoch: int = 4
     hidden_units: int = 64
+    # What of a stage-one model the text vectors are made from. Any other base model brings its own encoder.
+    encoder: str = "frequency"
 
     def __post_init__(self) -> None:
         super().__post_init__()
         self._require_positive("hidden_units", "steps_per_epoch")
+        if self.encoder not in STAGE_ONE_ENCODERS:
+            raise ValueError(f"unknown encoder {self.encoder!r}; choose {' or '.join(STAGE_ONE_ENCODERS)}")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -114,3 +119,10 @@ class MinibatchConfig(HeadConfig):
     learning_rate: float = 5e-5
     steps_per_epoch: int = 64
     dropout: float = 0.0
+
+
+@dataclass(frozen=True, kw_only=True)
+class RetrainingConfig(HeadConfig):
+    """Training on from a head that is good already, which large steps would throw off."""
+
+    learning_rate: float = 3e-3

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -132,7 +133,7 @@ class NeighbourModel:
         """
         pair = ["left_id", "right_id"]
         contexts = stage(positions.select(*pair).distinct(), "contexts")
-        unigram = self._frequencies()
+        unigram = self._frequencies
         common = np.flatnonzero(3 * unigram >= unigram.max())
         # Tokens never observed are all equally likely, so the lowest can stand for them.
         common = common[(unigram[common] > self.smoothing.pseudo_count) | (common == unigram.argmax())]
@@ -149,19 +150,24 @@ class NeighbourModel:
         return positions.join(stage(self.score(candidates).groupBy(*pair).agg(winner), "winners"), pair)
 
     def encoder(self, width: int = 256, seed: int = 0) -> PoolingEncoder:
-        """An encoder that pools random token signatures, weighted by what the model has seen.
+        """An encoder that knows of tokens only which they are and how frequent: it pools random signatures."""
+        return self.pooling(np.random.default_rng(seed).choice([-1.0, 1.0], (self.ids.size, width)))
+
+    def pooling(self, vectors: np.ndarray) -> PoolingEncoder:
+        """An encoder that takes the mean of these vectors of a text's ordinary tokens, by ``pooling_weights``."""
+        embedding = np.column_stack([vectors, np.log(self.pooling_weights(vectors.shape[1])[1])])
+        embedding[list(self.ids.special), :-1] = 0
+        return PoolingEncoder(Weights.of({EMBEDDING: embedding}), self.ids.start)
+
+    def pooling_weights(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability ``u``, and its weight in a text's vector.
 
         Very common tokens say little about a text (Arora et al., 2017), and a classifier cannot
-        learn what very rare ones say. With ``u`` a token's probability, the weight
-        ``sqrt(u) / (u + 0.5 / width)`` favours about as many tokens between as ``width`` can hold.
+        learn what very rare ones say. The weight ``sqrt(u) / (u + 0.5 / width)`` favours about as
+        many tokens between as ``width`` can hold.
         """
-        unigram = self._frequencies()
-        unigram /= unigram.sum()
-        signatures = np.random.default_rng(seed).choice([-1.0, 1.0], (self.ids.size, width))
-        signatures[list(self.ids.special)] = 0
-        log_weights = np.log(np.sqrt(unigram) / (unigram + 0.5 / width))
-        weights = Weights.of({EMBEDDING: np.column_stack([signatures, log_weights])})
-        return PoolingEncoder(weights, self.ids.start)
+        unigram = self._frequencies / self._frequencies.sum()
+        return unigram, np.sqrt(unigram) / (unigram + 0.5 / width)
 
     def _pairs(self, side: str) -> DataFrame:
         return self.counts.where(f"side = '{side}'").selectExpr(
@@ -186,6 +192,7 @@ class NeighbourModel:
         )
         return F.broadcast(totals) if self.ids.size * len(self.snapshots) <= MAX_BROADCAST_ROWS else totals
 
+    @cached_property
     def _frequencies(self) -> np.ndarray:
         """The smoothed count of every token in snapshot 0."""
         alone = self.counts.where("snapshot = 0 AND side = 'alone'").select("token", "n")

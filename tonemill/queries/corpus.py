@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import MlmConfig
 from tonemill.operators import corpus_reports
+from tonemill.operators.drift import daily_drift
 from tonemill.operators.splits import draw_split
 from tonemill.operators.tokenizing import count_tokens
 from tonemill.queries.inputs import document_texts, post_texts, stored_tokenizer
@@ -50,3 +51,9 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that make up at least a thousandth of the corpus, with their spellings."""
     counts = corpus_reports.frequent_tokens(post_texts(spark, data_dir), stored_tokenizer(spark, data_dir))
     return read_table(spark, data_dir, "bpe_vocab").select("token_code", "token").join(counts, "token_code")
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's feed has moved from the token distribution of the training corpus."""
+    feed = read_table(spark, data_dir, "live_posts")
+    return daily_drift(feed, post_texts(spark, data_dir), stored_tokenizer(spark, data_dir))

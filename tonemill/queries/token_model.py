@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.operators.neighbours import FIXED_MIXTURE, NeighbourModel, block_losses, selected_positions
+from tonemill.operators.contexts import context_weights
+from tonemill.operators.neighbours import (
+    FIXED_MIXTURE,
+    NeighbourModel,
+    block_losses,
+    count_observations,
+    selected_positions,
+)
 from tonemill.plans import language_model
 from tonemill.queries.inputs import BLOCK_IDS
 from tonemill.sources.scratch import scratch_path
@@ -49,6 +56,22 @@ def fit_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
 NEIGHBOUR_COUNTS_SQL = f"WITH {OBSERVATIONS_SQL} SELECT *, count(*) AS n FROM observations GROUP BY ALL"
 
 
+def token_context_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours that mark each token, by how much more often than by chance they stand beside it."""
+    train = read_table(spark, data_dir, "masked_blocks").where("split = 'train'")
+    return context_weights(count_observations(selected_positions(train, BLOCK_IDS, []), BLOCK_IDS))
+
+
+CONTEXT_WEIGHTS_SQL = f"""
+WITH {OBSERVATIONS_SQL},
+pairs AS (SELECT side, context, token, count(*) AS n FROM observations WHERE side != 'alone' GROUP BY ALL),
+contexts AS (SELECT side, context, sum(n) ** 0.75 AS mass FROM pairs GROUP BY ALL)
+SELECT token, side, context,
+       ln(n / sum(n) OVER (PARTITION BY token) * (SELECT sum(mass) FROM contexts) / mass) AS ppmi
+FROM pairs JOIN contexts USING (side, context) QUALIFY ppmi > 0
+"""
+
+
 def score_masked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-entropy of each validation and test block under the model of all epochs."""
     masked = read_table(spark, data_dir, "masked_blocks")
