@@ -39,7 +39,7 @@ def test_texts_longer_than_a_portion_lose_no_gram_or_shingle(monkeypatch):
         return grams, minhash.signatures(Words(TEXTS), 5, 8).tolist()
 
     whole = results()
-    monkeypatch.setattr(text_scoring, "PORTION_BYTES", 37)
+    monkeypatch.setattr(text_scoring, "GRAMS_AT_ONCE", 37)
     monkeypatch.setattr(trigram_model, "PORTION_BYTES", 37)
     monkeypatch.setattr(minhash, "SHINGLES_AT_ONCE", 37)
     assert results() == whole

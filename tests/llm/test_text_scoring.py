@@ -12,7 +12,7 @@ from tests.llm.corpora import prose
 from tonemill.llm import queries
 from tonemill.llm.context_tree import gram_probabilities
 from tonemill.llm.frames import Workspace
-from tonemill.llm.text_scoring import TextScoring, score_texts
+from tonemill.llm.text_scoring import NumberIndex, TextScoring, score_texts
 
 
 class SequentialTree:
@@ -95,3 +95,9 @@ def test_held_out_prose_codes_shorter_than_the_same_text_reversed(corpus, small_
     found = rows(score_texts(docs, F.col("doc_id") < len(texts) - 20).orderBy("doc_id"))
     forward, backward = np.array([row["bits_per_byte"] for row in found[-40:]]).reshape(2, 20)
     assert np.median(forward) < 3 and (forward < backward).all()
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 1024, 5000])
+def test_the_index_finds_exactly_its_numbers(n):
+    wanted = np.random.default_rng(n).permutation(10_000) << 32
+    assert NumberIndex(wanted[:n]).find(wanted, wanted[:n]).tolist() == [*range(n), *[-1] * (10_000 - n)]

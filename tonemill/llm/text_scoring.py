@@ -6,29 +6,32 @@ a bounded number, are broadcast. These include every hot key. The rare remainder
 joined to the full table, so no count is pruned and no text is shuffled.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import PORTION_BYTES, byte_view, changes, list_array, owners, portions, ranges
+from tonemill.llm.batches import MIX_FACTORS, byte_view, changes, list_array, owners, portions, ranges
 from tonemill.llm.context_tree import MAX_DEPTH, gram_probabilities, grams_of
 from tonemill.llm.frames import Workspace, on_all_cores, settle
 from tonemill.llm.words import Words
-from tonemill.session import share
+from tonemill.session import default_settings, share
 
 # Ends a text, and fills the context before its first byte. It is white space, so no word holds it.
 END = b"\n"
 MAX_SHARED_WORD_BYTES = 64
-KEYS_PER_TASK = 1 << 21
+KEYS_PER_TASK = 1 << 20
+# Every byte of text becomes several numbers of eight bytes, so texts come in small batches and portions.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+TEXT_AT_ONCE, GRAMS_AT_ONCE = 1 << 19, 1 << 19
 COUNTS = ["key", "n_all", "n_train"]
 
 # Gives a batch's keys piece by piece, each with the number of the text that it comes from.
@@ -66,7 +69,7 @@ def score_texts(docs: DataFrame, is_training: Column, scoring: TextScoring = Tex
     trained_on = F.coalesce(is_training, F.lit(False)).alias("trained_on")
     texts = on_all_cores(docs.select("doc_id", trained_on, "text"))
     byte_grams = partial(_byte_grams, depth=scoring.depth)
-    with Workspace(docs.sparkSession, "text-scoring") as work:
+    with Workspace(docs.sparkSession, "text-scoring") as work, default_settings(docs.sparkSession, SMALL_BATCHES):
         word_counts = work.keep(_count(texts, _words, "binary"))
         words = word_counts.selectExpr("key", "n_all", "log10(n_train + 0.5D) AS log_count", "sign(n_train) AS known")
         gram_counts = _count(texts, byte_grams, "long").withColumnRenamed("key", "gram")
@@ -110,44 +113,79 @@ class FrequentKeys:
             if (n_rows := n_rows + count) > limit:
                 break
             lowest = value
-        self.rows = table.where(level >= lowest).drop("n_all").toArrow().combine_chunks()
-        self.source = source
+        rows = table.where(level >= lowest).toArrow().sort_by([("n_all", "descending")]).drop_columns("n_all")
+        self.keys, self.source = rows["key"].combine_chunks(), source
+        # A key that is absent gets row -1, and with it the zero at the end.
+        self.values = {name: np.append(rows[name].to_numpy(), 0.0) for name in rows.column_names[1:]}
+        self._numbers = NumberIndex(self.keys.to_numpy()) if pa.types.is_integer(self.keys.type) else None
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.rows["key"].to_numpy())
+    def _words(self) -> dict[bytes, int]:
+        return dict(zip(self.keys.to_pylist(), itertools.count()))
 
     def _rows_of(self, keys: pa.Array) -> np.ndarray:
         """Each key's row, or -1. Of words, only the distinct ones become Python objects."""
-        if pa.types.is_integer(keys.type):
-            return self._index.get_indexer(keys.to_numpy())
+        if self._numbers:
+            return self._numbers.find(keys.to_numpy(), self.keys.to_numpy())
         coded = keys.dictionary_encode()
-        return self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(self._words.get, distinct, itertools.repeat(-1)), np.int32).take(coded.indices)
 
     def add_up(self, words: Words) -> tuple[dict[str, np.ndarray], pa.Array]:
         """Per text, the sum of each value over its frequent keys, and the list of its other keys."""
         n_texts = len(words.counts)
-        sums = {name: np.zeros(n_texts) for name in self.rows.column_names[1:]}
-        rare, rare_texts = [pa.array([], self.rows["key"].type)], [np.empty(0, np.int64)]
+        sums = {name: np.zeros(n_texts) for name in self.values}
+        rare, rare_texts = [pa.array([], self.keys.type)], [np.empty(0, np.int64)]
         for keys, text in self.source(words):
             row = self._rows_of(keys)
             for name, total in sums.items():
-                total += np.bincount(text, np.append(self.rows[name].to_numpy(), 0.0).take(row), n_texts)
+                total += np.bincount(text, self.values[name].take(row), n_texts)
             missed = np.flatnonzero(row < 0)
             rare.append(keys.take(missed))
             rare_texts.append(text[missed])
         return sums, list_array(pa.concat_arrays(rare), np.concatenate(rare_texts), n_texts)
 
 
+class NumberIndex:
+    """A hash table over distinct numbers that holds only their places, at most half full, with linear probing.
+
+    Of numbers that want the same slot the earlier gets it, so put the frequent ones first.
+    """
+
+    def __init__(self, numbers: np.ndarray):
+        self._bits = max(2 * len(numbers) - 1, 1).bit_length()
+        self._places = np.full(1 << self._bits, -1, np.int32)
+        waiting, slot = np.arange(len(numbers), dtype=np.int32)[::-1], self._first_slots(numbers)[::-1]
+        while len(waiting):
+            is_free = self._places[slot] < 0
+            self._places[slot[is_free]] = waiting[is_free]
+            has_lost = self._places[slot] != waiting
+            waiting, slot = waiting[has_lost], (slot[has_lost] + 1) % len(self._places)
+
+    def find(self, wanted: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The place of each wanted number among the indexed ``numbers``, or -1."""
+        slot = self._first_slots(wanted)
+        place = self._places[slot]
+        unsettled = np.flatnonzero((place >= 0) & (numbers[place] != wanted)) if len(numbers) else []
+        while len(unsettled):
+            slot[unsettled] += 1
+            place[unsettled] = met = self._places.take(slot[unsettled], mode="wrap")
+            unsettled = unsettled[(met >= 0) & (numbers[met] != wanted[unsettled])]
+        return place
+
+    def _first_slots(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * MIX_FACTORS[0] >> np.uint64(64 - self._bits)).view(np.int64)
+
+
 def _words(words: Words) -> Iterator[tuple[pa.Array, np.ndarray]]:
     yield words.strings(), owners(words.counts)
 
 
 def _byte_grams(words: Words, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     data, bounds = byte_view(pc.binary_join_element_wise(END * depth, words.texts(), END, b""))
-    for first in range(0, len(data), PORTION_BYTES):
-        starts, ends = (np.clip(edges - first, 0, PORTION_BYTES) for edges in (bounds[:-1], bounds[1:] - depth))
-        grams = grams_of(data[first : first + PORTION_BYTES + depth], depth)
+    for first in range(0, len(data), GRAMS_AT_ONCE):
+        starts, ends = (np.clip(edges - first, 0, GRAMS_AT_ONCE) for edges in (bounds[:-1], bounds[1:] - depth))
+        grams = grams_of(data[first : first + GRAMS_AT_ONCE + depth], depth)
         yield pa.array(grams[ranges(starts, ends - starts)]), owners(ends - starts)
 
 
@@ -156,21 +194,27 @@ def _count(texts: DataFrame, source: KeySource, key_type: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", TEXT_AT_ONCE):
             trained_on = batch["trained_on"].to_numpy(zero_copy_only=False)
             for keys, text in source(Words(batch["text"])):
                 waiting.append(_tally(keys, trained_on[text]))
                 if sum(map(len, waiting)) > KEYS_PER_TASK:
                     waiting = [_sum_by_key(*pa.concat_batches(waiting).columns)]
-                    if len(waiting[0]) > KEYS_PER_TASK // 2:
-                        yield waiting.pop()
+                    if len(waiting[0]) > KEYS_PER_TASK * 2 // 3:
+                        yield from _in_slices(waiting.pop())
         if waiting:
-            yield _sum_by_key(*pa.concat_batches(waiting).columns)
+            yield from _in_slices(_sum_by_key(*pa.concat_batches(waiting).columns))
+        waiting.clear()
+        pa.default_memory_pool().release_unused()
 
     partial_counts = texts.drop("doc_id").mapInArrow(count, f"key {key_type}, n_all long, n_train long")
     return partial_counts.groupBy("key").agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train"))
 
 
+def _in_slices(counts: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return pa.table(counts).to_batches(KEYS_PER_TASK // 16)
+
+
 def _tally(keys: pa.Array, in_training: np.ndarray) -> pa.RecordBatch:
     """Count occurrences. For numbers, sorting is three times faster than hashing."""
     if not pa.types.is_integer(keys.type):
@@ -190,7 +234,7 @@ def _sum_by_key(keys: pa.Array, n_all: pa.Array | None, n_train: pa.Array | np.n
 
 def _add_frequent(texts: DataFrame, tables: Broadcast) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", TEXT_AT_ONCE):
             words = Words(batch["text"])
             columns = {name: batch[name] for name in ("doc_id", "trained_on")}
             columns |= {"n_tokens": words.counts + 1, "n_bytes": np.diff(words.bounds[words.firsts]) + 1}
