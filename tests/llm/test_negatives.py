@@ -58,7 +58,8 @@ def test_the_tree_finds_what_a_scan_finds_with_ties_and_large_scores(width, larg
     searches = Searches(vectors, query, *edges.T, lambda query, point: (query + point) % 3 > 0)
     expected = []
     for search, (own, (low, high)) in enumerate(zip(query, edges)):
-        matches = [(-score, point) for point, score in enumerate(scores[own]) if low <= score <= high and (own + point) % 3]
+        admitted = [(-score, point) for point, score in enumerate(scores[own]) if (own + point) % 3]
+        matches = [match for match in admitted if low <= -match[0] <= high]
         expected += [(search, point, -score) for score, point in sorted(matches)[:4]]
     assert list(zip(*RTree.pack(points, 7, 3).search(searches, 4))) == expected
 

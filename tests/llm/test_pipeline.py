@@ -54,6 +54,15 @@ def test_a_stage_alone_copes_with_awkward_rows_and_keeps_all_columns(spark, awkw
     assert {doc[name] for doc in after for name in corpora.CLASHING_NAMES} == {"extra"}
 
 
+def test_the_packing_stage_alone_places_every_id_of_awkward_rows(spark, awkward_dir, library_ids):
+    docs, expected = corpora.awkward_documents(), Counter()
+    for doc, ids in zip(docs, library_ids("byte_bpe_50k.json", [doc["text"] for doc in docs])):
+        expected.update((doc["doc_id"], at, plain.ids_crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048))
+    pieces = rows(corpus_pipeline.pack_sequences(spark, queries.read(spark, awkward_dir), awkward_dir))
+    assert Counter((piece["doc_id"], piece["start"], piece["ids_crc32"]) for piece in pieces) == expected
+    assert max(piece["offset"] + piece["length"] for piece in pieces) == 2048
+
+
 def test_the_whole_pipeline_packs_the_survivors_of_awkward_rows(spark, awkward_dir):
     starts = [piece["doc_id"] for piece in rows(corpus_pipeline.run(spark, awkward_dir)) if piece["start"] == 0]
     assert Counter(starts) == Counter([9, 10, 11, 12, *range(16, 28), 100, 100, None, None, -(1 << 62)])

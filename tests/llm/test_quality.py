@@ -6,7 +6,7 @@ from tests.helpers import assert_rows, rows, table, tuples
 from tests.llm import plain
 from tests.llm.corpora import prose
 from tonemill.llm import addresses, queries
-from tonemill.llm.quality import beta_prior, drop_low_quality, judge_documents, judge_hosts
+from tonemill.llm.quality import HostPolicy, beta_prior, drop_low_quality, judge_documents, judge_hosts
 
 
 def test_signals_agree_with_plain_counting(spark, any_dir):
@@ -50,6 +50,22 @@ def test_hosts_report_a_rate_for_each_rule(spark):
     assert (rates["symbols"], rates["too_short"], rates["repetitive"]) == (0.5, 0.25, 0)
 
 
+@pytest.mark.parametrize(("margin", "blocked"), [(0.0, "cde"), (2.0, "e")])
+def test_host_verdicts_equal_plain_shrinkage_and_a_tie_is_not_blocked(corpus, margin, blocked):
+    failures = {"a": 0, "b": 2, "tie": 4, "f": 3, "c": 5, "d": 6, "e": 8}
+    docs = [(host, number < n_failed) for host, n_failed in failures.items() for number in range(8)]
+    texts = ["short" if fails else prose(number, 30) for number, (_, fails) in enumerate(docs)]
+    strength = max(0.25 * (1 - 1 / 8) / (np.var([n / 8 for n in failures.values()]) - 0.25 / 8) - 1, 2)
+    rates = {host: float((n_failed + 0.5 * strength) / (8 + strength)) for host, n_failed in failures.items()}
+    expected = [
+        (number, rates[host], host in set(blocked), not fails and host not in set(blocked))
+        for number, (host, fails) in enumerate(docs)
+    ]
+    found = judge_documents(corpus(texts, [host for host, _ in docs]), HostPolicy(margin=margin))
+    assert rates["tie"] == 0.5
+    assert_rows(found.select("doc_id", "host_rate", "host_blocked", "kept"), expected)
+
+
 def test_the_prior_that_made_the_hosts_is_recovered():
     generator = np.random.default_rng(0)
     sizes = generator.integers(1, 60, 50_000)

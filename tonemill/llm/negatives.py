@@ -130,9 +130,14 @@ def _mine(anchors: DataFrame, blocks: range, forest: _Forest, mining: Mining, wo
     windows = positives.groupBy("row_no").agg(F.expr(f"sort_array(collect_list({window})) AS windows"))
     negatives = forest.best(anchors.join(growing(windows), "row_no"), blocks, mining.n_negatives, same_label=False)
 
-    named = positives.selectExpr("row_no", "place - 1L AS window_no", "vec_id AS positive_id", "score AS positive_score")
-    return negatives.join(growing(named), ["row_no", "window_no"]).selectExpr(
-        "anchor_id", "positive_id", "place AS rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
+    named = ["row_no", "place - 1L AS window_no", "vec_id AS positive_id", "score AS positive_score"]
+    return negatives.join(growing(positives.selectExpr(*named)), ["row_no", "window_no"]).selectExpr(
+        "anchor_id",
+        "positive_id",
+        "place AS rank",
+        "vec_id AS negative_id",
+        "positive_score",
+        "score AS negative_score",
     )
 
 
