@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop documents with nothing left."""
+    """Cut out every passage of 200 bytes that occurs twice, drop documents with nothing left, and renew ``n_chars``."""
     return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
