@@ -49,13 +49,14 @@ def test_both_encoders_reach_their_marks_on_the_same_held_out_posts(spark, mediu
     scored = rows(training.context_transfer_run(spark, medium_dir))
     texts = {post["row_id"]: post["text"] or "" for post in table(medium_dir, "posts")}
     assert len({(row["row_id"], row["split"], row["label"]) for row in scored}) * 2 == len(scored) == 2 * len(texts)
-    assert len({(row["encoder"], texts[row["row_id"]], row["p_positive"]) for row in scored}) == 2 * len({*texts.values()})
+    scores_of_texts = {(row["encoder"], texts[row["row_id"]], row["p_positive"]) for row in scored}
+    assert len(scores_of_texts) == 2 * len({*texts.values()})
 
     [folder] = (tmp_path / "runs" / f"model={training.SENTIMENT_MODEL}").iterdir()
     run = ModelStore(spark, tmp_path).run(training.SENTIMENT_MODEL, folder.name.removeprefix("run="))
     recorded = {row["encoder"]: row for row in rows(stages.read_comparison(run))}
+    held_out = [row for row in scored if row["split"] == "test" and row["label"] is not None]
     for encoder, mark in {"context": 65, "frequency": 60}.items():
-        test = [row for row in scored if (row["encoder"], row["split"]) == (encoder, "test") and row["label"] is not None]
-        accuracy = 100 * np.mean([row["prediction"] == row["label"] for row in test])
+        accuracy = 100 * np.mean([row["prediction"] == row["label"] for row in held_out if row["encoder"] == encoder])
         assert recorded[encoder]["test_acc"] == pytest.approx(accuracy) and accuracy >= mark
         assert json.loads(recorded[encoder]["params"])["encoder"] == encoder

@@ -3,7 +3,6 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
-import pytest
 import tokenizers
 
 from tests.helpers import assert_binomial, assert_rows, rows, split_sizes, table, tuples, unmasked

@@ -1,6 +1,6 @@
 """Watching a model's input without labels: how far the feed's tokens have moved from the training corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.models.tokenizer import Tokenizer
@@ -18,10 +18,9 @@ def daily_drift(feed: DataFrame, corpus: DataFrame, tokenizer: Tokenizer) -> Dat
     start, end = tokenizer.ids.start, tokenizer.ids.end
 
     def counted(texts: DataFrame, *by: str) -> DataFrame:
-        tokens = tokenize(texts, tokenizer).selectExpr(*by, "explode_outer(input_ids) AS token").where(f"token != {end}")
-        group = f"PARTITION BY {', '.join(by)}" if by else ""
-        content = f"IF(token = {start}, 0, count)"
-        return tokens.groupBy(*by, "token").count().selectExpr("*", f"{content} AS n", f"sum({content}) OVER ({group}) AS total")
+        tokens = tokenize(texts, tokenizer).selectExpr(*by, "explode_outer(input_ids) AS token")
+        counts = tokens.groupBy(*by, "token").count().selectExpr("*", f"IF(token IN ({start}, {end}), 0, count) AS n")
+        return counts.withColumn("total", F.sum("n").over(Window.partitionBy(*by)))
 
     dated = feed.where("created_at IS NOT NULL").selectExpr("post_id", "date(created_at) AS post_day", "text")
     # The baseline, and each day, has at most a row for each token of the vocabulary.
@@ -32,9 +31,10 @@ def daily_drift(feed: DataFrame, corpus: DataFrame, tokenizer: Tokenizer) -> Dat
     terms = " + ".join(f"IF({share} > 0, {share} * log2(2 * {share} / (p + q)), 0)" for share in "pq")
     # A token that the day lacks adds its whole share of the baseline, so such tokens need no rows.
     lacking = "try_divide(max(base_total) - sum(base_n), max(base_total))"
+    divergence = f"least(greatest((sum({terms}) + {lacking}) / 2, 0), 1)"
     return shares.groupBy("post_day").agg(
         F.expr(f"sum(IF(token = {start}, count, 0)) AS n_posts"),
         F.expr("sum(n) AS n_tokens"),
         F.expr("sum(IF(base_n IS NULL, n, 0)) AS n_unseen"),
-        F.expr(f"IF(sum(n) > 0 AND max(base_total) > 0, least(greatest((sum({terms}) + {lacking}) / 2, 0), 1), NULL) AS divergence"),
+        F.expr(f"IF(sum(n) > 0 AND max(base_total) > 0, {divergence}, NULL) AS divergence"),
     )

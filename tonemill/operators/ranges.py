@@ -46,7 +46,7 @@ def draw_ranges(df: DataFrame, draw: str) -> Ranges:
 
 
 def key_ranges(df: DataFrame, keys: Sequence[str], row_bytes: str | None = None) -> Ranges:
-    """Ranges that ascend with ``keys`` and hold similar shares of ``df``: of its ``row_bytes``, if SQL for them is given.
+    """Ranges that ascend with ``keys`` and hold similar shares of the rows, or of the SQL ``row_bytes``.
 
     Sizing takes a count, and each level of cut points a scan of the keys. Put grouping columns first:
     small groups then stay whole and large ones are divided.
@@ -65,7 +65,8 @@ def key_ranges(df: DataFrame, keys: Sequence[str], row_bytes: str | None = None)
     coarse = search_cuts(F.expr(key), cuts, coarse_bits)
     if bits == coarse_bits:
         return Ranges(1 << bits, n_tasks, lambda rows, name: rows.withColumn(name, coarse))
-    further = sample(RANGES_PER_TASK * n_tasks, 1 << 32).withColumn("_coarse", search_cuts(F.col("key"), cuts, coarse_bits))
+    further = sample(RANGES_PER_TASK * n_tasks, 1 << 32)
+    further = further.withColumn("_coarse", search_cuts(F.col("key"), cuts, coarse_bits))
     return _two_levels(further, key, coarse, n_tasks)
 
 
@@ -103,7 +104,8 @@ def _two_levels(sample: DataFrame, key: str, coarse: Column, n_tasks: int) -> Ra
     all_ranges = sample.unionByName(spark.range(n_coarse).selectExpr("int(id) AS _coarse"), allowMissingColumns=True)
     every_few = f"filter(sort_array(collect_list(key)), (key, place) -> (place + 1) % {SAMPLES_PER_RANGE} = 0)"
     cuts = stage(all_ranges.groupBy("_coarse").agg(F.expr(f"{every_few} AS _cuts")), "cut-points")
-    sizes = sorted(cuts.selectExpr("_coarse", "size(_cuts) + 1 AS n", "octet_length(to_json(_cuts)) AS n_bytes").collect())
+    measured = cuts.selectExpr("_coarse", "size(_cuts) + 1 AS n", "octet_length(to_json(_cuts)) AS n_bytes")
+    sizes = sorted(measured.collect())
     firsts = [0, *accumulate(size.n for size in sizes)]
     is_small = broadcast_limit(spark) >= 0 and sum(size.n_bytes for size in sizes) <= MAX_BROADCAST_CUT_BYTES
 
@@ -119,7 +121,8 @@ def _two_levels(sample: DataFrame, key: str, coarse: Column, n_tasks: int) -> Ra
             rows = salted.repartition(n_tasks, *meeting).join(copies.repartition(n_tasks, *meeting), meeting, "left")
         # The search is spelled out, since a lambda would have each row copy its list of cut points.
         for step in (1 << bit for bit in reversed(range(max(size.n for size in sizes).bit_length()))):
-            rows = rows.withColumn("_passed", F.expr(f"_passed + IF(_key >= get(_cuts, _passed + {step - 1}), {step}, 0)"))
+            reaches = f"_key >= get(_cuts, _passed + {step - 1})"
+            rows = rows.withColumn("_passed", F.expr(f"_passed + IF({reaches}, {step}, 0)"))
         first = F.from_json(F.lit(str(firsts)), "array<int>")[F.col("_coarse")]
         return rows.withColumn(name, first + F.col("_passed")).drop("_key", "_coarse", "_passed", "_cuts", "_salt")
 

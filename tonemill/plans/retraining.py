@@ -1,7 +1,5 @@
 """Retraining a deployed model on human verdicts about the feed, and replacing it only if that helps."""
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +51,17 @@ def retrain(
 
     training = HeadTraining(posts.where("sentiment IS NOT NULL"), deployed, config, deployed.classifier().head)
     models = {"p_old": deployed, "p_new": _trained(training, run)}
-    placed = posts.withColumns({"split": F.when(F.expr("sentiment IS NOT NULL"), training.split.name), "label": binary_label()})
-    scored = reduce(lambda rows, name: _with_probability(rows, models[name], name), models, placed)
+    split = F.when(F.col("sentiment").isNotNull(), training.split.name)
+    scored = posts.withColumns({"split": split, "label": binary_label()})
+    for name, stored in models.items():
+        scored = _with_probability(scored, stored, name)
 
     if promoted := _decide(scored.where("split = 'test'"), run):
         result = run.result.current()
         tables = {name: result.link(name) for name in (WEIGHTS, VOCABULARY)}
         store.publish(model, ModelContents(tables, result.info | {"model": model}))
-    predictions = predict_posts(feed, store.published_path(model) if promoted else deployed.path, f"{output}/predictions")
+    serving = store.published_path(model) if promoted else deployed.path
+    predictions = predict_posts(feed, serving, f"{output}/predictions")
     compared = scored.selectExpr(f"{KEY} AS post_id", "split", "label", *models, f"{promoted} AS promoted")
     return compared.join(predictions.select("post_id", "prediction"), "post_id")
 
@@ -96,5 +97,6 @@ def _decide(test: DataFrame, run: Run) -> bool:
     n_test, old, new = test.selectExpr("count(*)", *right).first()
     accuracies = [None if count is None else 100 * count / n_test for count in (old, new)]
     decision = dict(zip(DECISION_SCHEMA.names, (n_test, *accuracies, new is not None and new > old)))
-    VersionedFolder(run.spark, f"{run.path}/{DECISION}").save({DECISION: pa.Table.from_pylist([decision], DECISION_SCHEMA)})
+    row = pa.Table.from_pylist([decision], DECISION_SCHEMA)
+    VersionedFolder(run.spark, f"{run.path}/{DECISION}").save({DECISION: row})
     return decision["promoted"]
