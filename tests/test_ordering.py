@@ -72,6 +72,10 @@ def test_tasks_are_even_in_bytes_when_the_long_rows_lie_together(spark):
     assert largest_task(df, key_ranges(df, ["id"], "n_bytes"), "n_bytes") < 1.5 * ranges.TASK_BYTES
 
 
+def test_a_few_rows_from_a_huge_table_take_one_task(spark):
+    assert key_ranges(spark.range(10**13).limit(5), ["id"]).n_tasks == 1
+
+
 def test_ranges_of_draws_grow_with_the_table_without_reading_it(spark):
     cut = draw_ranges(spark.range(10**13), "id")
     assert 8 * 10**13 / cut.n_tasks <= ranges.TASK_BYTES and cut.count >= 8 * cut.n_tasks

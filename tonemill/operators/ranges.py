@@ -10,6 +10,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tonemill.functions.draws import DRAW_BITS
 from tonemill.session import broadcast_limit, task_count
@@ -26,6 +27,8 @@ SAMPLES_PER_RANGE = 16
 MAX_BROADCAST_CUT_BYTES = 256 << 20
 # Unless a caller says what its rows weigh, they are taken to be this much larger than stored, and at least so large.
 EXPANSION, MIN_ROW_BYTES = 2, 64
+# A few rows computed from a huge table are not huge: a string, list or struct counts as at most this on average.
+MAX_VALUE_BYTES = 1 << 16
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -54,8 +57,7 @@ def key_ranges(df: DataFrame, keys: Sequence[str], row_bytes: str | None = None)
     key = keys[0] if len(keys) == 1 else f"struct({', '.join(keys)})"
     weighed = df.selectExpr(f"{key} AS key", f"bigint({row_bytes or 1}) AS weight")
     total = weighed.selectExpr("coalesce(sum(weight), 0)").first()[0]
-    n_bytes = total if row_bytes else max(EXPANSION * stored_bytes(df), MIN_ROW_BYTES * total)
-    n_tasks, bits = _division(df.sparkSession, n_bytes)
+    n_tasks, bits = _division(df.sparkSession, total if row_bytes else _likely_bytes(df, total))
 
     def sample(n_ranges: int, seed: int) -> DataFrame:
         return weighed.where(f"rand({seed}) * {total} < weight * {SAMPLES_PER_RANGE * n_ranges}D").select("key")
@@ -81,6 +83,11 @@ def search_cuts(value: Column, cuts: Column, bits: int) -> Column:
     return F.aggregate(F.expr(f"array({steps})"), F.lit(0), halve)
 
 
+def _likely_bytes(df: DataFrame, n_rows: int) -> int:
+    widest_row = sum(8 if isinstance(field.dataType, NumericType) else MAX_VALUE_BYTES for field in df.schema)
+    return max(min(EXPANSION * stored_bytes(df), widest_row * n_rows), MIN_ROW_BYTES * n_rows)
+
+
 def _division(spark: SparkSession, n_bytes: int | None) -> tuple[int, int]:
     """The tasks for a table of this size, if it is known, and the bits that number its ranges."""
     n_tasks = task_count(spark)
