@@ -5,6 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.helpers import rows, table, tuples
@@ -114,7 +115,7 @@ def test_the_query_equals_a_fusion_worked_out_page_by_page(spark, any_dir):
     addresses = queries.read(spark, any_dir, "pages").select("url", host_of(F.col("url")).alias("host"))
     groups = tuples(addresses.select("url", suffix_of(F.col("host")), domain_of(F.col("host")), "host"))
     groups = {url: own for url, *own in groups}
-    logs = fitted.log_likelihoods(pa.array([re.sub(NOT_PROSE, " ", page["html"] or "") for page in pages]))
+    logs = fitted.log_likelihoods(pa.array([regex.sub(NOT_PROSE, " ", page["html"] or "") for page in pages]))
     odds = np.exp(logs - logs.max(axis=1, keepdims=True))
     votes = odds / odds.sum(axis=1, keepdims=True) * (odds.min(axis=1, keepdims=True) < 1)
     declared = np.array([(re.findall(r'<html lang="?(\w+)', page["html"] or "") or [None])[0] for page in pages])
