@@ -92,7 +92,7 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents in eight shards by language, source and length, and list each one's place."""
     path = scratch_path(spark, "shards")
-    sharding.write_shards(read(spark, data_dir), path, SHARD_DIMENSIONS, N_SHARDS)
+    sharding.write_shards(read(spark, data_dir), path, SHARD_DIMENSIONS, N_SHARDS, size="n_chars")
     return sharding.read_shards(spark, path).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",

@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.frames import column, columns_except
 from tonemill.operators.ordering import with_position, with_preceding
-from tonemill.operators.ranges import search_cuts
+from tonemill.operators.ranges import MIN_ROW_BYTES, key_ranges, search_cuts
 from tonemill.sources.versions import Version, VersionedFolder
 
 CELL_BITS = 8
 MAX_DIMENSIONS = 5
+# Spark holds no row larger than this.
+MAX_ROW_BYTES = (1 << 31) - 1
 
 
 def assign_shards(
-    rows: DataFrame, dimensions: Sequence[str], n_shards: int, key: str = "doc_id", bits: int = CELL_BITS
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    n_shards: int,
+    key: str = "doc_id",
+    bits: int = CELL_BITS,
+    size: str | None = None,
 ) -> DataFrame:
     """Add each row's ``curve`` index, its ``shard`` from 0, and its gapless ``slot`` in the shard.
 
@@ -30,6 +37,9 @@ def assign_shards(
     work alike; null lies in the lowest cell. Rows are ordered by curve index, then by ``key`` with
     nulls first, and cut into runs whose counts are at most one apart. A cell or a group of repeated
     rows is divided like any other stretch. With fewer rows than shards, the last shards are empty.
+
+    Long rows may lie together on the curve. ``size`` can name a column that tells roughly how many
+    bytes a row has, so that tasks and files get equal bytes; it changes no row's place.
     """
     if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= 12 and n_shards >= 1):
         raise ValueError(f"use 1 to {MAX_DIMENSIONS} dimensions of 1 to 12 bits, and at least one shard")
@@ -37,9 +47,12 @@ def assign_shards(
     located = rows.select(
         F.struct(*columns_except(rows, ["curve", "shard", "slot"])).alias("row"),
         column(rows, key).alias("tie"),
+        (column(rows, size) if size else F.lit(None)).alias("size"),
         F.array(*cells).alias("cells"),
-    ).select("row", "tie", hilbert_index(F.col("cells"), len(dimensions), bits).alias("curve"))
-    placed = with_position(located, "place", order=["curve", "tie"], group_size="n_rows")
+    ).select("row", "tie", "size", hilbert_index(F.col("cells"), len(dimensions), bits).alias("curve"))
+    order, row_bytes = ["curve", "tie"], size and f"least(greatest(size, {MIN_ROW_BYTES}), {MAX_ROW_BYTES})"
+    ranges = key_ranges(located, order, row_bytes)
+    placed = with_position(located, "place", order=order, ranges=ranges, group_size="n_rows")
     # The first ``spare`` shards hold one row more than the ``even`` share.
     return (
         placed.selectExpr("*", f"n_rows DIV {n_shards} AS even", f"n_rows % {n_shards} AS spare")
@@ -48,10 +61,12 @@ def assign_shards(
     )
 
 
-def write_shards(rows: DataFrame, path: str, dimensions: Sequence[str], n_shards: int, key: str = "doc_id") -> Version:
+def write_shards(
+    rows: DataFrame, path: str, dimensions: Sequence[str], n_shards: int, key: str = "doc_id", size: str | None = None
+) -> Version:
     """Store the rows with a folder per shard, beside the box and the run of slots that each file covers."""
     with VersionedFolder(rows.sparkSession, path).replace(dimensions=list(dimensions)) as version:
-        version.write("rows", assign_shards(rows, dimensions, n_shards, key), partition_by=["shard"])
+        version.write("rows", assign_shards(rows, dimensions, n_shards, key, size=size), partition_by=["shard"])
         stored = version.read("rows")
         corners = [
             F.struct(*(bound(column(stored, name)).alias(name) for name in dimensions)).alias(corner)
