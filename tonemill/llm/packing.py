@@ -18,6 +18,7 @@ from tonemill.llm.batches import binary_array, bounds_of, byte_view, owners, por
 from tonemill.llm.encoding import ENCODED_AT_ONCE, TextEncoder
 from tonemill.llm.frames import columns_except, on_all_cores, settle
 from tonemill.operators.ordering import with_position
+from tonemill.operators.ranges import MIN_ROW_BYTES, key_ranges
 from tonemill.session import share, ship_package
 
 CAPACITY = 2048
@@ -151,7 +152,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placements = spark.createDataFrame(pa.table(list(plan.T), names=Placement._fields))
 
     rows = pieces.select("length", "doc_id", "start", F.struct("*").alias("piece"))
-    numbered = with_position(rows, "piece_no", by=["length"], order=["doc_id", "start"])
+    # Pieces that carry their ids weigh by their length, and the long ones lie together in this order.
+    row_bytes = f"{MIN_ROW_BYTES} + 4 * length" if "ids" in pieces.columns else None
+    by_bytes = key_ranges(rows, ["length", "doc_id", "start"], row_bytes)
+    numbered = with_position(rows, "piece_no", by=["length"], order=["doc_id", "start"], ranges=by_bytes)
     return (
         numbered.join(F.broadcast(placements), "length")
         .where("piece_no >= first_piece AND piece_no < first_piece + n_pieces")
