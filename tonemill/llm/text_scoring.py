@@ -113,7 +113,8 @@ class FrequentKeys:
             if (n_rows := n_rows + count) > limit:
                 break
             lowest = value
-        rows = table.where(level >= lowest).toArrow().sort_by([("n_all", "descending")]).drop_columns("n_all")
+        frequent = table.where(level >= lowest).withColumn("level", F.log2("n_all").cast("byte")).drop("n_all")
+        rows = frequent.toArrow().sort_by([("level", "descending")]).drop_columns("level")
         self.keys, self.source = rows["key"].combine_chunks(), source
         # A key that is absent gets row -1, and with it the zero at the end.
         self.values = {name: np.append(rows[name].to_numpy(), 0.0) for name in rows.column_names[1:]}
