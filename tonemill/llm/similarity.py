@@ -15,11 +15,14 @@ each text's number of links and one edge per text that keeps the linked texts co
 A large group of near copies goes through steps 3 and 4 against one typical text first. Jaccard
 distance obeys the triangle inequality, so the texts within half the permitted distance of that centre
 are all linked to each other. The links inside such a *core* are counted exactly, in linear time.
+Looser copies, such as pages filled into one template, join the core in the centre's *family*. They too are
+pruned and verified in tiles, but once for all bands, and on their ``differences`` from the centre: each
+text travels once, to its centre, and never to a tile of its family.
 """
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +43,20 @@ from tonemill.llm.batches import (
     whole_groups,
 )
 from tonemill.llm.components import connected_components
+from tonemill.llm.differences import DIFFERENCE, CentredTexts, Differences
 from tonemill.llm.frames import NO_ID, Workspace, growing, on_all_cores, row_key, settle
+from tonemill.llm.links import TileLinks, links_schema
 from tonemill.llm.tiling import CENTRE_TILE, TILE
 from tonemill.llm.words import Words
+from tonemill.session import task_count
 
 # Four values of 16 bits make a band, so that a band is one 64-bit number.
 BAND_VALUES = 4
 PAIRS_AT_ONCE = 1 << 17
 SIGNATURES_AT_ONCE = 1 << 14
+# A text joins a family from this similarity to the centre on. Such texts agree in two of 32 bands on
+# average, so meeting them all once is less work than meeting them in their buckets.
+KINSHIP = 0.5
 
 
 @dataclass(frozen=True)
@@ -60,11 +69,13 @@ class JaccardJoin:
     n_bands: int = 32
     chunk_texts: int = 512
     chunk_words: int = 1 << 19
+    chunk_differences: int = 4096
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 <= self.tolerance < 1):
             raise ValueError("threshold must lie in (0, 1] and tolerance in [0, 1)")
-        if min(self.shingle_words, self.chunk_texts, self.chunk_words) < 1 or not 1 <= self.n_bands <= 250:
+        sizes = self.shingle_words, self.chunk_texts, self.chunk_words, self.chunk_differences
+        if min(sizes) < 1 or not 1 <= self.n_bands <= 250:
             raise ValueError("sizes must be positive, with at most 250 bands")
 
     @property
@@ -73,7 +84,14 @@ class JaccardJoin:
 
     def n_chunks(self, n_texts: Column, n_words: Column) -> Column:
         """How many chunks so many texts of so many words are cut into."""
-        filled = F.ceil(F.greatest(n_texts / self.chunk_texts, n_words / self.chunk_words))
+        return self._filled(n_texts, n_words, self.chunk_texts)
+
+    def n_family_chunks(self, n_texts: Column, n_words: Column) -> Column:
+        """The same for differences from a centre, of which a chunk holds more."""
+        return self._filled(n_texts, n_words, self.chunk_differences)
+
+    def _filled(self, n_texts: Column, n_words: Column, most_texts: int) -> Column:
+        filled = F.ceil(F.greatest(n_texts / most_texts, n_words / self.chunk_words))
         return F.least(filled, n_texts).cast("int")
 
 
@@ -88,26 +106,27 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     A null or wordless text is linked to nothing. Repeated rows are copies of each other. A null id
     sorts last, so ``class_id`` is null only if the whole class lacks ids.
     """
-    return _classes(docs, join, closeness=(1 + join.threshold) / 2).select(
+    return _classes(docs, join, count_links=True).select(
         "doc_id", F.nullif("root.id", F.lit(NO_ID)).alias("class_id"), "n_links", "n_copies"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows of ``docs`` that stand first in their class; of a repeated row, one stays."""
-    # No links are counted here, so any link to a centre settles a text's class.
-    firsts = _classes(docs, join, closeness=join.threshold).where("key = root").select("key")
+    firsts = _classes(docs, join, count_links=False).where("key = root").select("key")
     rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
     twin_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     kept = rows.join(growing(firsts), "key", "left_semi")
     return kept.withColumn("twin_no", twin_no).where("twin_no = 1").select("row.*")
 
 
-def _classes(docs: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
+def _classes(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     """For each row its ``key``, the key of its class's first row as ``root``, and its counts.
 
-    The texts whose similarity to one centre reaches ``closeness`` count as linked to each other.
+    Without ``count_links`` only the classes are exact: any link to a centre puts a text into its core,
+    and a tile passes over the pairs that it has connected already.
     """
+    closeness = (1 + join.threshold) / 2 if count_links else join.threshold
     texts = docs.select("doc_id", "text", row_key(docs).alias("key"))
     with Workspace(docs.sparkSession, "similarity") as work:
         sketches = work.keep(_sketch(on_all_cores(texts), join))
@@ -117,10 +136,17 @@ def _classes(docs: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
             .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
         )
         members = work.keep(_members(distinct, texts, join, work))
-        centred = _with_centres(members, replace(join, threshold=closeness), work)
-        survivors = work.keep(_prune(tiling.pair_seats(centred, join.n_chunks, work), join))
+        in_crowd = F.exists("buckets", lambda bucket: bucket["n_chunks"] > 1)
+        crowded = work.keep(_with_centres(members.where(in_crowd), join, closeness))
+        centred = crowded.unionByName(members.where(~in_crowd).drop("text"), allowMissingColumns=True)
+        survivors = work.keep(_prune(tiling.bucket_seats(centred, join.n_chunks, work), join))
         with_texts = survivors.join(growing(members.select("node", "copies", "text")), "node")
-        verified = work.keep(_verify(with_texts, join).unionByName(_core_links(centred, work)))
+        relatives = crowded.where("centre IS NOT NULL")
+        verified = work.keep(
+            _verify(with_texts, join, count_links)
+            .unionByName(_family_links(tiling.family_seats(relatives, join.n_family_chunks, work), join, count_links))
+            .unionByName(_core_links(relatives.where("in_core"), work))
+        )
         roots = connected_components(verified.where("node != root").select("node", "root"), work)
         links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         by_text = distinct.select("digest", "node", "copies").join(links, "node", "left").join(roots, "node", "left")
@@ -168,37 +194,54 @@ def _members(distinct: DataFrame, texts: DataFrame, join: JaccardJoin, work: Wor
     )
 
 
-def _with_centres(members: DataFrame, close: JaccardJoin, work: Workspace) -> DataFrame:
-    """Replace each member's text by the ``centre`` of its core; null unless it reaches the threshold with one."""
-    required = minhash.required_matches(close.threshold, close.tolerance, close.n_hashes)
+def _with_centres(members: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
+    """Replace each text of a crowd by the ``centre`` of its family and its difference from that centre.
+
+    The centre is null if the text resembles it too little, and ``in_core`` if they reach ``closeness``.
+    """
+    kinship = min(KINSHIP, closeness)
+    required = minhash.required_matches(kinship, join.tolerance, join.n_hashes)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seats in whole_groups(batches, CENTRE_TILE, PORTION_BYTES, "text"):
-            yield _meet_centres(seats, close, required)
-
-    in_crowd = F.exists("buckets", lambda bucket: bucket["n_chunks"] > 1)
-    no_centre = F.lit(None).cast(members.schema["node"].dataType)
-    apart = members.where(~in_crowd).drop("text").withColumn("centre", no_centre)
-    tiles = tiling.centre_seats(members.where(in_crowd)).repartition(*CENTRE_TILE)
-    met = tiles.sortWithinPartitions(*CENTRE_TILE, F.desc("is_centre")).mapInArrow(meet, apart.schema)
-    return apart.unionByName(work.keep(met))
+            centre, _ = _extents(changes(*(seats[name].to_numpy() for name in CENTRE_TILE)))
+            followers = np.flatnonzero(~seats["is_centre"].to_numpy(zero_copy_only=False))
+            _, promising = minhash.prune(_signature_values(seats), centre[followers], followers, required)
+            texts, similarity = CentredTexts(seats["text"], centre, join.shingle_words), np.zeros(len(seats))
+            similarity[promising] = texts.similarities(promising)
+            met = {name: seats[name] for name in kept.names}
+            met["centre"] = seats["node"].take(pa.array(centre, mask=similarity < kinship))
+            met["in_core"] = similarity >= closeness
+            yield pa.record_batch(met | texts.differences(np.flatnonzero(similarity >= kinship))).take(followers)
+
+    kept = members.drop("text").schema
+    schema = f"{kept.toDDL()}, centre {kept['node'].dataType.simpleString()}, in_core boolean, {DIFFERENCE}"
+    tiles = tiling.centre_seats(members).repartition(*CENTRE_TILE)
+    return tiles.sortWithinPartitions(*CENTRE_TILE, F.desc("is_centre")).mapInArrow(meet, schema)
+
+
+def _family_links(seats: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Prune the pairs of each tile of a family, and verify the rest on their differences."""
+    required = minhash.required_matches(join.threshold, join.tolerance, join.n_hashes)
 
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in whole_groups(batches, TILE, limit=1):
+            values, differences = _signature_values(tile), Differences(tile, join.shingle_words)
+            links, chunk, is_one_chunk = TileLinks(tile), tile["chunk"].to_numpy(), tile["low"][0] == tile["high"][0]
+            for row in range(len(tile) - 1):
+                partners = row + 1 + np.flatnonzero((chunk[row + 1 :] != chunk[row]) | is_one_chunk)
+                partners = partners if count_links else links.unconnected(row, partners)
+                _, partners = minhash.prune(values, np.full(len(partners), row), partners, required)
+                links.add(row, partners[differences.similarities(row, partners) >= join.threshold])
+            yield links.report()
 
-def _meet_centres(seats: pa.RecordBatch, close: JaccardJoin, required: dict[int, int]) -> pa.RecordBatch:
-    """Prune and then verify each text against the centre that opens its tile."""
-    centre, _ = _extents(changes(*(seats[name].to_numpy() for name in CENTRE_TILE)))
-    followers = np.flatnonzero(~seats["is_centre"].to_numpy(zero_copy_only=False))
-    shingles, is_close = _shingle_sets(seats["text"], close.shingle_words), np.zeros(len(seats), bool)
-    for first, row in zip(*minhash.prune(_signature_values(seats), centre[followers], followers, required)):
-        common = len(np.intersect1d(shingles[first], shingles[row], assume_unique=True))
-        is_close[row] = common / (len(shingles[first]) + len(shingles[row]) - common) >= close.threshold
-    centres = seats["node"].take(pa.array(centre, mask=~is_close))
-    return seats.drop_columns([*CENTRE_TILE, "is_centre", "text"]).append_column("centre", centres).take(followers)
+    # These tiles are much work for their bytes, so Spark must not merge their partitions by size.
+    tiles = seats.repartition(task_count(seats.sparkSession), *TILE)
+    return tiles.sortWithinPartitions(*TILE, "node").mapInArrow(link, links_schema(seats))
 
 
-def _core_links(members: DataFrame, work: Workspace) -> DataFrame:
+def _core_links(inside: DataFrame, work: Workspace) -> DataFrame:
     """For each text in a core: the core's smallest text as ``root``, and its links to the rest of the core."""
-    inside = members.where("centre IS NOT NULL")
     cores = work.keep(inside.groupBy("centre").agg(F.min("node").alias("root"), F.sum("copies").alias("n_rows")))
     return inside.join(cores, "centre", "left").selectExpr("node", "root", "n_rows - copies AS n_links")
 
@@ -224,7 +267,7 @@ def _prune(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _prune_tiles(members: pa.RecordBatch, required: dict[int, int]) -> pa.RecordBatch:
-    bucket, low, high, chunk, core = (members[name].to_numpy() for name in [*TILE, "chunk", "core"])
+    bucket, low, high, chunk, family = (members[name].to_numpy() for name in [*TILE, "chunk", "family"])
     band, values = bucket % (1 << tiling.BAND_BITS), _signature_values(members)
     bands = np.ascontiguousarray(values.view(np.uint64).T)
     row = np.arange(len(members))
@@ -238,7 +281,7 @@ def _prune_tiles(members: pa.RecordBatch, required: dict[int, int]) -> pa.Record
     bits, promising = np.zeros(8 * bitmap_bounds[-1], bool), np.zeros(len(members), bool)
     for part in slices_by_weight(n_partners, PAIRS_AT_ONCE):
         left, right = np.repeat(row[part], n_partners[part]), ranges(first_partner[part], n_partners[part])
-        belongs_here = (_first_common_band(bands, left, right) == band[left]) & (core[left] != core[right])
+        belongs_here = (_first_common_band(bands, left, right) == band[left]) & (family[left] != family[right])
         left, right = minhash.prune(values, left[belongs_here], right[belongs_here], required)
         bits[8 * bitmap_bounds[left] + right - tile_start[right]] = True
         promising[left] = promising[right] = True
@@ -262,50 +305,40 @@ def _first_common_band(bands: np.ndarray, left: np.ndarray, right: np.ndarray) -
     return first
 
 
-def _verify(survivors: DataFrame, join: JaccardJoin) -> DataFrame:
+def _verify(survivors: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     """Per tile and linked text: its links there, and the smallest text connected to it there."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in whole_groups(batches, TILE, PORTION_BYTES, "text"):
-            yield _verify_tiles(members, join)
+            yield _verify_tiles(members, join, count_links)
 
-    node_type = survivors.schema["node"].dataType.simpleString()
-    return (
-        survivors.repartition(*TILE)
-        .sortWithinPartitions(*TILE, "node")
-        .mapInArrow(verify, f"node {node_type}, root {node_type}, n_links long")
-    )
+    return survivors.repartition(*TILE).sortWithinPartitions(*TILE, "node").mapInArrow(verify, links_schema(survivors))
 
 
-def _verify_tiles(members: pa.RecordBatch, join: JaccardJoin) -> pa.RecordBatch:
+def _verify_tiles(members: pa.RecordBatch, join: JaccardJoin, count_links: bool) -> pa.RecordBatch:
     shingles = _shingle_sets(members["text"], join.shingle_words)
     sizes = np.array([len(own) for own in shingles])
-    copies, seat = members["copies"].to_numpy(), members["seat"].to_numpy()
+    seat = members["seat"].to_numpy()
     bitmaps, bitmap_bounds = byte_view(members["partners"])
     tile_start, _ = _extents(changes(*(members[name].to_numpy() for name in TILE)))
     first_seat = 8 * bitmap_bounds[tile_start]
     row_at_seat = np.zeros(8 * len(bitmaps), np.int32)
     row_at_seat[first_seat + seat] = np.arange(len(members))
 
-    n_links, root = np.zeros(len(members), np.int64), np.arange(len(members))
+    links = TileLinks(members)
     is_own = np.zeros(max(own[-1] for own in shingles) + 1, bool)
     for row, own in enumerate(shingles):
         seats = np.flatnonzero(np.unpackbits(bitmaps[bitmap_bounds[row] : bitmap_bounds[row + 1]]))
-        if not len(seats):
-            continue
         partners = row_at_seat[first_seat[row] + seats]
+        partners = partners if count_links else links.unconnected(row, partners)
+        if not len(partners):
+            continue
         is_own[own] = True
         met = is_own[np.concatenate([shingles[partner] for partner in partners.tolist()])]
         is_own[own] = False
         common = np.add.reduceat(met, bounds_of(sizes[partners])[:-1], dtype=np.int64)
-        linked = partners[common / (len(own) + sizes[partners] - common) >= join.threshold]
-        n_links[row] += copies[linked].sum()
-        n_links[linked] += copies[row]
-        joined = np.unique(root[np.append(linked, row)])
-        if len(joined) > 1:
-            root[np.isin(root, joined)] = joined[0]
-    found = {"node": members["node"], "root": members["node"].take(root), "n_links": n_links}
-    return pa.record_batch(found).filter(n_links > 0)
+        links.add(row, partners[common / (len(own) + sizes[partners] - common) >= join.threshold])
+    return links.report()
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

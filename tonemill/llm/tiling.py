@@ -2,13 +2,15 @@
 
 A bucket is cut into chunks, and a *tile* compares two chunks. A *seat* puts one text, its ``node``,
 into one tile. A bucket of several chunks is a *crowd*, and would need a tile for every two of them.
-Its texts therefore first meet one central text each. Those close to the same centre form a *core*,
-whose members need not meet each other, so a crowd needs tiles only for what lies outside its core.
+Its texts therefore first meet one central text each. Those that resemble the same centre form a *family*,
+whose members meet once in tiles of their own instead of in each of their crowds. A crowd then needs tiles
+only for what lies outside its largest family, and a family only for what lies outside its *core*, the
+texts so close to the centre that they need not meet at all.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.llm.frames import Workspace, growing
@@ -17,6 +19,8 @@ TILE = ["bucket", "low", "high"]
 CENTRE_TILE = ["bucket", "chunk"]
 # A bucket is one number, which Spark sorts by radix: a hash of a band's values, with the band in its low bits.
 BAND_BITS = 8
+# A text passes over a leader if another leads more than this many times as many of its crowds.
+FAIR_PART = 4
 
 # From a number of texts and their words to the number of chunks that they fill.
 ChunkCount = Callable[[Column, Column], Column]
@@ -26,15 +30,18 @@ def shared_buckets(texts: DataFrame, n_bands: int, n_chunks: ChunkCount, work: W
     """For each ``node`` that agrees with another in a band of its signature, the list of such ``buckets``.
 
     A bucket's ``leader`` is the smallest hash of its nodes, and so stands for a random one of them.
+    Its ``following`` is the number of texts in all the crowds that this node leads.
     """
     hashes = [F.xxhash64(F.substring("signature", 8 * band + 1, 8)) for band in range(n_bands)]
     buckets = [F.shiftleft(hashed, BAND_BITS) + band for band, hashed in enumerate(hashes)]
     entries = texts.select("node", "n_words", F.explode(F.array(*buckets)).alias("bucket"))
+    following = F.sum(F.expr("IF(n_chunks > 1, texts, 0)")).over(Window.partitionBy("leader"))
     shared = work.keep(
         entries.groupBy("bucket")
         .agg(F.expr("count(*) AS texts"), F.expr("sum(n_words) AS words"), F.expr("min(xxhash64(node)) AS leader"))
         .where("texts > 1")
-        .select("bucket", n_chunks(F.col("texts"), F.col("words")).alias("n_chunks"), "leader")
+        .withColumn("n_chunks", n_chunks(F.col("texts"), F.col("words")))
+        .select("bucket", "n_chunks", "leader", following.alias("following"))
     )
     by_node = entries.join(growing(shared), "bucket").groupBy("node")
     return by_node.agg(F.collect_list(F.struct(*shared.columns)).alias("buckets"))
@@ -43,12 +50,15 @@ def shared_buckets(texts: DataFrame, n_bands: int, n_chunks: ChunkCount, work: W
 def centre_seats(members: DataFrame) -> DataFrame:
     """Seat each text of a crowd in one tile with its centre, whose own row there has ``is_centre`` set.
 
-    A text's centre is the leader that it shares most of its crowds with, weighed by their size, so an
-    untypical leader is passed over. Leaders seat themselves, which saves a join.
+    Of the leaders that a text shares a fair part of its crowds with, its centre is the one with the largest
+    following. An untypical leader is thus passed over, and the texts of one group agree on one centre.
+    Leaders seat themselves, which saves a join.
     """
-    rows = members.selectExpr("*", "filter(buckets, bucket -> bucket.n_chunks > 1) AS crowds")
-    votes = "aggregate(crowds, 0L, (total, other) -> total + IF(other.leader = crowd.leader, other.n_chunks, 0))"
-    chosen = f"array_max(transform(crowds, crowd -> named_struct('votes', {votes}, 'crowd', crowd))).crowd"
+    rows = members.selectExpr("*", "filter(buckets, bucket -> bucket.n_chunks > 1) AS crowds").selectExpr(
+        "*", "transform(crowds, crowd -> size(filter(crowds, other -> other.leader = crowd.leader))) AS votes"
+    )
+    merit = f"struct(n * {FAIR_PART} >= array_max(votes) AS fair, crowd.following, crowd.leader, crowd AS crowd)"
+    chosen = f"array_max(zip_with(crowds, votes, (crowd, n) -> {merit})).crowd"
     followers = rows.selectExpr("*", f"{chosen} AS crowd").selectExpr(
         "*", "int(pmod(xxhash64(node), crowd.n_chunks)) AS chunk", "false AS is_centre"
     )
@@ -57,29 +67,45 @@ def centre_seats(members: DataFrame) -> DataFrame:
     return followers.unionByName(leaders).select("crowd.bucket", "chunk", "is_centre", *members.columns)
 
 
-def pair_seats(members: DataFrame, n_chunks: ChunkCount, work: Workspace) -> DataFrame:
-    """The seats of tiles in which any two texts of a bucket meet, unless both are in its largest core.
+def bucket_seats(members: DataFrame, n_chunks: ChunkCount, work: Workspace) -> DataFrame:
+    """The seats of tiles in which any two texts of a bucket meet, unless both are in its largest family.
 
-    ``members`` is a stored table whose ``centre`` is null outside the cores. Two seats have the same
-    ``core`` only if their texts lie in one.
+    ``members`` is a stored table whose ``centre`` is null outside the families. Two seats have the same
+    ``family`` only if their texts lie in one.
     """
     entries = members.selectExpr("node", "n_words", "signature", "centre", "inline(buckets)")
     crowded = entries.where("n_chunks > 1")
     small = entries.where("n_chunks = 1").selectExpr("*", "NULL AS main", "1 AS n_outer", "0 AS n_inner")
-    # The outer chunks come first and meet all chunks. The inner ones, of the largest core, meet only those.
+    seats = _seats(crowded.join(work.keep(_layouts(crowded, n_chunks)), "bucket", "left").unionByName(small))
+    family = "xxhash64(coalesce(centre, node), centre IS NULL) AS family"
+    return seats.selectExpr(*TILE, "node", "chunk", family, "signature")
+
+
+def family_seats(relatives: DataFrame, n_chunks: ChunkCount, work: Workspace) -> DataFrame:
+    """The seats of tiles in which any two texts of a family meet, unless both are ``in_core``.
+
+    A family counts as a bucket, and a text weighs only as much as its difference from the centre.
+    """
+    carried = ["node", "copies", "signature", "n_shingles", "lost", "gained"]
+    entries = relatives.selectExpr(
+        *carried, "xxhash64(centre) AS bucket", "IF(in_core, centre, NULL) AS centre", "n_changed AS n_words"
+    )
+    seats = _seats(entries.join(work.keep(_layouts(entries, n_chunks)), "bucket", "left"))
+    return seats.select(*TILE, "chunk", *carried)
+
+
+def _seats(entries: DataFrame) -> DataFrame:
+    """The outer chunks come first and meet all chunks. The inner ones, of the main centre, meet only those."""
     chunk = "IF(centre = main, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
     return (
-        crowded.join(work.keep(_layouts(crowded, n_chunks)), "bucket", "left")
-        .unionByName(small)
-        .selectExpr("*", f"int({chunk}) AS chunk", "IF(centre = main, n_outer, n_outer + n_inner) AS n_met")
+        entries.selectExpr("*", f"int({chunk}) AS chunk", "IF(centre = main, n_outer, n_outer + n_inner) AS n_met")
         .selectExpr("*", "explode(IF(n_met > 0, sequence(0, n_met - 1), NULL)) AS other")
         .selectExpr("*", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
-        .selectExpr(*TILE, "node", "chunk", "xxhash64(coalesce(centre, node), centre IS NULL) AS core", "signature")
     )
 
 
 def _layouts(entries: DataFrame, n_chunks: ChunkCount) -> DataFrame:
-    """Per crowd, the ``main`` centre, the chunks of its core as ``n_inner``, and the others as ``n_outer``."""
+    """Per bucket, the ``main`` centre, the chunks of its texts as ``n_inner``, and the others as ``n_outer``."""
     by_core = entries.groupBy("bucket", "centre")
     cores = by_core.agg(F.expr("count(*) AS texts"), F.expr("sum(n_words) AS words"))
     size = "struct(IF(centre IS NULL, 0, texts) AS texts, IF(centre IS NULL, 0, words) AS words, centre)"
