@@ -1,9 +1,11 @@
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_rows, rows, table
 from tests.llm import plain
 from tests.llm.corpora import prose
-from tonemill.llm import queries, suffix_arrays
+from tonemill.llm import queries, repeats, suffix_arrays
 from tonemill.llm.repeats import RepeatSearch, find_repeats, remove_repeats
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abab", b"a" * 9]), max_size=90).map(b"".join)
@@ -40,6 +42,29 @@ def test_merged_shards_find_every_repeated_string(segments, length, shard_bytes)
     assert found.tolist() == [len(one) == length and counts[one] > 1 for one in strings]
 
 
+@st.composite
+def marked_texts(draw):
+    content = draw(st.text("aé漢😀", max_size=8)).encode()
+    edges = st.sets(st.integers(0, len(content)), min_size=2, max_size=2).map(sorted).map(tuple)
+    return (content, draw(st.lists(edges, max_size=4))) if content else (None, None)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(marked_texts(), min_size=1, max_size=5))
+def test_a_batch_is_cut_like_each_text_byte_by_byte(marked):
+    expected = []
+    for content, spans in marked:
+        is_cut = [any(start <= at < end for start, end in spans) for at in range(len(content or b""))]
+        runs = [(cut, list(places)) for cut, places in itertools.groupby(range(len(is_cut)), is_cut.__getitem__)]
+        kept = [content[places[0] : places[-1] + 1] for cut, places in runs if not cut]
+        removed = [{"start": places[0], "end": places[-1] + 1} for cut, places in runs if cut]
+        expected.append((removed, b"".join(kept), "".join(piece.decode(errors="ignore") for piece in kept)))
+    contents, spans = zip(*marked)
+    span_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    found = map(dict.values, repeats._cut_out(pa.array(contents, pa.binary()), pa.array(spans, span_lists)).to_pylist())
+    assert [(cut, kept, (kept if whole is None else whole).decode()) for cut, kept, whole in found] == expected
+
+
 def test_the_query_agrees_with_counting_all_strings(spark, any_dir):
     docs = table(any_dir, "documents")
     contents = [(doc["text"] or "").encode() for doc in docs]

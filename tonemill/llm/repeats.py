@@ -30,6 +30,7 @@ from tonemill.llm.batches import (
     bounds_of,
     byte_view,
     changes,
+    list_array,
     mix,
     overlapping,
     owners,
@@ -45,7 +46,8 @@ from tonemill.llm.suffix_arrays import MAX_SHARD_BYTES, repeated_starts, whole_s
 SEGMENT_WINDOWS = 4096
 SHARDS_PER_MERGE = 4
 HASHED_AT_ONCE = 1 << 16
-REMAINDER = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
+REMAINDER = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary, whole_characters binary"
+MAX_CONTINUATION_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -91,10 +93,11 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     # Texts without spans do not travel to Python.
     rest = F.arrow_udf(_cut_out, REMAINDER)(F.when(touched, docs["text"].cast("binary")), marked["spans"])
     whole = F.coalesce(docs["text"].cast("binary"), F.lit(b""))
+    kept_text = F.coalesce(rest["whole_characters"], rest["kept_bytes"]).cast("string")
     results = {
         "removed_spans": rest["removed_spans"],
         "kept_bytes": F.when(touched, rest["kept_bytes"]).otherwise(whole),
-        "kept_text": F.when(touched, rest["kept_text"]).otherwise(docs["text"]),
+        "kept_text": F.when(touched, kept_text).otherwise(docs["text"]),
     }
     return joined.select(*columns_except(docs, results), *(value.alias(name) for name, value in results.items()))
 
@@ -271,19 +274,33 @@ def _compare_segments(segments: pa.RecordBatch, search: RepeatSearch) -> pa.Reco
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    removed, kept_bytes, kept_texts = [], [], []
-    for text, marked in zip(texts, spans):
-        merged = []
-        for span in sorted(marked.as_py() or [], key=lambda span: span["start"]):
-            if merged and span["start"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-            else:
-                merged.append(span)
-        content = text.as_py() or b""
-        edges = [0, *(edge for span in merged for edge in span.values()), len(content)]
-        kept = [content[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        removed.append(merged)
-        kept_bytes.append(b"".join(kept))
-        kept_texts.append("".join(piece.decode(errors="ignore") for piece in kept).encode())
-    fields = [pa.array(removed, spans.type), pa.array(kept_bytes, pa.binary()), pa.array(kept_texts, pa.string())]
-    return pa.StructArray.from_arrays(fields, ["removed_spans", "kept_bytes", "kept_text"])
+    """Each text's ``REMAINDER``. ``whole_characters`` is null unless a span cuts through a character."""
+    data, bounds = byte_view(texts)
+    row, starts, ends = _merged(spans, bounds)
+    removed = pa.StructArray.from_arrays([starts - bounds[row], ends - bounds[row]], ["start", "end"])
+
+    wide_starts, wide_ends = starts.copy(), ends.copy()
+    for _ in range(MAX_CONTINUATION_BYTES):
+        wide_starts -= (wide_starts > bounds[row]) & (data[wide_starts] >> 6 == 0b10)
+        wide_ends += (wide_ends < bounds[row + 1]) & (data.take(wide_ends, mode="clip") >> 6 == 0b10)
+    everyone, halved = np.arange(len(texts)), row[(wide_starts != starts) | (wide_ends != ends)]
+    whole = _without(data, bounds, wide_starts, wide_ends).take(pa.array(everyone, mask=~np.isin(everyone, halved)))
+    fields = [list_array(removed, row, len(texts)), _without(data, bounds, starts, ends), whole]
+    return pa.StructArray.from_arrays(fields, ["removed_spans", "kept_bytes", "whole_characters"])
+
+
+def _merged(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs that each row's spans cover: their rows, and their offsets among texts laid end to end."""
+    row, marked = owners(spans.value_lengths().fill_null(0).to_numpy()), spans.flatten()
+    starts, ends = (np.sort(bounds[row] + marked.field(name).to_numpy()) for name in ("start", "end"))
+    opens = changes(row)
+    opens[1:] |= starts[1:] > ends[:-1]
+    return row[opens], starts[opens], ends[np.roll(opens, -1)]
+
+
+def _without(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts between ``bounds``, less some ascending runs of which each lies inside one text."""
+    edges = np.maximum.accumulate(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]]))
+    lengths = np.diff(edges)
+    is_kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+    return binary_array(data[is_kept], bounds - bounds_of(lengths[1::2])[np.searchsorted(starts, bounds)])
