@@ -14,13 +14,14 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonemill.llm import warc_records
 from tonemill.llm.archive_reader import read_index, read_records
 from tonemill.llm.batches import portions
 from tonemill.llm.frames import Workspace, on_all_cores, settle
+from tonemill.session import task_count
 from tonemill.sources.folders import task_filesystem
 from tonemill.sources.versions import Version, VersionedFolder
 
@@ -51,7 +52,9 @@ def write_page_archives(
     rows = on_all_cores(pages.select("page_id", "url", "html"), "page_id").selectExpr(
         "bigint(page_id) AS page_id", "coalesce(url, 'about:blank') AS url", "binary(coalesce(html, '')) AS payload"
     )
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    # Equal payloads compress so well in a shuffle that Spark would not see their skew, hence the salt.
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(4 * task_count(spark)))
+    rows = rows.withColumns({"content": F.unhex(F.sha2("payload", 256)), "salt": salt})
     with VersionedFolder(spark, path).replace() as version, Workspace(spark, "warc") as work:
         folder = version.folder.uri
 
@@ -62,14 +65,16 @@ def write_page_archives(
                 count = _write_package(f"{folder}/{name}", itertools.chain([first], waiting), moment, package_bytes)
                 yield pa.record_batch({"name": [name], "n_records": [count]})
 
+        all_salts = Window.partitionBy("content")
         originals = (
             rows.where(F.length("payload") >= min_revisit_bytes)
-            .groupBy("content")
-            .agg(F.max("page_id").alias("original_id"), F.count("*").alias("n_pages"))
-            .where("n_pages > 1")
-            .drop("n_pages")
+            .groupBy("content", "salt")
+            .agg(F.max("page_id").alias("last_id"), F.count("*").alias("n_salted"))
+            .withColumns({"original_id": F.max("last_id").over(all_salts), "n": F.sum("n_salted").over(all_salts)})
+            .where("n > 1")
+            .select("content", "salt", "original_id")
         )
-        referred = rows.join(work.keep(originals), "content", "left")
+        referred = rows.join(work.keep(originals), ["content", "salt"], "left").drop("salt")
         version.write("packages", referred.mapInArrow(write, "name string, n_records long"))
     return version
 
