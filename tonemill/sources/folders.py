@@ -28,6 +28,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def n_bytes(self) -> int:
+        """The size of all files in and below the folder, which must exist."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def has_file(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 

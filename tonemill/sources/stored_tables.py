@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.operators.selection import latest_per_key
-from tonemill.sources.folders import NewFolder
+from tonemill.sources.folders import Folder, NewFolder
 from tonemill.sources.versions import Version, VersionedFolder
 
 ROWS = "rows"
 LOAD = "load_no"
 
-# Once a read has to combine this many loads, they are folded into one.
+# Once a read has to combine this many open loads, they are folded into one.
 MAX_OPEN_LOADS = 8
+# Rewriting a load this small costs less than opening it in every read.
+SMALL_LOAD_BYTES = 4 << 20
 # A long-running job removes a folded load of its own this many writes later, when no read still needs it.
 KEPT_WRITES = 4 * MAX_OPEN_LOADS
 PART = "part"
+# The only bucket of a table without partitions.
+WHOLE_TABLE = "true"
+
+# For each bucket or partition, by the name of its folder, the numbers of its loads from oldest to newest.
+Loads = dict[str, list[int]]
 
 
 def newest_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +33,29 @@ def newest_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(rows.groupBy(*keys).agg(F.max(LOAD).alias(LOAD)), [*keys, LOAD], "left_semi")
 
 
+def count_settled(sizes: Sequence[int]) -> int:
+    """How many of the oldest loads are *settled*, given the bytes of all. The others are *open*.
+
+    A load stays settled, and is not rewritten, while it outweighs all later ones together. A fold thus
+    doubles the bytes around a row, so the times that it is rewritten and the loads that a read combines
+    both grow only with the logarithm of the table's size.
+    """
+    is_open = (size <= max(sum(sizes[place + 1 :]), SMALL_LOAD_BYTES) for place, size in enumerate(sizes))
+    return [*is_open, True].index(True)
+
+
+def plan_fold(versions: VersionedFolder, loads: Loads, touched: Iterable[str]) -> tuple[Loads, Loads]:
+    """The settled and the open loads of those ``touched`` buckets that are due for a fold."""
+    settled, due = {}, {}
+    for name in (name for name in touched if len(loads[name]) >= MAX_OPEN_LOADS):
+        inner = ROWS if name == WHOLE_TABLE else f"{ROWS}/{name}"
+        folders = [Folder(versions.folder.spark, f"{versions.path_of(number)}/{inner}") for number in loads[name]]
+        n_settled = count_settled([folder.n_bytes() for folder in folders])
+        if len(folders) - n_settled >= MAX_OPEN_LOADS:
+            settled[name], due[name] = loads[name][:n_settled], loads[name][n_settled:]
+    return settled, due
+
+
 class OwnWrites:
     """The versions that one writer has made, so that it can remove those that it has long since folded."""
 
@@ -85,7 +115,8 @@ class GroupTable:
     """A table in which a load replaces all stored rows of the keys it holds, and no others.
 
     The first of ``partition_by``, if any, must be a whole number among the keys. Each of its *buckets* is
-    folded by itself, so a load never causes the rewrite of a bucket that it does not touch.
+    folded by itself, so a load never causes the rewrite of a bucket that it does not touch. Within a
+    bucket, only the open loads are folded; see ``count_settled``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
@@ -100,8 +131,10 @@ class GroupTable:
         stored = self.versions.latest()
         version = self._write(rows, stored.info["buckets"] if stored else {})
         buckets = version.info["buckets"]
-        if crowded := [bucket for bucket, loads in buckets.items() if len(loads) >= MAX_OPEN_LOADS]:
-            self._write(self._read(version, crowded), buckets | dict.fromkeys(crowded, []))
+        touched = [bucket for bucket, loads in buckets.items() if version.number in loads]
+        settled, due = plan_fold(self.versions, buckets, touched)
+        if due:
+            self._write(self._fold(version, due, leaves_older=any(settled.values())), buckets | settled)
         return version.read(ROWS).drop(LOAD)
 
     def read(self) -> DataFrame:
@@ -109,10 +142,13 @@ class GroupTable:
         stored = self.versions.current()
         return self._read(stored, stored.info["buckets"])
 
-    def _read(self, stored: Version, buckets: Iterable[str]) -> DataFrame:
+    def _fold(self, stored: Version, due: Loads, leaves_older: bool) -> DataFrame:
+        return self._read(stored, due)
+
+    def _read(self, stored: Version, buckets: Loads) -> DataFrame:
         schema, by_bucket, loads = stored.schema(ROWS), stored.info["buckets"], []
         for number in stored.info["loads"]:
-            if wanted := [bucket for bucket in buckets if number in by_bucket[bucket]]:
+            if wanted := [bucket for bucket in buckets if number in buckets[bucket]]:
                 load = self.spark.read.schema(schema).parquet(f"{self.versions.path_of(number)}/{ROWS}")
                 loads.append(load if len(wanted) == len(by_bucket) else load.where(" OR ".join(wanted)))
         rows = reduce(DataFrame.unionByName, loads or [self.spark.createDataFrame([], schema)])
@@ -120,7 +156,7 @@ class GroupTable:
             rows = self._resolve(rows)
         return rows.selectExpr(*(name for name in schema.names if name != LOAD))
 
-    def _write(self, rows: DataFrame | pa.Table, earlier: dict[str, list[int]]) -> Version:
+    def _write(self, rows: DataFrame | pa.Table, earlier: Loads) -> Version:
         """``earlier`` lists each bucket's loads. A bucket is named, like its folder, by the condition for its rows."""
         with self.versions.replace() as version:
             if isinstance(rows, pa.Table):
@@ -128,7 +164,7 @@ class GroupTable:
             else:
                 load = rows.sortWithinPartitions(*self.keys).selectExpr("*", f"{version.number} AS {LOAD}")
             version.write(ROWS, load, self.partition_by)
-            touched = ["true"]
+            touched = [WHOLE_TABLE]
             if self.partition_by:
                 touched = [name for name in version.folder.child(ROWS).names() if "=" in name]
             buckets = earlier | {bucket: [*earlier.get(bucket, []), version.number] for bucket in touched}
@@ -159,8 +195,13 @@ class KeyedTable(GroupTable):
         self.precedence = precedence
         self.keep = keep
 
-    def _read(self, stored: Version, buckets: Iterable[str]) -> DataFrame:
-        return super()._read(stored, buckets).where(self.keep)
+    def read(self) -> DataFrame:
+        return super().read().where(self.keep)
+
+    def _fold(self, stored: Version, due: Loads, leaves_older: bool) -> DataFrame:
+        """A row that removes its key stays stored while an older row, or a late one, could take its place."""
+        rows = self._read(stored, due)
+        return rows if leaves_older or self.precedence else rows.where(self.keep)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.precedence, LOAD])
@@ -184,21 +225,22 @@ class PartitionedTable:
         stored = self.versions.latest()
         version, touched = self._write(rows, stored.info["loads"] if stored else {})
         loads = version.info["loads"]
-        if crowded := [name for name in touched if len(loads[name]) >= MAX_OPEN_LOADS]:
-            version, _ = self._write(self._read(version, crowded), loads | dict.fromkeys(crowded, []))
-        return self._read(version, touched)
+        settled, due = plan_fold(self.versions, loads, touched)
+        if due:
+            version, _ = self._write(self._read(version, due), loads | settled)
+        return self._read(version, {name: version.info["loads"][name] for name in touched})
 
     def read(self) -> DataFrame:
         stored = self.versions.current()
         return self._read(stored, stored.info["loads"])
 
-    def _read(self, stored: Version, partitions: Iterable[str]) -> DataFrame:
-        loads, schema = stored.info["loads"], stored.schema(ROWS)
-        paths = [f"{self.versions.path_of(number)}/{ROWS}/{name}" for name in partitions for number in loads[name]]
+    def _read(self, stored: Version, loads: Loads) -> DataFrame:
+        schema = stored.schema(ROWS)
+        paths = [f"{self.versions.path_of(number)}/{ROWS}/{name}" for name in loads for number in loads[name]]
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
         return latest_per_key(rows.drop(PART), self.keys, [LOAD]).drop(LOAD)
 
-    def _write(self, rows: DataFrame, earlier_loads: dict[str, list[int]]) -> tuple[Version, list[str]]:
+    def _write(self, rows: DataFrame, earlier_loads: Loads) -> tuple[Version, list[str]]:
         with self.versions.replace() as version:
             load = rows.selectExpr("*", f"{version.number} AS {LOAD}", f"string({self.keys[0]}) AS {PART}")
             version.write(ROWS, load.hint("rebalance", PART), [PART])
