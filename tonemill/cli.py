@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill import queries
-from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig, RetrainingConfig, SentimentConfig
+from tonemill.config import LOG_INTERVAL, HeadConfig, MinibatchConfig, MlmConfig, RetrainingConfig, SentimentConfig
 from tonemill.models.tokenizer import Tokenizer
 from tonemill.operators import drift, experiments
 from tonemill.plans import datasets, files, inference, retraining, stages, tracking
@@ -194,6 +194,13 @@ def profile_run(spark, output, model_name, run_id, steps=False):
     return tracking.pass_profile(run).orderBy("epoch", "split")
 
 
+@command
+def show_progress(spark, output, model_name, run_id, interval=LOG_INTERVAL):
+    """Show a run's running loss, accuracy and milliseconds per batch, as far as it has got."""
+    batches = ModelStore(spark, output).run(model_name, run_id).batches.read()
+    return tracking.progress_log(batches, interval).orderBy("epoch", "batch_no")
+
+
 @command
 def predict(spark, live_posts, model, output):
     """Score all collected posts and store the predictions."""
