@@ -75,3 +75,30 @@ def test_boxes_outside_the_window_or_below_the_best_are_never_opened(highest):
     searches = Searches(np.array([[3, -5]]), np.array([0]), np.array([-(10**9)]), np.array([highest]), admits)
     assert len(tree.search(searches, 3)[0]) == 3
     assert len(scored) < 65_536 / 25
+
+
+@pytest.mark.parametrize("n_labels", [10, 100, 5000])
+def test_a_search_for_one_label_opens_few_boxes_even_in_many_dimensions(n_labels):
+    random, scored = np.random.default_rng(0), []
+    points, labels = random.integers(-99, 99, (16_384, 64)), random.permutation(16_384) % n_labels
+
+    def admits(query, numbers):
+        scored.extend(numbers)
+        return labels[numbers] == labels[query]
+
+    def may_admit(query, least, greatest):
+        return (least <= labels[query]) & (labels[query] <= greatest)
+
+    searches = Searches(points[:1], np.array([0]), np.array([-(10**9)]), np.array([10**9]), admits, may_admit)
+    expected = sorted(np.flatnonzero(labels == labels[0]), key=lambda number: -points[number] @ points[0])[:3]
+    assert RTree.pack(points, 128, 16, labels).search(searches, 3)[1].tolist() == expected
+    assert len(scored) < 16_384 / 5
+
+
+def test_a_dominant_label_beside_rare_and_negative_ones_loses_no_triple(spark):
+    random = np.random.default_rng(1)
+    labels = np.where(random.random(900) < 0.4, 7, random.zipf(1.3, 900) % 200 - 3).tolist()
+    rows = [(number, vector, labels[number]) for number, vector, _ in embeddings.numbered(random.normal(size=(900, 4)))]
+    expected = list(by_scoring_all_rows(rows, 4))
+    assert len(expected) > 500
+    assert_rows(mined(spark, rows, Mining(shard_numbers=2000, leaf_size=5, fanout=3)), expected)

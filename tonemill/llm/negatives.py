@@ -95,8 +95,9 @@ class _Forest:
     def __init__(self, points: DataFrame, form: VectorFormat, mining: Mining, work: Workspace):
         def pack(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("vec_id")
-            tree = RTree.pack(mining.integers(form.unpack(shard["vector"])), mining.leaf_size, mining.fanout)
-            content = to_bytes(shard["vec_id"].to_numpy(), shard["label"].to_numpy(), *tree)
+            ids, labels = shard["vec_id"].to_numpy(), shard["label"].to_numpy()
+            tree = RTree.pack(mining.integers(form.unpack(shard["vector"])), mining.leaf_size, mining.fanout, labels)
+            content = to_bytes(ids, labels, *tree)
             return pa.table({"shard": shard["shard"][:1], "tree": [content]})
 
         self.form, self.mining = form, mining
@@ -150,10 +151,14 @@ def _search(stored: pa.Scalar, anchors: pa.Table, vectors: np.ndarray, k: int, s
             return (own_labels[anchor] == labels[point]) & (own_ids[anchor] != ids[point])
         return own_labels[anchor] != labels[point]
 
+    def may_admit(anchor: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+        own = own_labels[anchor]
+        return (least <= own) & (own <= greatest) if same_label else (least != own) | (greatest != own)
+
     windows = anchors["windows"].combine_chunks()
     n_windows = windows.value_lengths().to_numpy()
     lowest, highest = (windows.flatten().field(name).to_numpy() for name in ("lowest", "highest"))
-    searches = Searches(vectors, owners(n_windows), lowest, highest, admits)
+    searches = Searches(vectors, owners(n_windows), lowest, highest, admits, may_admit)
     search, point, score = RTree(*tree).search(searches, k)
     anchor = searches.query[search]
     return pa.table([row_nos[anchor], own_ids[anchor], ranges(0, n_windows)[search], ids[point], score], schema=MATCHES)

@@ -3,6 +3,9 @@
 It is packed by Sort-Tile-Recursive (Leutenegger et al., 1997). Within a bounding box, each
 coordinate adds between ``q * low`` and ``q * high`` to the product with a query q, so the sums of these
 intervals enclose the scores of all vectors in the box.
+
+A point's label is one more axis, and the first to be cut. In many evenly filled dimensions the intervals
+of scores rule out few boxes, but those of labels still keep a search for one label away from the others.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ class Searches(NamedTuple):
     """Search ``i`` wants scores from ``lowest[i]`` to ``highest[i]`` with the query ``vectors[query[i]]``.
 
     ``admits`` takes a column of query numbers and a row of point numbers, and says which may match.
+    ``may_admit`` says so of boxes, from the query numbers and rows of their least and greatest labels.
     """
 
     vectors: np.ndarray
@@ -28,6 +32,7 @@ class Searches(NamedTuple):
     lowest: np.ndarray
     highest: np.ndarray
     admits: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    may_admit: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
 class RTree(NamedTuple):
@@ -40,20 +45,23 @@ class RTree(NamedTuple):
     numbers: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    least_label: np.ndarray
+    greatest_label: np.ndarray
     first: np.ndarray
     end: np.ndarray
     is_leaf: np.ndarray
 
     @classmethod
-    def pack(cls, points: np.ndarray, leaf_size: int, fanout: int) -> RTree:
-        """Build the tree over at least one point."""
-        numbers = _sort_tile(points, leaf_size).astype(np.int32)
-        points = points[numbers].astype(np.min_scalar_type(-int(np.abs(points).max()) - 1))
-        levels, level, n_below = [], _enclose(points, points, leaf_size, 0, is_leaf=True), 0
+    def pack(cls, points: np.ndarray, leaf_size: int, fanout: int, labels: np.ndarray | None = None) -> RTree:
+        """Build the tree over at least one point. Without ``labels``, all points have the same."""
+        labels = np.zeros(len(points), np.int8) if labels is None else labels
+        numbers = _sort_tile(points, labels, leaf_size).astype(np.int32)
+        points, labels = points[numbers].astype(np.min_scalar_type(-int(np.abs(points).max()) - 1)), labels[numbers]
+        levels, level, n_below = [], _enclose([points, points, labels, labels], leaf_size, 0, is_leaf=True), 0
         while len(level[0]) > 1:
-            order = _sort_tile(level[0] / 2 + level[1] / 2, fanout)
+            order = _sort_tile(level[0] / 2 + level[1] / 2, level[2], fanout)
             levels.append([values[order] for values in level])
-            level = _enclose(*levels[-1][:2], fanout, n_below, is_leaf=False)
+            level = _enclose(levels[-1][:4], fanout, n_below, is_leaf=False)
             n_below += len(order)
         return cls(points, numbers, *map(np.concatenate, zip(*levels, level)))
 
@@ -62,7 +70,8 @@ class RTree(NamedTuple):
 
         All searches share one queue, so that a box is opened once for all that still need it. The box
         that promises most comes first. A search drops a box whose scores lie outside its window, or
-        strictly below its k-th best: an equal score could still win the tie.
+        strictly below its k-th best: an equal score could still win the tie. It also drops one whose labels
+        it cannot admit.
         """
         largest = max(-int(self.low[-1].min()), int(self.high[-1].max()))
         beyond = int(np.abs(searches.vectors).sum(axis=1).max(initial=0)) * largest + 1
@@ -83,6 +92,9 @@ class RTree(NamedTuple):
                 lower, upper = self._intervals(vectors[queries], inside)
                 promised = np.minimum(upper[own], ceiling[active, None])
                 is_open = promised >= np.maximum(lower[own], floor[active, None])
+                if searches.may_admit:
+                    labels = self.least_label[inside], self.greatest_label[inside]
+                    is_open &= searches.may_admit(queries[:, None], *labels)[own]
                 for child in np.flatnonzero(is_open.any(axis=0)):
                     hopes = promised[is_open[:, child], child]
                     heapq.heappush(queue, (-hopes.max(), inside.start + child, active[is_open[:, child]], hopes))
@@ -110,10 +122,10 @@ class RTree(NamedTuple):
         return positive @ low + negative @ high, positive @ high + negative @ low
 
 
-def _sort_tile(points: np.ndarray, capacity: int) -> np.ndarray:
+def _sort_tile(points: np.ndarray, labels: np.ndarray, capacity: int) -> np.ndarray:
     """An order in which every ``capacity`` points form a tile, and ascend by number within it.
 
-    The points are cut into slabs along one axis, and each slab along the next. With many dimensions the
+    The points are cut into slabs by label, and each slab along one axis after another. With many dimensions the
     tiles run out before the axes do, so the axes of widest spread come first.
     """
     axes = np.argsort(-points.std(axis=0), kind="stable")
@@ -126,14 +138,29 @@ def _sort_tile(points: np.ndarray, capacity: int) -> np.ndarray:
         slab = capacity * math.ceil(n_tiles / math.ceil(n_tiles ** (1 / (len(axes) - depth))))
         return np.concatenate([cut(rows[first : first + slab], depth + 1) for first in range(0, len(rows), slab)])
 
-    return cut(np.arange(len(points)), 0)
+    return np.concatenate([cut(slab, 0) for slab in _label_slabs(labels, capacity)])
+
 
+def _label_slabs(labels: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """The rows in order of label, cut between tiles. The tiles that one label fills form a slab.
+
+    Rare labels share slabs of the square root of all tiles, so their boxes are narrow in both label and space.
+    """
+    rows, firsts = np.argsort(labels, kind="stable"), np.arange(0, len(labels), capacity)
+    least, greatest = labels[rows[firsts]], np.maximum.reduceat(labels[rows], firsts)
+    is_shared, is_full = least != greatest, np.arange(1, len(firsts)) % math.isqrt(len(firsts)) == 0
+    begins_slab = np.where(is_shared[:-1] & is_shared[1:], is_full, least[:-1] != greatest[1:])
+    return np.split(rows, firsts[1:][begins_slab])
 
-def _enclose(low: np.ndarray, high: np.ndarray, capacity: int, offset: int, is_leaf: bool) -> list[np.ndarray]:
-    """One level of boxes, each around ``capacity`` consecutive entries that are numbered from ``offset``."""
-    firsts = np.arange(0, len(low), capacity)
-    corners = [np.minimum.reduceat(low, firsts), np.maximum.reduceat(high, firsts)]
-    return [*corners, offset + firsts, offset + np.minimum(firsts + capacity, len(low)), np.full(len(firsts), is_leaf)]
+
+def _enclose(ends: list[np.ndarray], capacity: int, offset: int, is_leaf: bool) -> list[np.ndarray]:
+    """One level of boxes, each around ``capacity`` consecutive entries that are numbered from ``offset``.
+
+    ``ends`` holds the entries' low and high corners, and their least and greatest labels.
+    """
+    firsts = np.arange(0, n_entries := len(ends[0]), capacity)
+    outer = [extreme.reduceat(values, firsts) for extreme, values in zip([np.minimum, np.maximum] * 2, ends)]
+    return [*outer, offset + firsts, offset + np.minimum(firsts + capacity, n_entries), np.full(len(firsts), is_leaf)]
 
 
 def _highest(scores: np.ndarray, k: int, nothing: int) -> tuple[np.ndarray, np.ndarray]:
