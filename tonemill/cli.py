@@ -44,6 +44,7 @@ HELP = {
     "lowercase": "lowercase texts before tokenizing",
     "encoder": "what of stage one the text vectors are made from: frequency (default) or context",
     "steps": "show the train steps instead, also of an unfinished run",
+    "interval": "batches from one row to the next; default: %(default)r",
     "parameter": "default: %(default)r",
     "name": "a query listed in the README",
 }
@@ -271,6 +272,8 @@ def _parser() -> argparse.ArgumentParser:
                     add(_flag(field.name), type=field.type, default=field.default, help=HELP["parameter"])
             elif option.default is False:
                 add(_flag(option.name), action="store_true", help=HELP[option.name])
+            elif isinstance(option.default, int):
+                add(_flag(option.name), type=int, default=option.default, help=HELP[option.name])
             else:
                 add(_flag(option.name), required=option.default is option.empty, help=HELP[option.name])
     return parser
