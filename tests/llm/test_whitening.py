@@ -5,7 +5,7 @@ from tests.helpers import rows
 from tests.llm import embeddings
 from tonemill.llm import whitening
 from tonemill.llm.lanczos import leading_directions
-from tonemill.llm.whitening import fit_whitening
+from tonemill.llm.whitening import fit_whitening, load_whitening
 from tonemill.session import changed_settings
 
 SPECTRA = {
@@ -78,3 +78,16 @@ def test_a_huge_offset_costs_no_precision_and_a_line_has_one_component(spark):
 def test_fewer_than_two_distinct_vectors_give_no_components(spark, n_copies):
     table = embeddings.frame(spark, [(1, [0.1, 0.7], 0)] * n_copies)
     assert [row["whitened"] for row in rows(fit_whitening(table).apply(table))] == [[]] * n_copies
+
+
+@pytest.mark.parametrize("n_vectors", [1, 20])
+def test_a_stored_fit_whitens_later_vectors_as_the_fresh_one_does(spark, tmp_path, n_vectors):
+    vectors = embeddings.numbered(np.random.default_rng(0).normal(size=(30, 2)))
+    fitted = fit_whitening(embeddings.frame(spark, vectors[:n_vectors]))
+    fitted.save(spark, tmp_path)
+    loaded, later = load_whitening(spark, tmp_path), embeddings.frame(spark, vectors[20:]).coalesce(1)
+    assert (loaded.form, loaded.centre.n, loaded.identity_error) == (fitted.form, n_vectors, fitted.identity_error)
+    for name in ("components", "deviations", "explained"):
+        np.testing.assert_array_equal(getattr(loaded, name), getattr(fitted, name))
+    found, expected = ([row["whitened"] for row in rows(fit.apply(later))] for fit in (loaded, fitted))
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-14)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,11 +21,13 @@ from tonemill.llm.vectors import VectorFormat, from_bytes, scatter, to_bytes
 from tonemill.models.arrays import to_lists
 from tonemill.operators.vector_sums import SLICES, add_up, to_slices
 from tonemill.session import share
+from tonemill.sources.versions import VersionedFolder
 
 # A block stays in the processor's cache between its two products.
 BLOCK_NUMBERS = 1 << 17
 # Every pass starts a task per stored part, so parts are not made smaller than this.
 MIN_PART_NUMBERS = 1 << 22
+COMPONENTS = "components"
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,31 @@ class Whitening:
 
         return rows.select(*columns_except(rows, ["whitened"]), whiten("embedding").alias("whitened"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit with a row per component, so that vectors which come later land in the same space."""
+        rows = {"component": np.arange(len(self.components)) + 1, "direction": to_lists(self.components)}
+        VersionedFolder(spark, path).save(
+            {COMPONENTS: pa.table(rows | {"deviation": self.deviations, "explained": self.explained})},
+            form=[self.form.width, np.dtype(self.form.dtype).name, self.form.n_vectors],
+            centre=[self.centre.n, self.centre.origin.tolist(), self.centre.differences.tolist()],
+            identity_error=self.identity_error,
+        )
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that was saved last at ``path``, with every number as it was."""
+    stored = VersionedFolder(spark, path).current()
+    (width, dtype, n_vectors), (n, *mean) = stored.info["form"], stored.info["centre"]
+    rows = stored.read(COMPONENTS).toArrow().sort_by("component")
+    return Whitening(
+        VectorFormat(width, np.dtype(dtype).type, n_vectors),
+        Centre(n, *np.array(mean)),
+        np.reshape(rows["direction"].to_pylist(), (len(rows), width)),
+        rows["deviation"].to_numpy(),
+        rows["explained"].to_numpy(),
+        stored.info["identity_error"],
+    )
+
 
 def fit_whitening(rows: DataFrame, n_components: int = 16) -> Whitening:
     """Fit on every distinct ``embedding`` once, so that copies pull no component their way.
