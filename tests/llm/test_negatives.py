@@ -2,12 +2,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows
 from tests.llm import embeddings
+from tonemill.llm import negatives
 from tonemill.llm.negatives import Mining, mine_hard_negatives
 from tonemill.llm.rtree import RTree, Searches
+from tonemill.operators.selection import top_per_group
 
 DIVIDED = Mining(shard_numbers=200, block_anchors=8, blocks_per_wave=2, leaf_size=3, fanout=2)
 
@@ -102,3 +105,15 @@ def test_a_dominant_label_beside_rare_and_negative_ones_loses_no_triple(spark):
     expected = list(by_scoring_all_rows(rows, 4))
     assert len(expected) > 500
     assert_rows(mined(spark, rows, Mining(shard_numbers=2000, leaf_size=5, fanout=3)), expected)
+
+
+def test_after_the_scouts_most_shards_return_nothing(spark, monkeypatch):
+    def counted(matches, *how):
+        returned.append(Observation())
+        return top_per_group(matches.observe(returned[-1], F.count("*").alias("n")), *how)
+
+    returned, rows = [], embeddings.numbered(np.random.default_rng(2).normal(size=(2000, 4)))
+    monkeypatch.setattr(negatives, "top_per_group", counted)
+    assert_rows(mined(spark, rows, Mining(shard_numbers=126)), list(by_scoring_all_rows(rows, 4)))
+    n_anchors, n_shards, per_visit = 200, 64, 5 + 5 * 3
+    assert 0 < sum(own.get["n"] for own in returned) <= n_anchors * per_visit * 2 * math.sqrt(n_shards)

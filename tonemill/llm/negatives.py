@@ -25,6 +25,8 @@ from tonemill.llm.vectors import VectorFormat, from_bytes, to_bytes
 from tonemill.operators.selection import top_per_group
 
 LARGEST_SCORE = 1 << 61
+# With fewer shards, searching some of them ahead of the others saves nothing.
+MIN_SCOUTED_SHARDS = 4
 MATCHES = pa.schema(dict.fromkeys(["row_no", "anchor_id", "window_no", "vec_id", "score"], pa.int64()))
 
 
@@ -100,14 +102,30 @@ class _Forest:
             content = to_bytes(ids, labels, *tree)
             return pa.table({"shard": shard["shard"][:1], "tree": [content]})
 
-        self.form, self.mining = form, mining
+        self.form, self.mining, self.work = form, mining, work
         self.n_shards = 1 + form.n_vectors * form.width // mining.shard_numbers
         shard = f"int(pmod(xxhash64(row_no), {self.n_shards})) AS shard"
         shards = points.selectExpr(shard, "vec_id", "label", "vector").groupBy("shard")
         self.trees = work.keep(shards.applyInArrow(pack, "shard int, tree binary"))
 
     def best(self, anchors: DataFrame, blocks: range, k: int, same_label: bool) -> DataFrame:
-        """For each of each anchor's ``windows``, its first ``k`` matches in all shards, with their ``place``."""
+        """For each of each anchor's ``windows``, its first ``k`` matches in all shards, with their ``place``.
+
+        The square root of all shards, the *scouts*, are searched first. The others start from the k-th score
+        found there, so they prune from their first box on, and the matches that travel grow only with that root.
+        """
+
+        def first(matches: DataFrame) -> DataFrame:
+            return top_per_group(matches, ["row_no", "window_no"], [F.desc("score"), "vec_id"], k)
+
+        shards, n_scouts = range(self.n_shards), math.isqrt(self.n_shards)
+        if self.n_shards < MIN_SCOUTED_SHARDS:
+            return first(self._matches(anchors, blocks, shards, k, same_label))
+        scouted = self.work.keep(first(self._matches(anchors, blocks, shards[:n_scouts], k, same_label)))
+        narrowed = _raise_floors(anchors, scouted.where(f"place = {k}"))
+        return first(self._matches(narrowed, blocks, shards[n_scouts:], k, same_label).union(scouted[MATCHES.names]))
+
+    def _matches(self, anchors: DataFrame, blocks: range, shards: range, k: int, same_label: bool) -> DataFrame:
         form, mining = self.form, self.mining
 
         def search(stored: pa.Table, block: pa.Table) -> pa.Table:
@@ -115,11 +133,19 @@ class _Forest:
                 return MATCHES.empty_table()
             return _search(stored["tree"][0], block, mining.integers(form.unpack(block["vector"])), k, same_label)
 
-        trees = self.trees.selectExpr("*", f"explode(sequence({blocks[0]}, {blocks[-1]})) AS block")
-        visits = anchors.selectExpr("*", f"explode(sequence(0, {self.n_shards - 1})) AS shard")
+        trees = self.trees.where(F.col("shard").between(shards[0], shards[-1]))
+        trees = trees.selectExpr("*", f"explode(sequence({blocks[0]}, {blocks[-1]})) AS block")
+        visits = anchors.selectExpr("*", f"explode(sequence({shards[0]}, {shards[-1]})) AS shard")
         meetings = trees.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
-        matches = meetings.applyInArrow(search, from_arrow_schema(MATCHES))
-        return top_per_group(matches, ["row_no", "window_no"], [F.desc("score"), "vec_id"], k)
+        return meetings.applyInArrow(search, from_arrow_schema(MATCHES))
+
+
+def _raise_floors(anchors: DataFrame, reached: DataFrame) -> DataFrame:
+    """Let each window begin at the ``score`` that it has ``reached``, if any. An equal score may still win a tie."""
+    floors = reached.groupBy("row_no").agg(F.expr("map_from_entries(collect_list(struct(window_no, score))) AS floors"))
+    raised = "struct(greatest(own.lowest, try_element_at(floors, bigint(number))) AS lowest, own.highest AS highest)"
+    windows = F.expr(f"transform(windows, (own, number) -> {raised})")
+    return anchors.join(growing(floors), "row_no", "left").withColumn("windows", windows).drop("floors")
 
 
 def _mine(anchors: DataFrame, blocks: range, forest: _Forest, mining: Mining, work: Workspace) -> DataFrame:

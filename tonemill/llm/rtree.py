@@ -101,7 +101,10 @@ class RTree(NamedTuple):
                 continue
 
             scores = vectors[queries] @ self.points[inside].astype(number).T
-            scores = np.where(searches.admits(queries[:, None], self.numbers[inside]), scores, nothing)[own]
+            # Most searches end at this one test, before any of their pairs is looked at.
+            is_near = scores.max(axis=1)[own] >= floor[active]
+            active, own = active[is_near], own[is_near]
+            scores = np.where(searches.admits(queries[own, None], self.numbers[inside]), scores[own], nothing)
             counts = (scores >= floor[active, None]) & (scores <= ceiling[active, None])
             improves = counts.any(axis=1)
             active, scores = active[improves], np.where(counts[improves], scores[improves], nothing)
