@@ -13,6 +13,7 @@ from tonemill.llm.rtree import RTree, Searches
 from tonemill.operators.selection import top_per_group
 
 DIVIDED = Mining(shard_numbers=200, block_anchors=8, blocks_per_wave=2, leaf_size=3, fanout=2)
+SCOUTED = Mining(shard_numbers=40, leaf_size=3, fanout=2)
 
 
 def by_scoring_all_rows(rows, width):
@@ -35,7 +36,7 @@ def mined(spark, rows, mining=Mining()):
     return mine_hard_negatives(embeddings.frame(spark, rows), F.expr("vec_id % 10 = 0"), mining)
 
 
-@pytest.mark.parametrize("mining", [Mining(), DIVIDED])
+@pytest.mark.parametrize("mining", [Mining(), DIVIDED, SCOUTED])
 def test_awkward_rows_give_the_triples_of_scoring_everything(spark, mining):
     expected = list(by_scoring_all_rows(embeddings.awkward(), embeddings.WIDTH))
     assert len(expected) > 200

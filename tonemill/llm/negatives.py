@@ -25,8 +25,8 @@ from tonemill.llm.vectors import VectorFormat, from_bytes, to_bytes
 from tonemill.operators.selection import top_per_group
 
 LARGEST_SCORE = 1 << 61
-# With fewer shards, searching some of them ahead of the others saves nothing.
-MIN_SCOUTED_SHARDS = 4
+# From this many shards on, searching some ahead of the others halves the matches, which pays for the extra job.
+MIN_SCOUTED_SHARDS = 16
 MATCHES = pa.schema(dict.fromkeys(["row_no", "anchor_id", "window_no", "vec_id", "score"], pa.int64()))
 
 
