@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.helpers import rows
 from tonemill.config import HeadConfig, MlmConfig
 from tonemill.models.arrays import pack_lists, unpack_lists
-from tonemill.plans import stages
+from tonemill.plans import stages, tracking
 from tonemill.plans.language_model import LanguageModelTraining
 from tonemill.plans.sentiment import HeadTraining
 from tonemill.sources.model_store import ModelStore
@@ -66,3 +67,9 @@ def test_compared_encoders_share_one_copy_of_the_batches(posts, language_model,
     HeadTraining(posts, language_model, replace(CONFIG, encoder="frequency")).train(run)
     alone, compared = (run.store.published(name).classifier().head.flat for name in ("tone", "tone-frequency"))
     assert (alone == compared).all()
+
+
+def test_a_profile_counts_every_post_though_no_vector_is_stored(posts, language_model, run, scratch):
+    HeadTraining(posts, language_model, CONFIG).train(run)
+    assert sum(row["n"] for row in rows(tracking.pass_profile(run))) == N
+    assert 0 < sum(scratch().values()) < MAX_BYTES
