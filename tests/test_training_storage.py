@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import rows
+from tests.helpers import assert_rows, rows
 from tonemill.config import HeadConfig, MlmConfig
 from tonemill.models.arrays import pack_lists, unpack_lists
 from tonemill.plans import stages, tracking
@@ -73,3 +73,9 @@ def test_a_profile_counts_every_post_though_no_vector_is_stored(posts, language_
     HeadTraining(posts, language_model, CONFIG).train(run)
     assert sum(row["n"] for row in rows(tracking.pass_profile(run))) == N
     assert 0 < sum(scratch().values()) < MAX_BYTES
+
+
+def test_both_stages_together_store_less_than_a_vector_per_post(posts, tokenizer, tmp_path, scratch):
+    report = stages.run_both_stages(posts, tokenizer, tmp_path, "language", "tone", "run", MlmConfig(epochs=1), CONFIG)
+    assert_rows(report.selectExpr("stage", "n_train + n_val + n_test"), [("mlm", N), ("clf", N)])
+    assert 0 < sum(scratch().values()) < MAX_BYTES
