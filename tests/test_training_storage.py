@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_rows, rows
-from tonemill.config import HeadConfig, MlmConfig
+from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig
 from tonemill.models.arrays import pack_lists, unpack_lists
-from tonemill.plans import stages, tracking
+from tonemill.plans import head_tuning, stages, tracking
 from tonemill.plans.language_model import LanguageModelTraining
 from tonemill.plans.sentiment import HeadTraining
-from tonemill.sources.model_store import ModelStore
+from tonemill.sources.model_store import ModelStore, StoredModel
 from tonemill.sources.scratch import scratch_path
 
 N = 2000
@@ -79,3 +79,9 @@ def test_both_stages_together_store_less_than_a_vector_per_post(posts, tokenizer
     report = stages.run_both_stages(posts, tokenizer, tmp_path, "language", "tone", "run", MlmConfig(epochs=1), CONFIG)
     assert_rows(report.selectExpr("stage", "n_train + n_val + n_test"), [("mlm", N), ("clf", N)])
     assert 0 < sum(scratch().values()) < MAX_BYTES
+
+
+def test_reshuffled_minibatches_store_no_vectors(spark, small_dir, posts, run, scratch):
+    met = head_tuning.tune_in_minibatches(posts, StoredModel(spark, small_dir), run, MinibatchConfig(epochs=2))
+    assert met.count() == 2 * N
+    assert 0 < sum(scratch().values()) < MAX_BYTES
