@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, rows, tuples
 from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig
 from tonemill.models.arrays import pack_lists, unpack_lists
+from tonemill.operators.scoring import with_sentiment
 from tonemill.plans import head_tuning, stages, tracking
 from tonemill.plans.language_model import LanguageModelTraining
 from tonemill.plans.sentiment import HeadTraining
@@ -85,3 +86,12 @@ def test_reshuffled_minibatches_store_no_vectors(spark, small_dir, posts, run, s
     met = head_tuning.tune_in_minibatches(posts, StoredModel(spark, small_dir), run, MinibatchConfig(epochs=2))
     assert met.count() == 2 * N
     assert 0 < sum(scratch().values()) < MAX_BYTES
+
+
+def test_a_head_predicts_from_stored_ids_as_from_the_texts(spark, small_dir, posts, run, scratch):
+    training = HeadTraining(posts, StoredModel(spark, small_dir), CONFIG)
+    training.train(run)
+    scored = training.predict(run), with_sentiment(posts, run.final_model().classifier())
+    from_ids, from_texts = (dict(tuples(table.select("row_id", "p_positive"))) for table in scored)
+    assert from_ids == pytest.approx(from_texts, rel=1e-6)
+    assert 0 < sum(scratch().values()) < MAX_BYTES
