@@ -95,3 +95,9 @@ def test_a_head_predicts_from_stored_ids_as_from_the_texts(spark, small_dir, pos
     from_ids, from_texts = (dict(tuples(table.select("row_id", "p_positive"))) for table in scored)
     assert from_ids == pytest.approx(from_texts, rel=1e-6)
     assert 0 < sum(scratch().values()) < MAX_BYTES
+
+
+def test_the_trials_of_a_search_store_no_vectors(spark, small_dir, posts, run, scratch):
+    trials = HeadTraining(posts, StoredModel(spark, small_dir), CONFIG).search(run, ["Adam"], [1e-3, 1e-2])
+    assert_rows(trials.select("trial"), [(0,), (1,)])
+    assert 0 < sum(scratch().values()) < MAX_BYTES
