@@ -101,3 +101,9 @@ def test_the_trials_of_a_search_store_no_vectors(spark, small_dir, posts, run, s
     trials = HeadTraining(posts, StoredModel(spark, small_dir), CONFIG).search(run, ["Adam"], [1e-3, 1e-2])
     assert_rows(trials.select("trial"), [(0,), (1,)])
     assert 0 < sum(scratch().values()) < MAX_BYTES
+
+
+def test_progress_is_logged_over_epochs_that_store_no_vectors(spark, small_dir, posts, run, scratch):
+    HeadTraining(posts, StoredModel(spark, small_dir), replace(CONFIG, epochs=2)).train(run)
+    assert {row["epoch"] for row in rows(tracking.progress_log(run.batches.read(), interval=10))} == {0, 1}
+    assert 0 < sum(scratch().values()) < MAX_BYTES
