@@ -104,3 +104,11 @@ def test_pad_truncate(spark, odd_dir, slow_model):
         expected.append((document["doc_id"], ids + [1] * padding, [1] * len(ids) + [0] * padding, cut))
     assert {cut > 0 for *_, cut in expected} == {True, False}
     assert_rows(examples.pad_truncate(spark, odd_dir), expected)
+
+
+def test_a_tokenizer_that_arrives_with_every_task_is_built_once(tokenizer):
+    shipped = pickle.dumps(tokenizer)
+    assert pickle.loads(shipped)._engine is pickle.loads(shipped)._engine
+    shifted = [row | {"token_code": row["token_code"] + 1} for row in tokenizer.vocabulary.to_pylist()]
+    texts, other = pa.array(["a day"]), Tokenizer(pa.Table.from_pylist(shifted))
+    assert (other.encode(texts).flatten().to_numpy() == tokenizer.encode(texts).flatten().to_numpy() + 1).all()
