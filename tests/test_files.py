@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import csv_records, good_records
-from tests.helpers import assert_rows, table, tuples
+from tests.helpers import assert_rows, physical_plan, table, tuples
 from tonemill.plans import files as jobs
 from tonemill.queries import files
 from tonemill.queries.inputs import delivered_files
@@ -142,3 +142,16 @@ def test_a_new_export_replaces_the_earlier_one(spark, odd_dir, tmp_path):
     jobs.export_corpus(posts, tmp_path)
     jobs.export_corpus(posts.where("row_id < 0"), tmp_path)
     assert read_export(spark, tmp_path).count() == 5
+
+
+def test_keeping_good_records_cuts_each_into_fields_only_once(spark, tmp_path):
+    # Records made up for the test: bad ones stand before and between the good ones.
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+    (delivery / "1.csv").write_text("short\nx,1,d,f,u,a\n4,2,d,f,u,b\nshort\n0,3,d,f,u,c\n0,4,d,f,u,d\n")
+    good = labeled_csv.good_records(labeled_csv.scan_files(spark, delivery))
+    assert physical_plan(good).count("regexp_extract_all") == 1
+    for n in (2, 5):
+        assert jobs.smoke_export(spark, delivery, tmp_path, "tone", n) == 3
+        exported = read_export(spark, jobs.smoke_export_path(tmp_path, "tone"))
+        assert_rows(exported.select("idx", "text"), list(enumerate("bcd"))[:n])
