@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_rows, rows, tuples
-from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig
+from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig, SentimentConfig
 from tonemill.models.arrays import pack_lists, unpack_lists
 from tonemill.operators.scoring import with_sentiment
 from tonemill.plans import head_tuning, stages, tracking
@@ -107,3 +107,10 @@ def test_progress_is_logged_over_epochs_that_store_no_vectors(spark, small_dir,
     HeadTraining(posts, StoredModel(spark, small_dir), replace(CONFIG, epochs=2)).train(run)
     assert {row["epoch"] for row in rows(tracking.progress_log(run.batches.read(), interval=10))} == {0, 1}
     assert 0 < sum(scratch().values()) < MAX_BYTES
+
+
+def test_a_tuning_and_its_restart_store_no_vectors(spark, small_dir, posts, run, scratch):
+    for epochs in (1, 2):
+        head_tuning.HeadTuning(posts, StoredModel(spark, small_dir)).train(run, SentimentConfig(epochs=epochs))
+    assert_rows(head_tuning.logged_curve(run).select("epoch", "resumed"), [(0, False), (1, True)])
+    assert 0 < sum(scratch().values()) < MAX_BYTES
