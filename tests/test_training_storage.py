@@ -11,7 +11,9 @@ from tests.helpers import assert_rows, rows, tuples
 from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig, SentimentConfig
 from tonemill.models.arrays import pack_lists, unpack_lists
 from tonemill.operators.scoring import with_sentiment
+from tonemill.operators.splits import draw_split
 from tonemill.plans import head_tuning, stages, tracking
+from tonemill.plans.datasets import binary_block_passes, block_passes
 from tonemill.plans.language_model import LanguageModelTraining
 from tonemill.plans.sentiment import HeadTraining
 from tonemill.sources.model_store import ModelStore, StoredModel
@@ -114,3 +116,20 @@ def test_a_tuning_and_its_restart_store_no_vectors(spark, small_dir, posts, run,
         head_tuning.HeadTuning(posts, StoredModel(spark, small_dir)).train(run, SentimentConfig(epochs=epochs))
     assert_rows(head_tuning.logged_curve(run).select("epoch", "resumed"), [(0, False), (1, True)])
     assert 0 < sum(scratch().values()) < MAX_BYTES
+
+
+@pytest.mark.parametrize("chunk_size", [3, 128])
+def test_binary_blocks_hold_the_ids_of_the_datasets_blocks(posts, tokenizer, chunk_size):
+    config = MlmConfig(epochs=1, chunk_size=chunk_size)
+    split, columns = draw_split(posts, "row_id", config), ["split", "block_no", "n_blocks", "batch_no", "input_ids"]
+    binary = tuples(binary_block_passes(posts, split, tokenizer, config).select(columns))
+    expected = [(*keys, np.frombuffer(ids, tokenizer.ids.dtype).tolist()) for *keys, ids in binary]
+    assert {len(block[-1]) for block in expected} == {chunk_size}
+    assert_rows(block_passes(posts, split, tokenizer, config).select(columns), expected)
+
+
+def test_stage_one_gives_back_the_space_of_its_batches(posts, tokenizer, run, scratch):
+    training = LanguageModelTraining(posts, tokenizer, run, MlmConfig(epochs=1))
+    training.complete()
+    assert not any(name.startswith("passes") for name in scratch())
+    assert training.passes.legs("test")
