@@ -69,3 +69,15 @@ def physical_plan(df):
 
 def jobs_so_far(spark):
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def shuffles(df):
+    """Run a query that is planned in advance, and give the columns and the number of rows of each shuffle."""
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+    return found
