@@ -6,8 +6,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import assert_rows, rows, tuples
+from tests.helpers import assert_rows, rows, shuffles, tuples
 from tonemill.config import HeadConfig, MinibatchConfig, MlmConfig, SentimentConfig
 from tonemill.models.arrays import pack_lists, unpack_lists
 from tonemill.operators.scoring import with_sentiment
@@ -16,6 +17,7 @@ from tonemill.plans import head_tuning, stages, tracking
 from tonemill.plans.datasets import binary_block_passes, block_passes
 from tonemill.plans.language_model import LanguageModelTraining
 from tonemill.plans.sentiment import HeadTraining
+from tonemill.session import FIXED_PLAN, changed_settings
 from tonemill.sources.model_store import ModelStore, StoredModel
 from tonemill.sources.scratch import scratch_path
 
@@ -133,3 +135,23 @@ def test_stage_one_gives_back_the_space_of_its_batches(posts, tokenizer, run, sc
     training.complete()
     assert not any(name.startswith("passes") for name in scratch())
     assert training.passes.legs("test")
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The queries whose rows have been written since the test began, all planned in advance."""
+
+    def keep(writer, *args, write=DataFrameWriter.parquet, **options):
+        queries.append(writer._df)
+        write(writer, *args, **options)
+
+    queries = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", keep)
+    with changed_settings(spark, FIXED_PLAN):
+        yield queries
+
+
+def test_epochs_are_dealt_without_a_shuffled_row_per_example(spark, small_dir, posts, written):
+    HeadTraining(posts, StoredModel(spark, small_dir)).trainer.passes.deal(0)
+    [(_, n_rows)] = shuffles(written[-1])
+    assert 0 < n_rows < N / 10
