@@ -168,3 +168,12 @@ def test_batches_are_drawn_for_each_epoch_without_stored_batch_numbers(spark, sm
         dealt = [row for leg in legs for row in tuples(leg.batches.select("batch_no", "examples.split_pos"))]
         expected = tuples(numbered.where(f"split = '{split}'").selectExpr(f"batch_nos[{epoch}]", "split_pos"))
         assert [(batch_no, pos) for batch_no, members in sorted(dealt) for pos in members] == sorted(expected)
+
+
+def test_a_corpus_in_many_files_shuffles_ids_and_gives_the_same_examples(spark, small_dir, posts, tmp_path, written):
+    posts.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/posts")
+    training = HeadTraining(spark.read.parquet(f"{tmp_path}/posts"), StoredModel(spark, small_dir))
+    moved = {name for columns, _ in shuffles(written[-1]) for name in columns}
+    assert "packed_ids" in moved and "text" not in moved
+    expected = HeadTraining(posts, training.base).examples
+    assert_rows(training.examples.select(expected.columns), tuples(expected))
